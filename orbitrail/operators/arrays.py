@@ -1,6 +1,6 @@
 """NumPy inside Spark tasks, for the few steps that loop until their data settles."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,9 @@ cloudpickle.register_pickle_by_value(orbitrail)
 
 Columns = dict[str, np.ndarray]
 
+# Gets the columns of several whole groups and a mask of the rows that open a group.
+GroupStep = Callable[[Columns, np.ndarray], Columns]
+
 
 def map_columns(
     rows: DataFrame, step: Callable[[Iterator[Columns]], Iterator[Columns]], schema: StructType
@@ -32,35 +35,33 @@ def map_columns(
     return rows.mapInArrow(run, schema)
 
 
-def map_satellite_days(
-    rows: DataFrame, step: Callable[[Columns, np.ndarray], Columns], schema: StructType
-) -> DataFrame:
-    """Apply ``step`` to whole satellite days in time order, many days at once.
+def map_groups(rows: DataFrame, keys: Sequence[str], step: GroupStep, schema: StructType) -> DataFrame:
+    """Apply ``step`` to whole groups in ``timestamp`` order, many groups at once.
 
-    ``rows`` has one row per ``satid`` and ``timestamp``, so a task holds at most one batch and one
-    day in memory. ``step`` gets the columns, with ``day_no``, and a mask of the rows that open a day.
+    Unlike ``applyInPandas`` this costs nothing per group. A task holds one batch and one group in
+    memory, so the groups must be of bounded size.
     """
 
-    def opens_day(columns: Columns) -> np.ndarray:
-        satid, day = columns["satid"], columns["day_no"]
-        return np.concatenate(([True], (satid[1:] != satid[:-1]) | (day[1:] != day[:-1])))
+    def opens_group(columns: Columns) -> np.ndarray:
+        changes = np.any([columns[key][1:] != columns[key][:-1] for key in keys], axis=0)
+        return np.concatenate(([True], changes))
 
-    def over_whole_days(batches: Iterator[Columns]) -> Iterator[Columns]:
+    def over_whole_groups(batches: Iterator[Columns]) -> Iterator[Columns]:
         unfinished = None
         for columns in batches:
             if unfinished:
                 columns = {name: np.concatenate((unfinished[name], new)) for name, new in columns.items()}
-            opens = opens_day(columns)
-            last_day = np.flatnonzero(opens)[-1]
-            unfinished = {name: values[last_day:] for name, values in columns.items()}
-            if last_day:
-                yield step({name: values[:last_day] for name, values in columns.items()}, opens[:last_day])
+            opens = opens_group(columns)
+            last = np.flatnonzero(opens)[-1]
+            unfinished = {name: values[last:] for name, values in columns.items()}
+            if last:
+                yield step({name: values[:last] for name, values in columns.items()}, opens[:last])
         if unfinished:
-            yield step(unfinished, opens_day(unfinished))
-
-    ordered = (
-        rows.withColumn("day_no", day_number("timestamp"))
-        .repartition("satid", "day_no")
-        .sortWithinPartitions("satid", "timestamp")
-    )
-    return map_columns(ordered, over_whole_days, schema)
+            yield step(unfinished, opens_group(unfinished))
+
+    return map_columns(rows.repartition(*keys).sortWithinPartitions(*keys, "timestamp"), over_whole_groups, schema)
+
+
+def map_satellite_days(points: DataFrame, step: GroupStep, schema: StructType) -> DataFrame:
+    """:func:`map_groups` by ``satid`` and ``day_no``, for rows that are unique per satellite second."""
+    return map_groups(points.withColumn("day_no", day_number("timestamp")), ["satid", "day_no"], step, schema)

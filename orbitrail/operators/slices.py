@@ -15,8 +15,8 @@ from orbitrail.operators.joins import join_null_safe
 
 SLICE = "_slice"
 
-# An input of up to this many rows is light work for one task, however it is skewed.
-UNSLICED_ROWS = 50_000
+# One task sorts this many rows in less time than placing cuts would take.
+UNSLICED_ROWS = 400_000
 SLICES_PER_PARTITION = 16
 MAX_CUTS = 100_000
 
@@ -60,7 +60,9 @@ def in_balanced_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str
         further = F.col(SLICE) + (1 << bit)
         passed = F.get("_cuts", further - 1) <= place
         sliced = sliced.withColumn(SLICE, F.when(passed, further).otherwise(F.col(SLICE)))
-    return sliced.drop("_cuts")
+    # The optimizer would copy the search, expanded exponentially, into filters on its result.
+    # It does not push filters through a generator.
+    return sliced.drop("_cuts").withColumn(SLICE, F.explode(F.array(SLICE)))
 
 
 def with_preceding(

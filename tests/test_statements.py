@@ -1,0 +1,41 @@
+"""Every named query that has an SQL statement returns exactly what DuckDB makes of that statement."""
+
+import pytest
+
+from orbitrail.catalog import named_queries, sql_statement
+from tests.comparison import assert_same_rows, run_sql
+
+QUERIES = named_queries()
+STATED = [name for name in QUERIES if sql_statement(name)]
+
+# The queries that cut large keys into slices, which small inputs normally skip.
+SLICING = [
+    "arrival_delay_profile",
+    "last_known_position",
+    "orbital_speed_batch",
+    "orbital_speed_global",
+    "poll_outages",
+    "speed_by_altitude_band",
+    "stream_ingest_archive",
+    "stream_lost_offsets",
+    "stream_stateful_speed",
+]
+
+
+def check(spark, name, data_dir):
+    assert_same_rows(QUERIES[name](spark, data_dir).toArrow(), run_sql(sql_statement(name), data_dir))
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_statement(spark, capture, name):
+    check(spark, name, capture)
+
+
+@pytest.mark.parametrize("name", SLICING)
+@pytest.mark.usefixtures("always_sliced")
+def test_slicing_changes_no_result(spark, awkward_capture, name):
+    check(spark, name, awkward_capture)
+
+
+def test_awkward_capture_gives_every_statement_rows(awkward_capture):
+    assert [name for name in STATED if not run_sql(sql_statement(name), awkward_capture).num_rows] == []
