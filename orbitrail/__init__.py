@@ -1,3 +1,10 @@
 """Satellite position telemetry on Apache Spark: ingest, archive, serving tables and analysis."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Tasks carry the package's few Python steps with them, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,4 +1,8 @@
-"""Column expressions: UTC time, spherical geometry and JSON text. All of them run inside the JVM."""
+"""Column expressions: UTC time, spherical geometry, the Sun and JSON text. All of them run inside the JVM.
+
+Building an expression costs a call into the JVM per operator, so the long ones that streams need in
+every micro-batch are built once and cached.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -4,6 +4,8 @@ A *fix* is a struct column with ``satlatitude`` and ``satlongitude``, and where
 them ``sataltitude`` and ``timestamp``.
 """
 
+import math
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -13,6 +15,9 @@ from orbitrail.functions import ColumnOrName, as_column
 
 EARTH_RADIUS_KM = 6371.0
 
+# Nothing in Earth orbit is faster than this.
+ESCAPE_SPEED_KM_S = 11.2
+
 
 class Vector(NamedTuple):
     """Three columns that are the Cartesian components of one vector."""
@@ -70,25 +75,34 @@ def direction(latitude: ColumnOrName = "satlatitude", longitude: ColumnOrName =
     return Vector(F.cos(north) * F.cos(east), F.cos(north) * F.sin(east), F.sin(north))
 
 
+@cache
 def cartesian_km() -> Vector:
     """The row's position in Earth-fixed coordinates, which know no poles and no date line."""
     return direction().scaled(orbit_radius())
 
 
+def place_of(at: Vector) -> dict[str, Column]:
+    """Earth-fixed coordinates as ``satlatitude``, ``satlongitude`` and ``sataltitude``."""
+    return {
+        "satlatitude": F.degrees(F.atan2(at.z, F.hypot(at.x, at.y))),
+        "satlongitude": F.degrees(F.atan2(at.y, at.x)),
+        "sataltitude": at.length() - EARTH_RADIUS_KM,
+    }
+
+
 def central_angle(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
     """The great-circle angle in radians between two places, by the haversine formula.
 
-    It is null if a coordinate is. Rounding can push the haversine of opposite points past 1, so
-    it is clamped; the result is never NaN.
+    It is null if a coordinate is. Rounding can push the haversine of opposite points past 1, where
+    the arcsine is undefined; they are half a turn apart, so the result is never NaN.
     """
 
     def haversine(degrees: Column) -> Column:
-        return F.pow(F.sin(F.radians(degrees) / 2), 2)
+        return F.pow(F.sin(degrees * (math.pi / 360)), 2)
 
     narrowing = F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b))
     total = haversine(lat_b - lat_a) + narrowing * haversine(lon_b - lon_a)
-    complete = (lat_a + lon_a + lat_b + lon_b).isNotNull()
-    return F.when(complete, 2 * F.asin(F.sqrt(clamp(total, 0.0, 1.0))))
+    return F.nanvl(2 * F.asin(F.sqrt(F.abs(total))), F.pi())
 
 
 def arc_km(start: Column, end: Column, radius: Column | float) -> Column:

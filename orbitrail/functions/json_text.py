@@ -45,13 +45,17 @@ def is_json(text: Column) -> Column:
     return F.get(values, 1).eqNullSafe(end_mark(text))
 
 
+def without_strings(text: Column) -> Column:
+    """Valid JSON with each string value emptied; names are untouched."""
+    return F.regexp_replace(text, _MEMBER_NAME_OR_STRING, "$1$2$3")
+
+
 def shape(text: Column) -> Column:
     """Valid JSON with each string value emptied and each number set to 0; names are untouched.
 
     Documents that differ only in their values have the same shape.
     """
-    without_numbers = F.regexp_replace(text, _UP_TO_NEXT_NUMBER, "${before}0")
-    return F.regexp_replace(without_numbers, _MEMBER_NAME_OR_STRING, "$1$2$3")
+    return without_strings(F.regexp_replace(text, _UP_TO_NEXT_NUMBER, "${before}0"))
 
 
 def type_in_shape(member: Column) -> Column:

@@ -4,6 +4,8 @@ Everything is arithmetic on zone-less values, so neither the session's nor the m
 can move a row to another hour or day.
 """
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -70,19 +72,20 @@ def plus_seconds(moment: ColumnOrName, seconds: int) -> Column:
     return as_column(moment) + F.lit(seconds).cast("interval second")
 
 
-def batch_start(arrived_at: ColumnOrName = "arrived_at") -> Column:
-    """The start of the 30-second batch into which an arrival falls."""
-    return period_start(epoch_seconds(arrived_at), BATCH_S)
+@cache
+def batch_start() -> Column:
+    """The start of the 30-second batch into which the row's ``arrived_at`` falls."""
+    return period_start(epoch_seconds("arrived_at"), BATCH_S)
 
 
-def calendar_columns(seconds: ColumnOrName = "timestamp") -> dict[str, Column]:
-    """``datetime`` and its ``year``, ``month``, ``day`` and ``hour``, all null without a second."""
-    moment = utc_datetime(seconds)
-    date = utc_date(seconds)
-    return {
-        "datetime": moment,
-        "year": F.year(date),
-        "month": F.month(date),
-        "day": F.dayofmonth(date),
-        "hour": F.hour(moment),
-    }
+@cache
+def calendar_columns() -> tuple[Column, ...]:
+    """The ``datetime`` of the row's ``timestamp`` and its ``year``, ``month``, ``day`` and ``hour``."""
+    moment, date = utc_datetime("timestamp"), utc_date("timestamp")
+    return (
+        moment.alias("datetime"),
+        F.year(date).alias("year"),
+        F.month(date).alias("month"),
+        F.dayofmonth(date).alias("day"),
+        F.hour(moment).alias("hour"),
+    )

@@ -14,7 +14,7 @@ from orbitrail.functions.utc import utc_date
 from orbitrail.models.motion import EARTH_GRAVITY, EARTH_SPIN
 from orbitrail.models.training import COEFFICIENT_DIGITS
 from orbitrail.operators.points import track_points
-from orbitrail.operators.slices import in_balanced_slices, with_preceding
+from orbitrail.operators.slices import in_balanced_slices, with_row_number
 from orbitrail.plans.statistics.trends import by_day
 from orbitrail.sources.capture import read_table
 from orbitrail.sources.workspace import checkpointed
@@ -28,6 +28,9 @@ TRAITS = {
     "altitude_range": 1.0,
 }
 
+# Keeps the fleet's spread invertible when a trait never varies.
+_RIDGE = 0.01
+
 
 def describe_days(archive: DataFrame) -> DataFrame:
     """The ``TRAITS`` of each satellite day; null where a day has no speed or no day before it.
@@ -65,26 +68,32 @@ def measure_departures(days: DataFrame) -> DataFrame:
         return F.zeroifnull(F.asinh(F.col(name) / (F.median(F.abs(name)).over(satellite) + least)))
 
     centred = days.withColumns({name: F.col(name) - F.median(name).over(satellite) for name in TRAITS})
-    return centred.select("satid", "day", "points", *(in_deviations(*trait).alias(trait[0]) for trait in TRAITS.items()))
+    departures = (in_deviations(name, least).alias(name) for name, least in TRAITS.items())
+    return centred.select("satid", "day", "points", *departures)
+
+
+def learn_precision(departures: DataFrame) -> list[list[float]]:
+    """The inverse of the traits' second moments over the fleet, from one aggregation."""
+    products = (F.zeroifnull(F.avg(F.col(one) * F.col(other))) for one in TRAITS for other in TRAITS)
+    moments = np.reshape(departures.agg(*products).first(), (len(TRAITS), len(TRAITS)))
+    return np.linalg.inv(moments + _RIDGE * np.eye(len(TRAITS))).round(COEFFICIENT_DIGITS).tolist()
 
 
 def rank_unusual_days(archive: DataFrame) -> DataFrame:
     """Every satellite day with its ``score``, its fleet-wide ``anomaly_rank`` and the trait that weighs most."""
     departures = checkpointed(measure_departures(describe_days(archive)))
-    traits = [F.col(name) for name in TRAITS]
-    products = departures.agg(*(F.zeroifnull(F.avg(one * other)) for one in traits for other in traits)).first()
-    spread = np.reshape(products, (len(traits), len(traits))) + 0.01 * np.eye(len(traits))
-    precision = np.linalg.inv(spread).round(COEFFICIENT_DIGITS).tolist()
-
-    shares = [one * sum(weight * other for weight, other in zip(row, traits)) for one, row in zip(traits, precision)]
-    heaviest = F.greatest(*(F.struct(s.alias("share"), F.lit(name).alias("trait")) for s, name in zip(shares, TRAITS)))
-    scored = departures.withColumns({"score": F.sqrt(F.abs(sum(shares))), "main_trait": heaviest["trait"]})
-
+    shares = {
+        name: F.col(name) * sum(weight * F.col(other) for weight, other in zip(weights, TRAITS))
+        for name, weights in zip(TRAITS, learn_precision(departures))
+    }
+    labelled = (F.struct(share.alias("share"), F.lit(name).alias("trait")) for name, share in shares.items())
+    scored = departures.withColumns(
+        {"score": F.sqrt(F.abs(sum(shares.values()))), "main_trait": F.greatest(*labelled)["trait"]}
+    )
     order = ["descending", "satid", "day"]
     sliced = in_balanced_slices(scored.withColumn("descending", -F.col("score")), [], order)
-    ranked = with_preceding(sliced, [], order, "more_unusual", F.lit(1), F.sum)
-    rank = (F.zeroifnull("more_unusual") + 1).alias("anomaly_rank")
-    return ranked.select("satid", "day", rank, "score", "main_trait", "points", *TRAITS)
+    ranked = with_row_number(sliced, [], order, "anomaly_rank")
+    return ranked.select("satid", "day", "anomaly_rank", "score", "main_trait", "points", *TRAITS)
 
 
 def orbit_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,12 @@ PARAMETERS = {
 
 # The Earth's oblateness J2 times its squared equatorial radius, in km^2.
 _OBLATENESS = 1.082_63e-3 * 6378.137**2
+
+_SCALES = np.array(list(PARAMETERS.values()))[:, None]
 _PLACE_ERROR_KM = 0.02
+_OUTLIER_FACTOR = 10
+_NUDGE = 1e-7
+_DAMPING = 1e-12
 
 # A fit first looks only this many days from the epoch, so that it never miscounts revolutions.
 _HORIZONS_DAYS = (0.01, 0.04, 0.15, 0.6, 2.5, 10.0, np.inf, np.inf)
@@ -39,10 +44,13 @@ def place_at(orbit: np.ndarray, days: np.ndarray) -> np.ndarray:
     perigee = np.arctan2(across, to_node) + perigee_rate * days
     motion = np.sqrt(EARTH_GRAVITY / axis**3) * DAY_S
     mean_anomaly = angle + motion * days * (1 + excess - 0.75 * decay / axis * days) - perigee
+
+    # Kepler's equation, by Newton's method from Danby's starting value.
     anomaly = mean_anomaly + 0.85 * eccentricity * np.sign(np.sin(mean_anomaly))
     for _ in range(6):
         anomaly -= (anomaly - eccentricity * np.sin(anomaly) - mean_anomaly) / (1 - eccentricity * np.cos(anomaly))
 
+    # Points of a plane are complex numbers, which makes each rotation a product.
     from_perigee = np.cos(anomaly) - eccentricity + 1j * np.sqrt(1 - eccentricity**2) * np.sin(anomaly)
     from_node = (axis + decay * days) * from_perigee * np.exp(1j * perigee)
     node_now = node + (node_rate - EARTH_SPIN * DAY_S) * days
@@ -52,12 +60,14 @@ def place_at(orbit: np.ndarray, days: np.ndarray) -> np.ndarray:
 
 def first_guess(earlier: np.ndarray, place: np.ndarray, seconds: np.ndarray, size_km: np.ndarray) -> np.ndarray:
     """The orbits through two places a few ``seconds`` apart, with their epoch at the second place."""
+    # The orbit's plane holds both places, once the Earth's turn between them is undone.
     turned = (earlier[0] + 1j * earlier[1]) * np.exp(-1j * EARTH_SPIN * seconds)
     pole = np.cross(np.stack((turned.real, turned.imag, earlier[2])), place, axis=0)
     inclination, node = np.arctan2(np.hypot(pole[0], pole[1]), pole[2]), np.arctan2(pole[0], -pole[1])
     flat = (place[0] + 1j * place[1]) * np.exp(-1j * node)
     true_angle = np.arctan2(flat.imag * np.cos(inclination) + place[2] * np.sin(inclination), flat.real)
 
+    # Its shape follows from how far the radius is off the size, and from how fast it climbs.
     radius = np.linalg.norm(place, axis=0)
     climb = (radius - np.linalg.norm(earlier, axis=0)) / seconds
     shape = size_km / radius - 1 + 1j * climb * np.sqrt(size_km / EARTH_GRAVITY)
@@ -73,23 +83,38 @@ def first_guess(earlier: np.ndarray, place: np.ndarray, seconds: np.ndarray, siz
 def refine(guess: np.ndarray, arc_of: np.ndarray, days: np.ndarray, places: np.ndarray) -> np.ndarray:
     """Gauss-Newton least squares for all arcs at once; ``arc_of`` gives each place's arc, in rising order.
 
-    Parameters that an arc's places leave open stay near the guess, and far-off places count less.
+    Steps are measured in the scales of ``PARAMETERS``, with a unit prior around the guess, so parameters
+    that an arc's places leave open stay where they were.
     """
-    scale = np.array(list(PARAMETERS.values()))[:, None]
-    nudge, identity = 1e-7, np.eye(len(PARAMETERS))
-    starts = np.flatnonzero(np.diff(arc_of, prepend=-1))
+    identity = np.eye(len(PARAMETERS))
+    arc_starts = np.flatnonzero(np.diff(arc_of, prepend=-1))
     orbit = guess.copy()
     for horizon in _HORIZONS_DAYS:
-        expected = place_at(orbit[:, arc_of], days)
-        nudged = (place_at(orbit[:, arc_of] + nudge * scale * unit[:, None], days) for unit in identity)
-        slopes = np.stack([(moved - expected) / nudge for moved in nudged]).transpose(2, 0, 1)
+        expected, slopes = _place_and_slopes(orbit[:, arc_of], days)
         miss = places - expected
-        log_distance = np.log(np.linalg.norm(miss, axis=0) + _PLACE_ERROR_KM)
-        usual = (np.bincount(arc_of, log_distance) / np.bincount(arc_of))[arc_of]
-        doubt = 1 + (days / horizon) ** 8 + np.isinf(horizon) * (np.exp(log_distance - usual) / 10) ** 2
-        weighted = slopes / (doubt * _PLACE_ERROR_KM**2)[:, None, None]
-        normal = np.add.reduceat(weighted @ slopes.transpose(0, 2, 1), starts)
-        pull = np.add.reduceat(weighted @ miss.T[:, :, None], starts) + ((guess - orbit) / scale).T[:, :, None]
-        orbit += scale * np.linalg.solve(normal * (1 + 1e-12 * identity) + identity, pull)[:, :, 0].T
+        weighted = slopes * _weights(miss, arc_of, days, horizon)[:, None, None]
+        normal = np.add.reduceat(weighted @ slopes.transpose(0, 2, 1), arc_starts)
+        to_places = np.add.reduceat(weighted @ miss.T[:, :, None], arc_starts)
+        to_guess = ((guess - orbit) / _SCALES).T[:, :, None]
+        step = np.linalg.solve(normal * (1 + _DAMPING * identity) + identity, to_places + to_guess)
+        orbit += _SCALES * step[:, :, 0].T
         orbit[0] = np.maximum(orbit[0], EARTH_RADIUS_KM)
     return orbit
+
+
+def _place_and_slopes(orbit: np.ndarray, days: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places, and how each moves with each parameter, indexed by place, parameter and axis."""
+    place = place_at(orbit, days)
+    nudged = (place_at(orbit + _NUDGE * _SCALES * unit[:, None], days) for unit in np.eye(len(PARAMETERS)))
+    return place, np.stack([(moved - place) / _NUDGE for moved in nudged]).transpose(2, 0, 1)
+
+
+def _weights(miss: np.ndarray, arc_of: np.ndarray, days: np.ndarray, horizon: float) -> np.ndarray:
+    """Places beyond the horizon count less; once there is none, so do those far off the rest of their arc."""
+    if np.isfinite(horizon):
+        doubt = (days / horizon) ** 8
+    else:
+        log_distance = np.log(np.linalg.norm(miss, axis=0) + _PLACE_ERROR_KM)
+        usual = (np.bincount(arc_of, log_distance) / np.bincount(arc_of))[arc_of]
+        doubt = (np.exp(log_distance - usual) / _OUTLIER_FACTOR) ** 2
+    return 1 / ((1 + doubt) * _PLACE_ERROR_KM**2)

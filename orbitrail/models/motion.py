@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orbitrail.functions.geometry import EARTH_RADIUS_KM, central_angle, elapsed_s, orbit_radius
 from orbitrail.functions.utc import DAY_S, period_number
 from orbitrail.operators.points import track_legs, track_points
-from orbitrail.operators.quantiles import lower_median
+from orbitrail.operators.projections import with_computed_once
 
 # The Earth's gravitational parameter in km^3/s^2, and its rotation against the stars in rad/s.
 EARTH_GRAVITY = 398_600.4418
@@ -23,42 +23,52 @@ _DRAG_KM_PER_DAY = 0.5
 _ECCENTRIC_SHARE = 0.001
 
 
-def motion_samples(archive: DataFrame) -> DataFrame:
-    """One leg per satellite and five minutes, ``start`` to ``end``, with the orbit's size at the time.
-
-    ``size_km`` is the semi-latus rectum, which follows from angular momentum. Unlike altitude it stays
-    the same all the way around an orbit, so a burn of a few km stands out. Of a period's legs that fit
-    any orbit at all, the one of median size is taken, which passes over jumps and standstills.
+def with_orbit_size(legs: DataFrame) -> DataFrame:
+    """The legs that fit any orbit at all, with ``size_km``, that orbit's semi-latus rectum.
 
-    ``step_km`` is the change of size since the sample that began at ``previous_ts``, and ``step_ratio``
-    is above 1 where only a burn explains it. A satellite has at most 288 samples a day, however heavily
-    it is tracked.
+    The size follows from angular momentum. Unlike altitude it stays the same all the way around an
+    orbit, so a burn of a few km stands out.
     """
-    start, end, size = F.col("start"), F.col("end"), F.col("size_km")
+    start, end = F.col("start"), F.col("end")
     seconds = elapsed_s(start, end)
     against_stars = end["satlongitude"] + seconds * math.degrees(EARTH_SPIN)
     swept = central_angle(start["satlatitude"], start["satlongitude"], end["satlatitude"], against_stars)
     radius = orbit_radius(end["sataltitude"])
     momentum = swept / seconds * orbit_radius(start["sataltitude"]) * radius
+    sized = with_computed_once(legs, {"size_km": F.pow(momentum, 2) / EARTH_GRAVITY})
+    return sized.where(F.col("size_km").between(EARTH_RADIUS_KM, 2 * radius))
+
+
+def motion_samples(archive: DataFrame) -> DataFrame:
+    """Per satellite and five minutes, the leg from ``start`` to ``end`` whose ``size_km`` is the median.
+
+    The median passes over jumps and standstills, and leaves a satellite at most 288 samples a day, however
+    heavily it is tracked. ``step_km`` is the change of size since the sample that began at ``previous_ts``,
+    and ``step_ratio`` is above 1 where only a burn explains it.
+    """
+    period = Window.partitionBy("satid", "day_no", "period")
+    rank = F.row_number().over(period.orderBy("size_km", "end.timestamp"))
+    samples = (
+        with_orbit_size(track_legs(track_points(archive)))
+        .withColumn("period", period_number("end.timestamp", SAMPLE_S))
+        .withColumn("is_median", rank == F.ceil(F.count("*").over(period) / 2))
+        .where("is_median")
+        .select("satid", "day_no", "period", "size_km", "start", "end")
+    )
 
     in_order = Window.partitionBy("satid").orderBy("period")
-    days = (end["timestamp"] - F.col("previous_ts")) / DAY_S
-    off_circle = F.greatest(F.abs(radius - size), F.abs(F.col("previous_radius") - size))
-    explicable_km = _NOISE_KM + _DRAG_KM_PER_DAY * days + _ECCENTRIC_SHARE * off_circle
+    size = F.col("size_km")
+    off_circle = F.abs(orbit_radius("end.sataltitude") - size)
+    days = (F.col("end.timestamp") - F.col("previous_ts")) / DAY_S
+    explicable_km = _NOISE_KM + _DRAG_KM_PER_DAY * days + _ECCENTRIC_SHARE * F.col("off_circle")
     return (
-        track_legs(track_points(archive))
-        .withColumn("size_km", F.pow(momentum, 2) / EARTH_GRAVITY)
-        .where(size.between(EARTH_RADIUS_KM, 2 * radius))
-        .groupBy("satid", "day_no", period_number(end["timestamp"], SAMPLE_S).alias("period"))
-        .agg(lower_median(F.collect_list(F.struct(size, start, end))).alias("leg"))
-        .select("satid", "day_no", "period", "leg.*")
-        .withColumns(
+        samples.withColumns(
             {
-                "previous_ts": F.lag(start["timestamp"]).over(in_order),
-                "previous_radius": F.lag(radius).over(in_order),
+                "previous_ts": F.lag("start.timestamp").over(in_order),
                 "step_km": size - F.lag(size).over(in_order),
+                "off_circle": F.greatest(off_circle, F.lag(off_circle).over(in_order)),
             }
         )
         .withColumn("step_ratio", F.abs("step_km") / explicable_km)
-        .drop("previous_radius")
+        .drop("off_circle")
     )

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orbitrail.functions.geometry import EARTH_RADIUS_KM, Vector, direction, elapsed_s, orbit_radius
+from orbitrail.functions.geometry import Vector, direction, elapsed_s, orbit_radius, place_of
 from orbitrail.functions.utc import DAY_S, HOUR_S, period_number
 from orbitrail.models import kepler
 from orbitrail.models.motion import EARTH_GRAVITY, motion_samples
@@ -57,6 +57,7 @@ def fit_orbits(samples: DataFrame) -> DataFrame:
 
 
 def _fit_arcs(samples: Columns, opens_arc: np.ndarray) -> Columns:
+    """Guess each arc's orbit from its last leg, then fit it to both ends of all its legs."""
     start, end = (np.stack([samples[f"{fix}_{axis}"] for axis in Vector._fields]) for fix in ("start", "end"))
     second, seconds, closes_arc = samples["timestamp"], samples["seconds"], np.roll(opens_arc, -1)
     guess = kepler.first_guess(*(part[..., closes_arc] for part in (start, end, seconds, samples["size_km"])))
@@ -76,6 +77,15 @@ def _fit_arcs(samples: Columns, opens_arc: np.ndarray) -> Columns:
     }
 
 
+def latest_orbits(samples: DataFrame) -> DataFrame:
+    """The orbit of each satellite's last arc; the earlier arcs are not fitted."""
+    satellite = Window.partitionBy("satid")
+    second = F.col("end.timestamp")
+    last_burn = F.max(F.when(F.col("step_ratio") > 1, second)).over(satellite)
+    arc_start = F.greatest(last_burn, F.max(second).over(satellite) - ARC_S + 1)
+    return fit_orbits(samples.withColumn("in_last_arc", second >= arc_start).where("in_last_arc"))
+
+
 def predicted_place(second: Column) -> Column:
     """Where the row's orbit has its satellite at an epoch second, as a packed Earth-fixed vector."""
 
@@ -108,7 +118,6 @@ def predict_positions(samples: DataFrame, step_s: int = HOUR_S, ahead_s: int = D
     since = F.coalesce((F.lag(last).over(in_order) + first) / 2, first)
     until = F.coalesce((F.lead(first).over(in_order) + last) / 2, last + ahead_s)
     seen = samples.select("satid", period_number("end.timestamp", step_s).alias("step"))
-    at = Vector.of("at")
     return (
         fit_orbits(samples)
         .withColumns(
@@ -127,9 +136,7 @@ def predict_positions(samples: DataFrame, step_s: int = HOUR_S, ahead_s: int = D
             "satid",
             "timestamp",
             F.when(F.col("is_last_arc") & (second > last), "ahead").otherwise("gap").alias("kind"),
-            F.degrees(F.atan2(at.z, F.hypot(at.x, at.y))).alias("satlatitude"),
-            F.degrees(F.atan2(at.y, at.x)).alias("satlongitude"),
-            (at.length() - EARTH_RADIUS_KM).alias("sataltitude"),
+            *(value.alias(name) for name, value in place_of(Vector.of("at")).items()),
             "epoch_ts",
             *element_columns(),
             "fit_error_km",
@@ -141,11 +148,9 @@ def backtest_orbits(samples: DataFrame, held_out_s: int = 2 * DAY_S) -> DataFram
     """Hide the end of each satellite's history, fit the rest, and measure how far off the predictions are."""
     second = F.col("end.timestamp")
     marked = samples.withColumn("hidden", second > F.max(second).over(Window.partitionBy("satid")) - held_out_s)
-    orbits = fit_orbits(marked.where("NOT hidden"))
-    latest = orbits.groupBy("satid").agg(F.max_by(F.struct(*ORBITS.names), "epoch_ts").alias("orbit"))
     return (
         marked.where("hidden")
-        .join(latest.select("orbit.*"), "satid")
+        .join(latest_orbits(marked.where("NOT hidden")), "satid")
         .withColumn("at", predicted_place(second))
         .withColumn("error_km", Vector.of("at").minus(_place("end")).length())
         .groupBy("satid", "epoch_ts")

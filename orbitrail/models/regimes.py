@@ -56,11 +56,16 @@ def cluster_orbits(satellites: DataFrame, clusters: int = 4) -> DataFrame:
     cells = summarize(*grid)
     centres = _starting_centres(cells[:, 2:], cells[:, 1], clusters)
     while True:
-        distances = [sum(F.pow(x - at, 2) for x, at in zip(features, centre)) for centre in centres.tolist()]
-        nearest = F.least(*(F.struct(d.alias("distance"), F.lit(n).alias("id")) for n, d in enumerate(distances)))
-        before, centres = centres, summarize(nearest["id"])[:, 2:]
+        nearest = _nearest_centre(features, centres)
+        before, centres = centres, summarize(nearest)[:, 2:]
         if before.shape == centres.shape and np.allclose(before, centres, rtol=0, atol=1e-9):
-            return satellites.withColumn("cluster_id", nearest["id"])
+            return satellites.withColumn("cluster_id", nearest)
+
+
+def _nearest_centre(features: list[Column], centres: np.ndarray) -> Column:
+    """The number of the centre that is closest to the row, the lowest on a tie."""
+    distances = F.array(*(sum(F.pow(x - at, 2) for x, at in zip(features, centre)) for centre in centres.tolist()))
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
 def _starting_centres(cells: np.ndarray, sizes: np.ndarray, clusters: int) -> np.ndarray:

@@ -4,17 +4,12 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import orbitrail
 from orbitrail.functions.utc import day_number
 
-# Tasks carry these functions with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(orbitrail)
-
 Columns = dict[str, np.ndarray]
 
 # Gets the columns of several whole groups and a mask of the rows that open a group.

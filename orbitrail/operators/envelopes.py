@@ -1,14 +1,15 @@
 """The JSON envelope ``{"info": {...}, "positions": [...]}``: decoding, flattening and encoding.
 
 Decoding never fails. A member of the wrong type or too large for its column is null while its
-siblings survive, and a text that is not exactly one JSON object has no envelope at all.
+siblings survive, and a text that is not exactly one JSON object has no envelope at all. A name that
+is no string becomes its JSON text, in Spark's spacing and spelling of numbers.
 """
 
 import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from orbitrail.functions import json_text
 from orbitrail.schemas import FIX, FIX_FIELDS, INFO, PLACE, STRING, struct_of
@@ -20,10 +21,6 @@ MESSAGE_ORDER = ["message_id", "position_index"]
 UNREAD_POSITION = struct_of()
 
 
-def _envelope_type(position: DataType) -> StructType:
-    return struct_of(info=INFO, positions=ArrayType(position), error=STRING)
-
-
 def message_text() -> Column:
     """A message's ``value`` as text."""
     return F.col("value").cast("string")
@@ -38,7 +35,8 @@ def with_envelope(messages: DataFrame, position: StructType = FIX) -> DataFrame:
     text = message_text()
     mark = json_text.end_mark(text)
     marked = F.concat(F.lit('{"values":['), text, F.lit(',{"error":'), mark, F.lit("}]}"))
-    marked_type = struct_of(values=ArrayType(_envelope_type(position)), flaw=STRING)
+    envelope_type = struct_of(info=INFO, error=STRING, positions=ArrayType(position))
+    marked_type = struct_of(values=ArrayType(envelope_type), flaw=STRING)
     parsed = F.col("_parsed")
     flawless = parsed["flaw"].isNull() & (F.get(parsed["values"], 1)["error"] == mark)
     envelope = F.when(flawless, F.get(parsed["values"], 0)).otherwise(_salvage(text, position))
@@ -50,11 +48,15 @@ def with_envelope(messages: DataFrame, position: StructType = FIX) -> DataFrame:
 
 
 def _salvage(text: Column, position: StructType) -> Column:
-    """Read each element apart, so that one which is no object does not take the array with it."""
-    outline = json_text.parse(text, _envelope_type(STRING))
-    positions = F.transform(outline["positions"], lambda element: json_text.parse(element, position))
+    """Read each element apart, so that one which is no object does not take the array with it.
+
+    Positions hold no text, and emptying it keeps a string that contains JSON from passing for an element.
+    """
+    header = json_text.parse(text, struct_of(info=INFO, error=STRING))
+    elements = json_text.parse(json_text.without_strings(text), struct_of(positions=ArrayType(STRING)))["positions"]
+    positions = F.transform(elements, lambda element: json_text.parse(element, position))
     readable = json_text.opens_object(text) & json_text.is_json(text)
-    return F.when(readable, outline.withField("positions", positions))
+    return F.when(readable, header.withField("positions", positions))
 
 
 def header_columns() -> list[Column]:
@@ -63,26 +65,39 @@ def header_columns() -> list[Column]:
     return [*info, F.array_size("envelope.positions").alias("position_count")]
 
 
-def flatten_messages(messages: DataFrame) -> DataFrame:
-    """One row per element of each message's ``positions``, with the satellite from ``info``.
+def unpack_messages(messages: DataFrame) -> DataFrame:
+    """Replace each message's ``value`` by its positions, one per row, with the satellite from ``info``.
 
-    Rows keep ``message_id`` and ``arrived_at``, and ``position_index`` counts from 0.
+    ``position_index`` counts from 0. A message without positions keeps one row, in which it is null.
     """
 
     def member(name: str) -> Column:
         value = F.col("position")[name]
         return (F.when(F.abs(value) < math.inf, value) if name in PLACE else value).alias(name)
 
-    # A plain explode would make the optimizer add a filter that parses every message again.
-    elements = F.posexplode_outer("envelope.positions").alias("position_index", "position")
+    record = messages.drop("value").columns
     return (
         with_envelope(messages)
-        .select("message_id", "arrived_at", "envelope.info", elements)
-        .where(F.col("position_index").isNotNull())
-        .select(*MESSAGE_ORDER, "arrived_at", "info.satname", "info.satid", *map(member, FIX_FIELDS))
+        .select(*record, "envelope.info", F.posexplode_outer("envelope.positions").alias("position_index", "position"))
+        .select(*record, "position_index", "info.satname", "info.satid", *map(member, FIX_FIELDS))
     )
 
 
+def positions_of(unpacked: DataFrame) -> DataFrame:
+    """The rows of :func:`unpack_messages` that are positions, with ``message_id`` and ``arrived_at``."""
+    positions = unpacked.where(F.col("position_index").isNotNull())
+    return positions.select(*MESSAGE_ORDER, "arrived_at", "satname", "satid", *FIX_FIELDS)
+
+
+def flatten_messages(messages: DataFrame) -> DataFrame:
+    """One row per position on the topic.
+
+    Empty messages are dropped after the explode: with a plain explode the optimizer would add a filter
+    before it that parses every message again.
+    """
+    return positions_of(unpack_messages(messages))
+
+
 def encode_envelope(**members: Column) -> Column:
     """A JSON object of the given members as UTF-8 bytes; null members are left out."""
     envelope = F.struct(*(value.alias(name) for name, value in members.items()))

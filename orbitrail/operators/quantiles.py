@@ -24,42 +24,44 @@ def lower_median(values: Column) -> Column:
     return F.get(F.sort_array(values), F.shiftright(F.size(values) - 1, 1))
 
 
-def values_at_ranks(rows: DataFrame, keys: Sequence[str], value: str, ranks: Mapping[str, Rank]) -> DataFrame:
-    """Per group, the non-null ``value`` at each of the ``ranks``.
+def values_at_ranks(
+    rows: DataFrame, keys: Sequence[str], value: str, ranks: Mapping[str, Rank], copies: str | None = None
+) -> DataFrame:
+    """Per group, the non-null ``value`` at each of the ``ranks``. A row counts once, or ``copies`` times.
 
     A large group is cut into slices of values. Counting them shows which slices hold a wanted rank,
     and only the distinct values of those are shuffled and sorted.
     """
-    values = rows.select(*keys, value).where(F.col(value).isNotNull())
-    sliced = in_balanced_slices(values, keys, [value])
-    group = Window.partitionBy(*keys)
-    below, size, count = F.col("_below"), F.col("_size"), F.col("count")
+    below, size, count = F.col("_below"), F.col("_size"), F.col("_count")
+    recounted = F.sum(count).alias("_count")
+    values = rows.select(*keys, value, (F.col(copies) if copies else F.lit(1)).alias("_count"))
+    sliced = in_balanced_slices(values.where(F.col(value).isNotNull()), keys, [value])
 
     # At most two rows per cut, and the number of cuts is capped.
+    group = Window.partitionBy(*keys)
     wanted_slices = (
         sliced.where(F.col(SLICE).isNotNull())
         .groupBy(*keys, SLICE)
-        .count()
-        .withColumns(
-            {"_below": F.sum(count).over(group.orderBy(SLICE)) - count, "_size": F.sum(count).over(group)}
-        )
-        .where(reduce(operator.or_, (at(size).between(below + 1, below + count) for at in ranks.values())))
-        .drop("count")
+        .agg(recounted)
+        .withColumns({"_below": F.sum(count).over(group.orderBy(SLICE)) - count, "_size": F.sum(count).over(group)})
+        .where(reduce(operator.or_, (rank(size).between(below + 1, below + count) for rank in ranks.values())))
+        .drop("_count")
     )
     in_slice = Window.partitionBy(*keys, SLICE)
+    picks = (F.min(F.when(F.col("_rank") >= rank(size), F.col(value))).alias(name) for name, rank in ranks.items())
     return (
         join_null_safe(sliced, F.broadcast(wanted_slices), [*keys, SLICE], "left")
         .where(F.col(SLICE).isNull() | size.isNotNull())
         .groupBy(*keys, SLICE, below, size, value)
-        .count()
+        .agg(recounted)
         .withColumns(
             {
-                "_rank": F.coalesce(below, F.lit(0)) + F.sum(count).over(in_slice.orderBy(value)),
+                "_rank": F.zeroifnull(below) + F.sum(count).over(in_slice.orderBy(value)),
                 "_size": F.coalesce(size, F.sum(count).over(in_slice)),
             }
         )
         .groupBy(*keys)
-        .agg(*(F.min(F.when(F.col("_rank") >= at(size), F.col(value))).alias(n) for n, at in ranks.items()))
+        .agg(*picks)
     )
 
 

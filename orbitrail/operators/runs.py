@@ -1,6 +1,7 @@
 """Maximal runs of consecutive rows (sessions, passes, outages) within keys of any size."""
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,109 +12,114 @@ from orbitrail.operators.slices import SLICE
 # An expression over two consecutive rows, each given as a struct.
 RowPair = Callable[[Column, Column], Column]
 
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+
 
 class Measure(NamedTuple):
-    """A figure of a run: ``value`` per row, combined by ``sum``, ``min`` or ``max``."""
+    """A figure of a run: ``value`` per row, and an aggregate such as ``sum`` that also combines its own results."""
 
-    combine: Callable[[Column | str], Column]
+    combine: Callable[[Column], Column]
     value: Column
 
 
-def find_runs(
-    sliced: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    continues: RowPair,
-    *,
-    fields: Sequence[str] = (),
-    measures: Mapping[str, Measure] | None = None,
-    step_sums: Mapping[str, RowPair] | None = None,
-    keep: Column | None = None,
-) -> DataFrame:
-    """One row per maximal run of rows in which each ``continues`` the one before.
-
-    Runs are first found per slice. Only the two pieces at a slice's ends can belong to a longer run,
-    so only those meet the other slices of their key.
-
-    Args:
-        sliced: rows with a ``SLICE`` column, told apart within a key by ``order``.
-        continues: sees two rows as structs of ``order`` and ``fields``.
+@dataclass(frozen=True)
+class Runs:
+    """What makes consecutive rows a run, and what to measure on it.
+
+    Attributes:
+        keys: the columns within which rows follow each other.
+        order: the columns that order a key's rows and tell them apart.
+        alike: non-null columns whose change starts a new run.
+        continues: whether a row goes on from the one before. It sees ``order``, ``alike`` and ``fields``.
+        fields: further columns for ``continues`` and ``step_sums``.
         measures: figures over each run's rows.
         step_sums: figures summed over each run's pairs of consecutive rows, 0 for a single row.
-        keep: which runs to return, as a condition on the result's columns.
-
-    Returns:
-        The keys; ``size``; the figures; the structs ``first`` and ``last`` of the run's own ends; and
-        ``before`` and ``after``, the key's rows next to the run, null where there is none.
     """
-    measures, step_sums = measures or {}, step_sums or {}
-    keep = F.lit(True) if keep is None else keep
-
-    single_rows = sliced.select(
-        *keys,
-        SLICE,
-        *order,
-        F.struct(*order, *fields).alias("first"),
-        *(measure.value.alias(name) for name, measure in measures.items()),
-    )
-    in_slice = Window.partitionBy(*keys, SLICE).orderBy(*order)
-    single_rows = single_rows.withColumns(
-        {
-            "before": F.lag("first").over(in_slice),
-            "after": F.lead("first").over(in_slice),
-        }
-    ).withColumns(
-        {
-            "last": F.col("first"),
-            "size": F.lit(1),
-            "_joined": continues(F.col("before"), F.col("first")) & F.col("before").isNotNull(),
-            **dict.fromkeys(step_sums, F.lit(0.0)),
-        }
-    )
-    pieces = _merge_joined(single_rows, [*keys, SLICE], order, measures, step_sums)
-
-    # A piece inside a slice is a finished run and gets a lane of its own; the rest share lane null.
-    at_edge = F.col("before").isNull() | F.col("after").isNull()
-    pieces = pieces.where(at_edge | keep).withColumn("_lane", F.when(~at_edge, F.col("first")))
-    in_lane = Window.partitionBy(*keys, "_lane").orderBy("first")
-    pieces = pieces.withColumns(
-        {
-            "_opens_slice": F.col("before").isNull(),
-            "before": F.coalesce("before", F.lag("last").over(in_lane)),
-            "after": F.coalesce("after", F.lead("first").over(in_lane)),
-        }
-    ).withColumn(
-        "_joined",
-        F.col("_opens_slice") & F.col("before").isNotNull() & continues(F.col("before"), F.col("first")),
-    )
-    return _merge_joined(pieces, [*keys, "_lane"], ["first"], measures, step_sums).drop("_lane").where(keep)
-
-
-def _merge_joined(
-    pieces: DataFrame,
-    group: Sequence[str],
-    order: Sequence[str],
-    measures: Mapping[str, Measure],
-    step_sums: Mapping[str, RowPair],
-) -> DataFrame:
-    """Merge every piece marked ``_joined`` into the one before it, without another shuffle."""
-    so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    joined = F.coalesce("_joined", F.lit(False))
-    joints = {
-        name: F.when(joined, step(F.col("before"), F.col("first"))).otherwise(0.0)
-        for name, step in step_sums.items()
-    }
-    return (
-        pieces.withColumn("_run", F.count_if(~joined).over(so_far))
-        .groupBy(*group, "_run")
-        .agg(
-            F.min("first").alias("first"),
-            F.max("last").alias("last"),
-            F.min_by("before", "first").alias("before"),
-            F.max_by("after", "last").alias("after"),
-            F.sum("size").alias("size"),
-            *(measure.combine(name).alias(name) for name, measure in measures.items()),
-            *(F.sum(F.col(name) + joint).alias(name) for name, joint in joints.items()),
+
+    keys: Sequence[str] = ("satid",)
+    order: Sequence[str] = ("timestamp",)
+    alike: Sequence[str] = ()
+    continues: RowPair | None = None
+    fields: Sequence[str] = ()
+    measures: Mapping[str, Measure] = field(default_factory=dict)
+    step_sums: Mapping[str, RowPair] = field(default_factory=dict)
+
+    def find(self, sliced: DataFrame) -> DataFrame:
+        """One row per maximal run among rows that have a ``SLICE``.
+
+        Runs are first found per slice. Only the two pieces at a slice's ends can belong to a longer
+        run, so only those meet the other slices of their key.
+
+        Returns:
+            The keys; ``size``; the figures; the structs ``first`` and ``last`` of the run's own ends;
+            and ``before`` and ``after``, the key's rows next to the run, null where there is none.
+        """
+        link = self._link()
+        return self._join_across_slices(self._pieces_within_slices(sliced, link), link)
+
+    def _link(self) -> dict[str, Column]:
+        """``_joined``, whether row ``first`` goes on from row ``before``, and the steps between the two."""
+        before, first = F.col("before"), F.col("first")
+        joined = before.isNotNull()
+        for name in self.alike:
+            joined &= before[name] == first[name]
+        if self.continues:
+            joined &= self.continues(before, first)
+        steps = {f"_step_{name}": F.when(joined, step(before, first)) for name, step in self.step_sums.items()}
+        return {"_joined": joined, **steps}
+
+    def _pieces_within_slices(self, sliced: DataFrame, link: dict[str, Column]) -> DataFrame:
+        group, varying = [*self.keys, SLICE], [*self.order, *self.fields]
+        rows_in_order = Window.partitionBy(*group).orderBy(*self.order)
+        pieces_in_order = Window.partitionBy(*group).orderBy("_run")
+
+        # Structs are put together from plain columns, which keeps the aggregation hash-based.
+        def row_of(pick: Callable[[str], Column], names: Sequence[str], *others: str) -> Column:
+            return F.struct(*(pick(name).alias(name) for name in names), *others)
+
+        position = F.row_number().over(rows_in_order)
+        before = row_of(lambda name: F.lag(name).over(rows_in_order), [*varying, *self.alike])
+        return (
+            sliced.withColumn("first", F.struct(*varying, *self.alike))
+            .withColumns({"_position": position, "before": F.when(position > 1, before)})
+            .withColumns(link)
+            .withColumn("_run", F.count_if(~F.col("_joined")).over(rows_in_order.rowsBetween(*_SO_FAR)))
+            .groupBy(*group, "_run", *self.alike)
+            .agg(
+                row_of(lambda name: F.min_by(name, "_position"), varying, *self.alike).alias("first"),
+                row_of(lambda name: F.max_by(name, "_position"), varying, *self.alike).alias("last"),
+                F.count("*").alias("size"),
+                *(measure.combine(measure.value).alias(name) for name, measure in self.measures.items()),
+                *(F.zeroifnull(F.sum(f"_step_{name}")).alias(name) for name in self.step_sums),
+            )
+            .withColumns(
+                {"before": F.lag("last").over(pieces_in_order), "after": F.lead("first").over(pieces_in_order)}
+            )
+        )
+
+    def _join_across_slices(self, pieces: DataFrame, link: dict[str, Column]) -> DataFrame:
+        # A piece inside a slice is a finished run and gets a lane of its own; the rest share lane null.
+        is_inside = F.col("before").isNotNull() & F.col("after").isNotNull()
+        in_lane = Window.partitionBy(*self.keys, "_lane").orderBy("first")
+        return (
+            pieces.withColumn("_lane", F.when(is_inside, F.struct(SLICE, "_run")))
+            .withColumns(
+                {
+                    "before": F.coalesce("before", F.lag("last").over(in_lane)),
+                    "after": F.coalesce("after", F.lead("first").over(in_lane)),
+                }
+            )
+            .withColumns(link)
+            .withColumn("_run", F.count_if(~F.col("_joined")).over(in_lane.rowsBetween(*_SO_FAR)))
+            .groupBy(*self.keys, "_lane", "_run")
+            .agg(
+                F.min("first").alias("first"),
+                F.max("last").alias("last"),
+                F.min_by("before", "first").alias("before"),
+                F.max_by("after", "last").alias("after"),
+                F.sum("size").alias("size"),
+                *(measure.combine(F.col(name)).alias(name) for name, measure in self.measures.items()),
+                *(F.sum(F.col(name) + F.zeroifnull(f"_step_{name}")).alias(name) for name in self.step_sums),
+            )
+            .drop("_lane", "_run")
         )
-        .drop("_run")
-    )

@@ -7,19 +7,25 @@ summary of each slice travels on to the later ones.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orbitrail.functions.utc import day_number
 from orbitrail.operators.joins import join_null_safe
+from orbitrail.operators.projections import with_computed_once
+from orbitrail.sources.workspace import checkpointed
 
 SLICE = "_slice"
 
 # One task sorts this many rows in less time than placing cuts would take.
-UNSLICED_ROWS = 400_000
-SLICES_PER_PARTITION = 16
+UNSLICED_ROWS = 200_000
+
+CUTS_PER_PARTITION = 16
 MAX_CUTS = 100_000
 
+# A key that draws fewer cuts fills well under half a shuffle partition, and is left whole.
+MIN_CUTS = 6
+
 
 def in_day_slices(rows: DataFrame, seconds: str = "timestamp") -> DataFrame:
     """Slice by UTC day. With one row per key and second, a slice has at most 86,400 rows."""
@@ -27,42 +33,49 @@ def in_day_slices(rows: DataFrame, seconds: str = "timestamp") -> DataFrame:
 
 
 def in_balanced_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Slice at cut points drawn from the rows themselves, for rows that no calendar bounds.
+    """Slice the hot keys at cut points drawn from the rows themselves, for rows that no calendar bounds.
 
     A key gets cuts in proportion to its distinct ``order`` values, wherever they crowd, so a slice
-    is a fraction of one shuffle partition's fair share. ``SLICE`` is null for keys without a cut.
+    is a fraction of one shuffle partition's fair share. ``SLICE`` is null for keys that are left whole.
     The draw only places the cuts: every row is kept, and no result depends on it.
 
-    The rows are counted now and read once more for the cuts, so cache them if they are costly.
+    The rows are read now, for their count and for the cuts, so cache them if they are costly.
     """
+    whole = rows.withColumn(SLICE, F.lit(None).cast("int"))
     total = rows.count()
     if total <= UNSLICED_ROWS:
-        return rows.withColumn(SLICE, F.lit(None).cast("int"))
+        return whole
+    cuts = checkpointed(_draw_cuts(rows, keys, order, total))
+    most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0]
+    if not most_cuts:
+        return whole
 
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    expected_cuts = min(SLICES_PER_PARTITION * partitions, MAX_CUTS // 2)
-    most_cuts = 2 * expected_cuts
-    place, draw = F.struct(*order), F.xxhash64(*keys, *order)
-    cuts = (
-        rows.select(*keys, *order)
-        .where(F.pmod(draw, F.lit(max(total // expected_cuts, 2))) == 0)
-        .distinct()
-        .orderBy(draw, *keys, *order)
-        .limit(most_cuts)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(place)).alias("_cuts"))
-    )
+    sliced = join_null_safe(rows, F.broadcast(cuts), keys, "left") if keys else rows.withColumn("_cuts", cuts.scalar())
 
     # A binary search for the number of cuts at or before each row, one step per projection.
-    sliced = join_null_safe(rows, F.broadcast(cuts), keys, "left")
     sliced = sliced.withColumn(SLICE, F.when(F.col("_cuts").isNotNull(), 0))
     for bit in reversed(range(most_cuts.bit_length())):
         further = F.col(SLICE) + (1 << bit)
-        passed = F.get("_cuts", further - 1) <= place
+        passed = F.get("_cuts", further - 1) <= F.struct(*order)
         sliced = sliced.withColumn(SLICE, F.when(passed, further).otherwise(F.col(SLICE)))
-    # The optimizer would copy the search, expanded exponentially, into filters on its result.
-    # It does not push filters through a generator.
-    return sliced.drop("_cuts").withColumn(SLICE, F.explode(F.array(SLICE)))
+    return with_computed_once(sliced.drop("_cuts"), {SLICE: F.col(SLICE)})
+
+
+def _draw_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], total: int) -> DataFrame:
+    """Per hot key, ``_cuts``: a sorted array of ``order`` values. All keys together get at most ``MAX_CUTS``."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = min(CUTS_PER_PARTITION * partitions, MAX_CUTS // 2)
+    draw = F.shiftrightunsigned(F.xxhash64(*keys, *order), 1) / 2.0**63
+    return (
+        rows.select(*keys, *order)
+        .where(draw < wanted / total)
+        .distinct()
+        .orderBy(draw)
+        .limit(MAX_CUTS)
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
+        .where(F.size("_cuts") >= MIN_CUTS)
+    )
 
 
 def with_preceding(
@@ -75,34 +88,54 @@ def with_preceding(
 ) -> DataFrame:
     """Add column ``name``: ``value`` combined over all earlier rows of the key, null if none.
 
-    ``combine`` is ``max``, ``min`` or ``sum``. Each slice is opened by a seed row that stands for
-    all slices before it, so the rows themselves are shuffled once.
+    ``combine`` is ``max``, ``min`` or ``sum``.
     """
-    earlier = (Window.unboundedPreceding, -1)
-    earlier_slices = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(*earlier)
-    earlier_rows = Window.partitionBy(*keys, SLICE).orderBy("_is_row", *order).rowsBetween(*earlier)
 
-    valued = sliced.withColumns({name: value, "_is_row": F.lit(True)})
-    seeds = (
-        valued.where(F.col(SLICE).isNotNull())
-        .groupBy(*keys, SLICE)
-        .agg(combine(name).alias(name))
-        .withColumns({name: combine(name).over(earlier_slices), "_is_row": F.lit(False)})
-    )
-    return (
-        valued.unionByName(seeds, allowMissingColumns=True)
-        .withColumn(name, combine(name).over(earlier_rows))
-        .where("_is_row")
-        .drop("_is_row", SLICE)
-    )
+    def so_far(window: WindowSpec) -> Column:
+        return combine(name).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    return _look_back(sliced.withColumn(name, value), keys, order, name, combine(name), so_far)
 
 
 def with_previous_row(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], fields: Sequence[str] = ()
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], fields: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``previous``: the ``order`` columns and ``fields`` of the key's row directly before.
 
     This is ``lag`` for keys of any size. ``order`` must tell a key's rows apart; nulls sort first.
     """
-    sliced = in_balanced_slices(rows, keys, order)
-    return with_preceding(sliced, keys, order, "previous", F.struct(*order, *fields))
+    rows = sliced.withColumn("previous", F.struct(*order, *fields))
+    return _look_back(rows, keys, order, "previous", F.max("previous"), F.lag("previous").over)
+
+
+def with_row_number(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Add column ``name``, which counts a key's rows from 1. This is ``row_number`` for keys of any size."""
+    return with_preceding(sliced, keys, order, name, F.lit(1), F.sum).withColumn(name, F.zeroifnull(name) + 1)
+
+
+def _look_back(
+    sliced: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    name: str,
+    of_slice: Column,
+    from_earlier: Callable[[WindowSpec], Column],
+) -> DataFrame:
+    """Replace column ``name`` by what ``from_earlier`` makes of it over the key's whole order.
+
+    Each slice is opened by a seed row that stands for all slices before it, each summed up by
+    ``of_slice``. The rows themselves are shuffled once, and without slices the seeds are planned away.
+    """
+    seeds = (
+        sliced.where(F.col(SLICE).isNotNull())
+        .groupBy(*keys, SLICE)
+        .agg(of_slice.alias(name))
+        .withColumns({name: from_earlier(Window.partitionBy(*keys).orderBy(SLICE)), "_is_row": F.lit(False)})
+    )
+    return (
+        sliced.withColumn("_is_row", F.lit(True))
+        .unionByName(seeds, allowMissingColumns=True)
+        .withColumn(name, from_earlier(Window.partitionBy(*keys, SLICE).orderBy("_is_row", *order)))
+        .where("_is_row")
+        .drop("_is_row", SLICE)
+    )

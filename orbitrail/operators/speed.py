@@ -1,14 +1,21 @@
 """Orbital speed of incoming positions, taken as they come: unchecked and with their repeats."""
 
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orbitrail.functions.geometry import orbital_speed
 from orbitrail.functions.utc import batch_start
 from orbitrail.operators.points import this_fix
-from orbitrail.operators.slices import with_previous_row
+from orbitrail.operators.slices import in_balanced_slices, with_previous_row
+
+
+@cache
+def speed_since_previous() -> Column:
+    """The orbital speed from the fix in column ``previous`` to the row's own."""
+    return orbital_speed(F.col("previous"), this_fix())
 
 
 def with_speed(positions: DataFrame, keys: Sequence[str], tie_breakers: Sequence[str]) -> DataFrame:
@@ -17,8 +24,9 @@ def with_speed(positions: DataFrame, keys: Sequence[str], tie_breakers: Sequence
     Rows without a timestamp come first, and ``tie_breakers`` order the rows of one second.
     """
     order = ["timestamp", *tie_breakers]
-    linked = with_previous_row(positions, keys, order, fields=["satlatitude", "satlongitude"])
-    return linked.withColumn("speed_km_s", orbital_speed(F.col("previous"), this_fix()))
+    sliced = in_balanced_slices(positions, keys, order)
+    linked = with_previous_row(sliced, keys, order, fields=["satlatitude", "satlongitude"])
+    return linked.withColumn("speed_km_s", speed_since_previous())
 
 
 def with_batch_speed(positions: DataFrame, tie_breakers: Sequence[str]) -> DataFrame:

@@ -3,24 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from orbitrail.functions.geometry import arc_km, elapsed_s, orbit_radius
+from orbitrail.functions.geometry import ESCAPE_SPEED_KM_S, arc_km, elapsed_s, orbit_radius
 from orbitrail.functions.utc import period_number
-from orbitrail.operators.points import (
-    is_identified,
-    speed_readings,
-    this_fix,
-    track_points,
-    unbroken,
-    with_neighbours,
-)
-from orbitrail.operators.runs import find_runs
+from orbitrail.operators.points import is_identified, speed_readings, this_fix, track_points, with_neighbours
+from orbitrail.operators.projections import with_computed_once
+from orbitrail.operators.runs import Runs
 from orbitrail.operators.slices import in_day_slices
 from orbitrail.schemas import PLACE
 from orbitrail.sources.capture import read_table
 
-# Nothing in Earth orbit is faster than this.
-ESCAPE_SPEED_KM_S = 11.2
-
 MIN_FROZEN_POINTS = 3
 
 BASELINE_S = 600
@@ -52,35 +43,34 @@ def find_spikes(archive: DataFrame) -> DataFrame:
     def speed(start: Column, end: Column) -> Column:
         return arc_km(start, end, orbit_radius()) / elapsed_s(start, end)
 
+    def too_fast(points: DataFrame, name: str, start: Column, end: Column) -> DataFrame:
+        return with_computed_once(points, {name: speed(start, end)}).where(F.col(name) > ESCAPE_SPEED_KM_S)
+
+    jumped = too_fast(with_neighbours(track_points(archive)), "speed_in", previous, here)
+    returned = too_fast(jumped, "speed_out", here, following)
     return (
-        with_neighbours(track_points(archive))
-        .select(
-            "satid",
-            "timestamp",
-            speed(previous, here).alias("speed_in"),
-            speed(here, following).alias("speed_out"),
-            speed(previous, following).alias("speed_across"),
-        )
-        .where((F.col("speed_in") > ESCAPE_SPEED_KM_S) & (F.col("speed_out") > ESCAPE_SPEED_KM_S))
+        with_computed_once(returned, {"speed_across": speed(previous, following)})
         .where(F.col("speed_across") <= ESCAPE_SPEED_KM_S)
+        .select("satid", "timestamp", "speed_in", "speed_out", "speed_across")
     )
 
 
 def find_frozen_runs(archive: DataFrame) -> DataFrame:
-    """Stretches of track in which the place stayed exactly the same while time went on."""
-
-    def stands_still(earlier: Column, later: Column) -> Column:
-        was, now = (F.struct(*(fix[name] for name in PLACE)) for fix in (earlier, later))
-        return unbroken(earlier, later) & (was == now)
-
-    runs = find_runs(
-        in_day_slices(track_points(archive)),
-        ["satid"],
-        ["timestamp"],
-        stands_still,
-        fields=PLACE,
-        keep=F.col("size") >= MIN_FROZEN_POINTS,
+    """Stretches of track in which the place stayed exactly the same while time went on.
+
+    Only the few points that share their place with a neighbour are put together into runs.
+    """
+
+    def is_here(fix: str) -> Column:
+        return F.struct(*(F.col(f"{fix}.{name}") for name in PLACE)) == F.struct(*PLACE)
+
+    standing = (
+        with_neighbours(track_points(archive))
+        .where(is_here("previous") | is_here("next"))
+        .select("satid", "timestamp", *PLACE, is_here("previous").alias("stayed"))
     )
+    standstills = Runs(alike=PLACE, continues=lambda earlier, later: later["stayed"], fields=["stayed"])
+    runs = standstills.find(in_day_slices(standing)).where(F.col("size") >= MIN_FROZEN_POINTS)
     return runs.select(
         "satid",
         F.col("first.timestamp").alias("start_ts"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orbitrail.functions.utc import DAY_S, period_number, utc_date
 from orbitrail.operators.points import POLL_INTERVAL_S, is_identified
-from orbitrail.operators.runs import find_runs
+from orbitrail.operators.runs import Runs
 from orbitrail.operators.slices import in_day_slices
 from orbitrail.sources.capture import read_table
 
@@ -20,13 +20,7 @@ def trace_names(archive: DataFrame) -> DataFrame:
         .groupBy("timestamp", "satid")
         .agg(F.min(F.upper(F.trim("satname"))).alias("satname"))
     )
-    periods = find_runs(
-        in_day_slices(names),
-        ["satid"],
-        ["timestamp"],
-        lambda earlier, later: earlier["satname"] == later["satname"],
-        fields=["satname"],
-    )
+    periods = Runs(alike=["satname"]).find(in_day_slices(names))
     return periods.select(
         "satid",
         F.col("first.timestamp").alias("valid_from"),

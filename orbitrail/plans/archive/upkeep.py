@@ -6,13 +6,11 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orbitrail.functions.geometry import orbital_speed
-from orbitrail.functions.utc import HOUR_S, calendar_columns, period_number
 from orbitrail.operators.joins import broadcast_if_small, join_null_safe
-from orbitrail.operators.points import this_fix, track_points, with_neighbours
-from orbitrail.operators.speed import with_batch_speed
+from orbitrail.operators.points import track_points, with_neighbours
+from orbitrail.operators.speed import speed_since_previous, with_batch_speed
 from orbitrail.schemas import FOLDER
-from orbitrail.sources.archive import ROWS_PER_FILE, TRACED_ARCHIVE, HourlyArchive
+from orbitrail.sources.archive import ROWS_PER_FILE, TRACED_ARCHIVE, HourlyArchive, with_calendar
 from orbitrail.sources.capture import read_table
 from orbitrail.sources.workspace import new_workspace
 
@@ -20,8 +18,7 @@ from orbitrail.sources.workspace import new_workspace
 def append_feed(archive: HourlyArchive, feed: DataFrame) -> str:
     """Archive every feed row, with its speed, in the folder of its own time. Returns the load's id."""
     load_id = uuid4().hex
-    rows = with_batch_speed(feed, ["fix_id"]).withColumns({**calendar_columns(), "load_id": F.lit(load_id)})
-    archive.append(rows)
+    archive.append(with_calendar(with_batch_speed(feed, ["fix_id"])).withColumn("load_id", F.lit(load_id)))
     return load_id
 
 
@@ -41,15 +38,12 @@ def describe_load(archive: HourlyArchive, load_id: str) -> DataFrame:
     )
 
 
-def compact_archive(
-    source: HourlyArchive, target: HourlyArchive, rows_per_file: int = ROWS_PER_FILE
-) -> DataFrame:
-    """Copy an archive into as few files as ``rows_per_file`` allows, keeping one of each equal row.
+def compact_archive(rows: DataFrame, target: HourlyArchive, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Copy archived rows into as few files as ``rows_per_file`` allows, keeping one of each equal row.
 
     ``target`` must be a new location. The source is only read, so an interrupted run loses nothing;
     point readers at the target once the job has finished. Returns a summary of each folder.
     """
-    rows = source.read()
     sizes = broadcast_if_small(rows.groupBy(*FOLDER).agg(F.count("*").alias("rows_before")))
     file_no = F.pmod(F.xxhash64(*rows.columns), F.ceil(F.col("rows_before") / rows_per_file))
     placed = join_null_safe(rows.distinct(), sizes, FOLDER).repartition(*FOLDER, file_no)
@@ -81,7 +75,7 @@ def find_missing_speeds(archive: DataFrame) -> DataFrame:
             "satid",
             "timestamp",
             previous["timestamp"].alias("previous_timestamp"),
-            orbital_speed(previous, this_fix()).alias("speed_km_s"),
+            speed_since_previous().alias("speed_km_s"),
         )
     )
 
@@ -117,15 +111,15 @@ def archive_period_scan(
     return HourlyArchive.holding(stored, new_workspace(spark, "archive")).read_period(start, end)
 
 
-def archive_compaction(spark: SparkSession, data_dir: str, appends: int = 3) -> DataFrame:
-    """Compact an hourly copy of the archive that grew, as a live one does, by several appends."""
+def archive_compaction(spark: SparkSession, data_dir: str, append_every_min: int = 20) -> DataFrame:
+    """Compact an hourly copy of the archive in which each hour grew, as a live one does, by several appends."""
     workspace = new_workspace(spark, "compaction")
     stored = read_table(spark, data_dir, "position_archive")
     fragmented = HourlyArchive(spark, f"{workspace}/fragmented")
-    half_hour = F.coalesce(period_number("timestamp", HOUR_S // 2), F.lit(0))
-    for turn in range(appends):
-        fragmented.append(stored.where(F.pmod(half_hour, F.lit(appends)) == turn))
-    return compact_archive(fragmented, HourlyArchive(spark, f"{workspace}/compacted"))
+    minute = F.zeroifnull(F.minute("datetime"))
+    for start in range(0, 60, append_every_min):
+        fragmented.append(stored.where((minute >= start) & (minute < start + append_every_min)))
+    return compact_archive(fragmented.read(), HourlyArchive(spark, f"{workspace}/compacted"))
 
 
 def speed_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,12 +16,15 @@ from orbitrail.functions.geometry import (
 )
 from orbitrail.functions.utc import utc_date
 from orbitrail.operators.joins import broadcast_if_small
-from orbitrail.operators.points import track_points, unbroken
-from orbitrail.operators.runs import Measure, find_runs
+from orbitrail.operators.points import is_in_space, track_points, unbroken
+from orbitrail.operators.runs import Measure, Runs
 from orbitrail.operators.slices import in_day_slices
 from orbitrail.plans.intake.publish import HTTP_OK
 from orbitrail.sources.capture import read_table
 
+# Lower than this many degrees, terrain and haze hide a satellite.
+MIN_ELEVATION = 10.0
+
 # The sky is indexed by map cell and by shell of altitude, each shell named by its ceiling in km.
 SKY_CELL_DEGREES = 10
 SHELL_CEILINGS_KM = (600.0, 1500.0, 6000.0, math.inf)
@@ -44,22 +47,16 @@ def find_passes(polls: DataFrame, observers: DataFrame) -> DataFrame:
         .select(*keys, "timestamp", "sample.*")
         .withColumn("risen", elevation > 0)
     )
-
-    def same_side_of_horizon(earlier: Column, later: Column) -> Column:
-        return unbroken(earlier, later) & (earlier["risen"] == later["risen"])
-
-    passes = find_runs(
-        in_day_slices(samples),
+    stretches = Runs(
         keys,
-        ["timestamp"],
-        same_side_of_horizon,
-        fields=["risen"],
+        alike=["risen"],
+        continues=unbroken,
         measures={
             "peak": Measure(F.min, F.struct((-elevation).alias("depth"), "timestamp", "elevation", "azimuth")),
             "sunlit_samples": Measure(F.sum, F.col("eclipsed").eqNullSafe(False).cast("int")),
         },
-        keep=F.col("first.risen"),
     )
+    passes = stretches.find(in_day_slices(samples)).where("first.risen")
     return passes.join(observers, "observer_id", "left").select(
         *keys,
         F.col("first.timestamp").alias("start_ts"),
@@ -73,6 +70,24 @@ def find_passes(polls: DataFrame, observers: DataFrame) -> DataFrame:
     )
 
 
+def _site_geometry() -> dict[str, Column]:
+    """A site's distance from the Earth's centre, and the direction in which it lies."""
+    zenith = direction("latitude", "longitude").packed()
+    return {"site_radius": orbit_radius(F.col("altitude_m") / 1000), "zenith": zenith}
+
+
+def _elevation_sine(at: Vector) -> Column:
+    """The sine of the angle at which a place stands above the horizon of the row's site."""
+    zenith = Vector.of("zenith")
+    sight = at.minus(zenith.scaled(F.col("site_radius")))
+    return F.try_divide(sight.dot(zenith), sight.length())
+
+
+def elevation_degrees(sine: Column) -> Column:
+    """The elevation that has the given sine, even if rounding has pushed that past 1."""
+    return F.degrees(F.asin(clamp(sine, -1.0, 1.0)))
+
+
 def index_sky(observers: DataFrame, min_elevation: float) -> DataFrame:
     """For each site, the map cells and altitude shells in which it could see anything.
 
@@ -80,53 +95,73 @@ def index_sky(observers: DataFrame, min_elevation: float) -> DataFrame:
     angle at the Earth's centre. No point of a cell is further than half its diagonal from its middle.
     """
     size, mask = SKY_CELL_DEGREES, math.radians(min_elevation)
-    site_radius = orbit_radius(F.col("altitude_m") / 1000)
-    reach = F.acos(clamp(site_radius / orbit_radius("ceiling_km") * math.cos(mask), -1.0, 1.0)) - mask
+    reach = F.acos(clamp(F.col("site_radius") / orbit_radius("ceiling_km") * math.cos(mask), -1.0, 1.0)) - mask
     to_middle = central_angle(
         F.col("latitude"), F.col("longitude"), F.col("cell_lat") + size / 2, F.col("cell_lon") + size / 2
     )
     return (
-        observers.withColumn("ceiling_km", F.explode(F.lit(list(SHELL_CEILINGS_KM))))
+        observers.withColumns(_site_geometry())
+        .withColumn("ceiling_km", F.explode(F.lit(list(SHELL_CEILINGS_KM))))
         .withColumn("cell_lat", F.explode(F.sequence(F.lit(-90), F.lit(90 - size), F.lit(size))))
         .withColumn("cell_lon", F.explode(F.sequence(F.lit(-180), F.lit(180 - size), F.lit(size))))
         .where(to_middle <= reach + math.radians(size / math.sqrt(2)))
-        .select(
-            "ceiling_km",
-            "cell_lat",
-            "cell_lon",
-            "observer_id",
-            site_radius.alias("site_radius"),
-            direction("latitude", "longitude").packed().alias("zenith"),
-        )
+        .select("ceiling_km", "cell_lat", "cell_lon", "observer_id", "site_radius", "zenith")
     )
 
 
-def find_visible_satellites(archive: DataFrame, observers: DataFrame, min_elevation: float = 10.0) -> DataFrame:
-    """Per site, satellite and day: the points that stood at least ``min_elevation`` degrees high.
+def find_sightings(points: DataFrame, observers: DataFrame, min_elevation: float = MIN_ELEVATION) -> DataFrame:
+    """Each point with every ``observer_id`` that has it ``min_elevation`` degrees high, and the elevation's ``sine``.
 
-    Each point is compared only with the sites that :func:`index_sky` lists for its part of the sky.
+    A point is compared only with the sites that :func:`index_sky` lists for its part of the sky.
     """
     ceiling = F.coalesce(*(F.when(F.col("sataltitude") <= km, km) for km in SHELL_CEILINGS_KM))
-    points = track_points(archive).select(
-        "satid",
-        "timestamp",
-        cartesian_km().packed().alias("at"),
-        ceiling.alias("ceiling_km"),
-        *map_cell(SKY_CELL_DEGREES),
+    placed = points.select(
+        "*", cartesian_km().packed().alias("_at"), ceiling.alias("ceiling_km"), *map_cell(SKY_CELL_DEGREES)
     )
-    zenith = Vector.of("zenith")
-    sight = Vector.of("at").minus(zenith.scaled(F.col("site_radius")))
-    sky = broadcast_if_small(index_sky(observers, min_elevation))
     return (
-        points.join(sky, ["ceiling_km", "cell_lat", "cell_lon"])
-        .withColumn("sine", F.try_divide(sight.dot(zenith), sight.length()))
+        placed.join(broadcast_if_small(index_sky(observers, min_elevation)), ["ceiling_km", "cell_lat", "cell_lon"])
+        .select(*points.columns, "observer_id", _elevation_sine(Vector.of("_at")).alias("sine"))
         .where(F.col("sine") >= math.sin(math.radians(min_elevation)))
+    )
+
+
+def find_visible_satellites(
+    archive: DataFrame, observers: DataFrame, min_elevation: float = MIN_ELEVATION
+) -> DataFrame:
+    """Per site, satellite and day: the points that stood at least ``min_elevation`` degrees high."""
+    return (
+        find_sightings(track_points(archive), observers, min_elevation)
         .groupBy("observer_id", "satid", utc_date("timestamp").alias("day"))
         .agg(
             F.count("*").alias("visible_points"),
             F.min("timestamp").alias("first_ts"),
             F.max("timestamp").alias("last_ts"),
-            F.degrees(F.asin(clamp(F.max("sine"), -1.0, 1.0))).alias("max_elevation"),
+            elevation_degrees(F.max("sine")).alias("max_elevation"),
+        )
+    )
+
+
+def audit_look_angles(polls: DataFrame, observers: DataFrame, tolerance: float = 1.0) -> DataFrame:
+    """Per site and day of polling: how far the elevations in the replies are from those their places imply.
+
+    A few ``mismatches`` beyond ``tolerance`` degrees point to faulty positions. If most samples
+    mismatch, the pollers ask with other coordinates than the site has on record.
+    """
+    sites = broadcast_if_small(observers.withColumns(_site_geometry()).select("observer_id", "site_radius", "zenith"))
+    error = F.col("error")
+    return (
+        polls.where(F.col("http_status") == HTTP_OK)
+        .select("observer_id", F.col("polled_at").cast("date").alias("day"), F.inline("positions"))
+        .where(is_in_space() & F.col("elevation").isNotNull())
+        .withColumn("at", cartesian_km().packed())
+        .join(sites, "observer_id")
+        .withColumn("error", F.abs(F.col("elevation") - elevation_degrees(_elevation_sine(Vector.of("at")))))
+        .groupBy("observer_id", "day")
+        .agg(
+            F.count("*").alias("samples"),
+            F.count_if(error > tolerance).alias("mismatches"),
+            F.avg(error).alias("mean_error"),
+            F.max(error).alias("max_error"),
         )
     )
 
@@ -140,3 +175,8 @@ def site_visibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every ground site, which archived satellites stood well above its horizon each day."""
     archive = read_table(spark, data_dir, "position_archive")
     return find_visible_satellites(archive, read_table(spark, data_dir, "observers"))
+
+
+def look_angle_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the elevations in the replies fit the positions and the sites on record."""
+    return audit_look_angles(read_table(spark, data_dir, "poll_log"), read_table(spark, data_dir, "observers"))

@@ -9,7 +9,7 @@ from orbitrail.operators.points import this_fix
 from orbitrail.operators.quantiles import percent_rank, values_at_ranks
 from orbitrail.operators.speed import with_batch_speed, with_speed
 from orbitrail.sources.capture import read_table
-from orbitrail.sources.workspace import new_workspace
+from orbitrail.sources.workspace import checkpointed, new_workspace
 
 # A position is late if it arrives more than this long after its own time.
 LATE_AFTER_S = 600
@@ -45,21 +45,25 @@ def quarantine_positions(feed: DataFrame, clean_path: str, quarantine_path: str)
 
 
 def profile_delays(feed: DataFrame) -> DataFrame:
-    """Per hour of arrival, how many seconds positions came after their own time: exact percentiles."""
-    arrival = epoch_seconds("arrived_at")
-    delays = feed.where(F.col("timestamp") > 0).select(
-        period_number(arrival, HOUR_S).alias("hour_no"), (arrival - F.col("timestamp")).alias("delay")
+    """Per hour of arrival, how many seconds positions came after their own time: exact percentiles.
+
+    Delays are whole seconds, so the feed is read once into a histogram and the rest works on that.
+    """
+    arrival, delay, fixes = epoch_seconds("arrived_at"), F.col("delay"), F.col("fixes")
+    histogram = checkpointed(
+        feed.where(F.col("timestamp") > 0)
+        .groupBy(period_number(arrival, HOUR_S).alias("hour_no"), (arrival - F.col("timestamp")).alias("delay"))
+        .agg(F.count("*").alias("fixes"))
     )
-    totals = delays.groupBy("hour_no").agg(
-        F.count("*").alias("fixes"),
-        F.count_if(F.col("delay") > LATE_AFTER_S).alias("late_fixes"),
-        F.max("delay").alias("max_delay_s"),
+    totals = histogram.groupBy("hour_no").agg(
+        F.sum(fixes).alias("fixes"),
+        F.sum(F.when(delay > LATE_AFTER_S, fixes).otherwise(0)).alias("late_fixes"),
+        F.max(delay).alias("max_delay_s"),
     )
     ranks = {"median_delay_s": percent_rank(50), "p99_delay_s": percent_rank(99)}
+    percentiles = values_at_ranks(histogram, ["hour_no"], "delay", ranks, copies="fixes")
     hour = utc_datetime(F.col("hour_no") * HOUR_S).alias("arrival_hour")
-    return totals.join(values_at_ranks(delays, ["hour_no"], "delay", ranks), "hour_no").select(
-        hour, "fixes", "late_fixes", *ranks, "max_delay_s"
-    )
+    return totals.join(percentiles, "hour_no").select(hour, "fixes", "late_fixes", *ranks, "max_delay_s")
 
 
 def link_whole_history(feed: DataFrame) -> DataFrame:

@@ -1,10 +1,10 @@
-"""Reports on the poll log: a first look at each reply, credits spent, and outages."""
+"""Reports on the poll log: a first look at each reply, credits spent or wasted, and outages."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orbitrail.functions.geometry import elapsed_s, ground_km
-from orbitrail.operators.runs import Measure, find_runs
+from orbitrail.operators.runs import Measure, Runs
 from orbitrail.operators.slices import in_balanced_slices
 from orbitrail.plans.intake.publish import HTTP_OK
 from orbitrail.sources.capture import read_table
@@ -56,19 +56,16 @@ def find_outages(polls: DataFrame) -> DataFrame:
     status = F.col("http_status")
     good = F.coalesce((status == HTTP_OK) & (F.array_size("positions.timestamp") > 0), F.lit(False))
     keys, order = ["poller_id"], ["polled_at", "poll_id"]
-    outages = find_runs(
-        in_balanced_slices(polls.select(*keys, *order, status, good.alias("good")), keys, order),
+    streaks = Runs(
         keys,
         order,
-        lambda earlier, later: earlier["good"] == later["good"],
-        fields=["good"],
+        alike=["good"],
         measures={
             "rate_limited": Measure(F.sum, status.eqNullSafe(HTTP_RATE_LIMITED).cast("int")),
             "unanswered": Measure(F.sum, status.isNull().cast("int")),
         },
-        keep=~F.col("first.good"),
-    )
-    return outages.select(
+    ).find(in_balanced_slices(polls.select(*keys, *order, status, good.alias("good")), keys, order))
+    return streaks.where(~F.col("first.good")).select(
         F.col("first.poll_id").alias("first_poll_id"),
         "poller_id",
         F.col("first.polled_at").alias("started_at"),
@@ -80,6 +77,35 @@ def find_outages(polls: DataFrame) -> DataFrame:
     )
 
 
+def tally_overlap(polls: DataFrame) -> DataFrame:
+    """Per poller and UTC day: the replies and satellite seconds it got, and how many were news.
+
+    A second is news to the first poll of any poller that brings it. A reply without news is a wasted credit.
+    """
+    seconds = F.array_distinct(F.filter("positions.timestamp", lambda second: second > 0))
+    replies = (
+        polls.where(F.col("http_status") == HTTP_OK)
+        .select("satid", F.struct("polled_at", "poll_id", "poller_id").alias("poll"), seconds.alias("seconds"))
+        .where(F.array_size("seconds") > 0)
+    )
+    poller_day = ["poll.poller_id", F.col("poll.polled_at").cast("date").alias("day")]
+    received = replies.groupBy(*poller_day).agg(
+        F.count("*").alias("replies"), F.sum(F.array_size("seconds")).alias("seconds")
+    )
+    news = (
+        replies.select("satid", "poll", F.explode("seconds").alias("second"))
+        .groupBy("second", "satid")
+        .agg(F.min("poll").alias("poll"))
+        .groupBy(*poller_day)
+        .agg(F.count("*").alias("new_seconds"), F.count_distinct("poll.poll_id").alias("useful_replies"))
+    )
+    return received.join(news, ["poller_id", "day"], "left").select(
+        *received.columns,
+        F.zeroifnull("new_seconds").alias("new_seconds"),
+        (F.col("replies") - F.zeroifnull("useful_replies")).alias("wasted_credits"),
+    )
+
+
 def ground_speed_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ground distance and speed between the first two positions of every reply."""
     return measure_first_pairs(read_table(spark, data_dir, "poll_log"))
@@ -93,3 +119,8 @@ def remaining_quota(spark: SparkSession, data_dir: str) -> DataFrame:
 def poll_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches in which a poller got no positions."""
     return find_outages(read_table(spark, data_dir, "poll_log"))
+
+
+def poller_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The credits that each poller spends on seconds that another poll has already brought."""
+    return tally_overlap(read_table(spark, data_dir, "poll_log"))

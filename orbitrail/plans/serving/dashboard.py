@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from orbitrail.functions.utc import epoch_seconds, utc_date
 from orbitrail.operators.figures import position_figures
 from orbitrail.operators.points import MAX_GAP_S, is_identified, is_on_map, this_fix, unbroken
-from orbitrail.operators.runs import Measure, find_runs
-from orbitrail.operators.slices import in_balanced_slices, in_day_slices, with_preceding
+from orbitrail.operators.runs import Measure, Runs
+from orbitrail.operators.slices import in_balanced_slices, in_day_slices, with_preceding, with_row_number
 from orbitrail.schemas import FIGURE_FIELDS, PLACE
 from orbitrail.sources.capture import read_table
 from orbitrail.sources.workspace import checkpointed
@@ -47,10 +47,10 @@ def combine_layers(stored: DataFrame, served: DataFrame) -> DataFrame:
     )
 
 
-def _joined_in_order(parts: str) -> Column:
+def _joined_in_order(parts: Column) -> Column:
     """Aggregate structs of ``timestamp`` and ``text`` into one, with the texts in time order."""
     texts = F.sort_array(F.collect_list(parts))["text"]
-    return F.struct(F.min(f"{parts}.timestamp").alias("timestamp"), F.array_join(texts, ",").alias("text"))
+    return F.struct(F.min(parts["timestamp"]).alias("timestamp"), F.array_join(texts, ",").alias("text"))
 
 
 def cut_map_segments(served: DataFrame) -> DataFrame:
@@ -71,14 +71,9 @@ def cut_map_segments(served: DataFrame) -> DataFrame:
         "min_longitude": Measure(F.min, longitude),
         "max_longitude": Measure(F.max, longitude),
     }
-    segments = find_runs(
-        in_day_slices(served.where(is_identified() & is_on_map())),
-        ["satid"],
-        ["timestamp"],
-        drawable,
-        fields=["satlongitude"],
-        measures={**bounds, "pairs": Measure(_joined_in_order, F.struct("timestamp", pair.alias("text")))},
-    ).select(
+    pairs = Measure(_joined_in_order, F.struct("timestamp", pair.alias("text")))
+    lines = Runs(continues=drawable, fields=["satlongitude"], measures={**bounds, "pairs": pairs})
+    segments = lines.find(in_day_slices(served.where(is_identified() & is_on_map()))).select(
         "satid",
         F.col("first.timestamp").alias("start_ts"),
         F.col("last.timestamp").alias("end_ts"),
@@ -87,9 +82,8 @@ def cut_map_segments(served: DataFrame) -> DataFrame:
         F.concat(F.lit("["), "pairs.text", F.lit("]")).alias("line"),
     )
     by_day = in_day_slices(checkpointed(segments), "start_ts")
-    numbered = with_preceding(by_day, ["satid"], ["start_ts"], "earlier", F.lit(1), F.sum)
-    segment_no = (F.zeroifnull("earlier") + 1).alias("segment_no")
-    return numbered.select("satid", segment_no, *segments.drop("satid").columns)
+    numbered = with_row_number(by_day, ["satid"], ["start_ts"], "segment_no")
+    return numbered.select("satid", "segment_no", *segments.drop("satid").columns)
 
 
 def look_up_known_positions(polls: DataFrame, served: DataFrame) -> DataFrame:

@@ -6,10 +6,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orbitrail.functions.geometry import orbital_speed
 from orbitrail.functions.utc import utc_date, utc_datetime
 from orbitrail.operators.figures import is_servable, nulls_last
-from orbitrail.operators.points import this_fix, with_neighbours
+from orbitrail.operators.points import with_neighbours
+from orbitrail.operators.speed import speed_since_previous
 from orbitrail.schemas import DAILY_STATS, LEGACY_POSITIONS, PLACE, POSITIONS
 from orbitrail.sources.capture import read_table
 from orbitrail.sources.keyed_table import ParquetTable, ServingTable
@@ -68,7 +68,7 @@ def servable_rows(archive: DataFrame) -> DataFrame:
 def migrate_legacy_rows(legacy: DataFrame, table: ServingTable) -> MigrationReport:
     """Give the rows of an older table a speed and insert those that get one; stored rows always win."""
     has_speed, key_exists = F.col("speed_km_s").isNotNull(), F.col("stored").isNotNull()
-    speed = orbital_speed(F.col("previous"), this_fix())
+    speed = speed_since_previous()
     candidates = checkpointed(
         with_neighbours(legacy)
         .select(*legacy.columns, F.lit(None).cast("boolean").alias("eclipsed"), speed.alias("speed_km_s"))

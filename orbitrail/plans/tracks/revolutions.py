@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orbitrail.functions.geometry import elapsed_s, interpolate
 from orbitrail.operators.points import this_fix, track_legs, track_points, with_neighbours
-from orbitrail.operators.slices import in_day_slices, with_preceding
+from orbitrail.operators.slices import in_day_slices, with_previous_row
 from orbitrail.sources.capture import read_table
 from orbitrail.sources.workspace import checkpointed
 
@@ -57,10 +57,9 @@ def measure_periods(archive: DataFrame) -> DataFrame:
         .select("satid", "timestamp", crossed_early_by.alias("early_s"), F.explode(headings).alias("heading"))
     )
 
-    mark, earlier = F.struct("timestamp", "early_s"), F.col("earlier")
-    seconds = F.col("seconds")
+    mark, earlier, seconds = F.struct("timestamp", "early_s"), F.col("previous"), F.col("seconds")
     return (
-        with_preceding(in_day_slices(marks), ["satid", "heading"], ["timestamp"], "earlier", mark)
+        with_previous_row(in_day_slices(marks), ["satid", "heading"], ["timestamp"], fields=["early_s"])
         .withColumn("seconds", elapsed_s(earlier, mark) + (earlier["early_s"] - mark["early_s"]))
         .where(seconds >= MIN_PERIOD_S)
         .groupBy("satid")

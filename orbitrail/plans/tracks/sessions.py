@@ -1,11 +1,11 @@
 """Unbroken stretches of track: whole sessions, their length per day, and their time in shadow."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orbitrail.functions.geometry import elapsed_s, ground_km, orbit_km
 from orbitrail.operators.points import is_identified, track_legs, track_points, unbroken
-from orbitrail.operators.runs import Measure, find_runs
+from orbitrail.operators.runs import Measure, Runs
 from orbitrail.operators.slices import in_day_slices
 from orbitrail.schemas import PLACE
 from orbitrail.sources.capture import read_table
@@ -14,15 +14,12 @@ from orbitrail.sources.capture import read_table
 def split_sessions(archive: DataFrame) -> DataFrame:
     """Each satellite's unbroken trajectories, with their length and altitude range."""
     altitude = F.col("sataltitude")
-    sessions = find_runs(
-        in_day_slices(track_points(archive)),
-        ["satid"],
-        ["timestamp"],
-        unbroken,
+    sessions = Runs(
+        continues=unbroken,
         fields=PLACE,
         measures={"min_altitude": Measure(F.min, altitude), "max_altitude": Measure(F.max, altitude)},
         step_sums={"path_km": orbit_km},
-    )
+    ).find(in_day_slices(track_points(archive)))
     return sessions.select(
         "satid",
         F.col("first.timestamp").alias("start_ts"),
@@ -70,14 +67,8 @@ def find_eclipses(archive: DataFrame) -> DataFrame:
         .groupBy("satid", "timestamp")
         .agg(F.bool_or("eclipsed").alias("dark"))
     )
-
-    def same_light(earlier: Column, later: Column) -> Column:
-        return unbroken(earlier, later) & (earlier["dark"] == later["dark"])
-
     first, last = F.col("first"), F.col("last")
-    eclipses = find_runs(
-        in_day_slices(readings), ["satid"], ["timestamp"], same_light, fields=["dark"], keep=first["dark"]
-    )
+    eclipses = Runs(alike=["dark"], continues=unbroken).find(in_day_slices(readings)).where(first["dark"])
     return eclipses.select(
         "satid",
         first["timestamp"].alias("start_ts"),

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orbitrail.functions.utc import DAY_S, day_number
+from orbitrail.operators.joins import join_null_safe
 from orbitrail.operators.points import track_points
 from orbitrail.sources.capture import read_table
 
@@ -43,9 +44,9 @@ def smooth_altitudes(archive: DataFrame) -> DataFrame:
     lowest = F.least("lowest_before", F.min(altitude).over(so_far))
     highest = F.greatest("highest_before", F.max(altitude).over(so_far))
     within_rounding = F.least(F.greatest(smoothed, lowest), highest)
-    return points.join(_day_openings(points).hint("merge"), ["satid", "day_no"]).select(
-        "satid", "timestamp", "sataltitude", within_rounding.alias("smoothed_km")
-    )
+    # A plain join would add null filters to one side only, and the two could no longer share a shuffle.
+    opened = join_null_safe(points, _day_openings(points).hint("merge"), ["satid", "day_no"])
+    return opened.select("satid", "timestamp", "sataltitude", within_rounding.alias("smoothed_km"))
 
 
 def _day_openings(points: DataFrame) -> DataFrame:

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orbitrail.functions.utc import calendar_columns
 from orbitrail.schemas import ARCHIVE, BIGINT, FOLDER, INT, STRING, struct_of
+from orbitrail.session import setting
 from orbitrail.sources import files
 from orbitrail.sources.commits import no_rows
 
@@ -22,6 +24,11 @@ PROVENANCE = struct_of(load_id=STRING, message_id=BIGINT, position_index=INT)
 TRACED_ARCHIVE = StructType([*ARCHIVE, *PROVENANCE])
 
 
+def with_calendar(positions: DataFrame) -> DataFrame:
+    """Add ``datetime`` and the parts of the folder in which a position belongs, all null without a timestamp."""
+    return positions.select("*", *calendar_columns())
+
+
 class HourlyArchive:
     """An archive at one location. Rows are only ever added; a missing archive reads as empty."""
 
@@ -51,7 +58,9 @@ class HourlyArchive:
         """Write rows without moving them between tasks: one file per task and folder, or more if full."""
         # A staging folder of its own keeps this write from publishing what a killed one left staged.
         options = {"maxRecordsPerFile": rows_per_file, "mapreduce.job.application.attempt.id": randbits(30)}
-        self._stored_columns(rows).write.options(**options).parquet(self.path, mode=mode, partitionBy=FOLDER)
+        # Creating a file takes time however small it is, so few rows in many folders still need many tasks.
+        with setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1KB"):
+            self._stored_columns(rows).write.options(**options).parquet(self.path, mode=mode, partitionBy=FOLDER)
 
     def missing_from_load(self, rows: DataFrame, load_id: str) -> DataFrame:
         """Those of a load's rows that no earlier attempt has stored, wherever it broke off.

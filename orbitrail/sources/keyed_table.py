@@ -13,6 +13,9 @@ from orbitrail.sources.commits import COMMIT_NUMBER, Commit, CommitFolder
 _SCHEMA_CHANGE = "schema"
 _SNAPSHOT = "snapshot"
 
+# An hour of 30-second batches.
+MAX_COMMITS = 120
+
 
 class ServingTable(Protocol):
     """What the jobs need from a keyed store."""
@@ -43,11 +46,12 @@ class ParquetTable:
 
     An upsert appends only its own rows, so its cost does not depend on the size of the table and an
     interrupted one loses nothing. Reading takes each key from the newest commit that has it.
-    :meth:`consolidate` keeps the number of commits to read small.
+    Once there are more than ``max_commits`` to read, the table consolidates itself.
     """
 
-    def __init__(self, spark: SparkSession, path: str, definition: TableDefinition):
+    def __init__(self, spark: SparkSession, path: str, definition: TableDefinition, max_commits: int = MAX_COMMITS):
         self.definition = definition
+        self._max_commits = max_commits
         self._folder = CommitFolder(spark, path)
         self._known_schema: tuple[int, StructType] | None = None
 
@@ -82,7 +86,10 @@ class ParquetTable:
     def upsert(self, rows: DataFrame, label: str = "upsert") -> DataFrame:
         """Upsert the rows and return them as stored. :meth:`has_applied` knows the ``label``."""
         schema = self.stored_schema()
-        return self._folder.read(schema, [self._commit(rows, schema, label)])
+        commit = self._commit(rows, schema, label)
+        if len(self.live_commits()) > self._max_commits:
+            self.consolidate()
+        return self._folder.read(schema, [commit])
 
     def has_applied(self, label: str) -> bool:
         """Whether an upsert with this label has finished."""

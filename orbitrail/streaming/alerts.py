@@ -25,7 +25,7 @@ from orbitrail.sources.capture import read_table
 from orbitrail.sources.commits import CommitFolder
 from orbitrail.sources.keyed_table import ParquetTable
 from orbitrail.sources.workspace import cached
-from orbitrail.streaming.batches import CarriedState, Progress, accumulate, keep_current, start_batches
+from orbitrail.streaming.batches import CarriedState, Progress, accumulate, start_batches
 from orbitrail.streaming.lateness import is_late
 from orbitrail.streaming.replay import Replay
 
@@ -123,7 +123,7 @@ def start_silence_alerts(feed: DataFrame, alerts: ParquetTable, progress: Progre
             now = F.lit(spans.agg(F.max("last_heard_at").cast("string")).first()[0]).cast(DATETIME)
             is_silence = F.coalesce(resumed_at, now) > alert_at
             is_news = F.col("satid").isNotNull() & is_silence & (resumed_at.isNotNull() | ~F.col("alerted"))
-            keep_current(alerts, spans.where(is_news).withColumn("alert_at", alert_at), load_id)
+            alerts.upsert(spans.where(is_news).withColumn("alert_at", alert_at), load_id)
             state.save(spans.where(resumed_at.isNull()).withColumn("alerted", is_silence), load_id)
 
     return start_batches(feed.select("satid", "arrived_at"), check_silences, progress)

@@ -8,15 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from orbitrail.functions.utc import BATCH_S
+from orbitrail.session import setting
 from orbitrail.sources.commits import CommitFolder
 from orbitrail.sources.keyed_table import ParquetTable
 from orbitrail.sources.workspace import cached
 
-# A table that a stream keeps current is folded into one snapshot when it has more commits than this.
-MAX_LIVE_COMMITS = 120
-
-_IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
-
 
 @dataclass(frozen=True)
 class Progress:
@@ -51,12 +47,8 @@ def start_batches(
 
     # No job here emits anything without input, so batches without input would only add empty commits.
     # A query copies the session's settings as it starts.
-    setting = spark.conf.get(_IDLE_BATCHES)
-    spark.conf.set(_IDLE_BATCHES, "false")
-    try:
+    with setting(spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
         return writer.start(checkpointLocation=progress.checkpoint)
-    finally:
-        spark.conf.set(_IDLE_BATCHES, setting)
 
 
 class CarriedState:
@@ -81,13 +73,6 @@ class CarriedState:
         self._versions.keep_newest_own(2)
 
 
-def keep_current(table: ParquetTable, rows: DataFrame, load_id: str) -> None:
-    """Upsert a batch's rows, and consolidate the table now and then so that it stays quick to read."""
-    table.upsert(rows, load_id)
-    if len(table.live_commits()) > MAX_LIVE_COMMITS:
-        table.consolidate()
-
-
 def accumulate(table: ParquetTable, totals: DataFrame, merges: Sequence[Column], load_id: str) -> None:
     """Merge a batch's totals per key into the table's, exactly once. Only changed keys are written.
 
@@ -99,4 +84,4 @@ def accumulate(table: ParquetTable, totals: DataFrame, merges: Sequence[Column],
     with cached(totals):
         if totals.count():
             stored = table.read().join(totals, key, "left_semi")
-            keep_current(table, stored.unionByName(totals).groupBy(key).agg(*merges), load_id)
+            table.upsert(stored.unionByName(totals).groupBy(key).agg(*merges), load_id)

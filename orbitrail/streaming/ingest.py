@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orbitrail.functions.utc import calendar_columns
-from orbitrail.operators.envelopes import MESSAGE_ORDER, flatten_messages
+from orbitrail.operators.envelopes import MESSAGE_ORDER, positions_of, unpack_messages
 from orbitrail.operators.figures import is_servable
 from orbitrail.operators.speed import with_batch_speed
 from orbitrail.plans.intake.publish import publish_polls
 from orbitrail.plans.serving.tables import copy_served_positions, ensure_table
 from orbitrail.plans.statistics.daily import update_daily_stats
 from orbitrail.schemas import DAILY_STATS, POSITIONS
-from orbitrail.sources.archive import HourlyArchive
+from orbitrail.sources.archive import HourlyArchive, with_calendar
 from orbitrail.sources.capture import read_table
 from orbitrail.sources.commits import CommitFolder
 from orbitrail.sources.keyed_table import ParquetTable, ServingTable
@@ -48,34 +47,30 @@ def start_ingest(
     watch = OffsetWatch(lost_ranges, progress) if lost_ranges else None
     is_first_batch = True
 
-    def ingest_batch(messages: DataFrame, load_id: str) -> None:
+    def ingest_batch(unpacked: DataFrame, load_id: str) -> None:
         nonlocal is_first_batch
-        # Only the first batch after a start can have been attempted before.
-        write_positions(messages, archive, positions, load_id, may_be_repeat=is_first_batch)
-        is_first_batch = False
-        if watch:
-            watch.check(messages, load_id)
+        with cached(unpacked):
+            # Only the first batch after a start can have been attempted before.
+            write_positions(positions_of(unpacked), archive, positions, load_id, may_be_repeat=is_first_batch)
+            is_first_batch = False
+            if watch:
+                watch.check(unpacked.where(F.zeroifnull("position_index") == 0), load_id)
 
-    return start_batches(topic.stream(start, progress.checkpoint), ingest_batch, progress)
+    return start_batches(unpack_messages(topic.stream(start, progress.checkpoint)), ingest_batch, progress)
 
 
 def write_positions(
-    messages: DataFrame,
-    archive: HourlyArchive,
-    positions: ServingTable | None,
-    load_id: str,
-    may_be_repeat: bool,
+    decoded: DataFrame, archive: HourlyArchive, positions: ServingTable | None, load_id: str, may_be_repeat: bool
 ) -> None:
-    """Decode one batch of messages once and feed both outputs from it; nothing for an empty batch."""
-    with cached(flatten_messages(messages)) as decoded:
-        if decoded.isEmpty():
-            log.info("load %s has no positions; nothing was written", load_id)
-            return
-        with cached(with_batch_speed(decoded, MESSAGE_ORDER)) as with_speeds:
-            rows = with_speeds.withColumns({**calendar_columns(), "load_id": F.lit(load_id)})
-            archive.append(archive.missing_from_load(rows, load_id) if may_be_repeat else rows)
-            if positions:
-                positions.upsert(rows_to_serve(rows))
+    """Give one batch of positions their speeds and feed both outputs from it; nothing for an empty batch."""
+    if decoded.isEmpty():
+        log.info("load %s has no positions; nothing was written", load_id)
+        return
+    with cached(with_batch_speed(decoded, MESSAGE_ORDER)) as with_speeds:
+        rows = with_calendar(with_speeds).withColumn("load_id", F.lit(load_id))
+        archive.append(archive.missing_from_load(rows, load_id) if may_be_repeat else rows)
+        if positions:
+            positions.upsert(rows_to_serve(rows))
 
 
 def rows_to_serve(rows: DataFrame) -> DataFrame:

@@ -1,14 +1,11 @@
 """Live jobs that yield positions: with continuous speed, without repeats, or the newest per satellite."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orbitrail.functions.geometry import orbital_speed
-from orbitrail.operators.points import this_fix
 from orbitrail.operators.slices import in_balanced_slices, with_preceding
+from orbitrail.operators.speed import speed_since_previous
 from orbitrail.schemas import (
     BIGINT,
     BOOLEAN,
@@ -25,7 +22,7 @@ from orbitrail.sources.capture import read_table
 from orbitrail.sources.commits import CommitFolder
 from orbitrail.sources.keyed_table import ParquetTable
 from orbitrail.sources.workspace import cached
-from orbitrail.streaming.batches import CarriedState, Progress, keep_current, start_batches
+from orbitrail.streaming.batches import CarriedState, Progress, start_batches
 from orbitrail.streaming.lateness import is_late, on_time
 from orbitrail.streaming.replay import Replay
 
@@ -59,8 +56,8 @@ def start_continuous_speed(feed: DataFrame, speeds: CommitFolder, progress: Prog
         with cached(new.unionByName(state.before(load_id), allowMissingColumns=True)) as rows:
             order = ["is_new", *ARRIVAL_ORDER]
             sliced = in_balanced_slices(rows, ["satid"], order)
-            linked = with_preceding(sliced, ["satid"], order, "newest", F.when(is_located, candidate))
-            with_speeds = linked.withColumn("speed_km_s", orbital_speed(F.col("newest"), this_fix()))
+            linked = with_preceding(sliced, ["satid"], order, "previous", F.when(is_located, candidate))
+            with_speeds = linked.withColumn("speed_km_s", speed_since_previous())
             speeds.append_once(with_speeds.where("is_new").select(SPEEDS.names), load_id)
             newest = rows.where(is_located).groupBy("satid").agg(F.max(candidate).alias("newest"))
             state.save(newest.select("newest.*"), load_id)
@@ -110,7 +107,7 @@ def start_latest_positions(feed: DataFrame, table: ParquetTable, progress: Progr
         )
         .select("satid", "newest.*", "fixes_seen")
     )
-    return start_batches(latest, partial(keep_current, table), progress, mode="update")
+    return start_batches(latest, table.upsert, progress, mode="update")
 
 
 def stream_stateful_speed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Live jobs that keep statistics current, without waiting for the batch job."""
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from orbitrail.schemas import BIGINT, DATE, DATETIME, DOUBLE, FIGURE_FIELDS, Tab
 from orbitrail.sources.capture import read_table
 from orbitrail.sources.keyed_table import ParquetTable
 from orbitrail.sources.workspace import cached
-from orbitrail.streaming.batches import Progress, accumulate, keep_current, start_batches
+from orbitrail.streaming.batches import Progress, accumulate, start_batches
 from orbitrail.streaming.lateness import count_late_rows, on_time
 from orbitrail.streaming.replay import Replay
 
@@ -54,19 +53,18 @@ def start_window_stats(feed: DataFrame, table: ParquetTable, progress: Progress)
         )
         .withColumn("window_start", utc_datetime(F.unix_seconds("window.start")))
     )
-    return start_batches(windows, partial(keep_current, table), progress, mode="update")
+    return start_batches(windows, table.upsert, progress, mode="update")
 
 
 def start_daily_stats(messages: DataFrame, table: ParquetTable, progress: Progress) -> StreamingQuery:
     """Keep daily statistics current straight from raw messages; a late row updates its own day."""
 
-    def add_batch(batch: DataFrame, load_id: str) -> None:
-        with cached(flatten_messages(batch)) as decoded:
+    def add_batch(decoded: DataFrame, load_id: str) -> None:
+        with cached(decoded):
             served = with_batch_speed(decoded, MESSAGE_ORDER).where(is_servable())
-            days = served.groupBy("satid", utc_date("timestamp").alias("day")).agg(*position_figures())
-            accumulate(table, days, merged_figures(), load_id)
+            accumulate(table, served.groupBy("satid", "day").agg(*position_figures()), merged_figures(), load_id)
 
-    return start_batches(messages, add_batch, progress)
+    return start_batches(flatten_messages(messages).withColumn("day", utc_date("timestamp")), add_batch, progress)
 
 
 def stream_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:

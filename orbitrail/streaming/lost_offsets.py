@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orbitrail.operators.slices import with_previous_row
+from orbitrail.operators.slices import in_balanced_slices, with_previous_row
 from orbitrail.schemas import BIGINT, DATETIME, INT, struct_of
 from orbitrail.sources.commits import CommitFolder
 from orbitrail.streaming.batches import CarriedState, Progress
@@ -22,8 +22,9 @@ _LAST_OFFSETS = struct_of(topic_partition=INT, msg_offset=BIGINT)
 def find_lost_ranges(records: DataFrame) -> DataFrame:
     """The offsets missing between successive records of a partition, and the record after each range."""
     offset, previous = F.col("msg_offset"), F.col("previous.msg_offset")
+    keys, order = ["topic_partition"], ["msg_offset", "message_id"]
     return (
-        with_previous_row(records, ["topic_partition"], ["msg_offset", "message_id"])
+        with_previous_row(in_balanced_slices(records, keys, order), keys, order)
         .where(offset - previous > 1)
         .select(
             "topic_partition",
@@ -46,7 +47,8 @@ class OffsetWatch:
     def check(self, messages: DataFrame, load_id: str) -> None:
         """Report the ranges that end in this batch, once, and remember where each partition stands."""
         last_offsets = self._last_offsets.before(load_id)
-        records = messages.drop("value").unionByName(last_offsets, allowMissingColumns=True)
+        arrived = messages.select("topic_partition", "msg_offset", "message_id", "arrived_at")
+        records = arrived.unionByName(last_offsets, allowMissingColumns=True)
         self._lost_ranges.append_once(find_lost_ranges(records), load_id)
         reached = records.groupBy("topic_partition").agg(F.max("msg_offset").alias("msg_offset"))
         self._last_offsets.save(reached, load_id)

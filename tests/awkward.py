@@ -4,8 +4,11 @@ import itertools
 import math
 from random import Random
 
-from orbitrail.schemas import FOLDER, PLACE
-from tests.rows import DAY, NEW_YEAR, envelope, fix, message, moment, on_circle
+from orbitrail.schemas import PLACE
+from tests.rows import DAY, NEW_YEAR, archived, envelope, fix, message, moment, on_circle
+
+# Nearly all polls, messages and feed rows arrive within two hours of this second.
+LIVE_MIDNIGHT = NEW_YEAR + 5 * DAY
 
 NAMES = ["ALPHA", "ALPHA", "ALPHA", " alpha ", "Élan", "星", "\U0001f6f0", "Ａ", "", None]
 GAPS_S = [1] * 12 + [2, 30, 91, 91, 299, 300]
@@ -30,8 +33,10 @@ def _tracks(random: Random, midnight: int) -> list[dict]:
         rows += [fix(12, second, 0.0, 180.0), fix(20, second, 90.0, 10.0 * tick), fix(21, second, 89.8, -170.0)]
         rows += [fix(22, second, 89.8, 10.0 + tick / 100), fix(23, second, -90.0, -180.0, 400.0 + 50 * tick)]
         rows.append(on_circle(30, second, phase=25.0 if tick in (-1, 4, 5) else 0.0))
-    rows += [fix(31, midnight - 100, -1.0, 90.0), fix(31, midnight + 100, 1.0, -90.0), fix(31, midnight + 220, 0.0, 90.0)]
-    return rows
+    half_turns = [(-100, -1.0, 90.0), (100, 1.0, -90.0), (220, 0.0, 90.0)]
+    standstills = [(-500, 1.0), (-499, 1.0), (-498, 1.0), (-497, 2.0), (-496, 1.0), (-200, 1.0), (100, 1.0), (401, 1.0)]
+    rows += [fix(31, midnight + offset, *place) for offset, *place in half_turns]
+    return rows + [fix(32, midnight + offset, latitude) for offset, latitude in standstills]
 
 
 def _spoiled(random: Random, rows: list[dict]) -> list[dict]:
@@ -48,13 +53,8 @@ def _spoiled(random: Random, rows: list[dict]) -> list[dict]:
     return spoiled + [spoiled[100]] * (len(spoiled) // 2)
 
 
-def _archived(row: dict) -> dict:
-    time = None if row["timestamp"] is None else moment(row["timestamp"])
-    return {**row, "datetime": time, **{part: time and getattr(time, part) for part in FOLDER}}
-
-
 def _keyed(rows: list[dict]) -> list[dict]:
-    by_key = {(row["satid"], row["timestamp"]): _archived(row) for row in rows}
+    by_key = {(row["satid"], row["timestamp"]): archived(row) for row in rows}
     return [row for key, row in by_key.items() if None not in key]
 
 
@@ -90,14 +90,13 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     levels = {-9: 500.0, -8: 499.9, -6: 499.7, -5: 505.0, -1: 504.5, 0: 498.0, 1: 497.9}
     days_apart = [on_circle(41, NEW_YEAR + day * DAY + n, km) for day, km in levels.items() for n in range(4)]
     history = _spoiled(random, _tracks(random, NEW_YEAR) + extremes + days_apart)
-    misfiled = [{**_archived(history[0]), **part} for part in ({"hour": 24}, {"day": 32}, {"month": None})]
+    misfiled = [{**archived(history[0]), **part} for part in ({"hour": 24}, {"day": 32}, {"month": None})]
 
-    live_midnight = NEW_YEAR + 5 * DAY
-    live = _spoiled(random, _tracks(random, live_midnight) + extremes)
-    replies = _replies(random, live, live_midnight) + [(live_midnight + DAY / 2, live[:3])]
+    live = _spoiled(random, _tracks(random, LIVE_MIDNIGHT) + extremes)
+    replies = _replies(random, live, LIVE_MIDNIGHT) + [(LIVE_MIDNIGHT + DAY / 2, live[:3])]
     arrivals = [{**row, "arrived_at": moment(arrived_s)} for arrived_s, fixes in replies for row in fixes]
     values = [(arrived_s, envelope(fixes)) for arrived_s, fixes in replies]
-    values += [(live_midnight + n, value) for n, value in enumerate(BAD_VALUES * 2)]
+    values += [(LIVE_MIDNIGHT + n, value) for n, value in enumerate(BAD_VALUES * 2)]
     offsets = itertools.accumulate(random.choices([1, 1, 1, 1, 2, 50], k=len(values)))
 
     def stored_day(satid: int, day: int) -> dict:
@@ -115,7 +114,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
             for number, (value, offset) in enumerate(zip(values, offsets))
         ],
         "position_feed": [{**row, "fix_id": number} for number, row in enumerate(arrivals)],
-        "position_archive": [_archived(row) for row in history] + misfiled,
+        "position_archive": [archived(row) for row in history] + misfiled,
         "served_positions": _keyed(history[::2] + live[::3]),
         "legacy_positions": _keyed(history[::3]),
         "served_daily_stats": [

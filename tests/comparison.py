@@ -1,10 +1,13 @@
 """Comparing query results with DuckDB's, or with rows that a test worked out."""
 
 import math
+from collections import defaultdict
+from collections.abc import Callable, Hashable, Iterable
 
 import duckdb
 import pyarrow as pa
 
+from orbitrail.catalog import sql_statement
 from orbitrail.sources.capture import TABLES
 
 
@@ -16,6 +19,24 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
     return pa.table(connection.sql(statement))
 
 
+def stated(name: str, data_dir: str) -> pa.Table:
+    """What the library's SQL statement of that name returns on a capture."""
+    return run_sql(sql_statement(name), data_dir)
+
+
+def in_time_order(rows: Iterable[dict], group_of: Callable[[dict], Hashable]) -> dict[Hashable, list[dict]]:
+    """The rows by group, each group ordered by timestamp."""
+    groups = defaultdict(list)
+    for row in sorted(rows, key=lambda row: row["timestamp"]):
+        groups[group_of(row)].append(row)
+    return groups
+
+
+def assert_rows(actual: pa.Table, expected: Iterable[dict]) -> None:
+    """The table holds the expected rows, whose keys beyond its columns are ignored."""
+    assert_same_rows(actual, pa.Table.from_pylist(list(expected), actual.schema))
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Both have the same columns, types and rows, in any row order; doubles agree to nine digits."""
     assert [(field.name, field.type) for field in actual.schema] == [

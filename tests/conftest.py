@@ -11,15 +11,18 @@ from tests.rows import write_capture
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     # A zone with daylight saving and a half-hour offset shows up any dependence on the session's zone,
     # and tiny Arrow batches split every group that is handed to NumPy.
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "97",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "3g",
+        "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("orbitrail-tests", "local[*]", settings)
@@ -42,6 +45,11 @@ def awkward_capture(tmp_path_factory):
     return write_capture(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def empty_capture(tmp_path_factory):
+    return write_capture(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture(params=["small_capture", "awkward_capture"])
 def capture(request):
     return request.getfixturevalue(request.param)
@@ -49,5 +57,5 @@ def capture(request):
 
 @pytest.fixture
 def always_sliced(monkeypatch):
-    """Cut even tiny inputs into slices, as large ones are."""
+    """Cut the hot keys of even tiny inputs into slices, as those of large ones are."""
     monkeypatch.setattr(slices, "UNSLICED_ROWS", 0)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from orbitrail.schemas import FIX
+from orbitrail.schemas import FIX, FOLDER
 from orbitrail.sources.capture import TABLES
 
 # 2025-01-01 00:00 UTC: the start of a year, a month, a day and a batch.
@@ -35,8 +35,22 @@ def on_circle(satid, timestamp, altitude=500.0, inclination=53.0, phase=0.0, **o
     seconds, tilt = timestamp - NEW_YEAR, math.radians(inclination)
     angle = math.radians(phase) + seconds * math.sqrt(398_600.4418 / (6371 + altitude) ** 3)
     latitude = math.asin(math.sin(tilt) * math.sin(angle))
-    longitude = math.atan2(math.cos(tilt) * math.sin(angle), math.cos(angle)) - 7.292115e-5 * seconds
-    return fix(satid, timestamp, math.degrees(latitude), math.remainder(math.degrees(longitude), 360), altitude, **others)
+    eastward = math.atan2(math.cos(tilt) * math.sin(angle), math.cos(angle)) - 7.292115e-5 * seconds
+    longitude = math.remainder(math.degrees(eastward), 360)
+    return fix(satid, timestamp, math.degrees(latitude), longitude, altitude, **others)
+
+
+def archived(row: dict) -> dict:
+    """A position row with the time and folder that the archive gives it."""
+    time = None if row["timestamp"] is None else moment(row["timestamp"])
+    return {**row, "datetime": time, **{part: time and getattr(time, part) for part in FOLDER}}
+
+
+def in_space(row: dict) -> tuple[float, float, float]:
+    """A position row's Earth-fixed coordinates in km."""
+    north, east, radius = math.radians(row["satlatitude"]), math.radians(row["satlongitude"]), 6371 + row["sataltitude"]
+    from_axis = radius * math.cos(north)
+    return from_axis * math.cos(east), from_axis * math.sin(east), radius * math.sin(north)
 
 
 def envelope(fixes: list[dict]) -> dict:
@@ -65,6 +79,7 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 
 def write_capture(folder: Path, **tables: list[dict]) -> str:
     """Write a capture with the given rows; the other tables are empty."""
+    folder.mkdir(exist_ok=True)
     for name, schema in TABLES.items():
         pq.write_table(pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(schema)), folder / f"{name}.parquet")
     return str(folder)
