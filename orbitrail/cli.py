@@ -18,6 +18,7 @@ from orbitrail.schemas import DAILY_STATS, OBSERVERS, POLLS, POSITIONS
 from orbitrail.session import build_session
 from orbitrail.sources.archive import HourlyArchive
 from orbitrail.sources.commits import CommitFolder
+from orbitrail.sources.keyed_table import ParquetTable
 from orbitrail.sources.locations import open_table, open_topic
 from orbitrail.sources.service import REQUESTS, poll_service
 from orbitrail.sources.topic import StartPosition
@@ -77,6 +78,12 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     compact_archive(_archived_days(spark, args), HourlyArchive(spark, args.target)).show(truncate=False)
 
 
+def consolidate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite serving tables kept in folders as one snapshot each, and print the folders that may now expire."""
+    for location, definition in ((args.positions, POSITIONS), (args.daily_stats, DAILY_STATS)):
+        print(*ParquetTable(spark, location, definition).consolidate(), sep="\n")
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query on a capture, and write its result or show the first rows."""
     result = named_queries()[args.name](spark, args.capture)
@@ -112,6 +119,7 @@ def build_parser() -> argparse.ArgumentParser:
         return options
 
     command(setup, positions=_TABLE, daily_stats=_TABLE)
+    command(consolidate, positions="a folder", daily_stats="a folder")
     command(
         poll,
         requests=f"what to ask for, as Parquet with {', '.join(REQUESTS.names)}",

@@ -66,6 +66,7 @@ class HourlyArchive:
         """Those of a load's rows that no earlier attempt has stored, wherever it broke off.
 
         Only the folders that the rows name are read, and file statistics skip the other loads in them.
+        A batch names a few; the calendar of 32-bit timestamps bounds their list in any case.
         """
         if not self.exists():
             return rows

@@ -19,6 +19,12 @@ class Commit(NamedTuple):
     label: str
     path: str
 
+    @classmethod
+    def at(cls, path: str) -> "Commit":
+        """The commit in a folder named ``<number>_<label>_<random>``."""
+        number, rest = path.rpartition("/")[2].split("_", 1)
+        return cls(int(number), rest.rpartition("_")[0], path)
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
@@ -40,21 +46,22 @@ class CommitFolder:
 
     def commits(self) -> list[Commit]:
         """The finished writes, oldest first."""
-        found = []
-        for marker in files.matching(self.spark, f"{self.path}/[0-9]*_*_*/_SUCCESS"):
-            folder = marker.removesuffix("/_SUCCESS")
-            number, rest = folder.rpartition("/")[2].split("_", 1)
-            found.append(Commit(int(number), rest.rpartition("_")[0], folder))
-        return sorted(found)
+        markers = files.matching(self.spark, f"{self.path}/[0-9]*_*_*/_SUCCESS")
+        return [Commit.at(marker.removesuffix("/_SUCCESS")) for marker in markers]
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has finished."""
         return bool(files.matching(self.spark, f"{self.path}/[0-9]*_{label}_*/_SUCCESS"))
 
-    def append(self, rows: DataFrame, label: str) -> Commit:
-        """Write the rows as the next commit, each stamped with its ``commit_number``."""
-        number = max((commit.number for commit in self.commits()), default=0) + 1
-        folder = self._own.new(f"{self.path}/{number:010d}_{label}_")
+    def append(self, rows: DataFrame, label: str, lasting: bool = False) -> Commit:
+        """Write the rows as the next commit, each stamped with its ``commit_number``.
+
+        :meth:`keep_newest_own` never removes a ``lasting`` commit.
+        """
+        newest = files.last_matching(self.spark, f"{self.path}/[0-9]*_*_*")
+        number = Commit.at(newest).number + 1 if newest else 1
+        prefix = f"{self.path}/{number:010d}_{label}_"
+        folder = files.unused_path(prefix) if lasting else self._own.new(prefix)
         (
             rows.withColumn(COMMIT_NUMBER, F.lit(number).cast("long"))
             .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

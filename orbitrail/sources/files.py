@@ -22,6 +22,13 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def last_matching(spark: SparkSession, pattern: str) -> str | None:
+    """The last of the :func:`matching` paths, without fetching the others from the JVM."""
+    system, location = _locate(spark, pattern)
+    found = system.globStatus(location)
+    return found[-1].getPath().toString() if found else None
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     system, location = _locate(spark, path)
@@ -40,7 +47,7 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Store a short text under a new name; readers see all of it or no file."""
-    draft = f"{path}.{uuid4().hex}"
+    draft = unused_path(f"{path}.")
     system, location = _locate(spark, draft)
     stream = system.create(location, False)
     try:
@@ -60,6 +67,11 @@ def read_note(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def unused_path(prefix: str) -> str:
+    """A path that starts with ``prefix`` and that nothing else uses."""
+    return f"{prefix}{uuid4().hex}"
+
+
 class OwnFolders:
     """Hands out new folder names, and can remove those folders and no others."""
 
@@ -68,8 +80,8 @@ class OwnFolders:
         self._made: list[str] = []
 
     def new(self, prefix: str) -> str:
-        """A path that starts with ``prefix`` and that nothing else uses."""
-        self._made.append(f"{prefix}{uuid4().hex}")
+        """An :func:`unused_path` that this object may remove again."""
+        self._made.append(unused_path(prefix))
         return self._made[-1]
 
     def keep_newest(self, count: int) -> None:

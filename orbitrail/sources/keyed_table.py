@@ -10,11 +10,13 @@ from pyspark.sql.types import StructField, StructType
 from orbitrail.schemas import BIGINT, TableDefinition
 from orbitrail.sources.commits import COMMIT_NUMBER, Commit, CommitFolder
 
+# The commits that are no upserts: one without rows, one with all rows, and one that merges recent upserts.
 _SCHEMA_CHANGE = "schema"
 _SNAPSHOT = "snapshot"
+_MERGED = "merged"
 
 # An hour of 30-second batches.
-MAX_COMMITS = 120
+MERGE_EVERY = 120
 
 
 class ServingTable(Protocol):
@@ -45,13 +47,13 @@ class ParquetTable:
     """A :class:`ServingTable` in plain Parquet, for clusters without a keyed store.
 
     An upsert appends only its own rows, so its cost does not depend on the size of the table and an
-    interrupted one loses nothing. Reading takes each key from the newest commit that has it.
-    Once there are more than ``max_commits`` to read, the table consolidates itself.
+    interrupted one loses nothing. Reading takes each key from the newest commit that has it. To keep
+    the commits few, every ``merge_every`` upserts are merged into one; older rows are not rewritten.
     """
 
-    def __init__(self, spark: SparkSession, path: str, definition: TableDefinition, max_commits: int = MAX_COMMITS):
+    def __init__(self, spark: SparkSession, path: str, definition: TableDefinition, merge_every: int = MERGE_EVERY):
         self.definition = definition
-        self._max_commits = max_commits
+        self._merge_every = merge_every
         self._folder = CommitFolder(spark, path)
         self._known_schema: tuple[int, StructType] | None = None
 
@@ -86,42 +88,46 @@ class ParquetTable:
     def upsert(self, rows: DataFrame, label: str = "upsert") -> DataFrame:
         """Upsert the rows and return them as stored. :meth:`has_applied` knows the ``label``."""
         schema = self.stored_schema()
-        commit = self._commit(rows, schema, label)
-        if len(self.live_commits()) > self._max_commits:
-            self.consolidate()
+        commit = self._commit(rows, schema, label, lasting=False)
+        unmerged = [live for live in self.live_commits() if live.label not in (_SNAPSHOT, _MERGED)]
+        if len(unmerged) >= self._merge_every:
+            self._commit(self._newest_rows(schema, unmerged), schema, _MERGED)
+            # Running readers may still use the upserts just merged, so those stay until the next merge.
+            self._folder.keep_newest_own(len(unmerged))
         return self._folder.read(schema, [commit])
 
     def has_applied(self, label: str) -> bool:
-        """Whether an upsert with this label has finished."""
+        """Whether a recent upsert with this label has finished."""
         return self._folder.has(label)
 
     def read(self) -> DataFrame:
-        """The table as it is now; later upserts do not change the returned DataFrame.
+        """The table as it is now; the result stays the same for at least ``merge_every`` more upserts.
 
         The oldest commit, normally the bulk of the table, is only filtered by the keys of the newer
         ones. Filters on key columns reach the files.
         """
-        schema, commits, key = self.stored_schema(), self.live_commits(), list(self.definition.key)
+        schema, commits = self.stored_schema(), self.live_commits()
         oldest = self._folder.read(schema, commits[:1])
         if len(commits) < 2:
             return oldest
-        changes = self._folder.read(StructType([*schema, StructField(COMMIT_NUMBER, BIGINT)]), commits[1:])
-        same_key = [oldest[name].eqNullSafe(changes[name]) for name in key]
-        unchanged = oldest.join(changes, same_key, "left_anti")
-        if len(commits) > 2:
-            values = F.struct(*changes.drop(*key).columns)
-            changes = changes.groupBy(key).agg(F.max_by(values, COMMIT_NUMBER).alias("newest"))
-            changes = changes.select(*key, "newest.*")
-        return unchanged.unionByName(changes.select(schema.names))
+        changed = self._folder.read(schema, commits[1:])
+        same_key = [oldest[name].eqNullSafe(changed[name]) for name in self.definition.key]
+        return oldest.join(changed, same_key, "left_anti").unionByName(self._newest_rows(schema, commits[1:]))
 
     def live_commits(self) -> list[Commit]:
-        """The commits that a reader needs: the newest snapshot and the upserts after it."""
-        commits = [commit for commit in self._folder.commits() if commit.label != _SCHEMA_CHANGE]
-        since = max((commit.number for commit in commits if commit.label == _SNAPSHOT), default=0)
-        return [commit for commit in commits if commit.number >= since]
+        """The commits that a reader needs: the newest snapshot, the merges since, and the upserts after those."""
+        live = []
+        for commit in self._folder.commits():
+            if commit.label == _SNAPSHOT:
+                live = []
+            elif commit.label == _MERGED:
+                live = [earlier for earlier in live if earlier.label in (_SNAPSHOT, _MERGED)]
+            if commit.label != _SCHEMA_CHANGE:
+                live.append(commit)
+        return live
 
     def consolidate(self) -> list[str]:
-        """Fold all commits into one snapshot in key order.
+        """Rewrite the whole table as one snapshot in key order, while no other writer runs.
 
         Returns the folders that new readers no longer need. They stay in place, since running
         readers may still use them, until the operator's retention policy expires them.
@@ -133,6 +139,15 @@ class ParquetTable:
         needed_from = min((commit.number for commit in self.live_commits()), default=0)
         return [commit.path for commit in self._folder.commits() if commit.number < needed_from]
 
+    def _newest_rows(self, schema: StructType, commits: Sequence[Commit]) -> DataFrame:
+        """Each key of the commits, from the newest that has it."""
+        if len(commits) == 1:
+            return self._folder.read(schema, commits)
+        key = self.definition.key
+        rows = self._folder.read(StructType([*schema, StructField(COMMIT_NUMBER, BIGINT)]), commits)
+        newest = F.max_by(F.struct(*rows.drop(*key).columns), COMMIT_NUMBER)
+        return rows.groupBy(*key).agg(newest.alias("newest")).select(*key, "newest.*").select(schema.names)
+
     def _require_absent(self) -> None:
         if self.exists():
             raise FileExistsError(f"there already is a table at {self._folder.path}")
@@ -140,7 +155,7 @@ class ParquetTable:
     def _declare(self, schema: StructType) -> None:
         self._commit(self._folder.read(schema, []), schema, _SCHEMA_CHANGE)
 
-    def _commit(self, rows: DataFrame, schema: StructType, label: str) -> Commit:
-        commit = self._folder.append(rows.to(schema), label)
+    def _commit(self, rows: DataFrame, schema: StructType, label: str, lasting: bool = True) -> Commit:
+        commit = self._folder.append(rows.to(schema), label, lasting)
         self._known_schema = (commit.number, schema)
         return commit

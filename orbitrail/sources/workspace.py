@@ -7,10 +7,11 @@ import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orbitrail.sources.files import unused_path
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's shared folder. Only a local session may fall back on a temporary one."""
@@ -27,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_workspace(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder for the outputs of one run."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
+    return unused_path(f"{shared_folder(spark)}/{purpose}-")
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

@@ -30,6 +30,8 @@ def test_the_jobs_chain_from_a_poll_log_to_daily_statistics(spark, run, small_ca
     run("daily-stats --archive ~/archive --daily-stats ~/stats --days 2025-01-06 2025-01-06")
     assert {str(day) for (day,) in rows_of(statistics.read(), "day")} == {"2025-01-06"}
     run("daily-stats --archive ~/archive --daily-stats ~/stats")
+    run("consolidate --positions ~/positions --daily-stats ~/stats")
+    assert len(statistics.live_commits()) == 1
     assert_same_rows(statistics.read().toArrow(), stated("polls_to_daily_stats", small_capture))
 
     run("compact --archive ~/archive --target ~/compacted")

@@ -60,12 +60,15 @@ def test_consolidation_keeps_the_rows_and_names_what_is_no_longer_needed(spark,
     assert files.items() < data_files(tmp_path).items()
 
 
-def test_a_table_consolidates_itself_as_upserts_pile_up(spark, tmp_path):
-    table = ParquetTable(spark, str(tmp_path), POSITIONS, max_commits=3)
-    for number in range(6):
-        table.upsert(named(spark, (0, str(number)), (number + 1, "once")))
-        assert len(table.live_commits()) <= 3
-    assert names_in(table) == [(0, "5"), *((number + 1, "once") for number in range(6))]
+def test_upserts_are_merged_as_they_pile_up_without_rewriting_older_rows(spark, table, tmp_path):
+    snapshot = data_files(tmp_path)
+    writer = ParquetTable(spark, str(tmp_path), POSITIONS, merge_every=2)
+    for number in range(4, 9):
+        writer.upsert(named(spark, (1, str(number)), (number, "once")), f"load{number}")
+    assert [commit.label for commit in table.live_commits()] == ["snapshot", "merged", "merged", "load8"]
+    assert [number for number in range(4, 9) if table.has_applied(f"load{number}")] == [6, 7, 8]
+    assert names_in(table) == [(1, "8"), (2, "stored"), (3, "stored"), *((number, "once") for number in range(4, 9))]
+    assert snapshot.items() < data_files(tmp_path).items()
 
 
 def test_a_lookup_by_key_reaches_every_file_scan(spark, table, capsys):
