@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orbitrail.catalog import named_queries
 from orbitrail.functions.utc import BATCH_S
+from orbitrail.operators.envelopes import feed_of
 from orbitrail.plans.archive.upkeep import compact_archive
 from orbitrail.plans.intake.publish import publish_polls
 from orbitrail.plans.serving.tables import ensure_table, servable_rows
@@ -25,6 +26,7 @@ from orbitrail.sources.topic import StartPosition
 from orbitrail.sources.workspace import checkpointed
 from orbitrail.streaming.batches import Progress
 from orbitrail.streaming.ingest import start_ingest
+from orbitrail.streaming.jobs import LiveJob
 
 _TOPIC = "a folder, or kafka://host:port/topic"
 _TABLE = "a folder, or cassandra://catalog.keyspace.table"
@@ -57,12 +59,21 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
         open_topic(spark, args.topic),
         HourlyArchive(spark, args.archive),
         open_table(spark, args.positions, POSITIONS),
-        Progress(args.checkpoint, trigger_s=None if args.until_caught_up else args.trigger_seconds),
+        _progress(args),
         args.start,
         lost_ranges=CommitFolder(spark, args.lost_ranges) if args.lost_ranges else None,
     ).awaitTermination()
 
 
+def watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run one of the live jobs on the topic."""
+    if args.job == LiveJob.ORBIT_ALERTS and not args.daily_stats:
+        raise SystemExit(f"{args.job} needs --daily-stats")
+    statistics = open_table(spark, args.daily_stats, DAILY_STATS).read() if args.daily_stats else None
+    feed = feed_of(open_topic(spark, args.topic).stream(args.start, args.checkpoint))
+    args.job.start(feed, args.output, _progress(args), statistics).awaitTermination()
+
+
 def daily_stats(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compute daily statistics from the archive and upsert them."""
     print(update_daily_stats(_archived_days(spark, args), open_table(spark, args.daily_stats, DAILY_STATS)))
@@ -93,6 +104,10 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
+def _progress(args: argparse.Namespace) -> Progress:
+    return Progress(args.checkpoint, trigger_s=None if args.until_caught_up else args.trigger_seconds)
+
+
 def _archived_days(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     archive = HourlyArchive(spark, args.archive)
     if not args.days:
@@ -105,6 +120,27 @@ def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
+def _add_stream_options(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--topic", required=True, help=_TOPIC)
+    options.add_argument("--checkpoint", required=True, help="a folder of this job's own, to record its progress in")
+    options.add_argument("--trigger-seconds", type=int, default=BATCH_S, help="between batches (default %(default)s)")
+    options.add_argument("--until-caught-up", action="store_true", help="process what is there, then stop")
+    options.add_argument(
+        "--start",
+        type=StartPosition,
+        choices=list(StartPosition),
+        default=StartPosition.LATEST,
+        help="where to begin without recorded progress (default %(default)s)",
+    )
+
+
+def _add_archive_options(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--archive", required=True, help=_ARCHIVE)
+    options.add_argument(
+        "--days", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"), help="read only these UTC days"
+    )
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The command line. Each subcommand's ``run`` takes a session and the parsed arguments."""
     parser = argparse.ArgumentParser(prog="orbitrail", description="Satellite position telemetry on Apache Spark.")
@@ -130,26 +166,18 @@ def build_parser() -> argparse.ArgumentParser:
     )
     command(publish, polls=_POLLS, topic=_TOPIC)
 
-    options = command(ingest, topic=_TOPIC, archive=_ARCHIVE, positions=_TABLE, checkpoint="where progress is recorded")
-    options.add_argument("--trigger-seconds", type=int, default=BATCH_S, help="between batches (default %(default)s)")
-    options.add_argument("--until-caught-up", action="store_true", help="process what is there, then stop")
+    options = command(ingest, archive=_ARCHIVE, positions=_TABLE)
     options.add_argument("--lost-ranges", help="a folder in which to report offsets that the topic has lost")
-    options.add_argument(
-        "--start",
-        type=StartPosition,
-        choices=list(StartPosition),
-        default=StartPosition.LATEST,
-        help="where to begin without recorded progress (default %(default)s)",
-    )
+    _add_stream_options(options)
+
+    options = command(watch, output="the folder that the job keeps current")
+    options.add_argument("job", type=LiveJob, choices=list(LiveJob))
+    options.add_argument("--daily-stats", help=f"for the altitude ranges of {LiveJob.ORBIT_ALERTS}: {_TABLE}")
+    _add_stream_options(options)
 
-    for options in (
-        command(daily_stats, archive=_ARCHIVE, daily_stats=_TABLE),
-        command(restore, archive=_ARCHIVE, positions=_TABLE),
-        command(compact, archive=_ARCHIVE, target="a folder that does not exist yet"),
-    ):
-        options.add_argument(
-            "--days", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"), help="read only these UTC days"
-        )
+    _add_archive_options(command(daily_stats, daily_stats=_TABLE))
+    _add_archive_options(command(restore, positions=_TABLE))
+    _add_archive_options(command(compact, target="a folder that does not exist yet"))
 
     options = command(query, capture="a folder that holds each table as <name>.parquet")
     options.add_argument("name", choices=list(named_queries()), metavar="NAME", help="see the list command")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from orbitrail.functions import json_text
-from orbitrail.schemas import FIX, FIX_FIELDS, INFO, PLACE, STRING, struct_of
+from orbitrail.schemas import FEED, FIX, FIX_FIELDS, INFO, PLACE, STRING, struct_of
 
 # The order of a message's rows among those of the same second.
 MESSAGE_ORDER = ["message_id", "position_index"]
@@ -20,6 +20,9 @@ MESSAGE_ORDER = ["message_id", "position_index"]
 # Elements of this type are counted but none of their members is converted.
 UNREAD_POSITION = struct_of()
 
+# Room for 4,096 positions in a message; the service sends 300 at most.
+_INDEX_BITS = 12
+
 
 def message_text() -> Column:
     """A message's ``value`` as text."""
@@ -98,6 +101,12 @@ def flatten_messages(messages: DataFrame) -> DataFrame:
     return positions_of(unpack_messages(messages))
 
 
+def feed_of(messages: DataFrame) -> DataFrame:
+    """The topic as the flat feed that the live jobs take. ``fix_id`` keeps a message's positions in order."""
+    fix_id = F.shiftleft("message_id", _INDEX_BITS) + F.col("position_index")
+    return flatten_messages(messages).withColumn("fix_id", fix_id).select(FEED.names)
+
+
 def encode_envelope(**members: Column) -> Column:
     """A JSON object of the given members as UTF-8 bytes; null members are left out."""
     envelope = F.struct(*(value.alias(name) for name, value in members.items()))

@@ -26,10 +26,12 @@ def find_conflicts(archive: DataFrame) -> DataFrame:
     return (
         archive.where(is_identified())
         .dropna(subset=PLACE)
+        .groupBy("satid", "timestamp", *PLACE)
+        .count()
         .groupBy("satid", "timestamp")
         .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct(*PLACE).alias("versions"),
+            F.sum("count").alias("row_count"),
+            F.count("*").alias("versions"),
             *((F.max(column) - F.min(column)).alias(name) for name, column in spreads.items()),
         )
         .where(F.col("versions") > 1)

@@ -9,6 +9,9 @@ from orbitrail.operators.runs import Runs
 from orbitrail.operators.slices import in_day_slices
 from orbitrail.sources.capture import read_table
 
+# Half a poll slot, so that a block's seconds fit into 64 bits.
+_BLOCK_S = POLL_INTERVAL_S // 2
+
 
 def trace_names(archive: DataFrame) -> DataFrame:
     """The periods during which each satellite bore each name, regardless of case and padding.
@@ -30,21 +33,39 @@ def trace_names(archive: DataFrame) -> DataFrame:
     )
 
 
+def _seen_blocks(archive: DataFrame) -> DataFrame:
+    """Per satellite and block of seconds with data: how many were seen, the first and last, and the gap inside.
+
+    A block's seconds are the bits of one number, so a whole reply becomes one row before the shuffle.
+    """
+    second = F.col("timestamp") % DAY_S
+    seen = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), second % _BLOCK_S))
+    unseen_stretches = F.split(F.btrim(F.bin(seen), F.lit("0")), "1")
+    return (
+        archive.where(is_identified())
+        .groupBy("satid", utc_date("timestamp").alias("day"), period_number(second, _BLOCK_S).alias("block"))
+        .agg(
+            F.bit_count(seen).alias("seconds"),
+            F.min(second).alias("first"),
+            F.max(second).alias("last"),
+            F.length(F.array_max(unseen_stretches)).alias("gap_inside"),
+        )
+    )
+
+
 def measure_coverage(archive: DataFrame) -> DataFrame:
     """Per satellite and day from its first to its last: seconds and poll slots seen, and the longest gap."""
-    second = F.col("second_of_day")
-    unseen_before = second - F.lag(second, 1, -1).over(Window.partitionBy("satid", "day").orderBy(second)) - 1
+    first, seen_before = F.col("first"), F.col("seen_before")
+    opens_slot = period_number(first, POLL_INTERVAL_S) != period_number(seen_before, POLL_INTERVAL_S)
+    gaps = [F.max(first - seen_before - 1), F.max("gap_inside"), DAY_S - 1 - F.max("last")]
     seen_days = (
-        archive.where(is_identified())
-        .select("satid", "timestamp")
-        .distinct()
-        .withColumns({"day": utc_date("timestamp"), "second_of_day": F.col("timestamp") % DAY_S})
-        .withColumn("unseen_before", unseen_before)
+        _seen_blocks(archive)
+        .withColumn("seen_before", F.lag("last", 1, -1).over(Window.partitionBy("satid", "day").orderBy("block")))
         .groupBy("satid", "day")
         .agg(
-            F.count("*").alias("seconds_seen"),
-            F.count_distinct(period_number(second, POLL_INTERVAL_S)).alias("slots_seen"),
-            F.greatest(F.max("unseen_before"), DAY_S - 1 - F.max(second)).cast("long").alias("longest_gap_s"),
+            F.sum("seconds").alias("seconds_seen"),
+            F.count_if(opens_slot).alias("slots_seen"),
+            F.greatest(*gaps).cast("long").alias("longest_gap_s"),
         )
     )
     next_seen = F.lead("day").over(Window.partitionBy("satid").orderBy("day"))

@@ -45,28 +45,6 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Store a short text under a new name; readers see all of it or no file."""
-    draft = unused_path(f"{path}.")
-    system, location = _locate(spark, draft)
-    stream = system.create(location, False)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
-    move(spark, draft, path)
-
-
-def read_note(spark: SparkSession, path: str) -> str:
-    """The text stored by :func:`write_note`."""
-    system, location = _locate(spark, path)
-    stream = system.open(location)
-    try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
-
-
 def unused_path(prefix: str) -> str:
     """A path that starts with ``prefix`` and that nothing else uses."""
     return f"{prefix}{uuid4().hex}"

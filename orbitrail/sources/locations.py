@@ -1,5 +1,7 @@
 """Opening a topic or a serving table by the text that names it in a command or a configuration."""
 
+from urllib.parse import parse_qsl, urlsplit
+
 from pyspark.sql import SparkSession
 
 from orbitrail.schemas import TableDefinition
@@ -12,13 +14,14 @@ _CASSANDRA = "cassandra://"
 
 
 def open_topic(spark: SparkSession, location: str) -> Topic:
-    """``kafka://host:port[,host:port]/topic`` names a Kafka topic; anything else is a folder."""
+    """``kafka://host:port[,host:port]/topic[?option=value]`` names a Kafka topic; anything else is a folder."""
     if not location.startswith(_KAFKA):
         return FolderTopic(spark, location)
-    servers, _, name = location.removeprefix(_KAFKA).partition("/")
+    _, servers, path, options, _ = urlsplit(location)
+    name = path.strip("/")
     if not (servers and name):
-        raise ValueError(f"expected {_KAFKA}host:port/topic, got {location}")
-    return KafkaTopic(spark, servers, name)
+        raise ValueError(f"expected {_KAFKA}host:port/topic")
+    return KafkaTopic(spark, servers, name, dict(parse_qsl(options)))
 
 
 def open_table(spark: SparkSession, location: str, definition: TableDefinition) -> ServingTable:

@@ -1,5 +1,6 @@
 """Topics of raw messages: a Kafka topic, or a folder of Parquet files that stands in for one."""
 
+from collections.abc import Mapping
 from enum import StrEnum
 from typing import Protocol
 
@@ -56,45 +57,36 @@ class FolderTopic:
         return self.spark.read.schema(MESSAGES).option("recursiveFileLookup", True).parquet(self.path)
 
     def stream(self, start: StartPosition, checkpoint: str) -> DataFrame:
+        """A backlog is skipped by recording its files in the checkpoint as done, without opening them."""
         messages = stream_folder(self.spark, self.path, MESSAGES)
-        note = f"{checkpoint}/backlog_end"
-        if not files.exists(self.spark, note):
-            files.write_note(self.spark, note, self._last_arrival() if start == StartPosition.LATEST else "")
-        backlog_end = files.read_note(self.spark, note)
-        if not backlog_end:
-            return messages
-        return messages.where(F.col("arrived_at") > F.lit(backlog_end).cast("timestamp_ntz"))
-
-    def _last_arrival(self) -> str:
-        return self.read().agg(F.max("arrived_at").cast("string")).first()[0] or ""
+        started = f"{checkpoint}/started"
+        if start == StartPosition.LATEST and not files.exists(self.spark, started):
+            skip = messages.writeStream.foreachBatch(lambda backlog, batch_id: None).trigger(availableNow=True)
+            skip.start(checkpointLocation=checkpoint).awaitTermination()
+        files.make_folder(self.spark, started)
+        return messages
 
 
 class KafkaTopic:
     """A :class:`Topic` on Kafka. It needs the ``spark-sql-kafka`` package on the class path."""
 
-    def __init__(self, spark: SparkSession, servers: str, name: str):
+    def __init__(self, spark: SparkSession, servers: str, name: str, options: Mapping[str, str] | None = None):
+        """``options`` are further options of the connector, such as ``maxOffsetsPerTrigger``."""
         self.spark = spark
-        self.servers = servers
         self.name = name
+        self._options = {"kafka.bootstrap.servers": servers, **(options or {})}
 
     def publish(self, messages: DataFrame) -> None:
         """Send the messages without a key, so that a busy satellite loads no single partition."""
-        options = {"kafka.bootstrap.servers": self.servers, "kafka.acks": "1", "topic": self.name}
-        messages.select("value").write.format("kafka").options(**options).save()
+        messages.select("value").write.save(format="kafka", **{"kafka.acks": "1", "topic": self.name, **self._options})
 
     def read_options(self, start: StartPosition) -> dict[str, str]:
         """The source's options. Records that retention has removed do not stop the job."""
-        return {
-            "kafka.bootstrap.servers": self.servers,
-            "subscribe": self.name,
-            "startingOffsets": str(start),
-            "failOnDataLoss": "false",
-        }
+        return {"subscribe": self.name, "startingOffsets": str(start), "failOnDataLoss": "false", **self._options}
 
     def stream(self, start: StartPosition, checkpoint: str) -> DataFrame:
         """The Kafka source keeps its first offsets in the checkpoint by itself."""
-        records = self.spark.readStream.format("kafka").options(**self.read_options(start)).load()
-        return messages_from_kafka(records)
+        return messages_from_kafka(self.spark.readStream.load(format="kafka", **self.read_options(start)))
 
 
 def messages_from_kafka(records: DataFrame) -> DataFrame:

@@ -118,6 +118,7 @@ def start_silence_alerts(feed: DataFrame, alerts: ParquetTable, progress: Progre
             .withColumn("alerted", F.lit(False))
             .unionByName(state.before(load_id), allowMissingColumns=True)
             .withColumn("resumed_at", F.lead("heard_from").over(in_order))
+            .withColumn("last_heard_at", F.max("last_heard_at").over(in_order))
         )
         with cached(spans):
             now = F.lit(spans.agg(F.max("last_heard_at").cast("string")).first()[0]).cast(DATETIME)

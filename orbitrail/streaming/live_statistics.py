@@ -1,6 +1,7 @@
 """Live jobs that keep statistics current, without waiting for the batch job."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,15 +57,17 @@ def start_window_stats(feed: DataFrame, table: ParquetTable, progress: Progress)
     return start_batches(windows, table.upsert, progress, mode="update")
 
 
-def start_daily_stats(messages: DataFrame, table: ParquetTable, progress: Progress) -> StreamingQuery:
-    """Keep daily statistics current straight from raw messages; a late row updates its own day."""
+def start_daily_stats(
+    feed: DataFrame, table: ParquetTable, progress: Progress, tie_breakers: Sequence[str] = ("fix_id",)
+) -> StreamingQuery:
+    """Keep daily statistics current, with the speeds that ingest derives; a late row updates its own day."""
 
-    def add_batch(decoded: DataFrame, load_id: str) -> None:
-        with cached(decoded):
-            served = with_batch_speed(decoded, MESSAGE_ORDER).where(is_servable())
+    def add_batch(positions: DataFrame, load_id: str) -> None:
+        with cached(positions):
+            served = with_batch_speed(positions, tie_breakers).where(is_servable())
             accumulate(table, served.groupBy("satid", "day").agg(*position_figures()), merged_figures(), load_id)
 
-    return start_batches(flatten_messages(messages).withColumn("day", utc_date("timestamp")), add_batch, progress)
+    return start_batches(feed.withColumn("day", utc_date("timestamp")), add_batch, progress)
 
 
 def stream_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,5 +84,5 @@ def stream_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the topic into a live table of daily statistics."""
     replay = Replay.by_arrival(read_table(spark, data_dir, "topic_messages"))
     table = ParquetTable(spark, f"{replay.workspace}/daily_stats", LIVE_DAILY_STATS)
-    replay.play(start_daily_stats(replay.stream(), table, replay.progress))
+    replay.play(start_daily_stats(flatten_messages(replay.stream()), table, replay.progress, MESSAGE_ORDER))
     return table.read()

@@ -6,13 +6,14 @@ import pytest
 
 from orbitrail.catalog import named_queries
 from orbitrail.cli import build_parser, main
-from orbitrail.schemas import DAILY_STATS, OBSERVERS, POSITIONS
+from orbitrail.schemas import DAILY_STATS, MESSAGES, OBSERVERS, POSITIONS
 from orbitrail.sources.archive import HourlyArchive
 from orbitrail.sources.keyed_table import ParquetTable
 from orbitrail.sources.service import REQUESTS
 from orbitrail.sources.topic import FolderTopic
+from orbitrail.streaming.jobs import LiveJob
 from tests.comparison import assert_same_rows, stated
-from tests.rows import NEW_YEAR, envelope, fix, frame, rows_of
+from tests.rows import NEW_YEAR, envelope, fix, frame, message, rows_of
 
 
 @pytest.fixture
@@ -41,6 +42,17 @@ def test_the_jobs_chain_from_a_poll_log_to_daily_statistics(spark, run, small_ca
     assert rows_of(restored.read(), *POSITIONS.key) == rows_of(served.read(), *POSITIONS.key)
 
 
+def test_a_live_job_runs_straight_from_the_topic(spark, run, tmp_path):
+    replies = [message(satid, NEW_YEAR, envelope([fix(satid, NEW_YEAR, altitude=400.0 + satid)])) for satid in (1, 2)]
+    FolderTopic(spark, f"{tmp_path}/topic").publish(frame(spark, MESSAGES, replies))
+    options = "--topic ~/topic --output ~/alerts --checkpoint ~/progress --start earliest --until-caught-up"
+    run(f"watch proximity-alerts {options}")
+    alerts = LiveJob.PROXIMITY_ALERTS.read(spark, f"{tmp_path}/alerts")
+    assert rows_of(alerts, "satid_a", "satid_b", "distance_km") == [(1, 2, 1.0)]
+    with pytest.raises(SystemExit, match="needs --daily-stats"):
+        run(f"watch orbit-alerts {options}")
+
+
 def test_polled_replies_are_logged_and_published(spark, run, tmp_path):
     # A file with a made-up reply stands in for the service.
     (tmp_path / "reply-1").write_text(json.dumps(envelope([fix(1, NEW_YEAR)])))

@@ -85,10 +85,12 @@ def test_a_new_checkpoint_is_not_taken_for_a_repeat(job):
     assert job.archived_seconds() == [0, 0]
 
 
-def test_only_the_first_start_position_counts(job):
+def test_only_the_first_start_skips_a_backlog_and_it_never_opens_it(job):
     job.publish(reply(1, 0, [0]))
+    for path in data_files(job.topic.path):
+        path.write_bytes(b"deliberately corrupted, so that opening it fails")
     job.run(StartPosition.LATEST)
-    job.publish(reply(2, 1, [-DAY]))
+    job.publish(reply(2, -DAY, [-DAY]))
     job.run(StartPosition.LATEST)
     job.publish(reply(3, 2, [5]))
     job.run(StartPosition.EARLIEST)

@@ -1,21 +1,19 @@
 """The live jobs give the same result however the stream is cut, survive a crash, and forget what they can."""
 
-from collections.abc import Callable
-from typing import NamedTuple
-
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
+from orbitrail.operators.envelopes import feed_of
 from orbitrail.schemas import FEED
 from orbitrail.sources.capture import read_table
 from orbitrail.sources.commits import CommitFolder
-from orbitrail.sources.keyed_table import ParquetTable
 from orbitrail.sources.topic import StartPosition
-from orbitrail.streaming import alerts, live_positions, live_statistics
+from orbitrail.streaming.alerts import RECENT_POINTS
 from orbitrail.streaming.batches import CarriedState
 from orbitrail.streaming.ingest import new_outputs, start_ingest
+from orbitrail.streaming.jobs import LiveJob
 from orbitrail.streaming.lateness import count_late_rows
 from orbitrail.streaming.lost_offsets import LOST_RANGES
 from orbitrail.streaming.replay import Replay
@@ -28,58 +26,25 @@ from tests.together import run_selected
 CUTS = [LIVE_MIDNIGHT - 390, LIVE_MIDNIGHT, LIVE_MIDNIGHT + 30, LIVE_MIDNIGHT + 600]
 CRASHING_BATCH = 2
 
-NAMES = [
-    "stream_daily_stats",
-    "stream_deduplicate_positions",
-    "stream_ingest_archive",
-    "stream_latest_position",
-    "stream_lost_offsets",
-    "stream_orbit_alerts",
-    "stream_proximity_alerts",
-    "stream_silence_alerts",
-    "stream_stateful_speed",
-    "stream_window_stats",
-]
-
-
-class LiveJob(NamedTuple):
-    start: Callable[[], StreamingQuery]
-    read: Callable[[], DataFrame]
-
-
-def live_job(name: str, replay: Replay, statistics: DataFrame | None = None) -> LiveJob:
-    """The job behind a named query, on a replay of the test's own."""
-    spark, output = replay.spark, f"{replay.workspace}/output"
-
-    def into_table(start, definition, *inputs):
-        table = ParquetTable(spark, output, definition)
-        return LiveJob(lambda: start(replay.stream(), *inputs, table, replay.progress), table.read)
-
-    def into_folder(start, schema, *side_outputs):
-        folder = CommitFolder(spark, output)
-        return LiveJob(
-            lambda: start(replay.stream(), folder, *side_outputs, replay.progress), lambda: folder.read(schema)
-        )
+# The statement that says what each job must end up with.
+JOBS = {
+    "stream_daily_stats": LiveJob.DAILY_STATS,
+    "stream_deduplicate_positions": LiveJob.DEDUPLICATION,
+    "stream_latest_position": LiveJob.LATEST_POSITIONS,
+    "stream_orbit_alerts": LiveJob.ORBIT_ALERTS,
+    "stream_proximity_alerts": LiveJob.PROXIMITY_ALERTS,
+    "stream_silence_alerts": LiveJob.SILENCE_ALERTS,
+    "stream_stateful_speed": LiveJob.SPEEDS,
+    "stream_window_stats": LiveJob.WINDOW_STATS,
+}
+
+
+def start(job, replay, statistics=None):
+    return job.start(replay.stream(), f"{replay.workspace}/output", replay.progress, statistics)
+
 
-    def ingest():
-        return start_ingest(replay.topic(), archive, None, replay.progress, StartPosition.EARLIEST, side_output)
-
-    archive, _ = new_outputs(spark, output)
-    side_output = CommitFolder(spark, f"{replay.workspace}/side_output")
-    return {
-        "stream_daily_stats": into_table(live_statistics.start_daily_stats, live_statistics.LIVE_DAILY_STATS),
-        "stream_deduplicate_positions": into_folder(
-            live_positions.start_deduplication, live_positions.FIRST_ARRIVALS, side_output
-        ),
-        "stream_ingest_archive": LiveJob(ingest, archive.read),
-        "stream_latest_position": into_table(live_positions.start_latest_positions, live_positions.LATEST_POSITIONS),
-        "stream_lost_offsets": LiveJob(ingest, lambda: side_output.read(LOST_RANGES)),
-        "stream_orbit_alerts": into_table(alerts.start_orbit_alerts, alerts.ORBIT_ALERTS, statistics),
-        "stream_proximity_alerts": into_folder(alerts.start_proximity_alerts, alerts.PROXIMITY_ALERTS),
-        "stream_silence_alerts": into_table(alerts.start_silence_alerts, alerts.SILENCE_ALERTS),
-        "stream_stateful_speed": into_folder(live_positions.start_continuous_speed, live_positions.SPEEDS),
-        "stream_window_stats": into_table(live_statistics.start_window_stats, live_statistics.WINDOW_STATS),
-    }[name]
+def output_of(job, replay):
+    return job.read(replay.spark, f"{replay.workspace}/output")
 
 
 def crash_once_before_progress_is_recorded(patch: pytest.MonkeyPatch) -> None:
@@ -99,22 +64,34 @@ def crash_once_before_progress_is_recorded(patch: pytest.MonkeyPatch) -> None:
     patch.setattr(DataStreamWriter, "foreachBatch", with_crash)
 
 
+def play_through_the_crash(replay, start_job):
+    with pytest.raises(StreamingQueryException, match="made-up crash"):
+        replay.play(start_job())
+    replay.play(start_job())
+
+
 @pytest.fixture(scope="module")
 def results_after_a_crash(request, spark, awkward_capture):
+    messages, feed, statistics = (
+        read_table(spark, awkward_capture, table) for table in ("topic_messages", "position_feed", "served_daily_stats")
+    )
+
+    def ingest(replay):
+        archive, _ = new_outputs(spark, replay.workspace)
+        lost = CommitFolder(spark, f"{replay.workspace}/lost")
+        play_through_the_crash(
+            replay, lambda: start_ingest(replay.topic(), archive, None, replay.progress, StartPosition.EARLIEST, lost)
+        )
+        return {"stream_ingest_archive": archive.read(), "stream_lost_offsets": lost.read(LOST_RANGES)}
+
     def run(name):
-        messages = read_table(spark, awkward_capture, "topic_messages")
         if name == "stream_lost_offsets":
-            replay = Replay(messages.withColumn("delivery", (messages.msg_offset / 900).cast("int")))
-        elif name in ("stream_daily_stats", "stream_ingest_archive"):
-            replay = Replay.by_arrival(messages, CUTS)
-        else:
-            replay = Replay.by_arrival(read_table(spark, awkward_capture, "position_feed"), CUTS)
-        statistics = read_table(spark, awkward_capture, "served_daily_stats")
-        with pytest.raises(StreamingQueryException, match="made-up crash"):
-            replay.play(live_job(name, replay, statistics).start())
-        restarted = live_job(name, replay, statistics)
-        replay.play(restarted.start())
-        return restarted.read().toArrow()
+            return ingest(Replay(messages.withColumn("delivery", F.floor(F.col("msg_offset") / 900))))[name]
+        if name == "stream_ingest_archive":
+            return ingest(Replay.by_arrival(messages, CUTS))[name]
+        replay = Replay.by_arrival(feed_of(messages) if name == "stream_daily_stats" else feed, CUTS)
+        play_through_the_crash(replay, lambda: start(JOBS[name], replay, statistics))
+        return output_of(JOBS[name], replay)
 
     with pytest.MonkeyPatch.context() as patch:
         crash_once_before_progress_is_recorded(patch)
@@ -131,16 +108,16 @@ def feed_replay(spark, *deliveries):
     return Replay(frame(spark, FEED.toNullable().add("delivery", "integer"), fixes))
 
 
-@pytest.mark.parametrize("name", NAMES)
+@pytest.mark.parametrize("name", [*JOBS, "stream_ingest_archive", "stream_lost_offsets"])
 def test_other_cuts_and_a_crash_change_no_result(results_after_a_crash, awkward_capture, name):
-    assert_same_rows(results_after_a_crash[name].result(), stated(name, awkward_capture))
+    assert_same_rows(results_after_a_crash[name].result().toArrow(), stated(name, awkward_capture))
 
 
-@pytest.mark.parametrize(("name", "keys_per_row"), [("stream_deduplicate_positions", 1), ("stream_window_stats", 2)])
-def test_state_is_forgotten_once_only_late_rows_could_reach_it(spark, name, keys_per_row):
+@pytest.mark.parametrize(("job", "keys_per_row"), [(LiveJob.DEDUPLICATION, 1), (LiveJob.WINDOW_STATS, 2)])
+def test_state_is_forgotten_once_only_late_rows_could_reach_it(spark, job, keys_per_row):
     crowd = [(satid, 0, 0) for satid in range(50)]
     replay = feed_replay(spark, crowd, [(1, DAY, DAY)], [(1, DAY, DAY + 1)])
-    query = live_job(name, replay).start()
+    query = start(job, replay)
     replay.play(query)
     kept = [batch.stateOperators[0].numRowsTotal for batch in query.recentProgress if batch.numInputRows]
     assert (kept[0], kept[-1]) == (len(crowd) * keys_per_row, keys_per_row)
@@ -148,28 +125,27 @@ def test_state_is_forgotten_once_only_late_rows_could_reach_it(spark, name, keys
 
 def test_a_row_from_the_future_makes_no_other_late_and_late_rows_are_set_aside(spark):
     replay = feed_replay(spark, [(1, DAY, 0)], [(2, 0, 1)], [(3, 0, 600), (2, 0, 600), (4, 0, 601), (None, 601, 601)])
-    job = live_job("stream_deduplicate_positions", replay)
-    query = job.start()
+    query = start(LiveJob.DEDUPLICATION, replay)
     replay.play(query)
-    assert rows_of(job.read(), "satid", "fix_id") == [(1, 0), (2, 1), (3, 2)]
-    assert rows_of(CommitFolder(spark, f"{replay.workspace}/side_output").read(FEED), "satid") == [(None,), (4,)]
+    set_aside = CommitFolder(spark, f"{replay.workspace}/output/set_aside").read(FEED)
+    assert rows_of(output_of(LiveJob.DEDUPLICATION, replay), "satid", "fix_id") == [(1, 0), (2, 1), (3, 2)]
+    assert rows_of(set_aside, "satid") == [(None,), (4,)]
     assert count_late_rows(query) == 1
 
 
 def test_positions_that_no_partner_can_reach_are_forgotten(spark):
     replay = feed_replay(spark, [(1, 0, 0), (1, 1, 0)], [(2, 0, 600)], [(3, 601, 601)])
-    job = live_job("stream_proximity_alerts", replay)
-    replay.play(job.start())
-    remembered = CarriedState(spark, replay.progress, "recent_points", alerts.RECENT_POINTS).before("next")
-    assert rows_of(job.read(), "satid_a", "satid_b", "detected_at") == [(1, 2, moment(NEW_YEAR + 600))]
+    replay.play(start(LiveJob.PROXIMITY_ALERTS, replay))
+    alerts = output_of(LiveJob.PROXIMITY_ALERTS, replay)
+    remembered = CarriedState(spark, replay.progress, "recent_points", RECENT_POINTS).before("next")
+    assert rows_of(alerts, "satid_a", "satid_b", "detected_at") == [(1, 2, moment(NEW_YEAR + 600))]
     assert rows_of(remembered, "satid", "timestamp") == [(1, NEW_YEAR + 1), (3, NEW_YEAR + 601)]
 
 
-def test_a_silence_is_raised_while_it_lasts_and_closed_after_a_restart(spark):
-    replay = feed_replay(spark, [(1, 0, 0), (None, 0, 300)], [(None, 0, 301)], [(1, 0, 400)])
-    job = live_job("stream_silence_alerts", replay)
+def test_a_silence_is_raised_while_it_lasts_outlives_a_straggler_and_is_closed_after_a_restart(spark):
+    replay = feed_replay(spark, [(1, 0, 0), (None, 0, 300)], [(1, 0, -5), (None, 0, 301)], [(1, 0, 400)])
     seen = []
     for delivery in range(3):
-        replay.play(job.start(), through=delivery)
-        seen.append(rows_of(job.read(), "satid", "resumed_at"))
-    assert seen == [[], [(1, None)], [(1, moment(NEW_YEAR + 400))]]
+        replay.play(start(LiveJob.SILENCE_ALERTS, replay), through=delivery)
+        seen.append(rows_of(output_of(LiveJob.SILENCE_ALERTS, replay), "last_heard_at", "resumed_at"))
+    assert seen == [[], [(moment(NEW_YEAR), None)], [(moment(NEW_YEAR), moment(NEW_YEAR + 400))]]

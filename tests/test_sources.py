@@ -29,8 +29,10 @@ def test_locations_name_the_kind_of_store(spark):
 
 
 def test_kafka_is_read_from_the_chosen_start_and_past_lost_records(spark):
-    assert open_topic(spark, "kafka://one:9092,two:9092/positions").read_options(StartPosition.LATEST) == {
+    topic = open_topic(spark, "kafka://one:9092,two:9092/positions?maxOffsetsPerTrigger=500")
+    assert topic.read_options(StartPosition.LATEST) == {
         "kafka.bootstrap.servers": "one:9092,two:9092",
+        "maxOffsetsPerTrigger": "500",
         "subscribe": "positions",
         "startingOffsets": "latest",
         "failOnDataLoss": "false",
