@@ -15,6 +15,9 @@ from orbitrail.functions import ColumnOrName, as_column
 
 EARTH_RADIUS_KM = 6371.0
 
+# Orbits below this altitude count as low; only they feel the atmosphere.
+LOW_ORBIT_KM = 2000
+
 # Nothing in Earth orbit is faster than this.
 ESCAPE_SPEED_KM_S = 11.2
 

@@ -13,6 +13,7 @@ from orbitrail.operators.runs import Measure, Runs
 from orbitrail.operators.slices import in_day_slices
 from orbitrail.plans.encounters.ground import elevation_degrees, find_sightings
 from orbitrail.schemas import PLACE
+from orbitrail.session import shuffle_partitions
 from orbitrail.sources.capture import read_table
 from orbitrail.sources.workspace import checkpointed
 
@@ -34,7 +35,7 @@ def predict_tracks(orbits: DataFrame, seconds: range) -> DataFrame:
     """Each recent enough orbit at each of the ``seconds``: its ``timestamp``, ``place_km`` and place."""
     ticks = F.sequence(F.lit(seconds.start).cast("long"), F.lit(seconds[-1]), F.lit(seconds.step))
     # An orbit is one small row that becomes hundreds, so its size says nothing about the tasks it needs.
-    tasks = int(orbits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(orbits.sparkSession)
     return (
         orbits.where(F.col("epoch_ts") >= seconds.start - MAX_ORBIT_AGE_S)
         .repartition(tasks, "satid")

@@ -58,7 +58,9 @@ def place_at(orbit: np.ndarray, days: np.ndarray) -> np.ndarray:
     return np.stack((equatorial.real, equatorial.imag, from_node.imag * np.sin(inclination)))
 
 
-def first_guess(earlier: np.ndarray, place: np.ndarray, seconds: np.ndarray, size_km: np.ndarray) -> np.ndarray:
+def first_guess(
+    earlier: np.ndarray, place: np.ndarray, seconds: np.ndarray, size_km: np.ndarray, decay: np.ndarray
+) -> np.ndarray:
     """The orbits through two places a few ``seconds`` apart, with their epoch at the second place."""
     # The orbit's plane holds both places, once the Earth's turn between them is undone.
     turned = (earlier[0] + 1j * earlier[1]) * np.exp(-1j * EARTH_SPIN * seconds)
@@ -77,7 +79,7 @@ def first_guess(earlier: np.ndarray, place: np.ndarray, seconds: np.ndarray, siz
     node_rate = -1.5 * _OBLATENESS / size_km**2 * np.sqrt(EARTH_GRAVITY / axis**3) * DAY_S * np.cos(inclination)
     mean_angle, none = perigee + anomaly - eccentricity * np.sin(anomaly), np.zeros_like(axis)
     to_node, across = eccentricity * np.cos(perigee), eccentricity * np.sin(perigee)
-    return np.stack((axis, to_node, across, inclination, node, mean_angle, none, node_rate, none, none))
+    return np.stack((axis, to_node, across, inclination, node, mean_angle, decay, node_rate, none, none))
 
 
 def refine(guess: np.ndarray, arc_of: np.ndarray, days: np.ndarray, places: np.ndarray) -> np.ndarray:

@@ -9,7 +9,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orbitrail.functions.geometry import Vector, direction, elapsed_s, orbit_radius, place_of
+from orbitrail.functions.geometry import (
+    EARTH_RADIUS_KM,
+    LOW_ORBIT_KM,
+    Vector,
+    direction,
+    elapsed_s,
+    orbit_radius,
+    place_of,
+)
 from orbitrail.functions.utc import DAY_S, HOUR_S, period_number
 from orbitrail.models import kepler
 from orbitrail.models.motion import EARTH_GRAVITY, motion_samples
@@ -19,6 +27,7 @@ from orbitrail.sources.capture import read_table
 from orbitrail.sources.workspace import checkpointed
 
 ARC_S = 7 * DAY_S
+_ARC = ["satid", "weeks_back", "burns_after"]
 
 # Further than this from any sample, drag and unseen burns make a prediction worthless.
 VALID_FOR_S = 30 * DAY_S
@@ -42,25 +51,45 @@ def fit_orbits(samples: DataFrame) -> DataFrame:
 
     An arc has at most 2,017 samples. ``fit_error_km`` is the root mean square of their distances from it.
     """
-    second, satellite = F.col("end.timestamp"), Window.partitionBy("satid").orderBy("period")
-    last_seen = F.max(second).over(satellite.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    arcs = samples.select(
+    return map_groups(_cut_arcs(samples), _ARC, _fit_arcs, ORBITS)
+
+
+def latest_orbits(samples: DataFrame) -> DataFrame:
+    """The orbit of each satellite's last arc; the earlier arcs are not fitted."""
+    is_last = (F.col("weeks_back") == 0) & (F.col("burns_after") == 0)
+    return map_groups(_cut_arcs(samples).where(is_last), _ARC, _fit_arcs, ORBITS)
+
+
+def _cut_arcs(samples: DataFrame) -> DataFrame:
+    """The samples with their arc, their ends as coordinates, and the satellite's ``usual_decay`` in km per day.
+
+    An arc of a few hours cannot show drag by itself, so its fit starts from how the orbit shrank between
+    burns over the whole history. One more day without change keeps that modest where the history is short.
+    """
+    second, is_burn = F.col("end.timestamp"), F.col("step_ratio") > 1
+    so_far = Window.partitionBy("satid").orderBy("period")
+    history = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_air = F.col("size_km") < EARTH_RADIUS_KM + LOW_ORBIT_KM
+    coasted_km = F.sum(F.when(in_air & ~is_burn, F.col("step_km"))).over(history)
+    coasted_s = F.sum(F.when(~is_burn, second - F.col("previous_ts"))).over(history)
+    return samples.select(
         "satid",
-        period_number(last_seen - second, ARC_S).alias("weeks_back"),
-        F.count_if(F.col("step_ratio") > 1).over(satellite).alias("burns_before"),
+        period_number(F.max(second).over(history) - second, ARC_S).alias("weeks_back"),
+        (F.count_if(is_burn).over(history) - F.count_if(is_burn).over(so_far)).alias("burns_after"),
+        F.least(coasted_km / (coasted_s / DAY_S + 1), F.lit(0.0)).alias("usual_decay"),
         second.alias("timestamp"),
         elapsed_s(F.col("start"), F.col("end")).alias("seconds"),
         "size_km",
         *(part.alias(f"{fix}_{axis}") for fix in ("start", "end") for axis, part in _place(fix)._asdict().items()),
     )
-    return map_groups(arcs, ["satid", "weeks_back", "burns_before"], _fit_arcs, ORBITS)
 
 
 def _fit_arcs(samples: Columns, opens_arc: np.ndarray) -> Columns:
     """Guess each arc's orbit from its last leg, then fit it to both ends of all its legs."""
     start, end = (np.stack([samples[f"{fix}_{axis}"] for axis in Vector._fields]) for fix in ("start", "end"))
     second, seconds, closes_arc = samples["timestamp"], samples["seconds"], np.roll(opens_arc, -1)
-    guess = kepler.first_guess(*(part[..., closes_arc] for part in (start, end, seconds, samples["size_km"])))
+    legs = (start, end, seconds, samples["size_km"], samples["usual_decay"])
+    guess = kepler.first_guess(*(part[..., closes_arc] for part in legs))
 
     arc_of = np.repeat(np.cumsum(opens_arc) - 1, 2)
     places = np.stack((start, end), axis=-1).reshape(3, -1)
@@ -77,15 +106,6 @@ def _fit_arcs(samples: Columns, opens_arc: np.ndarray) -> Columns:
     }
 
 
-def latest_orbits(samples: DataFrame) -> DataFrame:
-    """The orbit of each satellite's last arc; the earlier arcs are not fitted."""
-    satellite = Window.partitionBy("satid")
-    second = F.col("end.timestamp")
-    last_burn = F.max(F.when(F.col("step_ratio") > 1, second)).over(satellite)
-    arc_start = F.greatest(last_burn, F.max(second).over(satellite) - ARC_S + 1)
-    return fit_orbits(samples.withColumn("in_last_arc", second >= arc_start).where("in_last_arc"))
-
-
 def predicted_place(second: Column) -> Column:
     """Where the row's orbit has its satellite at an epoch second, as a packed Earth-fixed vector."""
 

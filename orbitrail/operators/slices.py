@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from orbitrail.functions.utc import day_number
 from orbitrail.operators.joins import join_null_safe
 from orbitrail.operators.projections import with_computed_once
+from orbitrail.session import shuffle_partitions
 from orbitrail.sources.workspace import checkpointed
 
 SLICE = "_slice"
@@ -63,8 +64,7 @@ def in_balanced_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str
 
 def _draw_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], total: int) -> DataFrame:
     """Per hot key, ``_cuts``: a sorted array of ``order`` values. All keys together get at most ``MAX_CUTS``."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(CUTS_PER_PARTITION * partitions, MAX_CUTS // 2)
+    wanted = min(CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_CUTS // 2)
     draw = F.shiftrightunsigned(F.xxhash64(*keys, *order), 1) / 2.0**63
     return (
         rows.select(*keys, *order)

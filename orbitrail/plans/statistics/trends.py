@@ -7,14 +7,12 @@ bounded by the calendar, not by how heavily it was tracked.
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from orbitrail.functions.geometry import whole_metres
+from orbitrail.functions.geometry import LOW_ORBIT_KM, whole_metres
 from orbitrail.functions.utc import utc_date
 from orbitrail.operators.points import track_points
 from orbitrail.operators.quantiles import lower_median
 from orbitrail.sources.capture import read_table
 
-LOW_ORBIT_KM = 2000
-
 MANEUVER_FLOOR_M = 2000
 MANEUVER_FACTOR = 3
 

@@ -17,6 +17,7 @@ from pyspark.sql.types import BinaryType, StructType
 from orbitrail.functions.utc import from_epoch_micros
 from orbitrail.operators.envelopes import with_envelope
 from orbitrail.schemas import BIGINT, INT, POLLS, POSITION, struct_of
+from orbitrail.session import shuffle_partitions
 
 REQUESTS = struct_of(poller_id=BIGINT, observer_id=BIGINT, satid=BIGINT, seconds_asked=INT)
 
@@ -44,7 +45,7 @@ def poll_service(requests: DataFrame, observers: DataFrame, url_template: str, t
             and ``{altitude_m}`` filled in per request. ``$NAME`` is taken from the executors' environment,
             which keeps an access key out of plans and logs.
     """
-    tasks = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(requests.sparkSession)
     sited = requests.distinct().join(observers, "observer_id").repartition(tasks, *REQUESTS.names)
     schema = StructType([*sited.schema, *_REPLY]).toNullable()
     arrow_schema = to_arrow_schema(schema)

@@ -74,12 +74,14 @@ def stream_restart_resume(
 
     The third run finds nothing new, so only runs 1 and 2 appear.
     """
-    replay = Replay.by_arrival(read_table(spark, data_dir, "topic_messages"), [int(stop_at.timestamp())])
+    messages, stop = read_table(spark, data_dir, "topic_messages"), int(stop_at.timestamp())
+    cuts = sorted({stop, *even_cuts(messages, at_least=1)})
+    replay = Replay.by_arrival(messages, cuts)
     run_no = F.lit(None).cast("int")
-    for number in (1, 2, 3):
+    for number, last_delivery in enumerate([cuts.index(stop), None, None], start=1):
         archive, positions = new_outputs(spark, replay.workspace)
         query = start_ingest(replay.topic(), archive, positions, replay.progress, StartPosition.EARLIEST)
-        replay.play(query, through=number - 1)
+        replay.play(query, through=last_delivery)
         loads = [load_id_of(query.id, batch.batchId) for batch in query.recentProgress if batch.numInputRows]
         run_no = F.when(F.col("load_id").isin(loads), number).otherwise(run_no)
     return (
@@ -96,7 +98,7 @@ def stream_restart_resume(
 def stream_crash_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fail ingest between and after its two writes, and count both outputs per satellite and day."""
     messages = read_table(spark, data_dir, "topic_messages")
-    replay = Replay.by_arrival(messages, even_cuts(messages, deliveries=2))
+    replay = Replay.by_arrival(messages, even_cuts(messages, at_least=2))
     archive = HourlyArchive(spark, f"{replay.workspace}/archive")
     positions = FaultyTable(spark, f"{replay.workspace}/positions", list(Fault))
     ingest_through_faults(replay, archive, positions)
@@ -120,7 +122,7 @@ def stream_start_latest(
     """
     messages = read_table(spark, data_dir, "topic_messages")
     start = int(started_at.timestamp())
-    later_cuts = even_cuts(messages.where(epoch_seconds("arrived_at") >= start), deliveries=2)
+    later_cuts = even_cuts(messages.where(epoch_seconds("arrived_at") >= start), at_least=2)
     replay = Replay.by_arrival(messages, [start, *(cut for cut in later_cuts if cut > start)])
     archive, positions = new_outputs(spark, replay.workspace)
 

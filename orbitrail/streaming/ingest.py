@@ -37,7 +37,8 @@ def start_ingest(
     """Decode the topic, derive speeds, archive every position and upsert those that have a speed.
 
     The archive is written first, so the serving table can always be restored from it. A batch that is
-    repeated after a failure archives only the rows that are still missing.
+    repeated after a failure archives only the rows that are still missing. Speed never looks back beyond
+    a micro-batch, so keep the trigger interval a multiple of 30 seconds.
 
     Args:
         positions: the serving table; ``None`` only archives.

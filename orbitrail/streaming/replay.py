@@ -1,31 +1,42 @@
 """Playing a recorded table back as a stream, to backfill an output or to try a job on past data."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orbitrail.functions.utc import BATCH_S, epoch_seconds
+from orbitrail.functions.utc import BATCH_S, epoch_seconds, utc_datetime
 from orbitrail.operators.joins import broadcast_if_small
+from orbitrail.session import shuffle_partitions
 from orbitrail.sources import files
 from orbitrail.sources.topic import FolderTopic, stream_folder
 from orbitrail.sources.workspace import new_workspace
 from orbitrail.streaming.batches import Progress
 
-DELIVERIES = 3
+# A large table is cut into more deliveries, so that a micro-batch and its state fit the cluster.
+# The most stays below the hundred batches whose progress a query remembers.
+MIN_DELIVERIES = 3
+MAX_DELIVERIES = 96
+ROWS_PER_PARTITION = 500_000
 
 
-def even_cuts(rows: DataFrame, deliveries: int = DELIVERIES) -> list[int]:
-    """Epoch seconds that cut the span of ``arrived_at`` into equal parts, without cutting any batch."""
-    first, last = rows.agg(epoch_seconds(F.min("arrived_at")), epoch_seconds(F.max("arrived_at"))).first()
-    if first is None:
+def even_cuts(rows: DataFrame, at_least: int = MIN_DELIVERIES) -> list[int]:
+    """Epoch seconds that cut the span of ``arrived_at`` into ``at_least`` equal parts, without cutting a batch."""
+    span = (epoch_seconds(F.min("arrived_at")), epoch_seconds(F.max("arrived_at")))
+    total, first, last = rows.agg(F.count("*"), *span).first()
+    if not total:
         return []
-    return [(first + (last - first) * n // deliveries) // BATCH_S * BATCH_S for n in range(1, deliveries)]
+    needed = math.ceil(total / (ROWS_PER_PARTITION * shuffle_partitions(rows.sparkSession)))
+    parts = min(max(needed, at_least), MAX_DELIVERIES)
+    return [(first + (last - first) * part // parts) // BATCH_S * BATCH_S for part in range(1, parts)]
 
 
 def _cuts_passed(cuts: Sequence[int]) -> Column:
-    return sum(((epoch_seconds("arrived_at") >= cut).cast("int") for cut in cuts), F.lit(0))
+    """The number of the first cut that lies after the row's arrival."""
+    before = (F.when(F.col("arrived_at") < utc_datetime(F.lit(cut)), number) for number, cut in enumerate(cuts))
+    return F.coalesce(*before, F.lit(len(cuts)))
 
 
 class Replay:
@@ -55,17 +66,12 @@ class Replay:
     @classmethod
     def by_offset(cls, messages: DataFrame) -> "Replay":
         """Deliver as a consumer fetches: of each partition, all up to the greatest offset that has arrived."""
-        offset = F.col("msg_offset")
-        ends = {
-            f"end_{number}": F.max(F.when(epoch_seconds("arrived_at") < cut, offset))
-            for number, cut in enumerate(even_cuts(messages))
-        }
-        if not ends:
-            return cls.by_arrival(messages, [])
-        fetched = messages.groupBy("topic_partition").agg(*(end.alias(name) for name, end in ends.items()))
-        delivery = sum(F.when(offset <= F.col(name), 0).otherwise(1) for name in ends)
-        joined = messages.join(broadcast_if_small(fetched), "topic_partition")
-        return cls(joined.select(*messages.columns, delivery.alias("delivery")))
+        offset, cuts = F.col("msg_offset"), even_cuts(messages)
+        ends = F.array(*(F.max(F.when(epoch_seconds("arrived_at") < cut, offset)) for cut in cuts))
+        fetched = broadcast_if_small(messages.groupBy("topic_partition").agg(ends.alias("ends")))
+        within = (F.when(offset <= F.col("ends")[number], number) for number in range(len(cuts)))
+        delivery = F.coalesce(*within, F.lit(len(cuts))).alias("delivery")
+        return cls(messages.join(fetched, "topic_partition").select(*messages.columns, delivery))
 
     def stream(self) -> DataFrame:
         """The released rows as a stream."""

@@ -2,6 +2,7 @@
 
 import json
 import math
+from collections.abc import Iterable
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -88,3 +89,10 @@ def write_capture(folder: Path, **tables: list[dict]) -> str:
 def data_files(folder: Path | str) -> dict[Path, bytes]:
     """The content of every Parquet file below a local folder."""
     return {path: path.read_bytes() for path in Path(str(folder).removeprefix("file:")).rglob("*.parquet")}
+
+
+def make_unreadable(paths: Iterable[Path]) -> None:
+    """Spoil files, so that a job which opens one of them fails."""
+    for path in paths:
+        # Deliberately corrupted content, made up for the tests.
+        path.write_bytes(b"no longer a Parquet file")

@@ -10,7 +10,7 @@ from orbitrail.schemas import ARCHIVE, FEED
 from orbitrail.sources.archive import HourlyArchive
 from orbitrail.sources.capture import read_table
 from tests.comparison import assert_same_rows
-from tests.rows import NEW_YEAR, archived, data_files, fix, frame, moment, rows_of
+from tests.rows import NEW_YEAR, archived, data_files, fix, frame, make_unreadable, moment, rows_of
 
 HOUR = 3600
 
@@ -34,9 +34,7 @@ def test_rows_lie_in_the_folder_of_their_own_hour(archive):
 
 
 def test_a_period_opens_no_other_folder(archive):
-    for path in data_files(archive.path):
-        if path.parent.name not in ("hour=23", "hour=0"):
-            path.write_bytes(b"deliberately corrupted, so that opening it fails")
+    make_unreadable(path for path in data_files(archive.path) if path.parent.name not in ("hour=23", "hour=0"))
     period = archive.read_period(datetime(2024, 12, 31, 23), datetime(2025, 1, 1, 1))
     assert rows_of(period, "satid", "year", "hour") == [(-1, 2024, 23), (0, 2025, 0)]
 

@@ -10,7 +10,7 @@ from orbitrail.streaming.batches import Progress
 from orbitrail.streaming.drills import Fault, FaultyTable, ingest_through_faults
 from orbitrail.streaming.ingest import new_outputs, start_ingest
 from orbitrail.streaming.replay import Replay
-from tests.rows import DAY, NEW_YEAR, data_files, envelope, fix, frame, message, rows_of
+from tests.rows import DAY, NEW_YEAR, data_files, envelope, fix, frame, make_unreadable, message, rows_of
 
 
 def reply(message_id, arrived_after_s, seconds, name="ALPHA"):
@@ -87,8 +87,7 @@ def test_a_new_checkpoint_is_not_taken_for_a_repeat(job):
 
 def test_only_the_first_start_skips_a_backlog_and_it_never_opens_it(job):
     job.publish(reply(1, 0, [0]))
-    for path in data_files(job.topic.path):
-        path.write_bytes(b"deliberately corrupted, so that opening it fails")
+    make_unreadable(data_files(job.topic.path))
     job.run(StartPosition.LATEST)
     job.publish(reply(2, -DAY, [-DAY]))
     job.run(StartPosition.LATEST)

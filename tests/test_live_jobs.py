@@ -5,6 +5,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from orbitrail.functions.utc import utc_datetime
 from orbitrail.operators.envelopes import feed_of
 from orbitrail.schemas import FEED
 from orbitrail.sources.capture import read_table
@@ -16,7 +17,7 @@ from orbitrail.streaming.ingest import new_outputs, start_ingest
 from orbitrail.streaming.jobs import LiveJob
 from orbitrail.streaming.lateness import count_late_rows
 from orbitrail.streaming.lost_offsets import LOST_RANGES
-from orbitrail.streaming.replay import Replay
+from orbitrail.streaming.replay import Replay, even_cuts
 from tests.awkward import LIVE_MIDNIGHT
 from tests.comparison import assert_same_rows, stated
 from tests.rows import DAY, NEW_YEAR, fix, frame, moment, rows_of
@@ -149,3 +150,10 @@ def test_a_silence_is_raised_while_it_lasts_outlives_a_straggler_and_is_closed_a
         replay.play(start(LiveJob.SILENCE_ALERTS, replay), through=delivery)
         seen.append(rows_of(output_of(LiveJob.SILENCE_ALERTS, replay), "last_heard_at", "resumed_at"))
     assert seen == [[], [(moment(NEW_YEAR), None)], [(moment(NEW_YEAR), moment(NEW_YEAR + 400))]]
+
+
+@pytest.mark.parametrize(("rows", "deliveries"), [(0, 1), (10_000, 3), (20_000_000, 5)])
+def test_a_larger_table_is_replayed_in_more_deliveries_and_no_batch_is_cut(spark, rows, deliveries):
+    cuts = even_cuts(spark.range(rows).select(utc_datetime(NEW_YEAR + F.col("id") % 9973).alias("arrived_at")))
+    assert len(set(cuts)) + 1 == deliveries
+    assert all(cut % 30 == 0 for cut in cuts)

@@ -5,10 +5,14 @@ import math
 import statistics
 
 import pytest
+from pyspark.sql import functions as F
 
+from orbitrail.functions.geometry import Vector, cartesian_km
 from orbitrail.models import forecasts, orbits
 from orbitrail.models.motion import motion_samples
+from orbitrail.operators.points import track_points
 from orbitrail.schemas import ARCHIVE, OBSERVERS
+from orbitrail.sources.capture import read_table
 from orbitrail.sources.workspace import checkpointed
 from tests.comparison import assert_same_rows
 from tests.rows import DAY, NEW_YEAR, fix, frame, in_space, on_circle, rows_of
@@ -70,6 +74,21 @@ def test_held_out_days_of_recorded_tracks_are_mostly_predicted_within_kilometres
     assert statistics.median(row.median_error_km for row in errors) < 30
 
 
+def test_orbits_from_the_archive_predict_the_later_feed_of_satellites_that_coast(spark, medium_capture):
+    fitted = orbits.latest_orbits(motion_samples(read_table(spark, medium_capture, "position_archive")))
+    later = track_points(read_table(spark, medium_capture, "position_feed")).join(fitted, "satid")
+    predicted = later.where("timestamp > epoch_ts").withColumn("at", orbits.predicted_place(F.col("timestamp")))
+    at, truth = Vector.of("at"), cartesian_km()
+    satellites = predicted.groupBy("satid").agg(
+        F.median(at.minus(truth).length()).alias("error_km"),
+        F.median(F.abs(at.length() - truth.length())).alias("height_error_km"),
+    )
+    # No fit foresees a burn after the archive's end, and every burn changes the height by 2 km or more.
+    coasting = satellites.where("height_error_km < 2").collect()
+    assert len(coasting) > satellites.count() / 2
+    assert statistics.median(row.error_km for row in coasting) < 15
+
+
 def test_a_crossing_between_two_steps_is_forecast(current):
     (pair,) = forecasts.forecast_conjunctions(current, COMING).collect()
     assert NEW_YEAR not in COMING

@@ -15,7 +15,7 @@ from orbitrail.schemas import ARCHIVE, DAILY_STATS, FEED
 from orbitrail.sources.archive import HourlyArchive
 from orbitrail.sources.keyed_table import ParquetTable
 from tests.comparison import assert_rows, in_time_order, run_sql, stated
-from tests.rows import DAY, NEW_YEAR, data_files, fix, frame, moment, rows_of, write_capture
+from tests.rows import DAY, NEW_YEAR, data_files, fix, frame, make_unreadable, moment, rows_of, write_capture
 
 
 @pytest.fixture(scope="module")
@@ -61,8 +61,7 @@ def test_a_refresh_opens_only_the_touched_days(spark, tmp_path):
     stored = frame(spark, ARCHIVE, [fix(1, NEW_YEAR + day * DAY, speed_km_s=7.0) for day in range(2)])
     dated = stored.withColumn("date", utc_date("timestamp"))
     dated.write.parquet(f"{tmp_path}/archive", partitionBy="date")
-    for path in data_files(tmp_path / "archive" / "date=2025-01-02"):
-        path.write_bytes(b"deliberately corrupted, so that opening it fails")
+    make_unreadable(data_files(tmp_path / "archive" / "date=2025-01-02"))
 
     arrivals = [fix(1, NEW_YEAR + step, fix_id=step, arrived_at=moment(NEW_YEAR)) for step in (1, 2)]
     archive = spark.read.schema(dated.schema).parquet(f"{tmp_path}/archive")
