@@ -11,9 +11,11 @@ from pyspark.sql.types import DataType
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _WHITE_SPACE = " \t\r\n"
 
+# All quantifiers are possessive, so matching takes linear time whatever a message holds.
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+(?![\d.eE+-])"
 _MEMBER_NAME_OR_STRING = rf'("{_STRING_BODY}"\s*+:)|("){_STRING_BODY}(")'
-_UP_TO_NEXT_NUMBER = rf'\G(?<before>(?:[^"\d-]++|"{_STRING_BODY}")*+)[\d-][\d.eE+-]*+'
+_UP_TO_NEXT_NUMBER = rf'\G(?<before>(?:[^"\d-]++|"{_STRING_BODY}")*+){_NUMBER}'
 
 
 def parse(text: Column, schema: DataType | str, **options: str) -> Column:
@@ -50,16 +52,13 @@ def without_strings(text: Column) -> Column:
     return F.regexp_replace(text, _MEMBER_NAME_OR_STRING, "$1$2$3")
 
 
-def shape(text: Column) -> Column:
-    """Valid JSON with each string value emptied and each number set to 0; names are untouched.
-
-    Documents that differ only in their values have the same shape.
-    """
-    return without_strings(F.regexp_replace(text, _UP_TO_NEXT_NUMBER, "${before}0"))
+def without_numbers(text: Column) -> Column:
+    """Any text with each well-formed number outside strings set to 0. It stays as valid or invalid as it was."""
+    return F.regexp_replace(text, _UP_TO_NEXT_NUMBER, "${before}0")
 
 
 def type_in_shape(member: Column) -> Column:
-    """The JSON type of a member of a :func:`shape` that was read as a string."""
+    """The JSON type of a member that was read as a string from a *shape*: JSON without strings and numbers."""
     return (
         F.when(member.isNull(), "null")
         .when(member == "", "string")

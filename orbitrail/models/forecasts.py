@@ -6,14 +6,13 @@ from pyspark.sql import functions as F
 from orbitrail.functions.geometry import ESCAPE_SPEED_KM_S, Vector, clamp, elapsed_s, place_of
 from orbitrail.functions.utc import DAY_S, HOUR_S
 from orbitrail.models.motion import motion_samples
-from orbitrail.models.orbits import latest_orbits, predicted_place
+from orbitrail.models.orbits import latest_orbits, predicted_place, spread_orbits
 from orbitrail.operators.projections import with_computed_once
 from orbitrail.operators.proximity import CLOSE_KM, close_pairs
 from orbitrail.operators.runs import Measure, Runs
 from orbitrail.operators.slices import in_day_slices
 from orbitrail.plans.encounters.ground import elevation_degrees, find_sightings
 from orbitrail.schemas import PLACE
-from orbitrail.session import shuffle_partitions
 from orbitrail.sources.capture import read_table
 from orbitrail.sources.workspace import checkpointed
 
@@ -34,11 +33,8 @@ def coming_seconds(orbits: DataFrame, horizon_s: int = HORIZON_S, step_s: int =
 def predict_tracks(orbits: DataFrame, seconds: range) -> DataFrame:
     """Each recent enough orbit at each of the ``seconds``: its ``timestamp``, ``place_km`` and place."""
     ticks = F.sequence(F.lit(seconds.start).cast("long"), F.lit(seconds[-1]), F.lit(seconds.step))
-    # An orbit is one small row that becomes hundreds, so its size says nothing about the tasks it needs.
-    tasks = shuffle_partitions(orbits.sparkSession)
     return (
-        orbits.where(F.col("epoch_ts") >= seconds.start - MAX_ORBIT_AGE_S)
-        .repartition(tasks, "satid")
+        spread_orbits(orbits.where(F.col("epoch_ts") >= seconds.start - MAX_ORBIT_AGE_S))
         .withColumn("timestamp", F.explode(ticks))
         .withColumn("place_km", predicted_place(F.col("timestamp")))
         .transform(with_computed_once, place_of(Vector.of("place_km")))

@@ -23,6 +23,7 @@ from orbitrail.models import kepler
 from orbitrail.models.motion import EARTH_GRAVITY, motion_samples
 from orbitrail.operators.arrays import Columns, map_groups
 from orbitrail.schemas import BIGINT, DOUBLE, INT, struct_of
+from orbitrail.session import shuffle_partitions
 from orbitrail.sources.capture import read_table
 from orbitrail.sources.workspace import checkpointed
 
@@ -106,6 +107,11 @@ def _fit_arcs(samples: Columns, opens_arc: np.ndarray) -> Columns:
     }
 
 
+def spread_orbits(orbits: DataFrame) -> DataFrame:
+    """Share orbits out over all tasks. Each is a small row that becomes hundreds, so Spark would use too few."""
+    return orbits.repartition(shuffle_partitions(orbits.sparkSession), "satid")
+
+
 def predicted_place(second: Column) -> Column:
     """Where the row's orbit has its satellite at an epoch second, as a packed Earth-fixed vector."""
 
@@ -139,7 +145,7 @@ def predict_positions(samples: DataFrame, step_s: int = HOUR_S, ahead_s: int = D
     until = F.coalesce((F.lead(first).over(in_order) + last) / 2, last + ahead_s)
     seen = samples.select("satid", period_number("end.timestamp", step_s).alias("step"))
     return (
-        fit_orbits(samples)
+        spread_orbits(fit_orbits(samples))
         .withColumns(
             {
                 "first_step": period_number(F.greatest(since, first - VALID_FOR_S), step_s) + 1,

@@ -48,13 +48,14 @@ def track_points(archive: DataFrame, **of_second: Column) -> DataFrame:
 
     ``of_second`` names further aggregates over all rows of the second, plausible or not.
     """
-    rows = archive.where(is_identified() if of_second else is_identified() & is_in_space())
+    rows, place = archive.where(is_identified()), F.struct(*PLACE)
+    if of_second:
+        place = F.when(is_in_space(), place)
+    else:
+        rows = rows.where(is_in_space())
     return (
         rows.groupBy("timestamp", "satid")
-        .agg(
-            F.min(F.when(is_in_space(), F.struct(*PLACE))).alias("place"),
-            *(aggregate.alias(name) for name, aggregate in of_second.items()),
-        )
+        .agg(F.min(place).alias("place"), *(aggregate.alias(name) for name, aggregate in of_second.items()))
         .where(F.col("place").isNotNull())
         .select("satid", "timestamp", "place.*", *of_second)
     )

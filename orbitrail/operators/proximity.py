@@ -1,17 +1,29 @@
 """Finding satellites that are close in the same second, without comparing all of them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orbitrail.functions.geometry import Vector, cartesian_km
+from orbitrail.operators.projections import with_computed_once
 
 CLOSE_KM = 50.0
 
 # Cubes four times as wide as the distance sought put a point in two of them on average.
 _CUBE_WIDTHS = 4
 
+# Cubes 1,024 apart share a number. That only adds candidates, which their distance rules out.
+_CUBE_BITS = 10
+
+
+def _cell(second: Column, cubes: Iterable[Column]) -> Column:
+    """A second and a cube in one number, which sorts much faster than four columns."""
+    packed = second.cast("long")
+    for cube in cubes:
+        packed = F.shiftleft(packed, _CUBE_BITS) + cube.bitwiseAND(2**_CUBE_BITS - 1)
+    return packed
+
 
 def close_pairs(points: DataFrame, within_km: float = CLOSE_KM, carry: Sequence[str] = ()) -> DataFrame:
     """Each two satellites at most ``within_km`` apart in a straight line, once per second.
@@ -33,20 +45,22 @@ def close_pairs(points: DataFrame, within_km: float = CLOSE_KM, carry: Sequence[
     def cube(coordinate: Column) -> Column:
         return F.floor(coordinate / (_CUBE_WIDTHS * within_km))
 
-    entries = points.select("timestamp", "satid", *carry, cartesian_km().packed().alias("at"))
-    cubes = [f"cube_{axis}" for axis in Vector._fields]
-    for name, coordinate in zip(cubes, Vector.of("at")):
+    axes, cubes = Vector._fields, [f"cube_{axis}" for axis in Vector._fields]
+    entries = with_computed_once(points, cartesian_km()._asdict())
+    for name, coordinate in zip(cubes, map(F.col, axes)):
         entries = entries.withColumn(name, F.explode(F.sequence(cube(coordinate - reach), cube(coordinate + reach))))
+    entries = entries.select(_cell(F.col("timestamp"), map(F.col, cubes)).alias("cell"), "satid", *carry, *axes)
 
-    at_a, at_b = Vector.of("a.at"), Vector.of("b.at")
-    midpoint_cube = F.struct(*(cube((one + other) / 2) for one, other in zip(at_a, at_b)))
+    at_a, at_b = (Vector(*(F.col(f"{side}.{axis}") for axis in axes)) for side in "ab")
+    second = F.shiftright("cell", len(cubes) * _CUBE_BITS)
+    midpoint_cell = _cell(second, (cube((one + other) / 2) for one, other in zip(at_a, at_b)))
     return (
         entries.alias("a")
-        .join(entries.alias("b").hint("merge"), ["timestamp", *cubes])
-        .where((F.col("a.satid") < F.col("b.satid")) & (midpoint_cube == F.struct(*cubes)))
+        .join(entries.alias("b").hint("merge"), "cell")
+        .where((F.col("a.satid") < F.col("b.satid")) & (midpoint_cell == F.col("cell")))
         .select(
             *(F.col(f"{side}.{name}").alias(f"{name}_{side}") for name in ("satid", *carry) for side in "ab"),
-            "timestamp",
+            second.cast(points.schema["timestamp"].dataType).alias("timestamp"),
             at_a.minus(at_b).length().alias("distance_km"),
         )
         .where(F.col("distance_km") <= within_km)

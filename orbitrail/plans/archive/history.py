@@ -4,63 +4,38 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orbitrail.functions.utc import DAY_S, period_number, utc_date
-from orbitrail.operators.points import POLL_INTERVAL_S, is_identified
-from orbitrail.operators.runs import Runs
-from orbitrail.operators.slices import in_day_slices
+from orbitrail.operators.blocks import labelled_spans, longest_gap_inside, seen_blocks
+from orbitrail.operators.points import POLL_INTERVAL_S
+from orbitrail.operators.runs import Measure, Runs
 from orbitrail.sources.capture import read_table
 
-# Half a poll slot, so that a block's seconds fit into 64 bits.
-_BLOCK_S = POLL_INTERVAL_S // 2
-
 
 def trace_names(archive: DataFrame) -> DataFrame:
     """The periods during which each satellite bore each name, regardless of case and padding.
 
     A period lasts until the next one begins. Where a second has several names, the least counts.
     """
-    names = (
-        archive.where(is_identified() & (F.trim("satname") != ""))
-        .groupBy("timestamp", "satid")
-        .agg(F.min(F.upper(F.trim("satname"))).alias("satname"))
-    )
-    periods = Runs(alike=["satname"]).find(in_day_slices(names))
-    return periods.select(
+    name = F.trim("satname")
+    spans = labelled_spans(archive.where(name != ""), "satname", F.min(F.upper(name)))
+    periods = Runs(order=["first_ts"], alike=["satname"], measures={"seconds_seen": Measure(F.sum, F.col("seconds"))})
+    return periods.find(spans).select(
         "satid",
-        F.col("first.timestamp").alias("valid_from"),
-        F.col("after.timestamp").alias("valid_to"),
+        F.col("first.first_ts").alias("valid_from"),
+        F.col("after.first_ts").alias("valid_to"),
         "first.satname",
-        F.col("size").alias("seconds_seen"),
-    )
-
-
-def _seen_blocks(archive: DataFrame) -> DataFrame:
-    """Per satellite and block of seconds with data: how many were seen, the first and last, and the gap inside.
-
-    A block's seconds are the bits of one number, so a whole reply becomes one row before the shuffle.
-    """
-    second = F.col("timestamp") % DAY_S
-    seen = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), second % _BLOCK_S))
-    unseen_stretches = F.split(F.btrim(F.bin(seen), F.lit("0")), "1")
-    return (
-        archive.where(is_identified())
-        .groupBy("satid", utc_date("timestamp").alias("day"), period_number(second, _BLOCK_S).alias("block"))
-        .agg(
-            F.bit_count(seen).alias("seconds"),
-            F.min(second).alias("first"),
-            F.max(second).alias("last"),
-            F.length(F.array_max(unseen_stretches)).alias("gap_inside"),
-        )
+        "seconds_seen",
     )
 
 
 def measure_coverage(archive: DataFrame) -> DataFrame:
     """Per satellite and day from its first to its last: seconds and poll slots seen, and the longest gap."""
-    first, seen_before = F.col("first"), F.col("seen_before")
+    first, last, seen_before = F.col("first_ts") % DAY_S, F.col("last_ts") % DAY_S, F.col("seen_before")
     opens_slot = period_number(first, POLL_INTERVAL_S) != period_number(seen_before, POLL_INTERVAL_S)
-    gaps = [F.max(first - seen_before - 1), F.max("gap_inside"), DAY_S - 1 - F.max("last")]
+    gaps = [F.max(first - seen_before - 1), F.max(longest_gap_inside()), DAY_S - 1 - F.max(last)]
     seen_days = (
-        _seen_blocks(archive)
-        .withColumn("seen_before", F.lag("last", 1, -1).over(Window.partitionBy("satid", "day").orderBy("block")))
+        seen_blocks(archive)
+        .withColumn("day", utc_date("first_ts"))
+        .withColumn("seen_before", F.lag(last, 1, -1).over(Window.partitionBy("satid", "day").orderBy("block")))
         .groupBy("satid", "day")
         .agg(
             F.sum("seconds").alias("seconds_seen"),

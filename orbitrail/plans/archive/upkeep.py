@@ -12,6 +12,7 @@ from orbitrail.operators.speed import speed_since_previous, with_batch_speed
 from orbitrail.schemas import FOLDER
 from orbitrail.sources.archive import ROWS_PER_FILE, TRACED_ARCHIVE, HourlyArchive, with_calendar
 from orbitrail.sources.capture import read_table
+from orbitrail.sources.parquet import writer_for
 from orbitrail.sources.workspace import new_workspace
 
 
@@ -125,5 +126,5 @@ def archive_compaction(spark: SparkSession, data_dir: str, append_every_min: int
 def speed_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a copy of the archive with the speeds that batch boundaries left empty, and list those."""
     repaired, repairs = backfill_speeds(read_table(spark, data_dir, "position_archive"))
-    repaired.write.parquet(new_workspace(spark, "repaired-archive"))
+    writer_for(repaired).parquet(new_workspace(spark, "repaired-archive"))
     return repairs

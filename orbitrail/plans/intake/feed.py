@@ -9,6 +9,7 @@ from orbitrail.operators.points import this_fix
 from orbitrail.operators.quantiles import percent_rank, values_at_ranks
 from orbitrail.operators.speed import with_batch_speed, with_speed
 from orbitrail.sources.capture import read_table
+from orbitrail.sources.parquet import writer_for
 from orbitrail.sources.workspace import checkpointed, new_workspace
 
 # A position is late if it arrives more than this long after its own time.
@@ -39,8 +40,8 @@ def quarantine_positions(feed: DataFrame, clean_path: str, quarantine_path: str)
     Returns the quarantine table as read back.
     """
     checked = with_faults(feed)
-    checked.where(F.col("fault_count") == 0).select(feed.columns).write.parquet(clean_path)
-    checked.where(F.col("fault_count") > 0).write.parquet(quarantine_path)
+    writer_for(checked.where(F.col("fault_count") == 0).select(feed.columns)).parquet(clean_path)
+    writer_for(checked.where(F.col("fault_count") > 0)).parquet(quarantine_path)
     return feed.sparkSession.read.schema(checked.schema).parquet(quarantine_path)
 
 

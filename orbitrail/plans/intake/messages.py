@@ -1,6 +1,6 @@
 """Reports on the raw topic: what messages decode to, which are dropped and why, and the load."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orbitrail.functions import json_text
@@ -12,6 +12,7 @@ from orbitrail.operators.envelopes import (
     message_text,
     with_envelope,
 )
+from orbitrail.operators.projections import with_computed_once
 from orbitrail.schemas import INFO, POSITION
 from orbitrail.sources.capture import read_table
 from orbitrail.sources.workspace import new_workspace
@@ -44,22 +45,36 @@ def quarantine_messages(messages: DataFrame, path: str) -> DataFrame:
     return messages.sparkSession.read.schema(routed.schema).parquet(path)
 
 
+def _when_seen() -> list[Column]:
+    return [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
+
+
+def count_shapes(messages: DataFrame) -> DataFrame:
+    """Each ``shape`` among the messages that are JSON objects, with its ``copies`` and when it was seen.
+
+    Messages that differ only in their values have the same shape. Dropping the numbers merges nearly
+    all of a satellite's messages, so only what is left after that is parsed.
+    """
+    text = F.col("text")
+    shape = F.when(json_text.opens_object(text) & json_text.is_json(text), json_text.without_strings(text))
+    return (
+        messages.withColumns({"first_seen": F.col("arrived_at"), "last_seen": F.col("arrived_at")})
+        .groupBy(json_text.without_numbers(message_text()).alias("text"))
+        .agg(F.count("*").alias("copies"), *_when_seen())
+        .transform(with_computed_once, {"shape": shape})
+        .where(F.col("shape").isNotNull())
+        .groupBy("shape")
+        .agg(F.sum("copies").alias("copies"), *_when_seen())
+    )
+
+
 def count_members(messages: DataFrame) -> DataFrame:
     """Which members the envelopes, their ``info`` and their positions really have, and of what type.
 
-    Messages are first merged by shape, so the members are listed once per shape, not per message.
+    The members are listed once per shape, not per message.
     """
-    shape = F.when(F.col("envelope").isNotNull(), json_text.shape(message_text()))
-    seen = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
-    shapes = (
-        with_envelope(messages, UNREAD_POSITION)
-        .withColumns({"first_seen": F.col("arrived_at"), "last_seen": F.col("arrived_at")})
-        .groupBy(shape.alias("shape"))
-        .agg(F.count("*").alias("copies"), *seen)
-        .withColumn("shape_id", F.sha2("shape", 256))
-    )
 
-    def in_scope(scope, text):
+    def in_scope(scope: str, text: Column) -> Column:
         members = json_text.parse(text, "map<string, string>")
         return F.struct(F.lit(scope).alias("scope"), members.alias("members"))
 
@@ -74,14 +89,15 @@ def count_members(messages: DataFrame) -> DataFrame:
     member = ["scope", "member_name", "json_type"]
     declared = F.create_map(*(F.lit(part) for item in DECLARED_MEMBERS.items() for part in item))
     return (
-        shapes.withColumn("top", in_scope("envelope", F.col("shape")))
+        count_shapes(messages)
+        .withColumns({"shape_id": F.sha2("shape", 256), "top": in_scope("envelope", F.col("shape"))})
         .select("shape_id", "copies", "first_seen", "last_seen", F.inline(objects))
         .withColumn("member_name", F.explode(F.array_distinct(F.map_keys("members"))))
         .withColumn("json_type", json_text.type_in_shape(F.col("members")[F.col("member_name")]))
         .groupBy(*member, "shape_id", "copies")
-        .agg(F.sum("copies").alias("occurrences"), *seen)
+        .agg(F.sum("copies").alias("occurrences"), *_when_seen())
         .groupBy(*member)
-        .agg(F.sum("occurrences").alias("occurrences"), F.sum("copies").alias("messages"), *seen)
+        .agg(F.sum("occurrences").alias("occurrences"), F.sum("copies").alias("messages"), *_when_seen())
         .withColumn("declared", F.array_contains(declared[F.col("scope")], F.col("member_name")))
     )
 

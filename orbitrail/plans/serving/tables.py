@@ -13,6 +13,7 @@ from orbitrail.operators.speed import speed_since_previous
 from orbitrail.schemas import DAILY_STATS, LEGACY_POSITIONS, PLACE, POSITIONS
 from orbitrail.sources.capture import read_table
 from orbitrail.sources.keyed_table import ParquetTable, ServingTable
+from orbitrail.sources.parquet import writer_for
 from orbitrail.sources.workspace import checkpointed, new_workspace
 
 log = logging.getLogger(__name__)
@@ -186,5 +187,5 @@ def mixed_schema_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize a folder that holds the legacy and the current positions, each with its own columns."""
     folder = new_workspace(spark, "mixed-positions")
     for name in ("legacy_positions", "served_positions"):
-        read_table(spark, data_dir, name).write.parquet(folder, mode="append")
+        writer_for(read_table(spark, data_dir, name)).parquet(folder, mode="append")
     return summarize_serving_folder(spark, folder)

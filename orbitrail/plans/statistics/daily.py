@@ -26,6 +26,7 @@ from orbitrail.schemas import (
 from orbitrail.sources.archive import HourlyArchive
 from orbitrail.sources.capture import read_table
 from orbitrail.sources.keyed_table import ParquetTable, ServingTable
+from orbitrail.sources.parquet import writer_for
 from orbitrail.sources.workspace import checkpointed, new_workspace
 
 log = logging.getLogger(__name__)
@@ -163,7 +164,7 @@ def daily_stats_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the statistics of the satellite days that the feed touches, reading only those days."""
     workspace = new_workspace(spark, "incremental-stats")
     dated = read_table(spark, data_dir, "position_archive").withColumn("date", utc_date("timestamp"))
-    dated.hint("rebalance", "date").write.parquet(f"{workspace}/archive", partitionBy="date")
+    writer_for(dated.hint("rebalance", "date")).parquet(f"{workspace}/archive", partitionBy="date")
     archive = spark.read.schema(dated.schema).parquet(f"{workspace}/archive")
     table = ParquetTable(spark, f"{workspace}/daily_stats", REFRESHED_STATS)
     table.upsert(refresh_touched_days(read_table(spark, data_dir, "position_feed"), archive))

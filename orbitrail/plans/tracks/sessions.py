@@ -1,10 +1,11 @@
 """Unbroken stretches of track: whole sessions, their length per day, and their time in shadow."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orbitrail.functions.geometry import elapsed_s, ground_km, orbit_km
-from orbitrail.operators.points import is_identified, track_legs, track_points, unbroken
+from orbitrail.operators.blocks import labelled_spans
+from orbitrail.operators.points import MAX_GAP_S, track_legs, track_points, unbroken
 from orbitrail.operators.runs import Measure, Runs
 from orbitrail.operators.slices import in_day_slices
 from orbitrail.schemas import PLACE
@@ -62,21 +63,27 @@ def find_eclipses(archive: DataFrame) -> DataFrame:
 
     A second is dark if any of its rows says so.
     """
-    readings = (
-        archive.where(is_identified() & F.col("eclipsed").isNotNull())
-        .groupBy("satid", "timestamp")
-        .agg(F.bool_or("eclipsed").alias("dark"))
-    )
+    spans = labelled_spans(archive.where(F.col("eclipsed").isNotNull()), "eclipsed", F.bool_or("eclipsed"))
+
+    def adjoins(earlier: Column, later: Column) -> Column:
+        return (later["first_ts"] - earlier["last_ts"] <= MAX_GAP_S).eqNullSafe(True)
+
+    stretches = Runs(
+        order=["first_ts"],
+        alike=["eclipsed"],
+        continues=adjoins,
+        fields=["last_ts"],
+        measures={"readings": Measure(F.sum, F.col("seconds"))},
+    ).find(spans)
     first, last = F.col("first"), F.col("last")
-    eclipses = Runs(alike=["dark"], continues=unbroken).find(in_day_slices(readings)).where(first["dark"])
-    return eclipses.select(
+    return stretches.where(first["eclipsed"]).select(
         "satid",
-        first["timestamp"].alias("start_ts"),
-        last["timestamp"].alias("end_ts"),
-        elapsed_s(first, last).alias("duration_s"),
-        F.col("size").alias("readings"),
-        unbroken(F.col("before"), first).eqNullSafe(True).alias("entry_seen"),
-        unbroken(last, F.col("after")).eqNullSafe(True).alias("exit_seen"),
+        first["first_ts"].alias("start_ts"),
+        last["last_ts"].alias("end_ts"),
+        (last["last_ts"] - first["first_ts"]).cast("long").alias("duration_s"),
+        "readings",
+        adjoins(F.col("before"), first).alias("entry_seen"),
+        adjoins(last, F.col("after")).alias("exit_seen"),
     )
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orbitrail.functions.utc import DAY_S, day_number
-from orbitrail.operators.joins import join_null_safe
 from orbitrail.operators.points import track_points
 from orbitrail.sources.capture import read_table
 
@@ -33,9 +32,10 @@ def smooth_altitudes(archive: DataFrame) -> DataFrame:
     altitude, second = F.col("sataltitude"), F.col("timestamp")
     in_day = Window.partitionBy("satid", "day_no").orderBy(second)
     share = 1 - _weight(second - F.lag(second).over(in_day))
+    # With a nullable day, the join below would filter its two sides differently and they could not share a shuffle.
     points = (
         track_points(archive)
-        .withColumn("day_no", day_number(second))
+        .withColumn("day_no", F.zeroifnull(day_number(second)))
         .withColumn("contribution", F.zeroifnull(share * altitude * _weight_at_midnight("timestamp")))
     )
 
@@ -44,8 +44,7 @@ def smooth_altitudes(archive: DataFrame) -> DataFrame:
     lowest = F.least("lowest_before", F.min(altitude).over(so_far))
     highest = F.greatest("highest_before", F.max(altitude).over(so_far))
     within_rounding = F.least(F.greatest(smoothed, lowest), highest)
-    # A plain join would add null filters to one side only, and the two could no longer share a shuffle.
-    opened = join_null_safe(points, _day_openings(points).hint("merge"), ["satid", "day_no"])
+    opened = points.join(_day_openings(points).hint("merge"), ["satid", "day_no"])
     return opened.select("satid", "timestamp", "sataltitude", within_rounding.alias("smoothed_km"))
 
 

@@ -11,10 +11,10 @@ from orbitrail.functions.utc import calendar_columns
 from orbitrail.schemas import ARCHIVE, BIGINT, FOLDER, INT, STRING, struct_of
 from orbitrail.session import setting
 from orbitrail.sources import files
-from orbitrail.sources.commits import no_rows
+from orbitrail.sources.parquet import no_rows, writer_for
 
-# About 250 MB of Parquet.
-ROWS_PER_FILE = 8_000_000
+# About 100 MB of Parquet.
+ROWS_PER_FILE = 4_000_000
 
 # How Spark writes a null in a folder name.
 _NULL_PART = "__HIVE_DEFAULT_PARTITION__"
@@ -60,7 +60,7 @@ class HourlyArchive:
         options = {"maxRecordsPerFile": rows_per_file, "mapreduce.job.application.attempt.id": randbits(30)}
         # Creating a file takes time however small it is, so few rows in many folders still need many tasks.
         with setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1KB"):
-            self._stored_columns(rows).write.options(**options).parquet(self.path, mode=mode, partitionBy=FOLDER)
+            writer_for(self._stored_columns(rows)).options(**options).parquet(self.path, mode=mode, partitionBy=FOLDER)
 
     def missing_from_load(self, rows: DataFrame, load_id: str) -> DataFrame:
         """Those of a load's rows that no earlier attempt has stored, wherever it broke off.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orbitrail.sources import files
+from orbitrail.sources.parquet import no_rows, writer_for
 
 COMMIT_NUMBER = "commit_number"
 
@@ -26,12 +27,6 @@ class Commit(NamedTuple):
         return cls(int(number), rest.rpartition("_")[0], path)
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty DataFrame that the optimizer knows to be empty."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(columns).limit(0)
-
-
 class CommitFolder:
     """Each write goes to a new subfolder and counts once Spark has marked it ``_SUCCESS``.
 
@@ -62,11 +57,8 @@ class CommitFolder:
         number = Commit.at(newest).number + 1 if newest else 1
         prefix = f"{self.path}/{number:010d}_{label}_"
         folder = files.unused_path(prefix) if lasting else self._own.new(prefix)
-        (
-            rows.withColumn(COMMIT_NUMBER, F.lit(number).cast("long"))
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(folder)
-        )
+        stamped = rows.withColumn(COMMIT_NUMBER, F.lit(number).cast("long"))
+        writer_for(stamped).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
         return Commit(number, label, folder)
 
     def append_once(self, rows: DataFrame, label: str) -> None:

@@ -3,13 +3,13 @@
 What is kept there outlives any executor.
 """
 
-import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orbitrail.session import is_local, setting
 from orbitrail.sources.files import unused_path
 
 
@@ -18,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="orbitrail-")
     if context.getCheckpointDir() is None:
@@ -39,9 +39,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors for the length of a block; lost parts are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+    """Keep rows on the executors for the length of a block; lost parts are recomputed.
+
+    They are read only a few times, so compressing them would cost more than it saves.
+    """
+    with setting(rows.sparkSession, "spark.sql.inMemoryColumnarStorage.compressed", "false"):
+        rows.persist()
+        try:
+            yield rows
+        finally:
+            rows.unpersist()

@@ -162,7 +162,8 @@ def start_proximity_alerts(feed: DataFrame, alerts: CommitFolder, progress: Prog
 
 def stream_orbit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the feed against the stored altitude ranges, and read back the alert table."""
-    replay = Replay.by_arrival(read_table(spark, data_dir, "position_feed"))
+    feed = read_table(spark, data_dir, "position_feed")
+    replay = Replay.by_arrival(feed.select("arrived_at", "satid", "timestamp", "sataltitude"))
     statistics = read_table(spark, data_dir, "served_daily_stats")
     alerts = ParquetTable(spark, f"{replay.workspace}/orbit_alerts", ORBIT_ALERTS)
     replay.play(start_orbit_alerts(replay.stream(), statistics, alerts, replay.progress))
@@ -171,7 +172,7 @@ def stream_orbit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the feed, with a restart on the way, and list every silence, closed or still open."""
-    replay = Replay.by_arrival(read_table(spark, data_dir, "position_feed"))
+    replay = Replay.by_arrival(read_table(spark, data_dir, "position_feed").select("arrived_at", "satid"))
     alerts = ParquetTable(spark, f"{replay.workspace}/silence_alerts", SILENCE_ALERTS)
     replay.play_with_restart(lambda: start_silence_alerts(replay.stream(), alerts, replay.progress))
     return alerts.read()
@@ -179,7 +180,7 @@ def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_proximity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the feed and list every second in which two satellites were within 50 km."""
-    replay = Replay.by_arrival(read_table(spark, data_dir, "position_feed"))
+    replay = Replay.by_arrival(read_table(spark, data_dir, "position_feed").select(RECENT_POINTS.names))
     alerts = CommitFolder(spark, f"{replay.workspace}/proximity_alerts")
     replay.play(start_proximity_alerts(replay.stream(), alerts, replay.progress))
     return alerts.read(PROXIMITY_ALERTS)

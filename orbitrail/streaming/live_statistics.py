@@ -72,7 +72,8 @@ def start_daily_stats(
 
 def stream_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the feed into ten-minute figures per satellite, by event time."""
-    replay = Replay.by_arrival(read_table(spark, data_dir, "position_feed"))
+    feed = read_table(spark, data_dir, "position_feed")
+    replay = Replay.by_arrival(feed.select("arrived_at", "satid", "timestamp", "sataltitude", "eclipsed"))
     table = ParquetTable(spark, f"{replay.workspace}/window_stats", WINDOW_STATS)
     query = start_window_stats(replay.stream(), table, replay.progress)
     replay.play(query)

@@ -11,6 +11,7 @@ from orbitrail.functions.utc import BATCH_S, epoch_seconds, utc_datetime
 from orbitrail.operators.joins import broadcast_if_small
 from orbitrail.session import shuffle_partitions
 from orbitrail.sources import files
+from orbitrail.sources.parquet import writer_for
 from orbitrail.sources.topic import FolderTopic, stream_folder
 from orbitrail.sources.workspace import new_workspace
 from orbitrail.streaming.batches import Progress
@@ -54,7 +55,7 @@ class Replay:
         self._schema = rows.drop("delivery").schema
         self._live = f"{self.workspace}/live"
         files.make_folder(self.spark, self._live)
-        rows.write.parquet(f"{self.workspace}/waiting", partitionBy="delivery")
+        writer_for(rows).parquet(f"{self.workspace}/waiting", partitionBy="delivery")
         folders = files.matching(self.spark, f"{self.workspace}/waiting/delivery=*")
         self._waiting = dict(sorted((int(folder.rpartition("=")[2]), folder) for folder in folders))
 

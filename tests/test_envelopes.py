@@ -31,7 +31,7 @@ HAND_WRITTEN = [
     "<html>502</html>",
     "{'info': {'satid': 1}}",
     '{"info": {"satid": 1}, "positions": [{"satlatitude": NaN}]}',
-    '{"info": {"satid": 01}, "positions": [{}]}',
+    *('{"info": {"satid": ' + number + '}, "positions": [{}]}' for number in ("01", "1.", ".5", "+1", "1e", "1.2.3")),
     '{"info": {"satid": 1}, "positions": [{},]}',
     '{"INFO": {"satid": 1}, "positions": [{"SATLATITUDE": 1}]}',
     '{"info": {"sat\\u0069d": 1, "satname": "\\u00c9"}, "positions": [null]}',
