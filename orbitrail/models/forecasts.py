@@ -16,14 +16,18 @@ from orbitrail.schemas import PLACE
 from orbitrail.sources.capture import read_table
 from orbitrail.sources.workspace import checkpointed
 
-HORIZON_S = 6 * HOUR_S
-STEP_S = 30
+# A little more than one revolution of most low satellites.
+HORIZON_S = 2 * HOUR_S
+
+# A pass lasts minutes. For near misses a finer step pays off, since it narrows the search around each satellite.
+PASS_STEP_S = 60
+CONJUNCTION_STEP_S = 15
 
 # A satellite that has not been seen for longer is left out of forecasts, since it may have maneuvered.
 MAX_ORBIT_AGE_S = 7 * DAY_S
 
 
-def coming_seconds(orbits: DataFrame, horizon_s: int = HORIZON_S, step_s: int = STEP_S) -> range:
+def coming_seconds(orbits: DataFrame, step_s: int, horizon_s: int = HORIZON_S) -> range:
     """The multiples of ``step_s`` in the ``horizon_s`` after the newest orbit's epoch."""
     newest = orbits.agg(F.max("epoch_ts")).first()[0] or 0
     start = (newest // step_s + 1) * step_s
@@ -98,12 +102,12 @@ def _current_orbits(spark: SparkSession, capture: str) -> DataFrame:
 
 
 def pass_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The passes over every ground site in the six hours after the archive ends, to plan polls by."""
+    """The passes over every ground site in the two hours after the archive ends, to plan polls by."""
     orbits = _current_orbits(spark, data_dir)
-    return forecast_passes(orbits, read_table(spark, data_dir, "observers"), coming_seconds(orbits))
+    return forecast_passes(orbits, read_table(spark, data_dir, "observers"), coming_seconds(orbits, PASS_STEP_S))
 
 
 def conjunction_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of satellites that will come within 50 km in the six hours after the archive ends."""
+    """The pairs of satellites that will come within 50 km in the two hours after the archive ends."""
     orbits = _current_orbits(spark, data_dir)
-    return forecast_conjunctions(orbits, coming_seconds(orbits))
+    return forecast_conjunctions(orbits, coming_seconds(orbits, CONJUNCTION_STEP_S))

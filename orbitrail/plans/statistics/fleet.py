@@ -9,6 +9,7 @@ from orbitrail.operators.figures import is_servable, merged_figures, position_fi
 from orbitrail.operators.points import is_identified, is_on_map, track_points
 from orbitrail.operators.quantiles import exact_medians
 from orbitrail.sources.capture import read_table
+from orbitrail.sources.workspace import checkpointed
 
 BAND_KM = 50
 DENSITY_CELL_DEGREES = 5
@@ -75,7 +76,7 @@ def profile_altitude_bands(archive: DataFrame) -> DataFrame:
 def map_density(archive: DataFrame) -> DataFrame:
     """Per 5-degree cell: its points, their share of all points, and its most frequent satellite."""
     points = F.col("points")
-    cells = (
+    cells = checkpointed(
         track_points(archive)
         .groupBy(*map_cell(DENSITY_CELL_DEGREES), "satid")
         .agg(F.count("*").alias("points"))
@@ -87,8 +88,7 @@ def map_density(archive: DataFrame) -> DataFrame:
             F.max(points).alias("top_points"),
         )
     )
-    # The map has 2,592 cells however large the archive is, so one task may total them.
-    return cells.withColumn("share", points / F.sum(points).over(Window.partitionBy()))
+    return cells.withColumn("share", points / cells.agg(F.sum(points)).scalar())
 
 
 def sketch_speed_ranges(archive: DataFrame) -> DataFrame:

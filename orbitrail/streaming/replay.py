@@ -83,7 +83,7 @@ class Replay:
         return FolderTopic(self.spark, self._live)
 
     def release(self, through: int | None = None) -> None:
-        """Release the waiting deliveries up to number ``through``, or all, with no job running."""
+        """Release the waiting deliveries up to number ``through``, or all, at once."""
         for number in self._due(through):
             files.move(self.spark, self._waiting.pop(number), f"{self._live}/delivery-{number}")
 

@@ -4,9 +4,10 @@ from datetime import datetime
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from orbitrail.plans.archive import upkeep
-from orbitrail.schemas import ARCHIVE, FEED
+from orbitrail.schemas import ARCHIVE, FEED, FOLDER
 from orbitrail.sources.archive import HourlyArchive
 from orbitrail.sources.capture import read_table
 from tests.comparison import assert_same_rows
@@ -45,6 +46,14 @@ def test_a_missing_archive_and_an_unused_period_have_no_rows(spark, archive, tmp
         assert (rows.columns, rows.count()) == (ARCHIVE.names, 0)
 
 
+def test_files_with_32_bit_ids_and_zoned_times_are_read_beside_the_others(spark, archive):
+    older_types = {"satid": F.col("satid").cast("int"), "datetime": F.timestamp_seconds("timestamp")}
+    older = frame(spark, ARCHIVE, [archived(fix(77, NEW_YEAR))]).withColumns(older_types)
+    older.write.parquet(archive.path, mode="append", partitionBy=FOLDER)
+    first_hour = archive.read().where("hour = 0")
+    assert rows_of(first_hour, "satid", "datetime") == [(0, moment(NEW_YEAR)), (77, moment(NEW_YEAR))]
+
+
 def test_appending_late_rows_leaves_stored_files_untouched(spark, archive):
     before = data_files(archive.path)
     late = [fix(5, NEW_YEAR - step, fix_id=step, arrived_at=moment(NEW_YEAR + 40 * HOUR)) for step in (1, 2)]

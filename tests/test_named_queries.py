@@ -1,5 +1,7 @@
 """Every named query, on ordinary, awkward and empty tables: its result against its SQL statement, and its plan."""
 
+from pathlib import Path
+
 import pytest
 
 from orbitrail.catalog import named_queries, sql_statement
@@ -7,6 +9,8 @@ from orbitrail.operators import joins, slices
 from tests.comparison import assert_same_rows, stated
 from tests.together import run_selected
 
+GUIDE = Path(__file__).parents[1] / "docs" / "queries.md"
+
 QUERIES = named_queries()
 STATED = [name for name in QUERIES if sql_statement(name)]
 
@@ -66,6 +70,13 @@ def test_query_runs_without_cross_joins_or_row_wise_python(results, capsys, name
     assert [step for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if step in plan] == []
 
 
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_has_its_documented_columns(results, name):
+    _, rows = results[name].result()
+    (entry,) = (line for line in GUIDE.read_text("utf-8").splitlines() if line.startswith(f"| `{name}` |"))
+    assert entry.endswith(f"| {', '.join(rows.column_names)} |")
+
+
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_the_ways_for_large_inputs_change_no_result(results_as_if_large, awkward_capture, name):
     assert_same_rows(results_as_if_large[name].result(), stated(name, awkward_capture))
