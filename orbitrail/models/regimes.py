@@ -1,4 +1,11 @@
-"""Groups of satellites with similar orbits, found by k-means on their typical altitude and speed."""
+"""Groups of satellites with similar orbits, found by k-means on their typical altitude and speed.
+
+Each step of k-means is one aggregation. Spark ML's k-means is not used because its start, and so its
+result, changes with the partitioning of the input.
+"""
+
+from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +16,7 @@ from orbitrail.plans.statistics.fleet import rows_in_flight
 from orbitrail.sources.capture import read_table
 from orbitrail.sources.workspace import checkpointed
 
-_MEASURES = {"sataltitude": "median_altitude", "speed_km_s": "median_speed"}
+_MEDIANS = {"sataltitude": "median_altitude", "speed_km_s": "median_speed"}
 
 # The start is chosen on a grid of the features, which has at most 65 x 65 cells for any fleet.
 _GRID_STEPS = 64
@@ -17,74 +24,90 @@ _SEEDING_RUNS = 8
 _SEEDING_STEPS = 15
 
 
+class _Groups(NamedTuple):
+    """Groups of satellites by rising mean altitude: how many each holds, and their mean features."""
+
+    sizes: np.ndarray
+    means: np.ndarray
+
+
 def typical_orbits(archive: DataFrame) -> DataFrame:
     """Each satellite's exact median altitude and median speed."""
-    values = rows_in_flight(archive).select("satid", F.posexplode(F.array(*_MEASURES)).alias("measure", "value"))
-    return (
-        exact_medians(values, ["satid", "measure"], "value")
-        .groupBy("satid")
-        .agg(
-            *(
-                F.max(F.when(F.col("measure") == number, F.col("median"))).alias(name)
-                for number, name in enumerate(_MEASURES.values())
-            )
-        )
+    values = rows_in_flight(archive).select("satid", F.posexplode(F.array(*_MEDIANS)).alias("measure", "value"))
+    medians = (
+        F.max(F.when(F.col("measure") == number, F.col("median"))).alias(name)
+        for number, name in enumerate(_MEDIANS.values())
     )
+    return exact_medians(values, ["satid", "measure"], "value").groupBy("satid").agg(*medians)
 
 
 def cluster_orbits(satellites: DataFrame, clusters: int = 4) -> DataFrame:
     """Add ``cluster_id`` to :func:`typical_orbits`, numbered from 0 by rising mean altitude.
 
-    The features are log altitude and speed, each standardized. Each step of k-means is one aggregation,
-    repeated until the centres stand still. Spark ML's k-means is not used because its start, and so its
-    result, changes with the partitioning of the input.
+    The features are log altitude and speed, each scaled to unit variance. Steps are repeated until the
+    centres stand still.
     """
     satellites = checkpointed(satellites)
     if satellites.isEmpty():
         return satellites.withColumn("cluster_id", F.lit(0))
 
-    raw = [F.log("median_altitude"), F.col("median_speed")]
-    spreads = satellites.agg(*(F.struct(F.min(x), F.max(x), F.stddev_pop(x)) for x in raw)).first()
-    features = [(x - low) / (deviation or 1) for x, (low, _, deviation) in zip(raw, spreads)]
-    grid = [F.floor((x - low) / (high - low or 1) * _GRID_STEPS) for x, (low, high, _) in zip(raw, spreads)]
-
-    def summarize(*groups: Column) -> np.ndarray:
-        """Per group, by rising altitude: its mean altitude, its size and its mean features."""
-        means = satellites.groupBy(*groups).agg(F.avg("median_altitude"), F.count("*"), *map(F.avg, features))
-        return np.array(sorted(row[len(groups) :] for row in means.collect()))
-
-    cells = summarize(*grid)
-    centres = _starting_centres(cells[:, 2:], cells[:, 1], clusters)
+    features, grid = _scale(satellites, [F.log("median_altitude"), F.col("median_speed")])
+    centres = _starting_centres(_summarize(satellites, grid, features), clusters)
     while True:
         nearest = _nearest_centre(features, centres)
-        before, centres = centres, summarize(nearest)[:, 2:]
-        if before.shape == centres.shape and np.allclose(before, centres, rtol=0, atol=1e-9):
+        moved = _summarize(satellites, [nearest], features).means
+        if moved.shape == centres.shape and np.allclose(moved, centres, rtol=0, atol=1e-9):
             return satellites.withColumn("cluster_id", nearest)
+        centres = moved
 
 
-def _nearest_centre(features: list[Column], centres: np.ndarray) -> Column:
+def _scale(satellites: DataFrame, measures: Sequence[Column]) -> tuple[list[Column], list[Column]]:
+    """The measures in standard deviations, and in steps of the grid. A constant measure becomes 0."""
+    spreads = satellites.agg(*(F.struct(F.min(one), F.max(one), F.stddev_pop(one)) for one in measures)).first()
+    features, grid = [], []
+    for measure, (lowest, highest, deviation) in zip(measures, spreads):
+        features.append((measure - lowest) / (deviation or 1))
+        grid.append(F.floor((measure - lowest) / (highest - lowest or 1) * _GRID_STEPS))
+    return features, grid
+
+
+def _summarize(satellites: DataFrame, groups: Sequence[Column], features: Sequence[Column]) -> _Groups:
+    """Fetch one row per group; ``groups`` is the grid or the nearest centre, so there are few."""
+    figures = [F.avg("median_altitude"), F.count("*"), F.array(*map(F.avg, features))]
+    summaries = satellites.groupBy(*groups).agg(F.struct(*figures).alias("summary")).collect()
+    _, sizes, means = zip(*sorted(row.summary for row in summaries))
+    return _Groups(np.array(sizes), np.array(means))
+
+
+def _nearest_centre(features: Sequence[Column], centres: np.ndarray) -> Column:
     """The number of the centre that is closest to the row, the lowest on a tie."""
-    distances = F.array(*(sum(F.pow(x - at, 2) for x, at in zip(features, centre)) for centre in centres.tolist()))
+
+    def squared_distance(centre: Sequence[float]) -> Column:
+        return sum(F.pow(feature - value, 2) for feature, value in zip(features, centre))
+
+    distances = F.array(*map(squared_distance, centres.tolist()))
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _starting_centres(cells: np.ndarray, sizes: np.ndarray, clusters: int) -> np.ndarray:
+def _starting_centres(cells: _Groups, clusters: int) -> np.ndarray:
     """The best of several seeded k-means++ runs on the grid cells, each weighing as many as it holds."""
     random = np.random.default_rng(0)
+    sizes, means = cells
 
     def squared_distances(centres: np.ndarray) -> np.ndarray:
-        return ((cells[:, None] - centres) ** 2).sum(axis=2)
+        return ((means[:, None] - centres) ** 2).sum(axis=2)
 
     def cost(centres: np.ndarray) -> np.ndarray:
         return sizes * squared_distances(centres).min(axis=1)
 
     def one_run() -> np.ndarray:
-        centres = random.choice(cells, 1, p=sizes / sizes.sum())
+        centres = random.choice(means, 1, p=sizes / sizes.sum())
         while len(centres) < clusters and cost(centres).any():
-            centres = np.vstack((centres, random.choice(cells, p=cost(centres) / cost(centres).sum())))
+            centres = np.vstack((centres, random.choice(means, p=cost(centres) / cost(centres).sum())))
         for _ in range(_SEEDING_STEPS):
             owner = squared_distances(centres).argmin(axis=1)
-            centres = np.array([np.average(cells, 0, sizes * (owner == n)) for n in np.unique(owner)])
+            shares = (sizes * (owner == centre) for centre in np.unique(owner))
+            centres = np.array([np.average(means, axis=0, weights=share) for share in shares])
         return centres
 
     return min((one_run() for _ in range(_SEEDING_RUNS)), key=lambda centres: round(cost(centres).sum(), 6))

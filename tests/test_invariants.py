@@ -13,7 +13,7 @@ from orbitrail.models.motion import EARTH_GRAVITY, EARTH_SPIN, motion_samples
 from orbitrail.operators.speed import with_batch_speed
 from orbitrail.plans.archive import faults, history
 from orbitrail.plans.encounters import space
-from orbitrail.plans.intake.feed import link_whole_history, quarantine_positions
+from orbitrail.plans.intake.feed import link_whole_history, orbital_speed_global, quarantine_positions
 from orbitrail.plans.statistics import daily
 from orbitrail.plans.tracks import resampling, sessions, smoothing
 from orbitrail.sources.capture import read_table
@@ -61,6 +61,17 @@ def test_repeating_and_scattering_the_archive_changes_nothing(once_and_twice, na
     assert_same_rows(twice, once)
 
 
+@pytest.mark.usefixtures("always_sliced")
+@pytest.mark.parametrize("query", [space.formation_groups, orbital_speed_global], ids=lambda query: query.__name__)
+def test_a_result_survives_the_loss_of_all_that_executors_held(spark, awkward_capture, query):
+    result = query(spark, awkward_capture)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for held in spark._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(held, True)
+    assert_same_rows(result.toArrow(), stated(query.__name__, awkward_capture))
+
+
 def test_every_point_is_in_exactly_one_session(archive, awkward_capture):
     in_sessions = sessions.split_sessions(archive).agg(F.sum("points")).first()[0]
     assert in_sessions == stated("track_points", awkward_capture).num_rows

@@ -15,7 +15,7 @@ from orbitrail.schemas import ARCHIVE
 from orbitrail.session import setting
 from orbitrail.sources.capture import read_table
 from tests.comparison import assert_same_rows, run_sql, stated
-from tests.rows import DAY, NEW_YEAR, fix, frame, on_circle, rows_of, write_capture
+from tests.rows import DAY, NEW_YEAR, fix, frame, moment, on_circle, rows_of, write_capture
 
 # The models train on what came before 2024-12-29.
 SPLIT = NEW_YEAR - 3 * DAY
@@ -45,6 +45,11 @@ def median_error(guess, truth):
     return (guess - truth).abs().median()
 
 
+def share_outscoring(higher, lower):
+    """Of all pairs of scores, the share that is in the expected order, ties counting half."""
+    return np.mean([(np.sign(one - other) + 1) / 2 for one, other in itertools.product(higher, lower)])
+
+
 def keys_of(rows):
     return sorted(zip(rows.satid, rows.timestamp))
 
@@ -96,7 +101,7 @@ def test_stretches_with_a_maneuver_outscore_those_without(spark, medium_capture,
     assert result.score.between(0, 1).all()
 
     with_burn, without = (result.score[result.maneuvered == label] for label in (True, False))
-    ordered = np.mean([(np.sign(one - other) + 1) / 2 for one, other in itertools.product(with_burn, without)])
+    ordered = share_outscoring(with_burn, without)
     assert ordered > 0.85
     assert float(reports.messages[-1].split()[-1]) == pytest.approx(ordered)
 
@@ -179,3 +184,12 @@ def test_planted_faults_rank_first_and_a_high_orbit_is_not_odd_in_itself(spark):
     planted = {(1, date(2025, 1, 7), "altitude_step"), (2, date(2025, 1, 4), "speed_surge")}
     assert [rank for rank, *_ in ranked] == list(range(1, 8 * 12 + 2))
     assert {row[1:] for row in ranked[:2]} == planted
+
+
+def test_days_on_which_the_fixed_rules_find_a_fault_score_higher_than_others(spark, medium_capture):
+    spikes = stated("position_spikes", medium_capture).to_pylist()
+    faulty = {(row["satid"], moment(row["timestamp"]).date()) for row in spikes}
+    faulty |= {(row["satid"], row["day"]) for row in stated("maneuver_detection", medium_capture).to_pylist()}
+    days = run_twice(anomalies.orbit_anomaly_scores, spark, medium_capture)
+    is_faulty = np.array([day in faulty for day in zip(days.satid, days.day)])
+    assert share_outscoring(days.score[is_faulty], days.score[~is_faulty]) > 0.85
