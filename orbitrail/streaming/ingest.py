@@ -72,6 +72,7 @@ def write_positions(
         archive.append(archive.missing_from_load(rows, load_id) if may_be_repeat else rows)
         if positions:
             positions.upsert(rows_to_serve(rows))
+    log.info("load %s is written", load_id)
 
 
 def rows_to_serve(rows: DataFrame) -> DataFrame:

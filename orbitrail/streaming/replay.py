@@ -24,14 +24,15 @@ ROWS_PER_PARTITION = 500_000
 
 
 def even_cuts(rows: DataFrame, at_least: int = MIN_DELIVERIES) -> list[int]:
-    """Epoch seconds that cut the span of ``arrived_at`` into ``at_least`` equal parts, without cutting a batch."""
-    span = (epoch_seconds(F.min("arrived_at")), epoch_seconds(F.max("arrived_at")))
-    total, first, last = rows.agg(F.count("*"), *span).first()
+    """Epoch seconds of arrival that cut the rows into ``at_least`` parts of about equal size, between batches."""
+    shares = [step / MAX_DELIVERIES for step in range(MAX_DELIVERIES)]
+    quantiles = F.expr(f"percentile_approx(arrived_at, array({', '.join(map(str, shares))}), {2 * MAX_DELIVERIES})")
+    total, seconds = rows.agg(F.count("*"), F.transform(quantiles, epoch_seconds)).first()
     if not total:
         return []
     needed = math.ceil(total / (ROWS_PER_PARTITION * shuffle_partitions(rows.sparkSession)))
     parts = min(max(needed, at_least), MAX_DELIVERIES)
-    return [(first + (last - first) * part // parts) // BATCH_S * BATCH_S for part in range(1, parts)]
+    return [seconds[part * MAX_DELIVERIES // parts] // BATCH_S * BATCH_S for part in range(1, parts)]
 
 
 def _cuts_passed(cuts: Sequence[int]) -> Column:

@@ -55,7 +55,9 @@ def corrupted_texts(count):
         info = spoiled({"satname": "ALPHA", "satid": 2**40, "transactionscount": 7})
         text = json.dumps(spoiled({"info": info, "positions": positions}), separators=(",", ":"), ensure_ascii=False)
         damaged = [text[:-9], text + "}", text + " x", text + text, f"[{text}]", f"\n {text}\n"]
-        yield random.choice([text] * 30 + damaged)
+        spot = random.randrange(len(text))
+        damaged += [text[:spot] + typo + text[spot + 1 :] for typo in ("", *'{}[],:"\\')]
+        yield random.choice([text] * 40 + damaged)
 
 
 def parsed(text):
@@ -94,7 +96,7 @@ def satellite_of(info):
 
 @pytest.fixture(scope="module")
 def texts():
-    return [*HAND_WRITTEN, *corrupted_texts(3000)]
+    return [*HAND_WRITTEN, *corrupted_texts(5000)]
 
 
 @pytest.fixture(scope="module")

@@ -157,3 +157,9 @@ def test_a_larger_table_is_replayed_in_more_deliveries_and_no_batch_is_cut(spark
     cuts = even_cuts(spark.range(rows).select(utc_datetime(NEW_YEAR + F.col("id") % 9973).alias("arrived_at")))
     assert len(set(cuts)) + 1 == deliveries
     assert all(cut % 30 == 0 for cut in cuts)
+
+
+def test_one_arrival_from_long_ago_does_not_upset_the_deliveries(spark):
+    second = F.when(F.col("id") == 0, 0).otherwise(NEW_YEAR + F.col("id"))
+    cuts = even_cuts(spark.range(9000).select(utc_datetime(second).alias("arrived_at")))
+    assert cuts == pytest.approx([NEW_YEAR + 3000, NEW_YEAR + 6000], abs=120)
