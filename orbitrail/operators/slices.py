@@ -19,7 +19,7 @@ from orbitrail.sources.workspace import checkpointed
 SLICE = "_slice"
 
 # One task sorts this many rows in less time than placing cuts would take.
-UNSLICED_ROWS = 400_000
+UNSLICED_ROWS = 100_000
 
 CUTS_PER_PARTITION = 16
 MAX_CUTS = 100_000

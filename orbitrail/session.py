@@ -49,11 +49,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change a session setting for the length of a block. Use it only for settings that affect no result."""
-    before = spark.conf.get(name)
+    before = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
         # If another thread had made the same change, undoing it is left to that thread.
-        if before != value:
+        if before is None:
+            spark.conf.unset(name)
+        elif before != value:
             spark.conf.set(name, before)

@@ -1,4 +1,4 @@
-"""Locations, the shared folder, Kafka records and the position service."""
+"""Locations, the session and its shared folder, Kafka records and the position service."""
 
 import json
 from types import SimpleNamespace
@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orbitrail.schemas import MESSAGES, OBSERVERS, POLLS, POSITIONS
+from orbitrail.session import setting
 from orbitrail.sources import service
 from orbitrail.sources.cassandra import CassandraTable
 from orbitrail.sources.commits import CommitFolder
@@ -63,6 +64,15 @@ def test_a_cluster_never_falls_back_on_a_local_folder(master):
         shared_folder(cluster)
 
 
+def test_a_changed_setting_is_put_back_even_after_a_failure(spark):
+    before = spark.conf.getAll
+    for name in ("spark.sql.shuffle.partitions", "spark.sql.files.minPartitionNum"):
+        with pytest.raises(OSError), setting(spark, name, "3"):
+            assert spark.conf.get(name) == "3"
+            raise OSError("made-up failure")
+    assert spark.conf.getAll == before
+
+
 def test_a_commit_folder_removes_only_what_the_same_object_wrote(spark, tmp_path):
     CommitFolder(spark, str(tmp_path)).append(spark.range(1), "earlier-run")
     folder = CommitFolder(spark, str(tmp_path))
