@@ -1,38 +1,37 @@
-"""Finding satellites that are close in the same second, without comparing all of them."""
+"""Finding satellites that are close in the same second, without comparing all of them.
+
+Space is cut into cubes, which have no seams at the poles or the date line; a *cell* is one cube in one
+second. A point enters each cell within half the sought distance of it. Two close points therefore both
+enter the cell of their midpoint, and only that cell reports them. A cell holds a satellite at most once,
+so a heavily tracked satellite crowds none. A swarm can, and its comparisons are shared out over tasks.
+"""
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orbitrail.functions.geometry import Vector, cartesian_km
 from orbitrail.operators.projections import with_computed_once
+from orbitrail.session import shuffle_partitions
 
 CLOSE_KM = 50.0
 
+# A cell with more points is split into teams of about this size.
+TEAM_SIZE = 1000
+
 # Cubes four times as wide as the distance sought put a point in two of them on average.
 _CUBE_WIDTHS = 4
 
 # Cubes 1,024 apart share a number. That only adds candidates, which their distance rules out.
 _CUBE_BITS = 10
 
-
-def _cell(second: Column, cubes: Iterable[Column]) -> Column:
-    """A second and a cube in one number, which sorts much faster than four columns."""
-    packed = second.cast("long")
-    for cube in cubes:
-        packed = F.shiftleft(packed, _CUBE_BITS) + cube.bitwiseAND(2**_CUBE_BITS - 1)
-    return packed
+_AXES = Vector._fields
 
 
 def close_pairs(points: DataFrame, within_km: float = CLOSE_KM, carry: Sequence[str] = ()) -> DataFrame:
     """Each two satellites at most ``within_km`` apart in a straight line, once per second.
 
-    Space is cut into cubes, which have no seams at the poles or the date line. A point enters each
-    cube within half the distance of it. Two close points therefore both enter the cube of their
-    midpoint, and only that cube reports them. A cube holds a satellite at most once per second, so
-    a heavily tracked satellite crowds none.
-
     Args:
         points: one row per ``satid`` and ``timestamp``, with its place.
         carry: columns to return from both points, with the suffixes ``_a`` and ``_b``.
@@ -40,24 +39,16 @@ def close_pairs(points: DataFrame, within_km: float = CLOSE_KM, carry: Sequence[
     Returns:
         ``satid_a`` below ``satid_b``, the carried columns, ``timestamp`` and ``distance_km``.
     """
-    reach = within_km / 2 * (1 + 1e-6)
-
-    def cube(coordinate: Column) -> Column:
-        return F.floor(coordinate / (_CUBE_WIDTHS * within_km))
-
-    axes, cubes = Vector._fields, [f"cube_{axis}" for axis in Vector._fields]
-    entries = with_computed_once(points, cartesian_km()._asdict())
-    for name, coordinate in zip(cubes, map(F.col, axes)):
-        entries = entries.withColumn(name, F.explode(F.sequence(cube(coordinate - reach), cube(coordinate + reach))))
-    entries = entries.select(_cell(F.col("timestamp"), map(F.col, cubes)).alias("cell"), "satid", *carry, *axes)
-
-    at_a, at_b = (Vector(*(F.col(f"{side}.{axis}") for axis in axes)) for side in "ab")
-    second = F.shiftright("cell", len(cubes) * _CUBE_BITS)
-    midpoint_cell = _cell(second, (cube((one + other) / 2) for one, other in zip(at_a, at_b)))
+    entries = arrange_meetings(enter_cells(points, within_km).select("cell", "satid", *carry, *_AXES))
+    at_a, at_b = (Vector(*(F.col(f"{side}.{axis}") for axis in _AXES)) for side in "ab")
+    second = F.shiftright("cell", len(_AXES) * _CUBE_BITS)
+    midpoint_cell = _cell(second, (_cube((one + other) / 2, within_km) for one, other in zip(at_a, at_b)))
+    # Two members of a team are together at all its meetings, but are compared only where it meets itself.
+    is_their_meeting = (F.col("a.team") != F.col("b.team")) | (F.col("low_team") == F.col("high_team"))
     return (
         entries.alias("a")
-        .join(entries.alias("b").hint("merge"), "cell")
-        .where((F.col("a.satid") < F.col("b.satid")) & (midpoint_cell == F.col("cell")))
+        .join(entries.alias("b").hint("merge"), ["cell", "low_team", "high_team"])
+        .where((F.col("a.satid") < F.col("b.satid")) & is_their_meeting & (midpoint_cell == F.col("cell")))
         .select(
             *(F.col(f"{side}.{name}").alias(f"{name}_{side}") for name in ("satid", *carry) for side in "ab"),
             second.cast(points.schema["timestamp"].dataType).alias("timestamp"),
@@ -65,3 +56,44 @@ def close_pairs(points: DataFrame, within_km: float = CLOSE_KM, carry: Sequence[
         )
         .where(F.col("distance_km") <= within_km)
     )
+
+
+def enter_cells(points: DataFrame, within_km: float) -> DataFrame:
+    """Each point with its coordinates, once for every ``cell`` that it enters."""
+    reach = within_km / 2 * (1 + 1e-6)
+    entries = with_computed_once(points, cartesian_km()._asdict())
+    for axis in _AXES:
+        lowest, highest = (_cube(F.col(axis) + offset, within_km) for offset in (-reach, reach))
+        entries = entries.withColumn(f"cube_{axis}", F.explode(F.sequence(lowest, highest)))
+    return entries.withColumn("cell", _cell(F.col("timestamp"), (F.col(f"cube_{axis}") for axis in _AXES)))
+
+
+def arrange_meetings(entries: DataFrame) -> DataFrame:
+    """Drop the entries that are alone in their cell, and send the others to meetings of bounded size.
+
+    Each entry joins a ``team`` of its cell, and there is a meeting of ``low_team`` and ``high_team`` for every
+    two teams and for each with itself. Nearly all cells have one team, and so one meeting.
+    """
+    crowd, team, other_team = F.col("crowd"), F.col("team"), F.col("other_team")
+    teams = F.ceil(crowd / TEAM_SIZE)
+    return (
+        entries.withColumn("crowd", F.count("*").over(Window.partitionBy("cell")))
+        .where(crowd > 1)
+        .withColumn("team", F.pmod(F.xxhash64("satid"), teams))
+        .withColumn("other_team", F.explode(F.sequence(F.lit(0), teams - 1)))
+        .withColumns({"low_team": F.least(team, other_team), "high_team": F.greatest(team, other_team)})
+        .drop("crowd", "other_team")
+        .repartition(shuffle_partitions(entries.sparkSession), "cell", "low_team", "high_team")
+    )
+
+
+def _cube(coordinate: Column, within_km: float) -> Column:
+    return F.floor(coordinate / (_CUBE_WIDTHS * within_km))
+
+
+def _cell(second: Column, cubes: Iterable[Column]) -> Column:
+    """A second and a cube in one number, which sorts much faster than four columns."""
+    packed = second.cast("long")
+    for cube in cubes:
+        packed = F.shiftleft(packed, _CUBE_BITS) + cube.bitwiseAND(2**_CUBE_BITS - 1)
+    return packed

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from orbitrail.catalog import named_queries, sql_statement
-from orbitrail.operators import joins, slices
+from orbitrail.operators import joins, proximity, slices
 from tests.comparison import assert_same_rows, stated
 from tests.together import run_selected
 
@@ -14,10 +14,11 @@ GUIDE = Path(__file__).parents[1] / "docs" / "queries.md"
 QUERIES = named_queries()
 STATED = [name for name in QUERIES if sql_statement(name)]
 
-# The queries that take another way on large inputs: they slice hot keys, or give up a broadcast.
+# The queries that take another way on large inputs: they split hot keys or cells, or give up a broadcast.
 SIZE_DEPENDENT = [
     "archive_compaction",
     "arrival_delay_profile",
+    "close_approaches",
     "last_known_position",
     "orbital_speed_batch",
     "orbital_speed_global",
@@ -28,6 +29,7 @@ SIZE_DEPENDENT = [
     "stream_ingest_archive",
     "stream_lost_offsets",
     "stream_orbit_alerts",
+    "stream_proximity_alerts",
     "stream_stateful_speed",
 ]
 
@@ -51,6 +53,7 @@ def results_as_if_large(request, spark, awkward_capture):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(slices, "UNSLICED_ROWS", 0)
         patch.setattr(slices, "MIN_CUTS", 1)
+        patch.setattr(proximity, "TEAM_SIZE", 1)
         patch.setattr(joins, "BROADCAST_ROWS", 0)
         return run_selected(request, lambda name: QUERIES[name](spark, awkward_capture).toArrow())
 

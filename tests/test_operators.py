@@ -8,10 +8,9 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from orbitrail.operators import joins
+from orbitrail.operators import joins, proximity
 from orbitrail.operators.components import connected_components
 from orbitrail.operators.projections import with_computed_once
-from orbitrail.operators.proximity import close_pairs
 from orbitrail.operators.quantiles import exact_medians, percent_rank, values_at_ranks
 from orbitrail.operators.runs import Measure, Runs
 from orbitrail.operators.slices import SLICE, in_balanced_slices, with_preceding, with_previous_row, with_row_number
@@ -133,7 +132,9 @@ def test_components_of_a_long_scattered_chain_and_a_star(spark):
     assert rows_of(connected_components(links, "a", "b"), "node", "component") == expected
 
 
-def test_close_pairs_in_crowds_at_a_pole_the_date_line_and_a_cube_corner(spark):
+@pytest.mark.parametrize("team_size", [proximity.TEAM_SIZE, 4])
+def test_close_pairs_in_crowds_at_a_pole_the_date_line_and_a_cube_corner(spark, monkeypatch, team_size):
+    monkeypatch.setattr(proximity, "TEAM_SIZE", team_size)
     random = Random(8)
     places = [(random.uniform(88.5, 90), random.uniform(-180, 180)) for _ in range(100)]
     places += [(random.uniform(-1, 1), math.remainder(random.uniform(179, 181), 360)) for _ in range(100)]
@@ -145,7 +146,16 @@ def test_close_pairs_in_crowds_at_a_pole_the_date_line_and_a_cube_corner(spark):
         if one["timestamp"] == other["timestamp"] and math.dist(in_space(one), in_space(other)) <= 50
     ]
     assert len(expected) > 300
-    assert rows_of(close_pairs(frame(spark, FEED, points)), "satid_a", "satid_b") == expected
+    assert rows_of(proximity.close_pairs(frame(spark, FEED, points)), "satid_a", "satid_b") == expected
+
+
+def test_a_swarm_is_shared_out_over_all_tasks_and_loners_meet_nobody(spark):
+    entries = spark.range(9000).select(F.col("id").alias("satid"), F.least("id", F.lit(1000)).alias("cell"))
+    placed = proximity.arrange_meetings(entries).withColumn("task", F.spark_partition_id())
+    meetings = placed.groupBy("cell", "low_team", "high_team", "task").count().collect()
+    assert {meeting.cell for meeting in meetings} == {1000}
+    assert max(meeting["count"] for meeting in meetings) < 3 * proximity.TEAM_SIZE
+    assert len({meeting.task for meeting in meetings}) == 8
 
 
 @pytest.mark.parametrize(("rows", "is_broadcast"), [(10, True), (11, False)])
