@@ -43,7 +43,8 @@ def compact_archive(rows: DataFrame, target: HourlyArchive, rows_per_file: int =
     """Copy archived rows into as few files as ``rows_per_file`` allows, keeping one of each equal row.
 
     ``target`` must be a new location. The source is only read, so an interrupted run loses nothing;
-    point readers at the target once the job has finished. Returns a summary of each folder.
+    point readers at the target once the job has finished. The copy does not say which load wrote a row,
+    so let ingest finish its last batch before moving it there. Returns a summary of each folder.
     """
     sizes = broadcast_if_small(rows.groupBy(*FOLDER).agg(F.count("*").alias("rows_before")))
     file_no = F.pmod(F.xxhash64(*rows.columns), F.ceil(F.col("rows_before") / rows_per_file))
