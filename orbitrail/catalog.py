@@ -10,16 +10,16 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 import orbitrail
+from orbitrail import models, plans, streaming
 
-_PACKAGES = ("orbitrail.plans.", "orbitrail.streaming.", "orbitrail.models.")
 _INCLUDE = re.compile(r"\$\{(\w+)\}")
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every function whose first parameters are ``spark`` and ``data_dir``, by name."""
+    """Every telemetry function whose first parameters are ``spark`` and ``data_dir``, by name."""
     found = {}
-    for module in pkgutil.walk_packages(orbitrail.__path__, "orbitrail."):
-        if module.name.startswith(_PACKAGES):
+    for package in (plans, streaming, models):
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
                 if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
                     found[name] = function

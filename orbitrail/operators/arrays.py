@@ -30,8 +30,10 @@ def map_columns(
     return rows.mapInArrow(run, schema)
 
 
-def map_groups(rows: DataFrame, keys: Sequence[str], step: GroupStep, schema: StructType) -> DataFrame:
-    """Apply ``step`` to whole groups in ``timestamp`` order, many groups at once.
+def map_groups(
+    rows: DataFrame, keys: Sequence[str], step: GroupStep, schema: StructType, order: str = "timestamp"
+) -> DataFrame:
+    """Apply ``step`` to whole groups, each sorted by ``order``, many groups at once.
 
     Unlike ``applyInPandas`` this costs nothing per group. A task holds one batch and one group in
     memory, so the groups must be of bounded size.
@@ -54,7 +56,7 @@ def map_groups(rows: DataFrame, keys: Sequence[str], step: GroupStep, schema: St
         if unfinished:
             yield step(unfinished, opens_group(unfinished))
 
-    return map_columns(rows.repartition(*keys).sortWithinPartitions(*keys, "timestamp"), over_whole_groups, schema)
+    return map_columns(rows.repartition(*keys).sortWithinPartitions(*keys, order), over_whole_groups, schema)
 
 
 def map_satellite_days(points: DataFrame, step: GroupStep, schema: StructType) -> DataFrame:

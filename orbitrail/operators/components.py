@@ -31,16 +31,20 @@ def _contract_batches(batches: Iterator[Columns]) -> Iterator[Columns]:
     """Replace each batch of edges by stars that connect the same nodes: a combine before the shuffle."""
     for edges in batches:
         nodes, ends = np.unique(np.stack((edges["high"], edges["low"])), return_inverse=True)
-        root = _roots(ends, len(nodes))
+        root = merge_roots(np.arange(len(nodes)), ends)
         is_leaf = root != np.arange(len(nodes))
         yield {"high": nodes[is_leaf], "low": nodes[root[is_leaf]]}
 
 
-def _roots(ends: np.ndarray, node_count: int) -> np.ndarray:
-    """Union-find on all edges at once: hook each edge's higher root under its lower, then shorten all paths."""
-    root = np.arange(node_count)
-    while (root[ends[0]] != root[ends[1]]).any():
-        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+def merge_roots(root: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The root of each node of a forest, after the edges in the columns of ``ends`` have joined its trees.
+
+    Union-find on all edges at once: hook each edge's higher root under its lower, then shorten all paths.
+    """
+    root = root.copy()
+    while (apart := root[ends[0]] != root[ends[1]]).any():
+        ends = root[ends[:, apart]]
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
         while (root[root] != root).any():
             root = root[root]
     return root
