@@ -1,7 +1,7 @@
 """Filtering URLs: by rules where one fits, and elsewhere by the ratio of two character language models.
 
 One model learns the accepted URLs and one the rejected. Both are variable-order Markov models with Witten-Bell
-smoothing: a character is predicted from the longest context that was seen often enough, blended with the shorter
+smoothing: a character is predicted from the longest context that has proved its worth, blended with the shorter
 ones. A URL's score is the difference of its log-likelihoods per character, and a logistic curve fitted on held-out
 URLs (Platt, 1999) turns that into the probability that it should be blocked.
 """
@@ -145,12 +145,15 @@ def host_and_path(url: Column | str) -> tuple[Column, Column]:
     return lower_ascii(host), path
 
 
-def fit_url_model(labelled: DataFrame, max_order: int = 5, min_count: int = 2, max_grams: int = 500_000) -> UrlModel:
+def fit_url_model(
+    labelled: DataFrame, max_order: int = 5, min_gain: float = 1.0, min_count: int = 2, max_grams: int = 500_000
+) -> UrlModel:
     """Learn from all rows of ``url`` and the boolean ``rejected``. Rows with a null are ignored; copies count once.
 
-    Strings of up to ``max_order`` + 1 characters are counted over every URL. A model keeps those seen ``min_count``
-    times or more, a bar that rises until no more than ``max_grams`` are left; the others fall back on their shorter
-    contexts. Without examples of both kinds there is no ratio to go by, and every URL gets the probability 0.5.
+    Strings of up to ``max_order`` + 1 characters are counted over every URL. A context is kept if it gains over the
+    next shorter one ``min_gain`` nats for each free probability, which at 1 is Akaike's criterion. Its strings are
+    kept if seen ``min_count`` times, a bar that rises until no more than ``max_grams`` are left. All others fall
+    back on shorter contexts. Without examples of both kinds there is no ratio, and every URL gets probability 0.5.
     """
     distinct = labelled.select(F.make_valid_utf8("url").alias("url"), "rejected").dropna().distinct()
     examples = checkpointed(distinct.withColumn("held_out", F.pmod(F.xxhash64("url"), F.lit(CALIBRATION_FOLDS)) == 0))
@@ -158,7 +161,9 @@ def fit_url_model(labelled: DataFrame, max_order: int = 5, min_count: int = 2, m
     # A handful of examples cannot spare some of each kind, and then calibrate the models that they trained.
     can_spare = len(kinds) == 4
     training = examples.where(~F.col("held_out")) if can_spare else examples
-    model = UrlModel(*_fit_markov_models(training, max_order, min_count, max_grams))
+    kept = _most_frequent(_telling_grams(_count_grams(training, max_order), min_gain), min_count, max_grams)
+    is_rejected = kept["rejected"].to_numpy()
+    model = UrlModel(*(_markov_model(kept.filter(rows), max_order) for rows in (~is_rejected, is_rejected)))
     if len({kind.rejected for kind in kinds}) < 2:
         return model
 
@@ -183,29 +188,44 @@ def _fitting_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return F.coalesce(*choices, F.lit(None).cast("struct<name: string, verdict: string>"))
 
 
-def _fit_markov_models(examples: DataFrame, max_order: int, min_count: int, max_grams: int) -> list[MarkovModel]:
-    """The model of the accepted examples, and that of the rejected."""
+def _count_grams(examples: DataFrame, max_order: int) -> DataFrame:
+    """How often each kind of URL holds each ``gram``: a character with a context of up to ``max_order`` before it."""
     padded = F.concat(F.lit(_START * max_order), "url", F.lit(_END))
     longest = F.regexp_extract_all(padded, F.lit(rf"(?s)(?=(.{{{max_order + 1}}}))."))
     counts = examples.select("rejected", F.explode(longest).alias("gram")).groupBy("rejected", "gram").count()
     # Shorter strings are counted from the tally of the longest, which is far smaller than the URLs.
     endings = F.array(*(F.right("gram", F.lit(order + 1)) for order in range(max_order + 1)))
     counts = counts.select("rejected", F.explode(endings).alias("gram"), "count")
-    counts = counts.groupBy("rejected", "gram").agg(F.sum("count").alias("count"))
+    return counts.groupBy("rejected", "gram").agg(F.sum("count").alias("count"))
+
 
+def _telling_grams(counts: DataFrame, min_gain: float) -> DataFrame:
+    """The grams, with their Witten-Bell ``share``, whose context predicts enough better than its shorter one."""
     # A context has one row for each character that ever followed it, which bounds these windows.
-    context = Window.partitionBy("rejected", F.left("gram", F.length("gram") - 1))
-    counts = checkpointed(counts.withColumn("share", F.col("count") / F.sum(F.col("count") + 1).over(context)))
+    context, count = Window.partitionBy("rejected", F.left("gram", F.length("gram") - 1)), F.col("count")
+    totals = {"total": F.sum(count).over(context), "followers": F.count("*").over(context)}
+    counts = checkpointed(counts.withColumns(totals))
+    shorter = counts.select(
+        "rejected",
+        F.col("gram").alias("ending"),
+        (count / F.col("total")).alias("expected"),
+        (F.col("followers") - 1).alias("freedom"),
+    )
+    gain = F.sum(count * F.log(count / F.col("total") / F.col("expected"))).over(context)
+    compared = counts.withColumn("ending", F.substr("gram", F.lit(2))).join(shorter, ["rejected", "ending"], "left")
+    judged = compared.withColumn("tells", F.coalesce(gain >= min_gain * F.col("freedom"), F.lit(True)))
+    share = count / (F.col("total") + F.col("followers"))
+    return checkpointed(judged.where("tells").select("rejected", "gram", "count", share.alias("share")))
 
+
+def _most_frequent(counts: DataFrame, min_count: int, max_grams: int) -> pa.Table:
     # Grams are tallied by the quarter octave of their count, which takes a few hundred rows at the most.
     frequent = counts.where(F.col("count") >= min_count).withColumn("level", F.floor(4 * F.log2("count")))
     room, levels = max_grams, []
     for level, grams in sorted(frequent.groupBy("level").count().collect(), reverse=True):
         room -= grams
         levels += [level] * (room >= 0)
-    kept = frequent.where(F.col("level").isin(levels)).select("rejected", "gram", "share").toArrow().sort_by("gram")
-    is_rejected = kept["rejected"].to_numpy()
-    return [_markov_model(kept.filter(rows), max_order) for rows in (~is_rejected, is_rejected)]
+    return frequent.where(F.col("level").isin(levels)).select("rejected", "gram", "share").toArrow().sort_by("gram")
 
 
 def _markov_model(kept: pa.Table, max_order: int) -> MarkovModel:
