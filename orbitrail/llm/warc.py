@@ -116,8 +116,7 @@ def normalise_archives(spark: SparkSession, source: str, target: str, level: int
     Returns a report: each ``source``, its new ``archive``, the number of ``records``, and the ``damage`` or null.
     """
     # The content is not selected, so Spark only lists these files.
-    listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(source)
-    paths = listed.select(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))).alias("path"))
+    paths = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(source).select("path")
     target = _new_folder(spark, target)
     report_schema = to_arrow_schema(REPORT)
 
