@@ -1,8 +1,10 @@
 """DuckDB statements that say in the plainest way what a query returns. The tests hold the queries to them."""
 
 LINE_DEDUP = r"""
-WITH split AS (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents),
-lines AS (SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS line_no FROM split),
+WITH split AS (
+    SELECT row_number() OVER () AS row_no, doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents
+),
+lines AS (SELECT row_no, doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS line_no FROM split),
 keyed AS (
     SELECT *, translate(trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)),
                         'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS line_key
@@ -10,12 +12,12 @@ keyed AS (
 ),
 common AS (
     SELECT line_key, max(doc_id) AS keeper FROM keyed
-    WHERE length(line_key) >= 40 GROUP BY line_key HAVING count(DISTINCT doc_id) >= 5
+    WHERE length(line_key) >= 40 GROUP BY line_key HAVING count(DISTINCT row_no) >= 5
 ),
 judged AS (SELECT *, coalesce(keeper <> doc_id, false) AS dropped FROM keyed LEFT JOIN common USING (line_key))
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
        sha256(coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (NOT dropped), '')) AS kept_sha256
-FROM judged GROUP BY doc_id
+FROM judged GROUP BY row_no, doc_id
 """
 
 WARC_ROUND_TRIP = """
@@ -26,7 +28,7 @@ hashed AS (
 )
 SELECT page_id, strlen(payload) AS payload_bytes,
        array_to_string(
-           ['ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[('0b' || substr(bits, place, 5))::INT + 1] FOR place IN range(1, 160, 5)], ''
+           ['ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[('0b' || substr(bits, n, 5))::INT + 1] FOR n IN range(1, 160, 5)], ''
        ) AS payload_digest,
        CASE WHEN page_id = original THEN 'response' ELSE 'revisit' END AS record_type,
        nullif(original, page_id) AS refers_to
