@@ -4,6 +4,7 @@ Everything is arithmetic on zone-less values, so neither the session's nor the m
 can move a row to another hour or day.
 """
 
+from datetime import date
 from functools import cache
 
 from pyspark.sql import Column
@@ -37,6 +38,11 @@ def day_number(seconds: ColumnOrName) -> Column:
     return period_number(seconds, DAY_S).cast("int")
 
 
+def day_number_of(day: date) -> int:
+    """The :func:`day_number` of a date."""
+    return (day - date(1970, 1, 1)).days
+
+
 def utc_date(seconds: ColumnOrName) -> Column:
     """The UTC date of an epoch second."""
     return F.date_from_unix_date(day_number(seconds))
@@ -81,11 +87,11 @@ def batch_start() -> Column:
 @cache
 def calendar_columns() -> tuple[Column, ...]:
     """The ``datetime`` of the row's ``timestamp`` and its ``year``, ``month``, ``day`` and ``hour``."""
-    moment, date = utc_datetime("timestamp"), utc_date("timestamp")
+    moment, day = utc_datetime("timestamp"), utc_date("timestamp")
     return (
         moment.alias("datetime"),
-        F.year(date).alias("year"),
-        F.month(date).alias("month"),
-        F.dayofmonth(date).alias("day"),
+        F.year(day).alias("year"),
+        F.month(day).alias("month"),
+        F.dayofmonth(day).alias("day"),
         F.hour(moment).alias("hour"),
     )

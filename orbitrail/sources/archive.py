@@ -9,9 +9,8 @@ from pyspark.sql.types import StructType
 
 from orbitrail.functions.utc import calendar_columns
 from orbitrail.schemas import ARCHIVE, BIGINT, FOLDER, INT, STRING, struct_of
-from orbitrail.session import setting
 from orbitrail.sources import files
-from orbitrail.sources.parquet import no_rows, writer_for
+from orbitrail.sources.parquet import no_rows, spread_small_files, writer_for
 
 # About 100 MB of Parquet.
 ROWS_PER_FILE = 4_000_000
@@ -58,8 +57,7 @@ class HourlyArchive:
         """Write rows without moving them between tasks: one file per task and folder, or more if full."""
         # A staging folder of its own keeps this write from publishing what a killed one left staged.
         options = {"maxRecordsPerFile": rows_per_file, "mapreduce.job.application.attempt.id": randbits(30)}
-        # Creating a file takes time however small it is, so few rows in many folders still need many tasks.
-        with setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1KB"):
+        with spread_small_files(rows.sparkSession):
             writer_for(self._stored_columns(rows)).options(**options).parquet(self.path, mode=mode, partitionBy=FOLDER)
 
     def missing_from_load(self, rows: DataFrame, load_id: str) -> DataFrame:

@@ -8,13 +8,14 @@ The connector must be on the class path and registered as a catalog, for instanc
 Credentials belong in the same settings; this module never sees them.
 """
 
+import time
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
 
-from orbitrail.functions.utc import epoch_micros, from_epoch_micros
+from orbitrail.functions.utc import HOUR_S, epoch_micros, from_epoch_micros
 from orbitrail.schemas import DATETIME, TableDefinition
 
 # Cassandra has no zone-less time, so UTC times are stored as instants.
@@ -72,6 +73,10 @@ class CassandraTable:
         instants = rows.withColumns({name: F.timestamp_micros(epoch_micros(name)) for name in times})
         instants.to(self.spark.table(self._name).schema.toNullable()).write.insertInto(self._name)
 
+    def revision(self) -> int:
+        """Cassandra cannot tell whether a table has changed, so this is the hour of the clock."""
+        return int(time.time()) // HOUR_S
+
     def read(self) -> DataFrame:
         rows = self.spark.table(self._name)
         instants = [field.name for field in rows.schema if field.dataType == _INSTANT]

@@ -1,76 +1,171 @@
-"""A folder that grows by whole, numbered Parquet writes."""
+"""A folder that grows by whole Parquet writes, at a cost per write that does not grow with its history."""
 
-from collections.abc import Sequence
+import json
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
+from datetime import UTC, datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orbitrail.functions.utc import day_number_of
 from orbitrail.sources import files
-from orbitrail.sources.parquet import no_rows, writer_for
+from orbitrail.sources.parquet import no_rows, spread_small_files, writer_for
 
 COMMIT_NUMBER = "commit_number"
 
+# An hour of 30-second batches, and a day of such hours.
+MERGE_EVERY = 120
+MOST_MERGED_PARTS = 24
 
-class Commit(NamedTuple):
-    """One finished write."""
+# Only the latest batch is ever repeated, and a reader opens a version right after finding it.
+RECENT_LABELS = 16
+RECENT_VERSIONS = 4
 
+_DAY = "day_no"
+
+
+class Part(NamedTuple):
+    """The rows that one commit wrote for one UTC day, in a folder given relative to the whole."""
+
+    day: int
     number: int
-    label: str
-    path: str
+    folder: str
+    merged: bool
+
+
+class Version(NamedTuple):
+    """What the folder holds after a commit: its columns, its parts from the oldest on, and the latest labels."""
 
-    @classmethod
-    def at(cls, path: str) -> "Commit":
-        """The commit in a folder named ``<number>_<label>_<random>``."""
-        number, rest = path.rpartition("/")[2].split("_", 1)
-        return cls(int(number), rest.rpartition("_")[0], path)
+    number: int = 0
+    schema: StructType | None = None
+    parts: Sequence[Part] = ()
+    labels: Sequence[str] = ()
+
+
+def by_day(parts: Iterable[Part]) -> list[list[Part]]:
+    """The parts of each day, in their order."""
+    days = defaultdict(list)
+    for part in parts:
+        days[part.day].append(part)
+    return list(days.values())
 
 
 class CommitFolder:
-    """Each write goes to a new subfolder and counts once Spark has marked it ``_SUCCESS``.
+    """Each write goes to a new subfolder, and counts once a small version file names it.
 
-    An interrupted write is therefore never seen and never harms an earlier one. There may be any
-    number of readers, but only one writer at a time.
-    """
+    An interrupted write is therefore never seen, and nobody has to list the data to find it. A day's fresh parts
+    are merged whenever there are ``merge_every`` of them, and all its parts once it has had no write for that many
+    commits. There may be any number of readers, but only one writer at a time.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-        self._own = files.OwnFolders(spark)
+    Args:
+        day_of: the number of the day under which a row is filed; by default that of the write.
+        combine: what a merge writes for some parts, read with a schema; by default all their rows.
+    """
 
-    def commits(self) -> list[Commit]:
-        """The finished writes, oldest first."""
-        markers = files.matching(self.spark, f"{self.path}/[0-9]*_*_*/_SUCCESS")
-        return [Commit.at(marker.removesuffix("/_SUCCESS")) for marker in markers]
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        merge_every: int = MERGE_EVERY,
+        day_of: Column | None = None,
+        combine: Callable[[StructType, Sequence[Part]], DataFrame] | None = None,
+    ):
+        self.spark, self.path = spark, path.rstrip("/")
+        self._merge_every, self._day_of, self._combine = merge_every, day_of, combine or self.read
+        self._own_data, self._own_versions = files.OwnFolders(spark), files.OwnFolders(spark)
+        self._retired_at: dict[Part, int] = {}
+
+    def version(self) -> Version:
+        """The state after the latest finished commit; its number is 0 if there has been none."""
+        newest = files.last_matching(self.spark, f"{self.path}/_versions/[0-9]*")
+        if not newest:
+            return Version()
+        number, schema, parts, labels = json.loads(files.read_text(self.spark, newest))
+        return Version(number, StructType.fromJson(schema), [Part(*part) for part in parts], labels)
 
     def has(self, label: str) -> bool:
-        """Whether a write with this label has finished."""
-        return bool(files.matching(self.spark, f"{self.path}/[0-9]*_{label}_*/_SUCCESS"))
-
-    def append(self, rows: DataFrame, label: str, lasting: bool = False) -> Commit:
-        """Write the rows as the next commit, each stamped with its ``commit_number``.
-
-        :meth:`keep_newest_own` never removes a ``lasting`` commit.
-        """
-        newest = files.last_matching(self.spark, f"{self.path}/[0-9]*_*_*")
-        number = Commit.at(newest).number + 1 if newest else 1
-        prefix = f"{self.path}/{number:010d}_{label}_"
-        folder = files.unused_path(prefix) if lasting else self._own.new(prefix)
-        stamped = rows.withColumn(COMMIT_NUMBER, F.lit(number).cast("long"))
-        writer_for(stamped).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
-        return Commit(number, label, folder)
+        """Whether one of the latest writes had this label."""
+        return label in self.version().labels
+
+    def append(self, rows: DataFrame, label: str) -> list[Part]:
+        """Write the rows as the next commit and merge what is due. Returns the parts that hold the rows."""
+        written = self._commit(rows, [label], replacing=[], merged=False)
+        version = self.version()
+        self.merge([part for parts in by_day(version.parts) for part in self._due(parts, version.number)])
+        # Running readers may still use what a merge has replaced, so that stays until the next.
+        self.remove_own_retired(up_to=version.number - self._merge_every)
+        return written
 
     def append_once(self, rows: DataFrame, label: str) -> None:
         """Append unless the label is there already, so that a repeated attempt adds nothing."""
         if not self.has(label):
             self.append(rows, label)
 
-    def read(self, schema: StructType, commits: Sequence[Commit] | None = None) -> DataFrame:
-        """The rows of the given commits, or of all. Columns that a commit lacks are null."""
-        paths = [commit.path for commit in (self.commits() if commits is None else commits)]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
-
-    def keep_newest_own(self, count: int) -> None:
-        """Of the commits that this very object wrote, remove all but the newest ``count``."""
-        self._own.keep_newest(count)
+    def replace(self, parts: Sequence[Part], rows: DataFrame) -> None:
+        """Put rows in the place of some parts, in one commit."""
+        self._commit(rows, [], replacing=parts, merged=True)
+
+    def merge(self, parts: Sequence[Part]) -> None:
+        """Turn the given parts, which must be the latest of their days, into one for each day."""
+        if parts:
+            self.replace(parts, self._combine(self.version().schema, parts))
+
+    def read(self, schema: StructType, parts: Sequence[Part] | None = None) -> DataFrame:
+        """The rows of the given parts, or of all. Columns that a part lacks are null."""
+        paths = [f"{self.path}/{part.folder}" for part in (self.version().parts if parts is None else parts)]
+        if not paths:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+
+    def remove_own_retired(self, up_to: float = float("inf")) -> None:
+        """Remove the parts that this very object wrote, and that commits up to the given number have replaced."""
+        for part in [part for part, number in self._retired_at.items() if number <= up_to]:
+            self._own_data.remove_within(f"{self.path}/{part.folder}")
+            del self._retired_at[part]
+
+    def unused_folders(self) -> list[str]:
+        """The folders that new readers no longer need. This lists them all, so it is meant for maintenance."""
+        live = {part.folder for part in self.version().parts}
+        found = files.matching(self.spark, f"{self.path}/[0-9]*/[0-9]*/{_DAY}=*")
+        return [folder for folder in found if "/".join(folder.split("/")[-3:]) not in live]
+
+    def _due(self, parts: list[Part], number: int) -> list[Part]:
+        fresh = [part for part in parts if not part.merged]
+        is_settled = len(parts) > 1 and number - parts[-1].number >= self._merge_every > len(fresh)
+        if is_settled or len(parts) - len(fresh) > MOST_MERGED_PARTS:
+            return parts
+        return fresh if len(fresh) >= self._merge_every else []
+
+    def _commit(self, rows: DataFrame, labels: list[str], replacing: Sequence[Part], merged: bool) -> list[Part]:
+        before, schema = self.version(), rows.schema.toNullable()
+        number = before.number + 1
+        written = [Part(day, number, folder, merged) for day, folder in self._write(rows, number, merged)]
+        if written or replacing or schema != before.schema:
+            retired = dict.fromkeys(replacing, number)
+            parts = [*(part for part in before.parts if part not in retired), *written]
+            state = [number, schema.jsonValue(), parts, [*before.labels, *labels][-RECENT_LABELS:]]
+            name = self._own_versions.new(f"{self.path}/_versions/{number:010d}_")
+            files.write_text(self.spark, name, json.dumps(state))
+            self._own_versions.keep_newest(RECENT_VERSIONS)
+            self._retired_at |= retired
+        return written
+
+    def _write(self, rows: DataFrame, number: int, merged: bool) -> list[tuple[int, str]]:
+        """Store the rows, stamped with their ``commit_number``, and return each of their days with its folder."""
+        today = datetime.now(UTC).date()
+        folder = self._own_data.new(f"{self.path}/{today}/{number:010d}_")
+        day = F.lit(day_number_of(today)) if self._day_of is None else self._day_of
+        stamped = rows.withColumns({COMMIT_NUMBER: F.lit(number).cast("long"), _DAY: day})
+        if merged or self._day_of is not None:
+            stamped = stamped.hint("rebalance", _DAY)
+        with spread_small_files(rows.sparkSession):
+            writer = writer_for(stamped).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+            writer.parquet(folder, partitionBy=_DAY)
+
+        days = [int(path.rpartition("=")[2]) for path in files.matching(self.spark, f"{folder}/{_DAY}=*")]
+        if not days:
+            self._own_data.remove_within(folder)
+        return [(day, f"{folder.removeprefix(f'{self.path}/')}/{_DAY}={day}") for day in sorted(days)]

@@ -1,5 +1,8 @@
 """Folder operations on whichever file system Spark uses for a path."""
 
+import time
+from collections.abc import Sequence
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -51,6 +54,31 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file, which appears whole or not at all."""
+    draft = unused_path(f"{path.rpartition('/')[0]}/_draft-")
+    system, location = _locate(spark, draft)
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())
+    move(spark, draft, path)
+
+
+def stamp_in_order(spark: SparkSession, paths: Sequence[str]) -> None:
+    """Give files the present as their time of modification, each at least a millisecond after the one before."""
+    millisecond = 0
+    for path in paths:
+        system, location = _locate(spark, path)
+        millisecond = max(millisecond + 1, time.time_ns() // 1_000_000)
+        system.setTimes(location, millisecond, -1)
+
+
 def unused_path(prefix: str) -> str:
     """A path that starts with ``prefix`` and that nothing else uses."""
     return f"{prefix}{uuid4().hex}"
@@ -71,5 +99,16 @@ class OwnFolders:
     def keep_newest(self, count: int) -> None:
         """Remove all but the ``count`` folders handed out last."""
         while len(self._made) > count:
-            system, location = _locate(self._spark, self._made.pop(0))
+            self.remove_within(self._made[0])
+
+    def remove_within(self, path: str) -> None:
+        """Remove one of the folders, or a child of one and then the folder if it is empty. Other paths stay."""
+        parent = path.rpartition("/")[0]
+        system, location = _locate(self._spark, path)
+        if path in self._made:
+            self._made.remove(path)
+            system.delete(location, True)
+        elif parent in self._made:
             system.delete(location, True)
+            if not matching(self._spark, f"{parent}/*"):
+                self.remove_within(parent)

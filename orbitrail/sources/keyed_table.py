@@ -1,22 +1,16 @@
 """Serving tables: one row per key, changed by upsert."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from orbitrail.schemas import BIGINT, TableDefinition
-from orbitrail.sources.commits import COMMIT_NUMBER, Commit, CommitFolder
-
-# The commits that are no upserts: one without rows, one with all rows, and one that merges recent upserts.
-_SCHEMA_CHANGE = "schema"
-_SNAPSHOT = "snapshot"
-_MERGED = "merged"
-
-# An hour of 30-second batches.
-MERGE_EVERY = 120
+from orbitrail.functions.utc import day_number, day_number_of
+from orbitrail.schemas import BIGINT, DATE, DATETIME, TableDefinition
+from orbitrail.sources.commits import COMMIT_NUMBER, MERGE_EVERY, CommitFolder, Part, by_day
 
 
 class ServingTable(Protocol):
@@ -42,120 +36,116 @@ class ServingTable(Protocol):
     def read(self) -> DataFrame:
         """The current row of every key."""
 
+    def revision(self) -> int:
+        """A number that is cheap to get, and that differs once what was read before should be read again."""
+
+
+def key_day(definition: TableDefinition) -> Column:
+    """The number of the UTC day of the time in a table's key; 0 if that is null, or if the key holds no time."""
+    if "timestamp" in definition.key:
+        return F.zeroifnull(day_number("timestamp"))
+    times = [name for name in definition.key if definition.schema[name].dataType in (DATE, DATETIME)]
+    return F.zeroifnull(F.unix_date(F.col(times[0]).cast(DATE))) if times else F.lit(0)
+
 
 class ParquetTable:
     """A :class:`ServingTable` in plain Parquet, for clusters without a keyed store.
 
-    An upsert appends only its own rows, so its cost does not depend on the size of the table and an
-    interrupted one loses nothing. Reading takes each key from the newest commit that has it. To keep
-    the commits few, every ``merge_every`` upserts are merged into one; older rows are not rewritten.
+    Rows are filed under the UTC day of their key. An upsert appends only its own rows, so its cost does not depend
+    on the size of the table and an interrupted one loses nothing. Reading takes each key from the newest part of
+    its day that has it. A day that upserts have left alone for ``merge_every`` commits is merged into one part,
+    and from then on is read as it lies.
     """
 
     def __init__(self, spark: SparkSession, path: str, definition: TableDefinition, merge_every: int = MERGE_EVERY):
         self.definition = definition
-        self._merge_every = merge_every
-        self._folder = CommitFolder(spark, path)
-        self._known_schema: tuple[int, StructType] | None = None
+        self.folder = CommitFolder(spark, path, merge_every, key_day(definition), self._current_rows)
 
     @classmethod
     def holding(cls, rows: DataFrame, path: str, definition: TableDefinition) -> "ParquetTable":
         """A new table that starts as a copy of ``rows``."""
         table = cls(rows.sparkSession, path, definition)
         table._require_absent()
-        table._commit(rows, definition.schema, _SNAPSHOT)
+        table.folder.replace([], rows.to(definition.schema))
         return table
 
     def exists(self) -> bool:
-        return bool(self._folder.commits())
+        return self.revision() > 0
 
     def create(self) -> None:
         self._require_absent()
         self._declare(self.definition.schema)
 
     def stored_schema(self) -> StructType:
-        commits = self._folder.commits()
-        if not commits:
-            return self.definition.schema
-        newest = commits[-1]
-        if self._known_schema is None or self._known_schema[0] != newest.number:
-            stored = self._folder.spark.read.parquet(newest.path).drop(COMMIT_NUMBER)
-            self._known_schema = (newest.number, stored.schema)
-        return self._known_schema[1]
+        return self.folder.version().schema or self.definition.schema
 
     def add_columns(self, fields: Sequence[StructField]) -> None:
         self._declare(StructType([*self.stored_schema(), *fields]))
 
+    def revision(self) -> int:
+        return self.folder.version().number
+
     def upsert(self, rows: DataFrame, label: str = "upsert") -> DataFrame:
         """Upsert the rows and return them as stored. :meth:`has_applied` knows the ``label``."""
         schema = self.stored_schema()
-        commit = self._commit(rows, schema, label, lasting=False)
-        unmerged = [live for live in self.live_commits() if live.label not in (_SNAPSHOT, _MERGED)]
-        if len(unmerged) >= self._merge_every:
-            self._commit(self._newest_rows(schema, unmerged), schema, _MERGED)
-            # Running readers may still use the upserts just merged, so those stay until the next merge.
-            self._folder.keep_newest_own(len(unmerged))
-        return self._folder.read(schema, [commit])
+        return self.folder.read(schema, self.folder.append(rows.to(schema), label))
 
     def has_applied(self, label: str) -> bool:
-        """Whether a recent upsert with this label has finished."""
-        return self._folder.has(label)
+        """Whether a recent upsert with this label has stored any row."""
+        return self.folder.has(label)
 
-    def read(self) -> DataFrame:
-        """The table as it is now; the result stays the same for at least ``merge_every`` more upserts.
+    def read(self, days: Collection[int] | None = None) -> DataFrame:
+        """The table as it is now; the result stays the same for at least ``merge_every`` more commits.
 
-        The oldest commit, normally the bulk of the table, is only filtered by the keys of the newer
-        ones. Filters on key columns reach the files.
+        With ``days``, as :func:`key_day` numbers them, no other day's files are listed or opened.
         """
-        schema, commits = self.stored_schema(), self.live_commits()
-        oldest = self._folder.read(schema, commits[:1])
-        if len(commits) < 2:
-            return oldest
-        changed = self._folder.read(schema, commits[1:])
-        same_key = [oldest[name].eqNullSafe(changed[name]) for name in self.definition.key]
-        return oldest.join(changed, same_key, "left_anti").unionByName(self._newest_rows(schema, commits[1:]))
-
-    def live_commits(self) -> list[Commit]:
-        """The commits that a reader needs: the newest snapshot, the merges since, and the upserts after those."""
-        live = []
-        for commit in self._folder.commits():
-            if commit.label == _SNAPSHOT:
-                live = []
-            elif commit.label == _MERGED:
-                live = [earlier for earlier in live if earlier.label in (_SNAPSHOT, _MERGED)]
-            if commit.label != _SCHEMA_CHANGE:
-                live.append(commit)
-        return live
+        return self._current_rows(self.stored_schema(), self._parts(days))
+
+    def read_period(self, first: date, last: date) -> DataFrame:
+        """The rows whose keys lie on the UTC days from ``first`` to ``last``."""
+        return self.read(range(day_number_of(first), day_number_of(last) + 1))
+
+    def days_of(self, rows: DataFrame) -> set[int]:
+        """The days on which the keys of some rows lie. The calendar bounds their number."""
+        return {day for (day,) in rows.select(key_day(self.definition)).distinct().collect()}
+
+    def replace_days(self, days: Collection[int], rows: DataFrame) -> None:
+        """Let ``rows`` be all that the given days hold, in one commit."""
+        self.folder.replace(self._parts(days), rows.to(self.stored_schema()))
 
     def consolidate(self) -> list[str]:
-        """Rewrite the whole table as one snapshot in key order, while no other writer runs.
+        """Merge every day that has several parts now, while no other writer runs.
 
         Returns the folders that new readers no longer need. They stay in place, since running
         readers may still use them, until the operator's retention policy expires them.
         """
-        if len(self.live_commits()) > 1:
-            key = self.definition.key
-            ordered = self.read().repartitionByRange(*key).sortWithinPartitions(*key)
-            self._commit(ordered, self.stored_schema(), _SNAPSHOT)
-        needed_from = min((commit.number for commit in self.live_commits()), default=0)
-        return [commit.path for commit in self._folder.commits() if commit.number < needed_from]
-
-    def _newest_rows(self, schema: StructType, commits: Sequence[Commit]) -> DataFrame:
-        """Each key of the commits, from the newest that has it."""
-        if len(commits) == 1:
-            return self._folder.read(schema, commits)
-        key = self.definition.key
-        rows = self._folder.read(StructType([*schema, StructField(COMMIT_NUMBER, BIGINT)]), commits)
-        newest = F.max_by(F.struct(*rows.drop(*key).columns), COMMIT_NUMBER)
-        return rows.groupBy(*key).agg(newest.alias("newest")).select(*key, "newest.*").select(schema.names)
+        self.folder.merge([part for parts in by_day(self._parts()) if len(parts) > 1 for part in parts])
+        return self.folder.unused_folders()
+
+    def _parts(self, days: Collection[int] | None = None) -> list[Part]:
+        return [part for part in self.folder.version().parts if days is None or part.day in days]
+
+    def _current_rows(self, schema: StructType, parts: Sequence[Part]) -> DataFrame:
+        """Each key of the parts, from the newest that has it. Filters on key columns reach the files.
+
+        A day's oldest part, normally its bulk, is only filtered by the keys of the newer ones.
+        """
+        days = by_day(parts)
+        settled = self.folder.read(schema, [oldest for oldest, *newer in days if not newer])
+        if len(days) == len(parts):
+            return settled
+        key, newer_parts = self.definition.key, [part for _, *newer in days for part in newer]
+        oldest = self.folder.read(schema, [oldest for oldest, *newer in days if newer])
+        changed = self.folder.read(StructType([*schema, StructField(COMMIT_NUMBER, BIGINT)]), newer_parts)
+        unchanged = oldest.join(changed, [oldest[name].eqNullSafe(changed[name]) for name in key], "left_anti")
+        if max(map(len, days)) > 2:
+            newest = F.max_by(F.struct(*changed.drop(*key).columns), COMMIT_NUMBER)
+            changed = changed.groupBy(*key).agg(newest.alias("newest")).select(*key, "newest.*")
+        return settled.union(unchanged).union(changed.select(schema.names))
 
     def _require_absent(self) -> None:
         if self.exists():
-            raise FileExistsError(f"there already is a table at {self._folder.path}")
+            raise FileExistsError(f"there already is a table at {self.folder.path}")
 
     def _declare(self, schema: StructType) -> None:
-        self._commit(self._folder.read(schema, []), schema, _SCHEMA_CHANGE)
-
-    def _commit(self, rows: DataFrame, schema: StructType, label: str, lasting: bool = True) -> Commit:
-        commit = self._folder.append(rows.to(schema), label, lasting)
-        self._known_schema = (commit.number, schema)
-        return commit
+        self.folder.replace([], self.folder.read(schema, []))

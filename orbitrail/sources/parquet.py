@@ -1,10 +1,13 @@
 """What all Parquet outputs share."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orbitrail.schemas import DOUBLE
+from orbitrail.session import setting
 
 
 def writer_for(rows: DataFrame) -> DataFrameWriter:
@@ -13,6 +16,11 @@ def writer_for(rows: DataFrame) -> DataFrameWriter:
     return rows.write.options(**{f"parquet.enable.dictionary#{name}": False for name in measurements})
 
 
+def spread_small_files(spark: SparkSession) -> AbstractContextManager:
+    """Creating a file takes time however small it is, so within this block few rows in many folders get many tasks."""
+    return setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1KB")
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """What an output without files reads as: a DataFrame that the optimizer knows to be empty."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]

@@ -1,7 +1,9 @@
 """Running a function on each micro-batch, so that a batch which Spark repeats counts once."""
 
+from collections import deque
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -9,8 +11,9 @@ from pyspark.sql.types import StructType
 
 from orbitrail.functions.utc import BATCH_S
 from orbitrail.session import setting
-from orbitrail.sources.commits import CommitFolder
+from orbitrail.sources import files
 from orbitrail.sources.keyed_table import ParquetTable
+from orbitrail.sources.parquet import no_rows, writer_for
 from orbitrail.sources.workspace import cached
 
 
@@ -18,11 +21,13 @@ from orbitrail.sources.workspace import cached
 class Progress:
     """Where a job records its progress, and how often it looks for input.
 
-    With ``trigger_s=None`` it processes what is there and then stops.
+    With ``trigger_s=None`` it processes what is there and then stops. A job that works on whole windows of arrival
+    closes the open ones when no input has come for ``quiet_s`` beyond a trigger interval; never, if that is ``None``.
     """
 
     checkpoint: str
     trigger_s: int | None = BATCH_S
+    quiet_s: int | None = BATCH_S + 10
 
 
 def load_id_of(query_id: str, batch_id: int) -> str:
@@ -51,6 +56,19 @@ def start_batches(
         return writer.start(checkpointLocation=progress.checkpoint)
 
 
+class SavedState(NamedTuple):
+    """The state that one load left, in a folder named ``<number>_<load_id>_<random>``."""
+
+    number: int
+    load_id: str
+    path: str
+
+    @classmethod
+    def at(cls, path: str) -> "SavedState":
+        number, rest = path.rpartition("/")[2].split("_", 1)
+        return cls(int(number), rest.rpartition("_")[0], path)
+
+
 class CarriedState:
     """Rows that each micro-batch hands to the next, kept as Parquet beside the job's checkpoint.
 
@@ -59,22 +77,40 @@ class CarriedState:
     """
 
     def __init__(self, spark: SparkSession, progress: Progress, name: str, schema: StructType):
-        self._versions = CommitFolder(spark, f"{progress.checkpoint}/carried/{name}")
-        self._schema = schema
+        self._spark, self._folder, self._schema = spark, f"{progress.checkpoint}/carried/{name}", schema
+        self._own = files.OwnFolders(spark)
+        markers = files.matching(spark, f"{self._folder}/[0-9]*_*_*/_SUCCESS")
+        # A repeat needs the state before its own, and a closing of windows may have come after that.
+        self._latest = deque((SavedState.at(marker.removesuffix("/_SUCCESS")) for marker in markers), maxlen=2)
+
+    def newest(self) -> SavedState | None:
+        """The state that was saved last, if any."""
+        return self._latest[-1] if self._latest else None
+
+    def has(self, load_id: str) -> bool:
+        """Whether an earlier attempt at this batch got as far as saving its state."""
+        return any(saved.load_id == load_id for saved in self._latest)
 
     def before(self, load_id: str) -> DataFrame:
         """The state as this batch first found it, even if an earlier attempt has saved a new one."""
-        earlier = [commit for commit in self._versions.commits() if commit.label != load_id]
-        return self._versions.read(self._schema, earlier[-1:])
+        earlier = [saved.path for saved in self._latest if saved.load_id != load_id]
+        if not earlier:
+            return no_rows(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).parquet(earlier[-1])
 
     def save(self, rows: DataFrame, load_id: str) -> None:
         """Hand ``rows`` to the next batch, and drop this run's versions that no repeat can need."""
-        self._versions.append_once(rows.to(self._schema), load_id)
-        self._versions.keep_newest_own(2)
+        if not self.has(load_id):
+            number = self._latest[-1].number + 1 if self._latest else 1
+            path = self._own.new(f"{self._folder}/{number:010d}_{load_id}_")
+            writer = writer_for(rows.to(self._schema))
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+            self._latest.append(SavedState(number, load_id, path))
+            self._own.keep_newest(2)
 
 
 def accumulate(table: ParquetTable, totals: DataFrame, merges: Sequence[Column], load_id: str) -> None:
-    """Merge a batch's totals per key into the table's, exactly once. Only changed keys are written.
+    """Merge a batch's totals per key into the table's, exactly once. Only their days are read, and their keys written.
 
     The table is the only state, so rows may be arbitrarily late without anything growing in memory.
     """
@@ -82,6 +118,6 @@ def accumulate(table: ParquetTable, totals: DataFrame, merges: Sequence[Column],
         return
     key = list(table.definition.key)
     with cached(totals):
-        if totals.count():
-            stored = table.read().join(totals, key, "left_semi")
+        if days := table.days_of(totals):
+            stored = table.read(days).join(totals, key, "left_semi")
             table.upsert(stored.unionByName(totals).groupBy(key).agg(*merges), load_id)

@@ -1,5 +1,7 @@
 """Keyed serving tables, and the jobs that set them up and fill them."""
 
+import sys
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -10,12 +12,13 @@ from orbitrail.plans.serving.tables import MigrationReport, SetupReport, ensure_
 from orbitrail.schemas import BIGINT, DAILY_STATS, INT, LEGACY_POSITIONS, POSITIONS, STRING, TableDefinition, struct_of
 from orbitrail.sources.cassandra import CassandraTable
 from orbitrail.sources.keyed_table import ParquetTable
-from tests.rows import NEW_YEAR, data_files, fix, frame, moment, rows_of
+from orbitrail.streaming.batches import accumulate
+from tests.rows import DAY, NEW_YEAR, data_files, fix, frame, make_unreadable, moment, rows_of
 
 
-def named(spark, *rows):
-    """Served rows of one second, from pairs of satellite and name."""
-    return frame(spark, POSITIONS.schema, [fix(satid, NEW_YEAR, satname=name) for satid, name in rows])
+def named(spark, *rows, day=0):
+    """Served rows of the first second of a day after New Year, from pairs of satellite and name."""
+    return frame(spark, POSITIONS.schema, [fix(satid, NEW_YEAR + day * DAY, satname=name) for satid, name in rows])
 
 
 def names_in(table):
@@ -44,10 +47,14 @@ def test_a_failed_upsert_changes_nothing(spark, table):
     assert names_in(table) == [(1, "stored"), (2, "later"), (3, "stored")]
 
 
-def test_files_of_a_killed_writer_are_never_read(spark, table, tmp_path):
-    unmarked = named(spark, (1, "half written")).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unmarked.parquet(f"{tmp_path}/0000000002_upsert_killed")
-    assert names_in(table) == [(1, "stored"), (2, "stored"), (3, "stored")]
+def test_files_of_a_killed_writer_are_never_read(spark, table, tmp_path, monkeypatch):
+    before = data_files(tmp_path)
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr("orbitrail.sources.files.move", lambda *paths: sys.exit("made-up kill"))
+        table.upsert(named(spark, (1, "written but not named")))
+    assert before.keys() < data_files(tmp_path).keys()
+    ParquetTable(spark, str(tmp_path), POSITIONS).upsert(named(spark, (2, "later")))
+    assert names_in(table) == [(1, "stored"), (2, "later"), (3, "stored")]
 
 
 def test_consolidation_keeps_the_rows_and_names_what_is_no_longer_needed(spark, table, tmp_path):
@@ -55,7 +62,7 @@ def test_consolidation_keeps_the_rows_and_names_what_is_no_longer_needed(spark,
     table.upsert(named(spark, (1, "second"), (4, "second")))
     rows, files = names_in(table), data_files(tmp_path)
     superseded = {Path(folder.removeprefix("file:")) for folder in table.consolidate()}
-    assert (names_in(table), len(table.live_commits())) == (rows, 1)
+    assert (names_in(table), len(table.folder.version().parts)) == (rows, 1)
     assert superseded == {path.parent for path in files}
     assert files.items() < data_files(tmp_path).items()
 
@@ -65,12 +72,33 @@ def test_upserts_are_merged_as_they_pile_up_without_rewriting_older_rows(spark,
     writer = ParquetTable(spark, str(tmp_path), POSITIONS, merge_every=2)
     for number in range(4, 9):
         writer.upsert(named(spark, (1, str(number)), (number, "once")), f"load{number}")
-    assert [commit.label for commit in table.live_commits()] == ["snapshot", "merged", "merged", "load8"]
-    assert [number for number in range(4, 9) if table.has_applied(f"load{number}")] == [6, 7, 8]
+    assert [part.merged for part in table.folder.version().parts] == [True, True, True, False]
+    assert [number for number in range(3, 10) if table.has_applied(f"load{number}")] == [4, 5, 6, 7, 8]
+    assert len(table.folder.unused_folders()) == 2
     assert names_in(table) == [(1, "8"), (2, "stored"), (3, "stored"), *((number, "once") for number in range(4, 9))]
     assert snapshot.items() < data_files(tmp_path).items()
 
 
+def test_accumulating_and_reading_one_day_open_no_file_of_another(spark, table, tmp_path):
+    table.upsert(named(spark, (1, "other"), day=-1).union(named(spark, (1, "other"))))
+    other_days = data_files(tmp_path)
+    table.upsert(named(spark, (1, "a"), (2, "z"), day=1))
+    make_unreadable(other_days)
+    merges = [F.max(name).alias(name) for name in POSITIONS.schema.names[2:]]
+    accumulate(table, named(spark, (1, "b"), (2, "b"), day=1), merges, "load")
+    assert rows_of(table.read_period(date(2025, 1, 2), date(2025, 1, 2)), "satid", "satname") == [(1, "b"), (2, "z")]
+
+
+def test_a_day_that_upserts_leave_alone_settles_and_is_then_read_without_a_shuffle(spark, table, tmp_path, capsys):
+    writer = ParquetTable(spark, str(tmp_path), POSITIONS, merge_every=3)
+    for day in range(4):
+        writer.upsert(named(spark, (1, "new"), day=day))
+    table.read().explain()
+    plan = capsys.readouterr().out
+    assert "FileScan" in plan and "Exchange" not in plan
+    assert names_in(table) == [*[(1, "new")] * 4, (2, "stored"), (3, "stored")]
+
+
 def test_a_lookup_by_key_reaches_every_file_scan(spark, table, capsys):
     table.upsert(named(spark, (1, "first")))
     table.upsert(named(spark, (1, "second")))
@@ -97,9 +125,9 @@ def test_setup_adds_only_missing_columns_and_rewrites_no_file(spark, tmp_path):
     table = ParquetTable(spark, str(tmp_path), POSITIONS)
     added = ["datetime", "satlatitude", "satlongitude", "sataltitude", "speed_km_s"]
     assert ensure_table(table) == SetupReport(created=False, added_columns=added)
-    upgraded = data_files(tmp_path)
+    upgraded = table.revision()
     assert ensure_table(table) == SetupReport(created=False, added_columns=[])
-    assert before.items() < upgraded.items() == data_files(tmp_path).items()
+    assert (data_files(tmp_path), table.revision()) == (before, upgraded)
     assert rows_of(table.read(), "*") == [(1, 2, " kept ", 7, *[None] * len(added))]
 
 

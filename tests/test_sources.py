@@ -1,6 +1,7 @@
 """Locations, the session and its shared folder, Kafka records and the position service."""
 
 import json
+import re
 from types import SimpleNamespace
 from urllib.error import HTTPError
 
@@ -9,14 +10,14 @@ from pyspark.sql import functions as F
 
 from orbitrail.schemas import MESSAGES, OBSERVERS, POLLS, POSITIONS
 from orbitrail.session import setting
-from orbitrail.sources import service
+from orbitrail.sources import files, service
 from orbitrail.sources.cassandra import CassandraTable
 from orbitrail.sources.commits import CommitFolder
 from orbitrail.sources.keyed_table import ParquetTable
 from orbitrail.sources.locations import open_table, open_topic
 from orbitrail.sources.topic import FolderTopic, StartPosition, messages_from_kafka
 from orbitrail.sources.workspace import new_workspace, shared_folder
-from tests.rows import NEW_YEAR, envelope, fix, frame, moment, rows_of
+from tests.rows import NEW_YEAR, data_files, envelope, fix, frame, moment, rows_of
 
 
 def test_locations_name_the_kind_of_store(spark):
@@ -73,13 +74,36 @@ def test_a_changed_setting_is_put_back_even_after_a_failure(spark):
     assert spark.conf.getAll == before
 
 
-def test_a_commit_folder_removes_only_what_the_same_object_wrote(spark, tmp_path):
-    CommitFolder(spark, str(tmp_path)).append(spark.range(1), "earlier-run")
+def test_a_commit_folder_merges_its_writes_and_removes_only_what_the_same_object_wrote(spark, tmp_path):
+    CommitFolder(spark, str(tmp_path)).append(spark.range(-1, 0), "earlier-run")
+    earlier = data_files(tmp_path)
+    folder = CommitFolder(spark, str(tmp_path), merge_every=3)
+    for number in (0, 1, 1, 2):
+        folder.append_once(spark.range(number, number + 1), f"load{number}")
+    folder.remove_own_retired()
+    assert rows_of(folder.read(spark.range(0).schema), "id") == [(-1,), (0,), (1,), (2,)]
+    assert [part.merged for part in folder.version().parts] == [True, False]
+    assert [unused.removeprefix("file:") for unused in folder.unused_folders()] == [str(path.parent) for path in earlier]
+
+
+def test_a_commit_lists_no_more_after_many_others_and_an_empty_one_leaves_nothing(spark, tmp_path, monkeypatch):
+    listed, matching = [], files.matching
+
+    def count_entries(spark, pattern):
+        listed[-1] += len(matching(spark, re.sub(r"[^/]*[*\[][^/]*", "*", pattern)))
+        return matching(spark, pattern)
+
+    monkeypatch.setattr(files, "matching", count_entries)
+    monkeypatch.setattr(files, "last_matching", lambda *where: max(count_entries(*where), default=None))
     folder = CommitFolder(spark, str(tmp_path))
-    for label in ("one", "two", "two", "three"):
-        folder.append_once(spark.range(1), label)
-    folder.keep_newest_own(2)
-    assert [commit.label for commit in folder.commits()] == ["earlier-run", "two", "three"]
+    for number in range(20):
+        listed.append(0)
+        folder.append_once(spark.range(1, numPartitions=1), f"load{number}")
+    assert len(set(listed[5:])) == 1
+
+    entries = set(tmp_path.rglob("*"))
+    folder.append_once(spark.range(0), "empty")
+    assert set(tmp_path.rglob("*")) == entries
 
 
 def test_polling_logs_every_request_whatever_comes_back(spark, tmp_path):
