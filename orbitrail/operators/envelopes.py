@@ -20,8 +20,8 @@ MESSAGE_ORDER = ["message_id", "position_index"]
 # Elements of this type are counted but none of their members is converted.
 UNREAD_POSITION = struct_of()
 
-# Room for 4,096 positions in a message; the service sends 300 at most.
-_INDEX_BITS = 12
+# The order in which the rows of a feed arrive.
+ARRIVAL_ORDER = ["arrived_at", "fix_id", "position_index"]
 
 
 def message_text() -> Column:
@@ -68,21 +68,22 @@ def header_columns() -> list[Column]:
     return [*info, F.array_size("envelope.positions").alias("position_count")]
 
 
+def position_member(name: str) -> Column:
+    """A member of the decoded element ``position``. A coordinate too large for a double is null."""
+    value = F.col("position")[name]
+    return (F.when(F.abs(value) < math.inf, value) if name in PLACE else value).alias(name)
+
+
 def unpack_messages(messages: DataFrame) -> DataFrame:
     """Replace each message's ``value`` by its positions, one per row, with the satellite from ``info``.
 
     ``position_index`` counts from 0. A message without positions keeps one row, in which it is null.
     """
-
-    def member(name: str) -> Column:
-        value = F.col("position")[name]
-        return (F.when(F.abs(value) < math.inf, value) if name in PLACE else value).alias(name)
-
     record = messages.drop("value").columns
     return (
         with_envelope(messages)
         .select(*record, "envelope.info", F.posexplode_outer("envelope.positions").alias("position_index", "position"))
-        .select(*record, "position_index", "info.satname", "info.satid", *map(member, FIX_FIELDS))
+        .select(*record, "position_index", "info.satname", "info.satid", *map(position_member, FIX_FIELDS))
     )
 
 
@@ -102,9 +103,14 @@ def flatten_messages(messages: DataFrame) -> DataFrame:
 
 
 def feed_of(messages: DataFrame) -> DataFrame:
-    """The topic as the flat feed that the live jobs take. ``fix_id`` keeps a message's positions in order."""
-    fix_id = F.shiftleft("message_id", _INDEX_BITS) + F.col("position_index")
-    return flatten_messages(messages).withColumn("fix_id", fix_id).select(FEED.names)
+    """The topic as the feed that the live jobs take. ``fix_id`` is the message's id, beside ``position_index``."""
+    positions = unpack_messages(messages).where(F.col("position_index").isNotNull())
+    return positions.withColumnRenamed("message_id", "fix_id").select(*FEED.names, "position_index", "topic_partition")
+
+
+def with_position_index(feed: DataFrame) -> DataFrame:
+    """A feed with the last column of ``ARRIVAL_ORDER``. It is 0 where each row has a ``fix_id`` of its own."""
+    return feed if "position_index" in feed.columns else feed.withColumn("position_index", F.lit(0))
 
 
 def encode_envelope(**members: Column) -> Column:

@@ -10,8 +10,13 @@ from pyspark.sql.types import StructType
 
 from orbitrail.functions.utc import from_epoch_micros
 from orbitrail.schemas import MESSAGES
+from orbitrail.session import shuffle_partitions
 from orbitrail.sources import files
 
+# Each is roughly half a million positions.
+PARTITION_BYTES = 16 << 20
+MESSAGES_PER_FILE = 50_000
+
 _KAFKA_PARTITION_BITS = 16
 
 
@@ -32,25 +37,39 @@ class Topic(Protocol):
         """The messages as a stream. ``start`` matters only at the first start with ``checkpoint``."""
 
 
-def stream_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The Parquet files that appear in or below a folder, as a stream.
+def stream_folder(spark: SparkSession, path: str, schema: StructType, batch_bytes: int | None = None) -> DataFrame:
+    """The Parquet files that appear in or below a folder, oldest first, about ``batch_bytes`` to a micro-batch.
 
     Files that expire before they are read are skipped rather than stopping the job.
     """
     files.make_folder(spark, path)
     reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, ignoreMissingFiles=True)
-    return reader.parquet(path)
+    return (reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader).parquet(path)
 
 
 class FolderTopic:
-    """A :class:`Topic` kept as Parquet files."""
+    """A :class:`Topic` kept as Parquet files.
+
+    A micro-batch takes about ``partition_bytes`` for each shuffle partition, so a backlog is worked off in steps
+    and a failure repeats only one. With ``None`` it takes all there is.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, partition_bytes: int | None = PARTITION_BYTES):
         self.spark = spark
         self.path = path
+        self._partition_bytes = partition_bytes
 
     def publish(self, messages: DataFrame) -> None:
-        messages.to(MESSAGES).write.parquet(self.path, mode="append")
+        """The messages appear all at once, in files that a stream reads in the order of their arrival."""
+        drafts = files.OwnFolders(self.spark)
+        draft = drafts.new(f"{self.path}/_draft-")
+        messages.to(MESSAGES).write.option("maxRecordsPerFile", MESSAGES_PER_FILE).parquet(draft)
+        if len(written := files.matching(self.spark, f"{draft}/part-*")) > 1:
+            ordered = self.spark.read.schema(MESSAGES).parquet(*written).repartitionByRange(len(written), "arrived_at")
+            ordered.write.parquet(draft := drafts.new(f"{self.path}/_draft-"))
+            drafts.keep_newest(1)
+            files.stamp_in_order(self.spark, files.matching(self.spark, f"{draft}/part-*"))
+        files.move(self.spark, draft, files.unused_path(f"{self.path}/published-"))
 
     def read(self) -> DataFrame:
         """The messages that are on the topic now."""
@@ -58,13 +77,13 @@ class FolderTopic:
 
     def stream(self, start: StartPosition, checkpoint: str) -> DataFrame:
         """A backlog is skipped by recording its files in the checkpoint as done, without opening them."""
-        messages = stream_folder(self.spark, self.path, MESSAGES)
         started = f"{checkpoint}/started"
         if start == StartPosition.LATEST and not files.exists(self.spark, started):
-            skip = messages.writeStream.foreachBatch(lambda backlog, batch_id: None).trigger(availableNow=True)
-            skip.start(checkpointLocation=checkpoint).awaitTermination()
+            skip = stream_folder(self.spark, self.path, MESSAGES).writeStream.foreachBatch(lambda *backlog: None)
+            skip.trigger(availableNow=True).start(checkpointLocation=checkpoint).awaitTermination()
         files.make_folder(self.spark, started)
-        return messages
+        batch_bytes = self._partition_bytes and self._partition_bytes * shuffle_partitions(self.spark)
+        return stream_folder(self.spark, self.path, MESSAGES, batch_bytes)
 
 
 class KafkaTopic:
@@ -81,8 +100,14 @@ class KafkaTopic:
         messages.select("value").write.save(format="kafka", **{"kafka.acks": "1", "topic": self.name, **self._options})
 
     def read_options(self, start: StartPosition) -> dict[str, str]:
-        """The source's options. Records that retention has removed do not stop the job."""
-        return {"subscribe": self.name, "startingOffsets": str(start), "failOnDataLoss": "false", **self._options}
+        """The source's options. A backlog comes in steps, and records that retention has removed stop nothing."""
+        return {
+            "subscribe": self.name,
+            "startingOffsets": str(start),
+            "failOnDataLoss": "false",
+            "maxOffsetsPerTrigger": str(MESSAGES_PER_FILE * shuffle_partitions(self.spark)),
+            **self._options,
+        }
 
     def stream(self, start: StartPosition, checkpoint: str) -> DataFrame:
         """The Kafka source keeps its first offsets in the checkpoint by itself."""

@@ -1,17 +1,21 @@
 """Live alerts: a satellite leaves its altitude range, falls silent, or comes close to another."""
 
+from functools import lru_cache
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orbitrail.functions.geometry import whole_metres
 from orbitrail.functions.utc import HOUR_S, epoch_seconds, period_number, period_start, plus_seconds
+from orbitrail.operators.envelopes import ARRIVAL_ORDER, with_position_index
 from orbitrail.operators.joins import broadcast_if_small
 from orbitrail.operators.points import MAX_GAP_S, is_identified, is_in_space
 from orbitrail.operators.proximity import close_pairs
 from orbitrail.schemas import (
     BIGINT,
     BOOLEAN,
+    DAILY_STATS,
     DATETIME,
     DOUBLE,
     INT,
@@ -23,7 +27,7 @@ from orbitrail.schemas import (
 )
 from orbitrail.sources.capture import read_table
 from orbitrail.sources.commits import CommitFolder
-from orbitrail.sources.keyed_table import ParquetTable
+from orbitrail.sources.keyed_table import ParquetTable, ServingTable
 from orbitrail.sources.workspace import cached
 from orbitrail.streaming.batches import CarriedState, Progress, accumulate, start_batches
 from orbitrail.streaming.lateness import is_late
@@ -47,7 +51,9 @@ PROXIMITY_ALERTS = struct_of(
 )
 
 LAST_HEARD = struct_of(satid=BIGINT, last_heard_at=DATETIME, alerted=BOOLEAN)
-RECENT_POINTS = struct_of(satid=BIGINT, timestamp=INT, arrived_at=DATETIME, fix_id=BIGINT, **PLACE_FIELDS)
+RECENT_POINTS = struct_of(
+    satid=BIGINT, timestamp=INT, arrived_at=DATETIME, fix_id=BIGINT, position_index=INT, **PLACE_FIELDS
+)
 
 
 def recent_altitude_ranges(statistics: DataFrame) -> DataFrame:
@@ -62,20 +68,14 @@ def recent_altitude_ranges(statistics: DataFrame) -> DataFrame:
     )
 
 
-def start_orbit_alerts(
-    feed: DataFrame, statistics: DataFrame, alerts: ParquetTable, progress: Progress
-) -> StreamingQuery:
-    """Count, per satellite and hour, the positions more than 2 km outside its recent altitude range.
-
-    The ranges are taken from ``statistics`` once, as the job starts.
-    """
-    ranges = broadcast_if_small(recent_altitude_ranges(statistics))
+def find_breaches(positions: DataFrame, ranges: DataFrame) -> DataFrame:
+    """A row of ``ORBIT_ALERTS`` for each position that is more than 2 km outside its satellite's range."""
     altitude = F.col("sataltitude")
     excess_km = F.create_map(
         F.lit("above"), altitude - F.col("ceiling_km"), F.lit("below"), F.col("floor_km") - altitude
     )
-    breaches = (
-        feed.where(is_identified() & (altitude > 0))
+    return (
+        positions.where(is_identified() & (altitude > 0))
         .join(ranges, "satid")
         .where(~altitude.between(F.col("floor_km"), F.col("ceiling_km")))
         .select("satid", "timestamp", F.explode(excess_km).alias("direction", "excess_km"))
@@ -89,16 +89,30 @@ def start_orbit_alerts(
         )
         .where(F.col("max_excess_m") > RANGE_MARGIN_M)
     )
+
+
+def start_orbit_alerts(
+    feed: DataFrame, statistics: ServingTable, alerts: ParquetTable, progress: Progress
+) -> StreamingQuery:
+    """Count, per satellite and hour, the positions more than 2 km outside its recent altitude range.
+
+    The ranges are read anew whenever ``statistics`` has changed, so ordinary decay raises no alert.
+    """
     merges = [
         F.sum("breaches").alias("breaches"),
         F.min("first_ts").alias("first_ts"),
         F.max("max_excess_m").alias("max_excess_m"),
     ]
 
+    @lru_cache(maxsize=1)
+    def ranges_at(revision: int) -> DataFrame:
+        return broadcast_if_small(recent_altitude_ranges(statistics.read()))
+
     def add_breaches(rows: DataFrame, load_id: str) -> None:
-        accumulate(alerts, rows.groupBy(*ORBIT_ALERTS.key).agg(*merges), merges, load_id)
+        breaches = find_breaches(rows, ranges_at(statistics.revision()))
+        accumulate(alerts, breaches.groupBy(*ORBIT_ALERTS.key).agg(*merges), merges, load_id)
 
-    return start_batches(breaches, add_breaches, progress)
+    return start_batches(feed.select("satid", "timestamp", "sataltitude"), add_breaches, progress)
 
 
 def start_silence_alerts(feed: DataFrame, alerts: ParquetTable, progress: Progress) -> StreamingQuery:
@@ -136,7 +150,7 @@ def start_proximity_alerts(feed: DataFrame, alerts: CommitFolder, progress: Prog
     The first row of each satellite second is remembered until any partner for it would be late.
     """
     state = CarriedState(feed.sparkSession, progress, "recent_points", RECENT_POINTS)
-    usable = feed.where(F.col("satid").isNotNull() & is_in_space() & ~is_late()).select(RECENT_POINTS.names)
+    usable = with_position_index(feed).where(F.col("satid").isNotNull() & is_in_space() & ~is_late())
 
     def check_distances(arrivals: DataFrame, load_id: str) -> None:
         remembered = state.before(load_id).withColumn("is_new", F.lit(False))
@@ -144,12 +158,13 @@ def start_proximity_alerts(feed: DataFrame, alerts: CommitFolder, progress: Prog
             arrivals.withColumn("is_new", F.lit(True))
             .unionByName(remembered)
             .groupBy("timestamp", "satid")
-            .agg(F.min(F.struct("is_new", "arrived_at", "fix_id", *PLACE)).alias("first"))
+            .agg(F.min(F.struct("is_new", *ARRIVAL_ORDER, *PLACE)).alias("first"))
             .select("timestamp", "satid", "first.*")
         )
         with cached(points):
+            new_seconds = broadcast_if_small(points.where("is_new").select("timestamp").distinct())
             news = (
-                close_pairs(points, carry=["is_new", "arrived_at"])
+                close_pairs(points.join(new_seconds, "timestamp", "left_semi"), carry=["is_new", "arrived_at"])
                 .where(F.col("is_new_a") | F.col("is_new_b"))
                 .withColumn("detected_at", F.greatest("arrived_at_a", "arrived_at_b"))
             )
@@ -157,14 +172,15 @@ def start_proximity_alerts(feed: DataFrame, alerts: CommitFolder, progress: Prog
             now = points.agg(F.max("arrived_at")).scalar()
             state.save(points.where(~is_late(now)), load_id)
 
-    return start_batches(usable, check_distances, progress)
+    return start_batches(usable.select(RECENT_POINTS.names), check_distances, progress)
 
 
 def stream_orbit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the feed against the stored altitude ranges, and read back the alert table."""
     feed = read_table(spark, data_dir, "position_feed")
     replay = Replay.by_arrival(feed.select("arrived_at", "satid", "timestamp", "sataltitude"))
-    statistics = read_table(spark, data_dir, "served_daily_stats")
+    stored = read_table(spark, data_dir, "served_daily_stats")
+    statistics = ParquetTable.holding(stored, f"{replay.workspace}/daily_stats", DAILY_STATS)
     alerts = ParquetTable(spark, f"{replay.workspace}/orbit_alerts", ORBIT_ALERTS)
     replay.play(start_orbit_alerts(replay.stream(), statistics, alerts, replay.progress))
     return alerts.read()
@@ -180,7 +196,7 @@ def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_proximity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the feed and list every second in which two satellites were within 50 km."""
-    replay = Replay.by_arrival(read_table(spark, data_dir, "position_feed").select(RECENT_POINTS.names))
+    replay = Replay.by_arrival(read_table(spark, data_dir, "position_feed").drop("satname", "eclipsed"))
     alerts = CommitFolder(spark, f"{replay.workspace}/proximity_alerts")
     replay.play(start_proximity_alerts(replay.stream(), alerts, replay.progress))
     return alerts.read(PROXIMITY_ALERTS)

@@ -7,18 +7,19 @@ import logging
 from collections.abc import Sequence
 from datetime import UTC, datetime
 from enum import StrEnum
+from functools import reduce
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orbitrail.functions.utc import epoch_seconds, utc_date
+from orbitrail.functions.utc import BATCH_S, epoch_seconds, utc_date
+from orbitrail.operators.joins import broadcast_if_small
 from orbitrail.schemas import POSITIONS
 from orbitrail.sources.archive import TRACED_ARCHIVE, HourlyArchive
 from orbitrail.sources.capture import read_table
 from orbitrail.sources.keyed_table import ParquetTable
 from orbitrail.sources.topic import StartPosition
-from orbitrail.streaming.batches import load_id_of
 from orbitrail.streaming.ingest import new_outputs, start_ingest
 from orbitrail.streaming.replay import Replay, even_cuts
 
@@ -59,7 +60,7 @@ def ingest_through_faults(replay: Replay, archive: HourlyArchive, positions: Fau
         try:
             replay.play(start_ingest(replay.topic(), archive, positions, replay.progress, StartPosition.EARLIEST))
             return reported
-        except StreamingQueryException as failure:
+        except (StreamingQueryException, RuntimeError) as failure:
             planned = [fault for fault in Fault if fault.value in str(failure)]
             if not planned:
                 raise
@@ -77,16 +78,18 @@ def stream_restart_resume(
     messages, stop = read_table(spark, data_dir, "topic_messages"), int(stop_at.timestamp())
     cuts = sorted({stop, *even_cuts(messages, at_least=1)})
     replay = Replay.by_arrival(messages, cuts)
-    run_no = F.lit(None).cast("int")
-    for number, last_delivery in enumerate([cuts.index(stop), None, None], start=1):
+    loads = []
+    for run_no, last_delivery in enumerate([cuts.index(stop), None, None], start=1):
         archive, positions = new_outputs(spark, replay.workspace)
         query = start_ingest(replay.topic(), archive, positions, replay.progress, StartPosition.EARLIEST)
-        replay.play(query, through=last_delivery)
-        loads = [load_id_of(query.id, batch.batchId) for batch in query.recentProgress if batch.numInputRows]
-        run_no = F.when(F.col("load_id").isin(loads), number).otherwise(run_no)
+        replay.play(query, through=last_delivery, complete=stop % BATCH_S == 0)
+        # Reading fixes the list of files, so this stays the archive as the run left it.
+        archived = archive.read(TRACED_ARCHIVE)
+        loads.append(archived.select("load_id", F.lit(run_no).alias("run_no")))
+    first_seen = reduce(DataFrame.union, loads).groupBy("load_id").agg(F.min("run_no").alias("run_no"))
     return (
-        archive.read(TRACED_ARCHIVE)
-        .groupBy(run_no.alias("run_no"), "satid")
+        archived.join(broadcast_if_small(first_seen), "load_id")
+        .groupBy("run_no", "satid")
         .agg(
             F.count("*").alias("archived_rows"),
             F.count("speed_km_s").alias("speed_rows"),

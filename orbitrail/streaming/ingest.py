@@ -4,7 +4,6 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from orbitrail.operators.envelopes import MESSAGE_ORDER, positions_of, unpack_messages
 from orbitrail.operators.figures import is_servable
@@ -17,11 +16,12 @@ from orbitrail.sources.archive import HourlyArchive, with_calendar
 from orbitrail.sources.capture import read_table
 from orbitrail.sources.commits import CommitFolder
 from orbitrail.sources.keyed_table import ParquetTable, ServingTable
-from orbitrail.sources.topic import FolderTopic, StartPosition, Topic
+from orbitrail.sources.topic import PARTITION_BYTES, FolderTopic, StartPosition, Topic
 from orbitrail.sources.workspace import cached, new_workspace
-from orbitrail.streaming.batches import Progress, start_batches
+from orbitrail.streaming.batches import Progress
 from orbitrail.streaming.lost_offsets import LOST_RANGES, OffsetWatch
 from orbitrail.streaming.replay import Replay
+from orbitrail.streaming.windows import WindowedQuery
 
 log = logging.getLogger(__name__)
 
@@ -33,12 +33,13 @@ def start_ingest(
     progress: Progress,
     start: StartPosition = StartPosition.LATEST,
     lost_ranges: CommitFolder | None = None,
-) -> StreamingQuery:
+) -> WindowedQuery:
     """Decode the topic, derive speeds, archive every position and upsert those that have a speed.
 
     The archive is written first, so the serving table can always be restored from it. A batch that is
-    repeated after a failure archives only the rows that are still missing. Speed never looks back beyond
-    a micro-batch, so keep the trigger interval a multiple of 30 seconds.
+    repeated after a failure archives only the rows that are still missing. Positions are written once their
+    30-second window of arrival has closed, so neither output depends on triggers, rate limits or restarts. If no
+    more messages will come, ``end_input`` closes the last window.
 
     Args:
         positions: the serving table; ``None`` only archives.
@@ -46,18 +47,15 @@ def start_ingest(
         lost_ranges: if given, the offsets that the topic has lost are reported there.
     """
     watch = OffsetWatch(lost_ranges, progress) if lost_ranges else None
-    is_first_batch = True
 
-    def ingest_batch(unpacked: DataFrame, load_id: str) -> None:
-        nonlocal is_first_batch
-        with cached(unpacked):
-            # Only the first batch after a start can have been attempted before.
-            write_positions(positions_of(unpacked), archive, positions, load_id, may_be_repeat=is_first_batch)
-            is_first_batch = False
-            if watch:
-                watch.check(unpacked.where(F.zeroifnull("position_index") == 0), load_id)
+    def write_windows(unpacked: DataFrame, load_id: str, may_be_repeat: bool) -> None:
+        write_positions(positions_of(unpacked), archive, positions, load_id, may_be_repeat)
 
-    return start_batches(unpack_messages(topic.stream(start, progress.checkpoint)), ingest_batch, progress)
+    def check_offsets(unpacked: DataFrame, load_id: str) -> None:
+        watch.check(unpacked.where(F.zeroifnull("position_index") == 0), load_id)
+
+    unpacked = unpack_messages(topic.stream(start, progress.checkpoint))
+    return WindowedQuery(unpacked, write_windows, progress, on_arrival=check_offsets if watch else None)
 
 
 def write_positions(
@@ -116,18 +114,23 @@ def stream_lost_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return lost.read(LOST_RANGES)
 
 
-def polls_to_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """End to end: set up the tables, publish the poll log, ingest it, and compute daily statistics."""
+def polls_to_daily_stats(spark: SparkSession, data_dir: str, partition_bytes: int = PARTITION_BYTES) -> DataFrame:
+    """End to end: set up the tables, publish the poll log, ingest it, and compute daily statistics.
+
+    A micro-batch takes about ``partition_bytes`` of the topic for each shuffle partition.
+    """
     workspace = new_workspace(spark, "end-to-end")
     archive, positions = new_outputs(spark, workspace)
     statistics = ParquetTable(spark, f"{workspace}/daily_stats", DAILY_STATS)
     ensure_table(positions)
     ensure_table(statistics)
 
-    topic = FolderTopic(spark, f"{workspace}/topic")
+    topic = FolderTopic(spark, f"{workspace}/topic", partition_bytes)
     publish_polls(read_table(spark, data_dir, "poll_log"), topic)
     until_caught_up = Progress(f"{workspace}/checkpoint", trigger_s=None)
-    start_ingest(topic, archive, positions, until_caught_up, StartPosition.EARLIEST).awaitTermination()
+    ingest = start_ingest(topic, archive, positions, until_caught_up, StartPosition.EARLIEST)
+    ingest.awaitTermination()
+    ingest.end_input()
 
     update_daily_stats(archive.read(), statistics)
     return statistics.read()

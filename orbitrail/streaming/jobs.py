@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from orbitrail.sources.commits import CommitFolder
-from orbitrail.sources.keyed_table import ParquetTable
+from orbitrail.sources.keyed_table import ParquetTable, ServingTable
 from orbitrail.streaming import alerts, live_positions, live_statistics
 from orbitrail.streaming.batches import Progress
+from orbitrail.streaming.windows import WindowedQuery
 
 
 class LiveJob(StrEnum):
@@ -24,8 +25,8 @@ class LiveJob(StrEnum):
     PROXIMITY_ALERTS = "proximity-alerts"
 
     def start(
-        self, feed: DataFrame, folder: str, progress: Progress, statistics: DataFrame | None = None
-    ) -> StreamingQuery:
+        self, feed: DataFrame, folder: str, progress: Progress, statistics: ServingTable | None = None
+    ) -> StreamingQuery | WindowedQuery:
         """Start the job. Only orbit alerts need daily ``statistics``."""
         spark = feed.sparkSession
         output = ParquetTable(spark, folder, _TABLES[self]) if self in _TABLES else CommitFolder(spark, folder)
@@ -38,7 +39,8 @@ class LiveJob(StrEnum):
             case LiveJob.LATEST_POSITIONS:
                 return live_positions.start_latest_positions(feed, output, progress)
             case LiveJob.WINDOW_STATS:
-                return live_statistics.start_window_stats(feed, output, progress)
+                late_counts = CommitFolder(spark, f"{folder}/late_counts")
+                return live_statistics.start_window_stats(feed, output, late_counts, progress)
             case LiveJob.DAILY_STATS:
                 return live_statistics.start_daily_stats(feed, output, progress)
             case LiveJob.ORBIT_ALERTS:

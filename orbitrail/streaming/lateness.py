@@ -2,14 +2,11 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from orbitrail.functions import ColumnOrName, as_column
 from orbitrail.functions.utc import BATCH_S, epoch_seconds, plus_seconds, utc_datetime
 from orbitrail.plans.intake.feed import LATE_AFTER_S
 
-_METRIC = "arrivals"
-
 
 def is_late(arrived_at: ColumnOrName = "arrived_at") -> Column:
     """Whether a row of this ``timestamp`` is late when it arrives at the given time."""
@@ -26,17 +23,7 @@ def on_time(feed: DataFrame) -> DataFrame:
     """
     delay = f"{LATE_AFTER_S + BATCH_S} seconds"
     arrival = F.timestamp_seconds(epoch_seconds("arrived_at"))
-    rows = (
-        feed.observe(_METRIC, F.count_if(is_late()).alias("late_rows"))
-        .where(~is_late())
-        .withColumn("event_time", F.timestamp_seconds("timestamp"))
-        .withWatermark("event_time", delay)
-    )
+    rows = feed.where(~is_late()).withColumn("event_time", F.timestamp_seconds("timestamp"))
+    rows = rows.withWatermark("event_time", delay)
     clock = feed.withColumn("event_time", arrival).withWatermark("event_time", delay)
     return rows.unionByName(clock.where(F.col("event_time") != arrival))
-
-
-def count_late_rows(query: StreamingQuery) -> int:
-    """How many late rows :func:`on_time` turned away in the query's recent batches."""
-    metrics = (batch.observedMetrics for batch in query.recentProgress)
-    return sum(observed[_METRIC]["late_rows"] for observed in metrics if _METRIC in observed)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orbitrail.operators.envelopes import ARRIVAL_ORDER, with_position_index
 from orbitrail.operators.slices import in_balanced_slices, with_preceding
 from orbitrail.operators.speed import speed_since_previous
 from orbitrail.schemas import (
@@ -11,7 +12,6 @@ from orbitrail.schemas import (
     BOOLEAN,
     DATETIME,
     DOUBLE,
-    FEED,
     INT,
     PLACE_FIELDS,
     STRING,
@@ -26,18 +26,17 @@ from orbitrail.streaming.batches import CarriedState, Progress, start_batches
 from orbitrail.streaming.lateness import is_late, on_time
 from orbitrail.streaming.replay import Replay
 
-ARRIVAL_ORDER = ["arrived_at", "fix_id"]
-
 _LOCATION = ["satid", "timestamp", "satlatitude", "satlongitude"]
 _DETAILS = {"satname": STRING, **PLACE_FIELDS, "eclipsed": BOOLEAN}
+_FIX_ID = {"fix_id": BIGINT, "position_index": INT}
 _REMEMBERED = struct_of(
-    timestamp=INT, arrived_at=DATETIME, fix_id=BIGINT, satlatitude=DOUBLE, satlongitude=DOUBLE, satid=BIGINT
+    timestamp=INT, arrived_at=DATETIME, **_FIX_ID, satlatitude=DOUBLE, satlongitude=DOUBLE, satid=BIGINT
 )
 
-SPEEDS = struct_of(fix_id=BIGINT, satid=BIGINT, timestamp=INT, speed_km_s=DOUBLE)
-FIRST_ARRIVALS = struct_of(satid=BIGINT, timestamp=INT, fix_id=BIGINT, arrived_at=DATETIME, **_DETAILS)
+SPEEDS = struct_of(**_FIX_ID, satid=BIGINT, timestamp=INT, speed_km_s=DOUBLE)
+FIRST_ARRIVALS = struct_of(satid=BIGINT, timestamp=INT, **_FIX_ID, arrived_at=DATETIME, **_DETAILS)
 LATEST_POSITIONS = TableDefinition(
-    struct_of(satid=BIGINT, fix_id=BIGINT, timestamp=INT, **_DETAILS, fixes_seen=BIGINT), key=("satid",)
+    struct_of(satid=BIGINT, **_FIX_ID, timestamp=INT, **_DETAILS, fixes_seen=BIGINT), key=("satid",)
 )
 
 
@@ -62,7 +61,7 @@ def start_continuous_speed(feed: DataFrame, speeds: CommitFolder, progress: Prog
             newest = rows.where(is_located).groupBy("satid").agg(F.max(candidate).alias("newest"))
             state.save(newest.select("newest.*"), load_id)
 
-    return start_batches(feed, derive_speeds, progress)
+    return start_batches(with_position_index(feed), derive_speeds, progress)
 
 
 def start_deduplication(
@@ -72,26 +71,29 @@ def start_deduplication(
 
     An aggregation is used rather than ``dropDuplicates``, which keeps an arbitrary row of a batch and
     does not combine repeats before its shuffle. In a stream ``current_timestamp`` is fixed per batch,
-    even across retries, so it tells whether a key's first row belongs to the batch at hand.
+    even across retries, so a key is new as long as it has met only one such stamp, whichever way the clock ran.
     """
-    has_key = F.col("satid").isNotNull() & F.col("timestamp").isNotNull()
+    feed, has_key = with_position_index(feed), F.col("satid").isNotNull() & F.col("timestamp").isNotNull()
     firsts = (
         on_time(feed.where(has_key))
         .withColumn("batch", F.current_timestamp())
         .groupBy("event_time", "satid")
-        .agg(F.min(F.struct("batch", *ARRIVAL_ORDER, "timestamp", *_DETAILS)).alias("first"))
-        .where(F.col("first.batch") == F.current_timestamp())
+        .agg(
+            F.min(F.struct(*ARRIVAL_ORDER, "timestamp", *_DETAILS)).alias("first"),
+            (F.min("batch") == F.max("batch")).alias("is_new"),
+        )
+        .where("is_new")
         .select("satid", "first.*")
-        .select(*FEED.names, F.lit(True).alias("passes"))
+        .select(*FIRST_ARRIVALS.names, F.lit(True).alias("passes"))
     )
-    others = feed.where(~has_key | is_late()).select(*FEED.names, F.lit(False).alias("passes"))
+    others = feed.where(~has_key | is_late()).select(*FIRST_ARRIVALS.names, F.lit(False).alias("passes"))
 
     def route(rows: DataFrame, load_id: str) -> None:
         with cached(rows):
             # Spark saves its state only if the batch is read, even when both outputs have it already.
             rows.count()
             passed.append_once(rows.where("passes").select(FIRST_ARRIVALS.names), load_id)
-            set_aside.append_once(rows.where("NOT passes").select(FEED.names), load_id)
+            set_aside.append_once(rows.where("NOT passes").select(FIRST_ARRIVALS.names), load_id)
 
     return start_batches(firsts.unionByName(others), route, progress, mode="update")
 
@@ -99,7 +101,8 @@ def start_deduplication(
 def start_latest_positions(feed: DataFrame, table: ParquetTable, progress: Progress) -> StreamingQuery:
     """Keep each satellite's newest located row in a table; late rows are counted but never move it back."""
     latest = (
-        feed.dropna(subset=_LOCATION)
+        with_position_index(feed)
+        .dropna(subset=_LOCATION)
         .groupBy("satid")
         .agg(
             F.max(F.struct("timestamp", *ARRIVAL_ORDER, *_DETAILS)).alias("newest"),
@@ -115,7 +118,7 @@ def stream_stateful_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay.by_arrival(read_table(spark, data_dir, "position_feed"))
     speeds = CommitFolder(spark, f"{replay.workspace}/speeds")
     replay.play_with_restart(lambda: start_continuous_speed(replay.stream(), speeds, replay.progress))
-    return speeds.read(SPEEDS)
+    return speeds.read(SPEEDS).drop("position_index")
 
 
 def stream_deduplicate_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +127,7 @@ def stream_deduplicate_positions(spark: SparkSession, data_dir: str) -> DataFram
     passed = CommitFolder(spark, f"{replay.workspace}/passed")
     set_aside = CommitFolder(spark, f"{replay.workspace}/set_aside")
     replay.play_with_restart(lambda: start_deduplication(replay.stream(), passed, set_aside, replay.progress))
-    return passed.read(FIRST_ARRIVALS)
+    return passed.read(FIRST_ARRIVALS).drop("position_index")
 
 
 def stream_latest_position(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,4 +135,4 @@ def stream_latest_position(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay.by_arrival(read_table(spark, data_dir, "position_feed"))
     table = ParquetTable(spark, f"{replay.workspace}/latest_positions", LATEST_POSITIONS)
     replay.play(start_latest_positions(replay.stream(), table, replay.progress))
-    return table.read()
+    return table.read().drop("position_index")

@@ -1,23 +1,24 @@
 """Live jobs that keep statistics current, without waiting for the batch job."""
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orbitrail.functions.utc import utc_date, utc_datetime
-from orbitrail.operators.envelopes import MESSAGE_ORDER, flatten_messages
+from orbitrail.operators.envelopes import ARRIVAL_ORDER, feed_of, with_position_index
 from orbitrail.operators.figures import is_servable, merged_figures, position_figures
 from orbitrail.operators.speed import with_batch_speed
-from orbitrail.schemas import BIGINT, DATE, DATETIME, DOUBLE, FIGURE_FIELDS, TableDefinition, struct_of
+from orbitrail.schemas import BIGINT, DATE, DATETIME, DOUBLE, FIGURE_FIELDS, STRING, TableDefinition, struct_of
 from orbitrail.sources.capture import read_table
+from orbitrail.sources.commits import CommitFolder
 from orbitrail.sources.keyed_table import ParquetTable
 from orbitrail.sources.workspace import cached
 from orbitrail.streaming.batches import Progress, accumulate, start_batches
-from orbitrail.streaming.lateness import count_late_rows, on_time
+from orbitrail.streaming.lateness import is_late, on_time
 from orbitrail.streaming.replay import Replay
+from orbitrail.streaming.windows import WindowedQuery
 
 log = logging.getLogger(__name__)
 
@@ -34,12 +35,16 @@ WINDOW_STATS = TableDefinition(
     ),
     key=("satid", "window_start"),
 )
+LATE_COUNTS = struct_of(load_id=STRING, late_rows=BIGINT)
 
 
-def start_window_stats(feed: DataFrame, table: ParquetTable, progress: Progress) -> StreamingQuery:
+def start_window_stats(
+    feed: DataFrame, table: ParquetTable, late_counts: CommitFolder, progress: Progress
+) -> StreamingQuery:
     """Keep altitude and shadow figures per satellite for ten-minute windows that start every five.
 
-    Open windows are upserted as they change, and forgotten once only late rows could reach them.
+    Open windows are upserted as they change, and forgotten once only late rows could reach them. Each batch
+    that turns late rows away logs their number and records it in ``late_counts``.
     """
     windows = (
         on_time(feed)
@@ -54,20 +59,33 @@ def start_window_stats(feed: DataFrame, table: ParquetTable, progress: Progress)
         )
         .withColumn("window_start", utc_datetime(F.unix_seconds("window.start")))
     )
-    return start_batches(windows, table.upsert, progress, mode="update")
+    late = feed.where(is_late()).select(F.lit(True).alias("is_late"))
 
+    def record(rows: DataFrame, load_id: str) -> None:
+        with cached(rows):
+            table.upsert(rows.where(F.col("is_late").isNull()), load_id)
+            if late_rows := rows.where("is_late").count():
+                log.info("load %s: %d rows came too late for their windows", load_id, late_rows)
+                count = {"load_id": F.lit(load_id), "late_rows": F.lit(late_rows)}
+                late_counts.append_once(late_counts.spark.range(1).withColumns(count).to(LATE_COUNTS), load_id)
 
-def start_daily_stats(
-    feed: DataFrame, table: ParquetTable, progress: Progress, tie_breakers: Sequence[str] = ("fix_id",)
-) -> StreamingQuery:
+    return start_batches(windows.unionByName(late, allowMissingColumns=True), record, progress, mode="update")
+
+
+def count_late_rows(late_counts: CommitFolder) -> int:
+    """How many rows all runs of :func:`start_window_stats` have turned away so far."""
+    return late_counts.read(LATE_COUNTS).agg(F.zeroifnull(F.sum("late_rows"))).first()[0]
+
+
+def start_daily_stats(feed: DataFrame, table: ParquetTable, progress: Progress) -> WindowedQuery:
     """Keep daily statistics current, with the speeds that ingest derives; a late row updates its own day."""
 
-    def add_batch(positions: DataFrame, load_id: str) -> None:
-        with cached(positions):
-            served = with_batch_speed(positions, tie_breakers).where(is_servable())
-            accumulate(table, served.groupBy("satid", "day").agg(*position_figures()), merged_figures(), load_id)
+    def add_windows(positions: DataFrame, load_id: str, may_be_repeat: bool) -> None:
+        served = with_batch_speed(positions, ARRIVAL_ORDER[1:]).where(is_servable())
+        days = served.groupBy("satid", utc_date("timestamp").alias("day"))
+        accumulate(table, days.agg(*position_figures()), merged_figures(), load_id)
 
-    return start_batches(feed.withColumn("day", utc_date("timestamp")), add_batch, progress)
+    return WindowedQuery(with_position_index(feed).drop("satname", "eclipsed"), add_windows, progress)
 
 
 def stream_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,9 +93,9 @@ def stream_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = read_table(spark, data_dir, "position_feed")
     replay = Replay.by_arrival(feed.select("arrived_at", "satid", "timestamp", "sataltitude", "eclipsed"))
     table = ParquetTable(spark, f"{replay.workspace}/window_stats", WINDOW_STATS)
-    query = start_window_stats(replay.stream(), table, replay.progress)
-    replay.play(query)
-    log.info("%d rows came too late for their windows", count_late_rows(query))
+    late_counts = CommitFolder(spark, f"{replay.workspace}/late_counts")
+    replay.play(start_window_stats(replay.stream(), table, late_counts, replay.progress))
+    log.info("%d rows came too late for their windows", count_late_rows(late_counts))
     return table.read()
 
 
@@ -85,5 +103,5 @@ def stream_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the topic into a live table of daily statistics."""
     replay = Replay.by_arrival(read_table(spark, data_dir, "topic_messages"))
     table = ParquetTable(spark, f"{replay.workspace}/daily_stats", LIVE_DAILY_STATS)
-    replay.play(start_daily_stats(flatten_messages(replay.stream()), table, replay.progress, MESSAGE_ORDER))
+    replay.play(start_daily_stats(feed_of(replay.stream()), table, replay.progress))
     return table.read()

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orbitrail.functions.utc import BATCH_S, epoch_seconds, utc_datetime
+from orbitrail.functions.utc import epoch_seconds, utc_datetime
 from orbitrail.operators.joins import broadcast_if_small
 from orbitrail.session import shuffle_partitions
 from orbitrail.sources import files
@@ -15,30 +15,31 @@ from orbitrail.sources.parquet import writer_for
 from orbitrail.sources.topic import FolderTopic, stream_folder
 from orbitrail.sources.workspace import new_workspace
 from orbitrail.streaming.batches import Progress
+from orbitrail.streaming.windows import WindowedQuery
 
 # A large table is cut into more deliveries, so that a micro-batch and its state fit the cluster.
-# The most stays below the hundred batches whose progress a query remembers.
 MIN_DELIVERIES = 3
-MAX_DELIVERIES = 96
 ROWS_PER_PARTITION = 500_000
 
 
 def even_cuts(rows: DataFrame, at_least: int = MIN_DELIVERIES) -> list[int]:
-    """Epoch seconds of arrival that cut the rows into ``at_least`` parts of about equal size, between batches."""
-    shares = [step / MAX_DELIVERIES for step in range(MAX_DELIVERIES)]
-    quantiles = F.expr(f"percentile_approx(arrived_at, array({', '.join(map(str, shares))}), {2 * MAX_DELIVERIES})")
-    total, seconds = rows.agg(F.count("*"), F.transform(quantiles, epoch_seconds)).first()
-    if not total:
+    """Epoch seconds of arrival that cut the rows into parts of about equal and bounded size, ``at_least`` of them."""
+    total = rows.count()
+    parts = max(at_least, math.ceil(total / (ROWS_PER_PARTITION * shuffle_partitions(rows.sparkSession))))
+    if not total or parts == 1:
         return []
-    needed = math.ceil(total / (ROWS_PER_PARTITION * shuffle_partitions(rows.sparkSession)))
-    parts = min(max(needed, at_least), MAX_DELIVERIES)
-    return [seconds[part * MAX_DELIVERIES // parts] // BATCH_S * BATCH_S for part in range(1, parts)]
+    shares = ", ".join(f"{part / parts}D" for part in range(1, parts))
+    quantiles = F.expr(f"percentile_approx(arrived_at, array({shares}), {100 * parts})")
+    return rows.agg(F.transform(quantiles, epoch_seconds)).first()[0]
 
 
-def _cuts_passed(cuts: Sequence[int]) -> Column:
-    """The number of the first cut that lies after the row's arrival."""
-    before = (F.when(F.col("arrived_at") < utc_datetime(F.lit(cut)), number) for number, cut in enumerate(cuts))
-    return F.coalesce(*before, F.lit(len(cuts)))
+def _cuts_passed(cuts: Sequence[int], first: int = 0) -> Column:
+    """The number of the first cut that lies after the row's arrival, by binary search."""
+    if not cuts:
+        return F.lit(first)
+    middle = len(cuts) // 2
+    earlier, later = _cuts_passed(cuts[:middle], first), _cuts_passed(cuts[middle + 1 :], first + middle + 1)
+    return F.when(F.col("arrived_at") < utc_datetime(F.lit(cuts[middle])), earlier).otherwise(later)
 
 
 class Replay:
@@ -52,7 +53,7 @@ class Replay:
         """``rows`` carry the number of their delivery in an extra column ``delivery``."""
         self.spark = rows.sparkSession
         self.workspace = new_workspace(self.spark, "replay")
-        self.progress = Progress(f"{self.workspace}/checkpoint", trigger_s=0)
+        self.progress = Progress(f"{self.workspace}/checkpoint", trigger_s=0, quiet_s=None)
         self._schema = rows.drop("delivery").schema
         self._live = f"{self.workspace}/live"
         files.make_folder(self.spark, self._live)
@@ -68,11 +69,11 @@ class Replay:
     @classmethod
     def by_offset(cls, messages: DataFrame) -> "Replay":
         """Deliver as a consumer fetches: of each partition, all up to the greatest offset that has arrived."""
-        offset, cuts = F.col("msg_offset"), even_cuts(messages)
-        ends = F.array(*(F.max(F.when(epoch_seconds("arrived_at") < cut, offset)) for cut in cuts))
-        fetched = broadcast_if_small(messages.groupBy("topic_partition").agg(ends.alias("ends")))
-        within = (F.when(offset <= F.col("ends")[number], number) for number in range(len(cuts)))
-        delivery = F.coalesce(*within, F.lit(len(cuts))).alias("delivery")
+        arrivals = messages.groupBy("topic_partition", _cuts_passed(even_cuts(messages)).alias("delivery"))
+        ends = arrivals.agg(F.max("msg_offset").alias("offset")).groupBy("topic_partition")
+        fetched = broadcast_if_small(ends.agg(F.collect_list(F.struct("delivery", "offset")).alias("ends")))
+        reaching = F.filter("ends", lambda end: F.col("msg_offset") <= end.offset)
+        delivery = F.array_min(reaching["delivery"]).alias("delivery")
         return cls(messages.join(fetched, "topic_partition").select(*messages.columns, delivery))
 
     def stream(self) -> DataFrame:
@@ -81,20 +82,25 @@ class Replay:
 
     def topic(self) -> FolderTopic:
         """The released rows as a topic, if they are messages."""
-        return FolderTopic(self.spark, self._live)
+        return FolderTopic(self.spark, self._live, partition_bytes=None)
 
     def release(self, through: int | None = None) -> None:
         """Release the waiting deliveries up to number ``through``, or all, at once."""
         for number in self._due(through):
             files.move(self.spark, self._waiting.pop(number), f"{self._live}/delivery-{number}")
 
-    def play(self, query: StreamingQuery, through: int | None = None) -> None:
-        """Let a query process the deliveries up to number ``through``, or all, one at a time; then stop it."""
+    def play(self, query: StreamingQuery | WindowedQuery, through: int | None = None, complete: bool = False) -> None:
+        """Let a query process the deliveries up to number ``through``, or all, one at a time; then stop it.
+
+        Its open windows are closed at the end of the recording, or if the caller knows them to be ``complete``.
+        """
         try:
             query.processAllAvailable()
             for number in self._due(through):
                 self.release(number)
                 query.processAllAvailable()
+            if isinstance(query, WindowedQuery) and (complete or not self._waiting):
+                query.end_input()
         finally:
             query.stop()
 

@@ -1,22 +1,45 @@
 """The ingest job while it is stopped, failed and restarted."""
 
+import logging
+import time
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from orbitrail.operators.envelopes import feed_of
 from orbitrail.schemas import MESSAGES
+from orbitrail.session import setting
+from orbitrail.sources import topic
 from orbitrail.sources.archive import HourlyArchive
 from orbitrail.sources.topic import FolderTopic, StartPosition
 from orbitrail.streaming.batches import Progress
-from orbitrail.streaming.drills import Fault, FaultyTable, ingest_through_faults
-from orbitrail.streaming.ingest import new_outputs, start_ingest
+from orbitrail.streaming.drills import Fault, FaultyTable, ingest_through_faults, stream_restart_resume
+from orbitrail.streaming.ingest import new_outputs, polls_to_daily_stats, start_ingest
+from orbitrail.streaming.jobs import LiveJob
 from orbitrail.streaming.replay import Replay
+from tests.comparison import assert_same_rows, stated
 from tests.rows import DAY, NEW_YEAR, data_files, envelope, fix, frame, make_unreadable, message, rows_of
 
 
-def reply(message_id, arrived_after_s, seconds, name="ALPHA"):
+def reply(message_id, arrived_after_s, seconds, name="ALPHA", **record):
     """A message with satellite 1 at the given seconds after New Year."""
-    fixes = [fix(1, None if second is None else NEW_YEAR + second, satname=name) for second in seconds]
-    return message(message_id, NEW_YEAR + arrived_after_s, envelope(fixes))
+    fixes = [
+        fix(1, None if second is None else NEW_YEAR + second, 0.0, (second or 0) ** 2 % 90, satname=name)
+        for second in seconds
+    ]
+    return message(message_id, NEW_YEAR + arrived_after_s, envelope(fixes), **record)
+
+
+def finish(query, ends):
+    query.awaitTermination()
+    if ends:
+        query.end_input()
+
+
+class BreakingArchive(HourlyArchive):
+    def append(self, rows):
+        super().append(rows.where("position_index < 3"))
+        raise OSError("made-up failure halfway through a write")
 
 
 class Job:
@@ -30,10 +53,18 @@ class Job:
     def publish(self, *messages):
         self.topic.publish(frame(self.spark, MESSAGES, list(messages)))
 
-    def run(self, start=StartPosition.EARLIEST, archive=None, checkpoint="checkpoint"):
+    def run(self, start=StartPosition.EARLIEST, archive=None, checkpoint="checkpoint", ends=True):
         own_archive, positions = new_outputs(self.spark, f"{self.folder}/outputs")
         progress = Progress(f"{self.folder}/{checkpoint}", trigger_s=None)
-        start_ingest(self.topic, archive or own_archive, positions, progress, start).awaitTermination()
+        finish(start_ingest(self.topic, archive or own_archive, positions, progress, start), ends)
+
+    def run_live_statistics(self, ends=True):
+        progress = Progress(f"{self.folder}/live-checkpoint", trigger_s=None)
+        feed = feed_of(self.topic.stream(StartPosition.EARLIEST, progress.checkpoint))
+        finish(LiveJob.DAILY_STATS.start(feed, f"{self.folder}/live", progress), ends)
+
+    def outputs(self):
+        return self.archive.read(), self.positions.read(), LiveJob.DAILY_STATS.read(self.spark, f"{self.folder}/live")
 
     def archived_seconds(self):
         return [second and second - NEW_YEAR for (second,) in rows_of(self.archive.read(), "timestamp")]
@@ -64,12 +95,7 @@ def test_a_batch_without_positions_and_a_start_without_messages_write_nothing(jo
 
 
 def test_an_archive_write_that_broke_off_is_completed_and_not_doubled(job):
-    class BreakingArchive(HourlyArchive):
-        def append(self, rows):
-            super().append(rows.where("position_index < 3"))
-            raise OSError("made-up failure halfway through a write")
-
-    job.publish(reply(1, 0, [None, -DAY, 0, 0, 1, None]))
+    job.publish(reply(1, 0, [None, -DAY, 0, 0, 1, None]), message(2, NEW_YEAR + 60, None))
     with pytest.raises(StreamingQueryException, match="halfway"):
         job.run(archive=BreakingArchive(job.spark, job.archive.path))
     assert job.archived_seconds() == [None, -DAY, 0]
@@ -78,6 +104,62 @@ def test_an_archive_write_that_broke_off_is_completed_and_not_doubled(job):
     assert rows_of(job.positions.read(), "timestamp") == [(NEW_YEAR,), (NEW_YEAR + 1,)]
 
 
+def test_a_closing_that_broke_off_is_completed_before_later_messages(job):
+    job.publish(reply(1, 0, range(5)))
+    with pytest.raises(OSError, match="halfway"):
+        job.run(archive=BreakingArchive(job.spark, job.archive.path))
+    job.publish(reply(2, 90, [7]))
+    job.run()
+    assert job.archived_seconds() == [0, 1, 2, 3, 4, 7]
+
+
+def test_cuts_and_restarts_inside_a_window_change_no_output(spark, tmp_path):
+    # The second message has earlier timestamps than the first. One partition runs ahead before the fifth comes.
+    deliveries = [
+        [reply(1, 1, [10, 11])],
+        [reply(2, 20, [5, 6])],
+        [reply(3, 25, [12]), reply(4, 100, [20, 21], topic_partition=1)],
+        [reply(5, 29, [8])],
+    ]
+    cut, uncut = Job(spark, tmp_path / "cut"), Job(spark, tmp_path / "uncut")
+    for job, runs in ((cut, deliveries), (uncut, [sum(deliveries, [])])):
+        for messages in runs:
+            job.publish(*messages)
+            job.run(ends=messages is runs[-1])
+            job.run_live_statistics(ends=messages is runs[-1])
+    assert rows_of(cut.positions.read(), "timestamp") == [(NEW_YEAR + second,) for second in (6, 8, 10, 11, 12, 21)]
+    for one, other in zip(cut.outputs(), uncut.outputs()):
+        assert_same_rows(one.toArrow(), other.toArrow())
+
+
+def test_a_window_closes_while_the_topic_is_quiet(job):
+    job.publish(reply(1, 1, [0, 1]))
+    progress = Progress(f"{job.folder}/checkpoint", trigger_s=1, quiet_s=1)
+    query = start_ingest(job.topic, job.archive, job.positions, progress, StartPosition.EARLIEST)
+    deadline = time.monotonic() + 120
+    while not job.positions.exists() and time.monotonic() < deadline:
+        time.sleep(0.2)
+    query.stop()
+    assert job.archived_seconds() == [0, 1]
+    job.run()
+    assert job.archived_seconds() == [0, 1]
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches_with_the_same_result(spark, awkward_capture, monkeypatch, caplog):
+    caplog.set_level(logging.INFO, logger="orbitrail")
+    monkeypatch.setattr(topic, "MESSAGES_PER_FILE", 80)
+    statistics = polls_to_daily_stats(spark, awkward_capture, partition_bytes=1)
+    assert caplog.text.count("is written") > 3
+    assert_same_rows(statistics.toArrow(), stated("polls_to_daily_stats", awkward_capture))
+
+
+def test_runs_are_told_apart_however_little_progress_spark_remembers(spark, awkward_capture, monkeypatch):
+    monkeypatch.setattr("orbitrail.streaming.replay.ROWS_PER_PARTITION", 12)
+    with setting(spark, "spark.sql.streaming.numRecentProgressUpdates", "2"):
+        runs = stream_restart_resume(spark, awkward_capture)
+    assert_same_rows(runs.toArrow(), stated("stream_restart_resume", awkward_capture))
+
+
 def test_a_new_checkpoint_is_not_taken_for_a_repeat(job):
     job.publish(reply(1, 0, [0]))
     job.run()

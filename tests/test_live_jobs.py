@@ -1,5 +1,7 @@
 """The live jobs give the same result however the stream is cut, survive a crash, and forget what they can."""
 
+from datetime import date
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -7,24 +9,27 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from orbitrail.functions.utc import utc_datetime
 from orbitrail.operators.envelopes import feed_of
-from orbitrail.schemas import FEED
+from orbitrail.schemas import DAILY_STATS, FEED, MESSAGES
+from orbitrail.session import setting
 from orbitrail.sources.capture import read_table
 from orbitrail.sources.commits import CommitFolder
+from orbitrail.sources.keyed_table import ParquetTable
 from orbitrail.sources.topic import StartPosition
+from orbitrail.sources.workspace import new_workspace
 from orbitrail.streaming.alerts import RECENT_POINTS
 from orbitrail.streaming.batches import CarriedState
 from orbitrail.streaming.ingest import new_outputs, start_ingest
 from orbitrail.streaming.jobs import LiveJob
-from orbitrail.streaming.lateness import count_late_rows
+from orbitrail.streaming.live_statistics import count_late_rows
 from orbitrail.streaming.lost_offsets import LOST_RANGES
 from orbitrail.streaming.replay import Replay, even_cuts
 from tests.awkward import LIVE_MIDNIGHT
 from tests.comparison import assert_same_rows, stated
-from tests.rows import DAY, NEW_YEAR, fix, frame, moment, rows_of
+from tests.rows import DAY, NEW_YEAR, envelope, fix, frame, message, moment, rows_of
 from tests.together import run_selected
 
-# These fall where the awkward capture is busiest, and between rows that only make sense together.
-CUTS = [LIVE_MIDNIGHT - 390, LIVE_MIDNIGHT, LIVE_MIDNIGHT + 30, LIVE_MIDNIGHT + 600]
+# These fall where the awkward capture is busiest, in and between windows whose rows only make sense together.
+CUTS = [LIVE_MIDNIGHT - 390, LIVE_MIDNIGHT - 4, LIVE_MIDNIGHT, LIVE_MIDNIGHT + 30, LIVE_MIDNIGHT + 600]
 CRASHING_BATCH = 2
 
 # The statement that says what each job must end up with.
@@ -73,9 +78,10 @@ def play_through_the_crash(replay, start_job):
 
 @pytest.fixture(scope="module")
 def results_after_a_crash(request, spark, awkward_capture):
-    messages, feed, statistics = (
+    messages, feed, stored = (
         read_table(spark, awkward_capture, table) for table in ("topic_messages", "position_feed", "served_daily_stats")
     )
+    statistics = ParquetTable.holding(stored, new_workspace(spark, "statistics"), DAILY_STATS)
 
     def ingest(replay):
         archive, _ = new_outputs(spark, replay.workspace)
@@ -92,7 +98,7 @@ def results_after_a_crash(request, spark, awkward_capture):
             return ingest(Replay.by_arrival(messages, CUTS))[name]
         replay = Replay.by_arrival(feed_of(messages) if name == "stream_daily_stats" else feed, CUTS)
         play_through_the_crash(replay, lambda: start(JOBS[name], replay, statistics))
-        return output_of(JOBS[name], replay)
+        return output_of(JOBS[name], replay).drop("position_index")
 
     with pytest.MonkeyPatch.context() as patch:
         crash_once_before_progress_is_recorded(patch)
@@ -126,12 +132,51 @@ def test_state_is_forgotten_once_only_late_rows_could_reach_it(spark, job, keys_
 
 def test_a_row_from_the_future_makes_no_other_late_and_late_rows_are_set_aside(spark):
     replay = feed_replay(spark, [(1, DAY, 0)], [(2, 0, 1)], [(3, 0, 600), (2, 0, 600), (4, 0, 601), (None, 601, 601)])
-    query = start(LiveJob.DEDUPLICATION, replay)
-    replay.play(query)
+    replay.play(start(LiveJob.DEDUPLICATION, replay))
     set_aside = CommitFolder(spark, f"{replay.workspace}/output/set_aside").read(FEED)
     assert rows_of(output_of(LiveJob.DEDUPLICATION, replay), "satid", "fix_id") == [(1, 0), (2, 1), (3, 2)]
     assert rows_of(set_aside, "satid") == [(None,), (4,)]
-    assert count_late_rows(query) == 1
+
+
+def test_a_key_is_passed_once_even_if_an_earlier_arrival_comes_in_a_later_batch(spark):
+    replay = feed_replay(spark, [(1, 0, 9), (1, 0, 8)], [(1, 0, 3)])
+    replay.play(start(LiveJob.DEDUPLICATION, replay))
+    assert rows_of(output_of(LiveJob.DEDUPLICATION, replay), "satid", "fix_id") == [(1, 1)]
+
+
+def test_late_rows_are_counted_over_all_batches_and_restarts(spark):
+    replay = feed_replay(spark, *([(1, 0, 601 + batch)] * batch + [(2, 601, 601 + batch)] for batch in range(1, 5)))
+    with setting(spark, "spark.sql.streaming.numRecentProgressUpdates", "2"):
+        replay.play_with_restart(lambda: start(LiveJob.WINDOW_STATS, replay))
+    assert count_late_rows(CommitFolder(spark, f"{replay.workspace}/output/late_counts")) == 1 + 2 + 3 + 4
+
+
+def test_a_message_of_thousands_of_positions_keeps_its_order_whatever_its_id(spark):
+    tracks = {2**63 - 2: range(5000), 2**63 - 1: range(5000, 5010)}
+    replies = [
+        message(number, NEW_YEAR, envelope([fix(1, NEW_YEAR + step, 0.0, step / 100) for step in steps]))
+        for number, steps in tracks.items()
+    ]
+    replay = Replay.by_arrival(feed_of(frame(spark, MESSAGES, replies)))
+    replay.play(start(LiveJob.SPEEDS, replay))
+    speeds = output_of(LiveJob.SPEEDS, replay)
+    assert speeds.select("fix_id", "position_index").distinct().count() == 5010
+    assert rows_of(speeds.where("speed_km_s IS NULL"), "timestamp") == [(NEW_YEAR,)]
+
+
+def test_orbit_alerts_follow_the_statistics_as_they_change(spark, tmp_path):
+    def stored_day(day, lowest):
+        row = {"satid": 1, "day": date(2024, 12, day), "min_altitude": lowest, "max_altitude": 410.0}
+        return frame(spark, DAILY_STATS.schema, [row])
+
+    statistics = ParquetTable.holding(stored_day(30, 405.0), str(tmp_path), DAILY_STATS)
+    replay = feed_replay(spark, [(1, 0, 0)], [(1, 1, 1)])
+    replay.release(through=0)
+    query = start(LiveJob.ORBIT_ALERTS, replay, ParquetTable(spark, str(tmp_path), DAILY_STATS))
+    query.processAllAvailable()
+    statistics.upsert(stored_day(31, 401.0))
+    replay.play(query)
+    assert rows_of(output_of(LiveJob.ORBIT_ALERTS, replay), "breaches", "max_excess_m") == [(1, 5000)]
 
 
 def test_positions_that_no_partner_can_reach_are_forgotten(spark):
@@ -152,11 +197,11 @@ def test_a_silence_is_raised_while_it_lasts_outlives_a_straggler_and_is_closed_a
     assert seen == [[], [(moment(NEW_YEAR), None)], [(moment(NEW_YEAR), moment(NEW_YEAR + 400))]]
 
 
-@pytest.mark.parametrize(("rows", "deliveries"), [(0, 1), (10_000, 3), (20_000_000, 5)])
-def test_a_larger_table_is_replayed_in_more_deliveries_and_no_batch_is_cut(spark, rows, deliveries):
+@pytest.mark.parametrize(("rows", "deliveries"), [(0, 1), (1000, 3), (4000, 5), (240_000, 300)])
+def test_a_larger_table_is_replayed_in_more_deliveries_without_limit(spark, monkeypatch, rows, deliveries):
+    monkeypatch.setattr("orbitrail.streaming.replay.ROWS_PER_PARTITION", 100)
     cuts = even_cuts(spark.range(rows).select(utc_datetime(NEW_YEAR + F.col("id") % 9973).alias("arrived_at")))
     assert len(set(cuts)) + 1 == deliveries
-    assert all(cut % 30 == 0 for cut in cuts)
 
 
 def test_one_arrival_from_long_ago_does_not_upset_the_deliveries(spark):
