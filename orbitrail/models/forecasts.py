@@ -1,17 +1,20 @@
 """What the fitted orbits say about the coming hours: passes over ground sites, and near misses."""
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orbitrail.functions.geometry import ESCAPE_SPEED_KM_S, Vector, clamp, elapsed_s, place_of
-from orbitrail.functions.utc import DAY_S, HOUR_S
-from orbitrail.models.motion import motion_samples
-from orbitrail.models.orbits import latest_orbits, predicted_place, spread_orbits
+from orbitrail.functions.geometry import ESCAPE_SPEED_KM_S, Vector, clamp, place_of
+from orbitrail.functions.utc import HOUR_S
+from orbitrail.models.motion import EARTH_SPIN, orbit_points
+from orbitrail.models.orbits import fit_orbits, predicted_place, spread_orbits
 from orbitrail.operators.projections import with_computed_once
 from orbitrail.operators.proximity import CLOSE_KM, close_pairs
 from orbitrail.operators.runs import Measure, Runs
 from orbitrail.operators.slices import in_day_slices
-from orbitrail.plans.encounters.ground import elevation_degrees, find_sightings
+from orbitrail.plans.encounters.ground import MIN_ELEVATION, elevation_degrees, find_sightings
 from orbitrail.schemas import PLACE
 from orbitrail.sources.capture import read_table
 from orbitrail.sources.workspace import checkpointed
@@ -19,47 +22,87 @@ from orbitrail.sources.workspace import checkpointed
 # A little more than one revolution of most low satellites.
 HORIZON_S = 2 * HOUR_S
 
-# A pass lasts minutes. For near misses a finer step pays off, since it narrows the search around each satellite.
+# The steps at which the coming time is screened. They decide how the work is split, not what is found.
 PASS_STEP_S = 60
 CONJUNCTION_STEP_S = 15
 
-# A satellite that has not been seen for longer is left out of forecasts, since it may have maneuvered.
-MAX_ORBIT_AGE_S = 7 * DAY_S
+# What tells how far a forecast can be trusted.
+_TRUST = ["orbit_age_s", "underdetermined"]
+
 
+def archive_end(points: DataFrame) -> int:
+    """The newest sighting, if another satellite was seen within the hour before it, and else that other's.
 
-def coming_seconds(orbits: DataFrame, step_s: int, horizon_s: int = HORIZON_S) -> range:
-    """The multiples of ``step_s`` in the ``horizon_s`` after the newest orbit's epoch."""
-    newest = orbits.agg(F.max("epoch_ts")).first()[0] or 0
-    start = (newest // step_s + 1) * step_s
-    return range(start, start + horizon_s, step_s)
+    So one satellite with misdated positions cannot carry the forecast away from the rest of the fleet.
+    """
+    seen = points.groupBy("satid").agg(F.max("timestamp").alias("last_ts"))
+    newest = [row.last_ts for row in seen.orderBy(F.desc("last_ts")).take(2)] or [0]
+    return newest[0] if newest[0] - newest[-1] <= HOUR_S else newest[-1]
 
 
-def predict_tracks(orbits: DataFrame, seconds: range) -> DataFrame:
-    """Each recent enough orbit at each of the ``seconds``: its ``timestamp``, ``place_km`` and place."""
-    ticks = F.sequence(F.lit(seconds.start).cast("long"), F.lit(seconds[-1]), F.lit(seconds.step))
+def _at_seconds(orbits: DataFrame, seconds: Column) -> DataFrame:
+    """Each orbit at each of an array of seconds: its ``timestamp``, ``place_km`` and place."""
     return (
-        spread_orbits(orbits.where(F.col("epoch_ts") >= seconds.start - MAX_ORBIT_AGE_S))
-        .withColumn("timestamp", F.explode(ticks))
+        orbits.withColumn("timestamp", F.explode(seconds))
         .withColumn("place_km", predicted_place(F.col("timestamp")))
         .transform(with_computed_once, place_of(Vector.of("place_km")))
     )
 
 
+def predict_tracks(orbits: DataFrame, seconds: range) -> DataFrame:
+    """Every orbit, however old, in the middle of each step of the ``seconds``, which begins at ``step_start``.
+
+    ``orbit_age_s`` is how long the satellite will have gone unseen when they start.
+    """
+    first, last = (F.lit(start + seconds.step // 2).cast("long") for start in (seconds[0], seconds[-1]))
+    tracks = _at_seconds(_aged(orbits, seconds), F.sequence(first, last, F.lit(seconds.step)))
+    return tracks.withColumn("step_start", F.col("timestamp") - seconds.step // 2)
+
+
+def _aged(orbits: DataFrame, seconds: range) -> DataFrame:
+    return spread_orbits(orbits).withColumn("orbit_age_s", seconds.start - F.col("last_ts").cast("long"))
+
+
 def forecast_passes(orbits: DataFrame, observers: DataFrame, seconds: range) -> DataFrame:
-    """Each stretch of the ``seconds`` in which a satellite will stand well above a site's horizon."""
-    points = predict_tracks(orbits, seconds).select("satid", "timestamp", *PLACE)
+    """Each stretch from the start of the ``seconds`` to their stop in which a satellite stands well above a site.
+
+    A step is screened by its middle, from sites sunk and tilted by as much as a satellite can fly and the Earth can
+    turn in half a step. So no pass is missed, however short. The steps that remain are gone through second by
+    second. Two passes are only told apart if they lie in different steps.
+    """
+    half_step = seconds.step / 2
+    sunk_m = 1000 * ESCAPE_SPEED_KM_S * half_step / math.cos(math.radians(MIN_ELEVATION))
+    screened = find_sightings(
+        predict_tracks(orbits, seconds).select("satid", "step_start", *PLACE),
+        observers.withColumn("altitude_m", F.col("altitude_m") - sunk_m),
+        MIN_ELEVATION - math.degrees(EARTH_SPIN * half_step),
+    )
+    steps = screened.groupBy("satid").agg(F.collect_set("step_start").alias("steps"))
+    promising = _aged(orbits.join(steps, "satid"), seconds).withColumn("step_start", F.explode("steps")).drop("steps")
+    each_second = F.sequence("step_start", F.least(F.col("step_start") + seconds.step, F.lit(seconds.stop)) - 1)
+    points = _at_seconds(promising, each_second).select("satid", *_TRUST, "step_start", "timestamp", *PLACE)
+
+    keys = ["observer_id", "satid", *_TRUST]
+    pieces = find_sightings(points, observers).groupBy(*keys, "step_start").agg(
+        F.min("timestamp").alias("start_ts"),
+        F.max("timestamp").alias("end_ts"),
+        F.struct(F.max("sine").alias("sine"), F.max_by("timestamp", "sine").alias("timestamp")).alias("highest"),
+    )
     passes = Runs(
-        keys=["observer_id", "satid"],
-        continues=lambda earlier, later: elapsed_s(earlier, later) == seconds.step,
-        measures={"peak": Measure(F.max, F.struct("sine", "timestamp"))},
-    ).find(in_day_slices(find_sightings(points, observers)))
+        keys,
+        order=["start_ts"],
+        fields=["end_ts"],
+        continues=lambda earlier, later: later["start_ts"] == earlier["end_ts"] + 1,
+        measures={"peak": Measure(F.max, F.col("highest"))},
+    ).find(in_day_slices(pieces, "start_ts"))
     return passes.select(
         "observer_id",
         "satid",
-        F.col("first.timestamp").alias("start_ts"),
-        F.col("last.timestamp").alias("end_ts"),
+        "first.start_ts",
+        "last.end_ts",
         F.col("peak.timestamp").alias("peak_ts"),
         elevation_degrees(F.col("peak.sine")).alias("peak_elevation"),
+        *_TRUST,
     )
 
 
@@ -75,9 +118,10 @@ def forecast_conjunctions(orbits: DataFrame, seconds: range, within_km: float =
     points = checkpointed(
         predict_tracks(orbits, seconds)
         .withColumn("next_km", predicted_place(F.col("timestamp") + 1))
-        .select("satid", "timestamp", *PLACE, "place_km", velocity.packed().alias("velocity"))
+        .select("satid", "timestamp", *PLACE, *_TRUST, "place_km", velocity.packed().alias("velocity"))
     )
-    screened = close_pairs(points, within_km + 2 * ESCAPE_SPEED_KM_S * half_step, carry=["place_km", "velocity"])
+    reach_km = within_km + 2 * ESCAPE_SPEED_KM_S * half_step
+    screened = close_pairs(points, reach_km, carry=["place_km", "velocity", *_TRUST])
 
     apart = Vector.of("place_km_a").minus(Vector.of("place_km_b"))
     closing = Vector.of("velocity_b").minus(Vector.of("velocity_a"))
@@ -90,24 +134,34 @@ def forecast_conjunctions(orbits: DataFrame, seconds: range, within_km: float =
     until_closest = F.zeroifnull(F.try_divide(apart.dot(closing), closing.dot(closing)))
     return (
         screened.withColumn("wait_s", clamp(until_closest, -half_step, half_step))
-        .groupBy("satid_a", "satid_b")
-        .agg(F.min(encounter).alias("closest"))
-        .select("satid_a", "satid_b", "closest.*")
-        .where(F.col("miss_km") <= within_km)
+        .transform(with_computed_once, {"encounter": encounter})
+        .where(F.col("encounter.miss_km") <= within_km)
+        .groupBy(
+            "satid_a",
+            "satid_b",
+            F.greatest("orbit_age_s_a", "orbit_age_s_b").alias("orbit_age_s"),
+            (F.col("underdetermined_a") | F.col("underdetermined_b")).alias("underdetermined"),
+        )
+        .agg(F.min("encounter").alias("closest"))
+        .select("satid_a", "satid_b", "closest.*", *_TRUST)
     )
 
 
-def _current_orbits(spark: SparkSession, capture: str) -> DataFrame:
-    return checkpointed(latest_orbits(motion_samples(read_table(spark, capture, "position_archive"))))
+def current_orbits(archive: DataFrame, start: datetime | None = None) -> tuple[DataFrame, int]:
+    """Every satellite's orbit as of ``start``, and that second. By default it is the :func:`archive_end`."""
+    points = orbit_points(archive)
+    second = archive_end(points) if start is None else int(start.timestamp())
+    return checkpointed(fit_orbits(points, as_of=second)), second
 
 
-def pass_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The passes over every ground site in the two hours after the archive ends, to plan polls by."""
-    orbits = _current_orbits(spark, data_dir)
-    return forecast_passes(orbits, read_table(spark, data_dir, "observers"), coming_seconds(orbits, PASS_STEP_S))
+def pass_forecast(spark: SparkSession, data_dir: str, start: datetime | None = None) -> DataFrame:
+    """The passes over every ground site in the two hours after the archive ends, or ``start``, to plan polls by."""
+    orbits, second = current_orbits(read_table(spark, data_dir, "position_archive"), start)
+    observers = read_table(spark, data_dir, "observers")
+    return forecast_passes(orbits, observers, range(second, second + HORIZON_S, PASS_STEP_S))
 
 
-def conjunction_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of satellites that will come within 50 km in the two hours after the archive ends."""
-    orbits = _current_orbits(spark, data_dir)
-    return forecast_conjunctions(orbits, coming_seconds(orbits, CONJUNCTION_STEP_S))
+def conjunction_forecast(spark: SparkSession, data_dir: str, start: datetime | None = None) -> DataFrame:
+    """The pairs of satellites that will come within 50 km in the two hours after the archive ends, or ``start``."""
+    orbits, second = current_orbits(read_table(spark, data_dir, "position_archive"), start)
+    return forecast_conjunctions(orbits, range(second, second + HORIZON_S, CONJUNCTION_STEP_S))

@@ -4,6 +4,8 @@ An orbit is a Kepler ellipse that shrinks steadily through drag while its node a
 given by ``PARAMETERS`` at an epoch; times are days since then, angles radians, and places Earth-fixed km.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 
 from orbitrail.functions.geometry import EARTH_RADIUS_KM
@@ -104,19 +106,69 @@ def refine(guess: np.ndarray, arc_of: np.ndarray, days: np.ndarray, places: np.n
     return orbit
 
 
+def usual_miss(miss: np.ndarray, arc_of: np.ndarray) -> np.ndarray:
+    """For each arc, the geometric mean of how far its places are off, which a few jumps hardly move."""
+    log_distance = np.log(np.linalg.norm(miss, axis=0) + _PLACE_ERROR_KM)
+    return np.exp(np.bincount(arc_of, log_distance) / np.bincount(arc_of))
+
+
+def fit_sums(orbit: np.ndarray, usual_km: float, days: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """What some places say about one orbit, as numbers that add up over any parts of an arc.
+
+    They are four totals, and then the weighted normal equations, bordered by the misses.
+    """
+    expected, slopes = _place_and_slopes(orbit[:, None], days)
+    miss = places - expected
+    distance = np.linalg.norm(miss, axis=0) + _PLACE_ERROR_KM
+    weights = _weight((distance / (_OUTLIER_FACTOR * usual_km)) ** 2)
+    bordered = np.concatenate((slopes, miss.T[:, None]), axis=1)
+    equations = np.tensordot(bordered * weights[:, None, None], bordered, axes=([0, 2], [0, 2]))
+    totals = len(days), (distance > _OUTLIER_FACTOR * usual_km).sum(), np.log(distance).sum(), weights.sum()
+    return np.concatenate((totals, equations.ravel()))
+
+
+class Assessment(NamedTuple):
+    """How well an orbit fits all places of its arc, and the orbit to which one Gauss-Newton step leads from it.
+
+    ``fit_error_km`` is the root mean square of the misses, in which outliers count little. ``uncertainty_km`` is
+    how far off a prediction one day ahead may be for lack of places alone.
+    """
+
+    points: int
+    outliers: int
+    usual_km: float
+    fit_error_km: float
+    uncertainty_km: float
+    improved: np.ndarray
+
+
+def assess(orbit: np.ndarray, sums: np.ndarray) -> Assessment:
+    """Solve the total of an arc's :func:`fit_sums`."""
+    (points, outliers, log_distances, weight), identity = sums[:4], np.eye(len(PARAMETERS))
+    equations = sums[4:].reshape(len(PARAMETERS) + 1, -1)
+    normal = equations[:-1, :-1] * (1 + _DAMPING * identity) + identity
+    improved = orbit + _SCALES[:, 0] * np.linalg.solve(normal, equations[:-1, -1])
+    improved[0] = max(improved[0], EARTH_RADIUS_KM)
+    (tomorrow,) = _place_and_slopes(orbit[:, None], np.ones(1))[1]
+    uncertainty = np.sqrt(np.abs(np.trace(tomorrow.T @ np.linalg.solve(normal, tomorrow))))
+    usual, error = np.exp(log_distances / points), np.sqrt(equations[-1, -1] / weight)
+    return Assessment(int(points), int(outliers), usual, error, uncertainty, improved)
+
+
 def _place_and_slopes(orbit: np.ndarray, days: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The places, and how each moves with each parameter, indexed by place, parameter and axis."""
-    place = place_at(orbit, days)
-    nudged = (place_at(orbit + _NUDGE * _SCALES * unit[:, None], days) for unit in np.eye(len(PARAMETERS)))
-    return place, np.stack([(moved - place) / _NUDGE for moved in nudged]).transpose(2, 0, 1)
+    nudges = _NUDGE * _SCALES * np.eye(len(PARAMETERS), len(PARAMETERS) + 1, 1)
+    places = place_at(orbit[:, None] + nudges[:, :, None], days)
+    return places[:, 0], ((places[:, 1:] - places[:, :1]) / _NUDGE).T
 
 
 def _weights(miss: np.ndarray, arc_of: np.ndarray, days: np.ndarray, horizon: float) -> np.ndarray:
     """Places beyond the horizon count less; once there is none, so do those far off the rest of their arc."""
     if np.isfinite(horizon):
-        doubt = (days / horizon) ** 8
-    else:
-        log_distance = np.log(np.linalg.norm(miss, axis=0) + _PLACE_ERROR_KM)
-        usual = (np.bincount(arc_of, log_distance) / np.bincount(arc_of))[arc_of]
-        doubt = (np.exp(log_distance - usual) / _OUTLIER_FACTOR) ** 2
+        return _weight((days / horizon) ** 8)
+    distance = np.linalg.norm(miss, axis=0) + _PLACE_ERROR_KM
+    return _weight((distance / (_OUTLIER_FACTOR * usual_miss(miss, arc_of)[arc_of])) ** 2)
+
+
+def _weight(doubt: np.ndarray) -> np.ndarray:
     return 1 / ((1 + doubt) * _PLACE_ERROR_KM**2)

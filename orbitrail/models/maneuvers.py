@@ -4,48 +4,60 @@ import logging
 from datetime import datetime
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from orbitrail.functions.utc import DAY_S, day_number
-from orbitrail.models.motion import motion_samples
+from orbitrail.models.motion import explicable_km, orbit_points, size_steps, sized_legs
 from orbitrail.models.training import TRAIN_BEFORE, fit_logistic
+from orbitrail.operators.joins import broadcast_if_small
 from orbitrail.sources.capture import read_table
 from orbitrail.sources.workspace import checkpointed
 
 log = logging.getLogger(__name__)
 
 STRETCH = ["satid", "start_ts", "end_ts"]
-FEATURES = ["sharpest_step", "largest_rise", "length"]
+FEATURES = ["sharpest_step", "largest_rise", "trend", "length"]
+
+# No burn changes an orbit's size by this much, so a leg further from the median of its time is a jump or a standstill.
+FAULT_KM = 20
 
 
 def with_features(labels: DataFrame, archive: DataFrame) -> DataFrame:
-    """Describe each stretch by how abruptly the size of the orbit changed within it, and by its length.
+    """Describe each stretch by how the size of the orbit changed within it, and by its length.
 
-    A stretch meets only the motion samples of its own days, at most 288 for each.
+    The ``trend`` runs through all its sound legs, however short it is. The steps, between the medians of five
+    minutes, show what a trend cannot: a burn that a later one undid. Both are in units of what needs no burn.
     """
     start, end = F.col("start_ts"), F.col("end_ts")
-    evidence = (
-        labels.where(start <= end)
-        .select(STRETCH)
+    legs = checkpointed(sized_legs(orbit_points(archive)))
+    seen = legs.groupBy("satid").agg(F.min("day_no").alias("first_day"), F.max("day_no").alias("last_day"))
+    first_day, last_day = F.greatest(day_number(start), "first_day"), F.least(day_number(end), "last_day")
+    days = broadcast_if_small(
+        labels.select(STRETCH)
         .distinct()
-        .withColumn("day_no", F.explode(F.sequence(day_number(start), day_number(end))))
-        .join(motion_samples(archive), ["satid", "day_no"])
-        .where((F.col("previous_ts") >= start) & (F.col("end.timestamp") <= end))
-        .groupBy(STRETCH)
-        .agg(
-            F.max("step_ratio").alias("sharpest_step"),
-            F.max(F.col("step_ratio") * F.signum("step_km")).alias("largest_rise"),
-        )
+        .join(broadcast_if_small(seen), "satid")
+        .where(first_day <= last_day)
+        .select(*STRETCH, F.explode(F.sequence(first_day, last_day)).alias("day_no"))
+    )
+
+    def within(rows: DataFrame, since: str) -> GroupedData:
+        met = rows.join(days, ["satid", "day_no"])
+        return met.where((F.col(since) >= start) & (F.col("end.timestamp") <= end)).groupBy(STRETCH)
+
+    steps = within(size_steps(legs), "previous_ts").agg(
+        F.max("step_ratio").alias("sharpest_step"),
+        F.max(F.col("step_ratio") * F.signum("step_km")).alias("largest_rise"),
     )
-    amounts = {
-        "sharpest_step": F.col("sharpest_step"),
-        "largest_rise": F.col("largest_rise"),
-        "length": (end.cast("long") - start) / DAY_S,
-    }
-    return labels.join(evidence, STRETCH, "left").withColumns(
-        {name: F.log1p(F.greatest(amount, F.lit(0.0))) for name, amount in amounts.items()}
+    second = F.col("end.timestamp").cast("long") - start
+    seconds = F.max(second) - F.min(second)
+    change_km = F.abs(F.regr_slope("size_km", second)) * seconds
+    trends = within(legs.where(F.abs(F.col("size_km") - F.col("median_km")) <= FAULT_KM), "start.timestamp").agg(
+        (change_km / explicable_km(seconds, F.max("off_circle_km"))).alias("trend")
     )
+    described = labels.join(steps, STRETCH, "left").join(trends, STRETCH, "left")
+    described = described.withColumn("length", (end.cast("long") - start) / DAY_S)
+    return described.withColumns({name: F.log1p(F.greatest(name, F.lit(0.0))) for name in FEATURES})
 
 
 def score_stretches(training: DataFrame, stretches: DataFrame) -> DataFrame:

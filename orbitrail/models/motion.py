@@ -1,20 +1,31 @@
-"""Trustworthy samples of how each satellite moves, from which orbits and maneuvers are learned."""
+"""How each satellite moves, from which orbits and maneuvers are learned."""
 
+import logging
 import math
+import time
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orbitrail.functions.geometry import EARTH_RADIUS_KM, central_angle, elapsed_s, orbit_radius
 from orbitrail.functions.utc import DAY_S, period_number
 from orbitrail.operators.points import track_legs, track_points
 from orbitrail.operators.projections import with_computed_once
+from orbitrail.operators.slices import in_day_slices, with_previous_row
+from orbitrail.sources.workspace import checkpointed
+
+log = logging.getLogger(__name__)
 
 # The Earth's gravitational parameter in km^3/s^2, and its rotation against the stars in rad/s.
 EARTH_GRAVITY = 398_600.4418
 EARTH_SPIN = 7.292_115e-5
 
-SAMPLE_S = 300
+# Jumps and standstills last seconds, so the median leg of a period this long is a sound one.
+PERIOD_S = 300
+
+# A clock that was never set counts from 1970. No position service is older than this.
+EARLIEST_TIME = datetime(2000, 1, 1, tzinfo=UTC)
 
 # How far an orbit's size may seem to change without a burn: by noise, by drag over time, and by a
 # share of the distance between radius and size, since precession disturbs it on eccentric orbits.
@@ -23,6 +34,20 @@ _DRAG_KM_PER_DAY = 0.5
 _ECCENTRIC_SHARE = 0.001
 
 
+def orbit_points(archive: DataFrame) -> DataFrame:
+    """All track points whose time is possible: from ``EARLIEST_TIME`` up to a day from now. The rest are reported."""
+    points = checkpointed(track_points(archive))
+    is_possible = F.col("timestamp").between(EARLIEST_TIME.timestamp(), time.time() + DAY_S)
+    if impossible := points.where(~is_possible).count():
+        log.warning("%d points are dated before %d or in the future, and fit no orbit", impossible, EARLIEST_TIME.year)
+    return points.where(is_possible)
+
+
+def explicable_km(seconds: Column, off_circle_km: Column) -> Column:
+    """How far an orbit's size may seem to change in so many seconds without a burn."""
+    return _NOISE_KM + _DRAG_KM_PER_DAY * seconds / DAY_S + _ECCENTRIC_SHARE * off_circle_km
+
+
 def with_orbit_size(legs: DataFrame) -> DataFrame:
     """The legs that fit any orbit at all, with ``size_km``, that orbit's semi-latus rectum.
 
@@ -39,36 +64,31 @@ def with_orbit_size(legs: DataFrame) -> DataFrame:
     return sized.where(F.col("size_km").between(EARTH_RADIUS_KM, 2 * radius))
 
 
-def motion_samples(archive: DataFrame) -> DataFrame:
-    """Per satellite and five minutes, the leg from ``start`` to ``end`` whose ``size_km`` is the median.
+def sized_legs(points: DataFrame) -> DataFrame:
+    """Every leg that fits an orbit, with ``size_km``, ``off_circle_km`` and the ``median_km`` of its five minutes.
 
-    The median passes over jumps and standstills, and leaves a satellite at most 288 samples a day, however
-    heavily it is tracked. ``step_km`` is the change of size since the sample that began at ``previous_ts``,
-    and ``step_ratio`` is above 1 where only a burn explains it.
+    One leg of each five minutes ``is_median``.
     """
-    period = Window.partitionBy("satid", "day_no", "period")
+    period = Window.partitionBy("satid", "day_no", period_number("end.timestamp", PERIOD_S))
     rank = F.row_number().over(period.orderBy("size_km", "end.timestamp"))
-    samples = (
-        with_orbit_size(track_legs(track_points(archive)))
-        .withColumn("period", period_number("end.timestamp", SAMPLE_S))
+    return (
+        with_orbit_size(track_legs(points))
+        .withColumn("off_circle_km", F.abs(orbit_radius("end.sataltitude") - F.col("size_km")))
         .withColumn("is_median", rank == F.ceil(F.count("*").over(period) / 2))
-        .where("is_median")
-        .select("satid", "day_no", "period", "size_km", "start", "end")
+        .withColumn("median_km", F.max(F.when(F.col("is_median"), F.col("size_km"))).over(period))
     )
 
-    in_order = Window.partitionBy("satid").orderBy("period")
-    size = F.col("size_km")
-    off_circle = F.abs(orbit_radius("end.sataltitude") - size)
-    days = (F.col("end.timestamp") - F.col("previous_ts")) / DAY_S
-    explicable_km = _NOISE_KM + _DRAG_KM_PER_DAY * days + _ECCENTRIC_SHARE * F.col("off_circle")
-    return (
-        samples.withColumns(
-            {
-                "previous_ts": F.lag("start.timestamp").over(in_order),
-                "step_km": size - F.lag(size).over(in_order),
-                "off_circle": F.greatest(off_circle, F.lag(off_circle).over(in_order)),
-            }
-        )
-        .withColumn("step_ratio", F.abs("step_km") / explicable_km)
-        .drop("off_circle")
-    )
+
+def size_steps(legs: DataFrame) -> DataFrame:
+    """The median ones of :func:`sized_legs`, each compared with the one before it, to find burns.
+
+    ``step_km`` is the change of size since the leg that began at ``previous_ts``, and ``step_ratio`` is above 1
+    where only a burn explains it. ``timestamp`` is the end of the leg.
+    """
+    medians = legs.where("is_median").drop("is_median", "median_km")
+    medians = checkpointed(medians.withColumns({"timestamp": F.col("end.timestamp"), "since": F.col("start.timestamp")}))
+    linked = with_previous_row(in_day_slices(medians), ["satid"], ["timestamp"], ["since", "size_km", "off_circle_km"])
+    step_km, since = F.col("size_km") - F.col("previous.size_km"), F.col("previous.since")
+    explicable = explicable_km(F.col("timestamp") - since, F.greatest("off_circle_km", "previous.off_circle_km"))
+    steps = {"previous_ts": since, "step_km": step_km, "step_ratio": F.abs(step_km) / explicable}
+    return linked.withColumns(steps).drop("previous", "since")

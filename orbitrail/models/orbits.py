@@ -1,110 +1,202 @@
 """Fitting orbits to archived tracks, and predicting positions from them.
 
 A burn changes an orbit, and drag is steady only for so long. Each satellite's history is therefore cut
-into *arcs*, at burns and into weeks counted back from its last sample, and each arc gets its own orbit.
+into *arcs*, at burns and into weeks counted back from its last day, and each arc gets its own orbit.
+Points are only ever held a satellite day at a time; of a whole history, tasks see a summary per day.
 """
 
+import logging
+import math
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from orbitrail.functions.geometry import (
     EARTH_RADIUS_KM,
     LOW_ORBIT_KM,
     Vector,
+    cartesian_km,
     direction,
     elapsed_s,
     orbit_radius,
     place_of,
 )
-from orbitrail.functions.utc import DAY_S, HOUR_S, period_number
+from orbitrail.functions.utc import DAY_S, HOUR_S, day_number, period_number
 from orbitrail.models import kepler
-from orbitrail.models.motion import EARTH_GRAVITY, motion_samples
+from orbitrail.models.motion import EARTH_GRAVITY, orbit_points, size_steps, sized_legs
 from orbitrail.operators.arrays import Columns, map_groups
+from orbitrail.operators.joins import broadcast_if_small
+from orbitrail.operators.proximity import CLOSE_KM
+from orbitrail.operators.slices import in_day_slices, with_previous_row
 from orbitrail.schemas import BIGINT, DOUBLE, INT, struct_of
 from orbitrail.session import shuffle_partitions
 from orbitrail.sources.capture import read_table
 from orbitrail.sources.workspace import checkpointed
 
-ARC_S = 7 * DAY_S
-_ARC = ["satid", "weeks_back", "burns_after"]
-
-# Further than this from any sample, drag and unseen burns make a prediction worthless.
-VALID_FOR_S = 30 * DAY_S
+log = logging.getLogger(__name__)
 
-ORBITS = struct_of(
-    satid=BIGINT,
-    first_ts=INT,
-    epoch_ts=INT,
-    samples=BIGINT,
-    fit_error_km=DOUBLE,
-    **dict.fromkeys(kepler.PARAMETERS, DOUBLE),
-)
+ARC_DAYS = 7
 
+# How often all points are measured against their arc's orbit. Each pass proposes the orbit for the next.
+PASSES = 3
 
-def _place(fix: str) -> Vector:
-    return direction(f"{fix}.satlatitude", f"{fix}.satlongitude").scaled(orbit_radius(f"{fix}.sataltitude"))
+_ARC = ["satid", "epoch_ts"]
+_NUMBERS = ArrayType(DOUBLE)
+_GUESSES = struct_of(satid=BIGINT, epoch_ts=INT, usual_km=DOUBLE, orbit=_NUMBERS)
+_ASSESSMENT = struct_of(
+    points=BIGINT, outliers=BIGINT, usual_km=DOUBLE, fit_error_km=DOUBLE, uncertainty_km=DOUBLE, improved=_NUMBERS
+)
 
 
-def fit_orbits(samples: DataFrame) -> DataFrame:
-    """One least-squares orbit per arc of :func:`~.motion.motion_samples`, with its epoch at the arc's end.
+def fit_orbits(points: DataFrame, as_of: float | None = None) -> DataFrame:
+    """One least-squares orbit per arc, from all its points; with ``as_of``, only for the arcs nearest that second.
 
-    An arc has at most 2,017 samples. ``fit_error_km`` is the root mean square of their distances from it.
+    Beside the :data:`~.kepler.PARAMETERS` at ``epoch_ts`` and an :class:`~.kepler.Assessment`, an orbit has the
+    ``first_ts`` and ``last_ts`` of its points, and answers for the time after ``since`` and up to ``until``, which
+    are null at the ends of a history. It is ``underdetermined`` if its points could not even rule out a near miss
+    one day ahead. A satellite that was never seen twice within five minutes has no orbit, and is reported.
     """
-    return map_groups(_cut_arcs(samples), _ARC, _fit_arcs, ORBITS)
-
-
-def latest_orbits(samples: DataFrame) -> DataFrame:
-    """The orbit of each satellite's last arc; the earlier arcs are not fitted."""
-    is_last = (F.col("weeks_back") == 0) & (F.col("burns_after") == 0)
-    return map_groups(_cut_arcs(samples).where(is_last), _ARC, _fit_arcs, ORBITS)
-
-
-def _cut_arcs(samples: DataFrame) -> DataFrame:
-    """The samples with their arc, their ends as coordinates, and the satellite's ``usual_decay`` in km per day.
+    steps = checkpointed(size_steps(sized_legs(points)))
+    is_wanted = F.lit(True) if as_of is None else _answers_for(F.lit(as_of), F.lit(as_of))
+    arcs = checkpointed(_cut_arcs(steps).where(is_wanted))
+    seen_days = checkpointed(_days_of(points))
+    if without_orbit := seen_days.select("satid").distinct().join(arcs, "satid", "left_anti").count():
+        log.warning("%d satellites have no two points that fit an orbit", without_orbit)
+
+    arcs_by_day = _arcs_by_day(seen_days, arcs.select(*_ARC, "since", "until", "usual_decay"))
+    tracks = checkpointed(_daily_tracks(_in_arcs(points, arcs_by_day)))
+    proposed, assessed = _first_guesses(_in_arcs(steps, arcs_by_day)), []
+    for _ in range(PASSES):
+        assessed.append(checkpointed(_assess(tracks, proposed)))
+        proposed = assessed[-1].select(*_ARC, "usual_km", F.col("improved").alias("orbit"))
+
+    # A step can overshoot where the points say little, so the orbit that missed them least is taken.
+    outcome = F.struct("usual_km", "orbit", "points", "outliers", "fit_error_km", "uncertainty_km")
+    best = reduce(DataFrame.union, assessed).groupBy(*_ARC).agg(F.min(outcome).alias("best")).select(*_ARC, "best.*")
+    spans = tracks.groupBy(*_ARC).agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
+    parameters = {name: F.col("orbit")[place] for place, name in enumerate(kepler.PARAMETERS)}
+    orbits = best.withColumns({**parameters, "underdetermined": F.col("uncertainty_km") > CLOSE_KM})
+    return orbits.join(spans, _ARC).join(arcs, _ARC).drop("orbit", "usual_km", "usual_decay")
+
+
+def _cut_arcs(steps: DataFrame) -> DataFrame:
+    """Each arc with the times that it answers for, and the satellite's ``usual_decay`` in km per day.
 
     An arc of a few hours cannot show drag by itself, so its fit starts from how the orbit shrank between
     burns over the whole history. One more day without change keeps that modest where the history is short.
     """
-    second, is_burn = F.col("end.timestamp"), F.col("step_ratio") > 1
-    so_far = Window.partitionBy("satid").orderBy("period")
-    history = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    second, is_burn = F.col("timestamp"), F.col("step_ratio") > 1
     in_air = F.col("size_km") < EARTH_RADIUS_KM + LOW_ORBIT_KM
-    coasted_km = F.sum(F.when(in_air & ~is_burn, F.col("step_km"))).over(history)
-    coasted_s = F.sum(F.when(~is_burn, second - F.col("previous_ts"))).over(history)
-    return samples.select(
-        "satid",
-        period_number(F.max(second).over(history) - second, ARC_S).alias("weeks_back"),
-        (F.count_if(is_burn).over(history) - F.count_if(is_burn).over(so_far)).alias("burns_after"),
-        F.least(coasted_km / (coasted_s / DAY_S + 1), F.lit(0.0)).alias("usual_decay"),
-        second.alias("timestamp"),
-        elapsed_s(F.col("start"), F.col("end")).alias("seconds"),
-        "size_km",
-        *(part.alias(f"{fix}_{axis}") for fix in ("start", "end") for axis, part in _place(fix)._asdict().items()),
+    spells = (
+        steps.withColumn("spell", F.count_if(is_burn).over(Window.partitionBy("satid", "day_no").orderBy(second)))
+        .groupBy("satid", "day_no", "spell")
+        .agg(
+            F.min(second).alias("first_ts"),
+            F.max(second).alias("last_ts"),
+            F.count_if(is_burn).alias("burns"),
+            F.sum(F.when(in_air & ~is_burn, F.col("step_km"))).alias("coasted_km"),
+            F.sum(F.when(~is_burn, second - F.col("previous_ts"))).alias("coasted_s"),
+        )
     )
+    so_far = Window.partitionBy("satid").orderBy("first_ts")
+    history = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    decay = F.sum("coasted_km").over(history) / (F.sum("coasted_s").over(history) / DAY_S + 1)
+    first, epoch = F.col("first_ts").cast("long"), F.col("epoch_ts").cast("long")
+    return (
+        spells.withColumns(
+            {
+                "weeks_back": period_number(F.max("day_no").over(history) - F.col("day_no"), ARC_DAYS),
+                "burns": F.sum("burns").over(so_far),
+                "usual_decay": F.least(decay, F.lit(0.0)),
+            }
+        )
+        .groupBy("satid", "weeks_back", "burns", "usual_decay")
+        .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("epoch_ts"))
+        .select(
+            *_ARC,
+            "usual_decay",
+            ((F.lag(epoch).over(so_far) + first) / 2).alias("since"),
+            ((F.lead(first).over(so_far) + epoch) / 2).alias("until"),
+        )
+    )
+
+
+def _days_of(rows: DataFrame) -> DataFrame:
+    return rows.select("satid", day_number("timestamp").alias("day_no")).distinct()
+
+
+def _answers_for(first: Column, last: Column) -> Column:
+    return (F.col("since").isNull() | (F.col("since") < last)) & (F.col("until").isNull() | (first <= F.col("until")))
+
+
+def _arcs_by_day(days: DataFrame, arcs: DataFrame) -> DataFrame:
+    """Each satellite day with the arcs that answer for any of its seconds."""
+    midnight = F.col("day_no").cast("long") * DAY_S
+    return broadcast_if_small(days.join(arcs, "satid").where(_answers_for(midnight, midnight + DAY_S - 1)))
+
+
+def _in_arcs(rows: DataFrame, arcs_by_day: DataFrame) -> DataFrame:
+    """Each row with the one arc that answers for its ``timestamp``."""
+    second = F.col("timestamp")
+    dated = rows.withColumn("day_no", day_number(second))
+    return dated.join(arcs_by_day, ["satid", "day_no"]).where(_answers_for(second, second))
 
 
-def _fit_arcs(samples: Columns, opens_arc: np.ndarray) -> Columns:
-    """Guess each arc's orbit from its last leg, then fit it to both ends of all its legs."""
-    start, end = (np.stack([samples[f"{fix}_{axis}"] for axis in Vector._fields]) for fix in ("start", "end"))
-    second, seconds, closes_arc = samples["timestamp"], samples["seconds"], np.roll(opens_arc, -1)
-    legs = (start, end, seconds, samples["size_km"], samples["usual_decay"])
-    guess = kepler.first_guess(*(part[..., closes_arc] for part in legs))
+def _first_guesses(steps: DataFrame) -> DataFrame:
+    """An orbit for each arc from its median legs alone, of which a week has 2,016."""
+    ends = {
+        f"{fix}_{axis}": part * orbit_radius(f"{fix}.sataltitude")
+        for fix in ("start", "end")
+        for axis, part in direction(f"{fix}.satlatitude", f"{fix}.satlongitude")._asdict().items()
+    }
+    legs = steps.withColumns({"seconds": elapsed_s(F.col("start"), F.col("end")), **ends})
+    legs = legs.select(*_ARC, "timestamp", "seconds", "size_km", "usual_decay", *ends)
+    return map_groups(legs, _ARC, _guess_arcs, _GUESSES)
+
+
+def _guess_arcs(legs: Columns, opens_arc: np.ndarray) -> Columns:
+    """Guess each arc's orbit from its last leg, then fit it to both ends of all the legs given."""
+    start, end = (np.stack([legs[f"{fix}_{axis}"] for axis in Vector._fields]) for fix in ("start", "end"))
+    second, seconds, closes_arc = legs["timestamp"], legs["seconds"], np.roll(opens_arc, -1)
+    last_legs = (part[..., closes_arc] for part in (start, end, seconds, legs["size_km"], legs["usual_decay"]))
 
     arc_of = np.repeat(np.cumsum(opens_arc) - 1, 2)
     places = np.stack((start, end), axis=-1).reshape(3, -1)
     days = (np.column_stack((second - seconds, second)).ravel() - second[closes_arc][arc_of]) / DAY_S
-    orbit = kepler.refine(guess, arc_of, days, places)
-    squared_miss = ((places - kepler.place_at(orbit[:, arc_of], days)) ** 2).sum(axis=0)
-    return {
-        "satid": samples["satid"][opens_arc],
-        "first_ts": second[opens_arc],
-        "epoch_ts": second[closes_arc],
-        "samples": np.bincount(arc_of) // 2,
-        "fit_error_km": np.sqrt(np.bincount(arc_of, squared_miss) / np.bincount(arc_of)),
-        **dict(zip(kepler.PARAMETERS, orbit)),
-    }
+    orbit = kepler.refine(kepler.first_guess(*last_legs), arc_of, days, places)
+    usual_km = kepler.usual_miss(places - kepler.place_at(orbit[:, arc_of], days), arc_of)
+    return {**{key: legs[key][opens_arc] for key in _ARC}, "usual_km": usual_km, "orbit": orbit.T.tolist()}
+
+
+def _daily_tracks(points: DataFrame) -> DataFrame:
+    """The points of each arc and day, at most 86,400, as one ``track`` of days since the epoch and coordinates."""
+    point = F.array((F.col("timestamp") - F.col("epoch_ts")) / DAY_S, *cartesian_km())
+    return points.groupBy(*_ARC, "day_no").agg(
+        F.flatten(F.sort_array(F.collect_list(point))).alias("track"),
+        F.min("timestamp").alias("first_ts"),
+        F.max("timestamp").alias("last_ts"),
+    )
+
+
+def _assess(tracks: DataFrame, orbits: DataFrame) -> DataFrame:
+    """Sum the normal equations of each day's track where it lies, then merge and solve them per arc."""
+
+    @F.pandas_udf(_NUMBERS)
+    def sums_of(orbit: pd.Series, usual_km: pd.Series, track: pd.Series) -> pd.Series:
+        tables = (numbers.reshape(-1, 4).T for numbers in track)
+        return pd.Series([kepler.fit_sums(*fit, table[0], table[1:]) for *fit, table in zip(orbit, usual_km, tables)])
+
+    @F.pandas_udf(_ASSESSMENT)
+    def solved(orbit: pd.Series, days: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([kepler.assess(parameters, sum(sums)) for parameters, sums in zip(orbit, days)])
+
+    days = tracks.join(broadcast_if_small(orbits), _ARC).withColumn("sums", sums_of("orbit", "usual_km", "track"))
+    arcs = days.groupBy(*_ARC, "orbit").agg(F.sort_array(F.collect_list(F.struct("day_no", "sums"))).alias("days"))
+    return arcs.withColumn("assessment", solved("orbit", "days.sums")).select(*_ARC, "orbit", "assessment.*")
 
 
 def spread_orbits(orbits: DataFrame) -> DataFrame:
@@ -134,72 +226,90 @@ def element_columns() -> list[Column]:
     ]
 
 
-def predict_positions(samples: DataFrame, step_s: int = HOUR_S, ahead_s: int = DAY_S) -> DataFrame:
+def _unseen_steps(points: DataFrame, step_s: int, ahead_s: int) -> DataFrame:
+    """The start of each step without a point, from a satellite's first up to ``ahead_s`` after its last."""
+    seen = points.groupBy("satid", period_number("timestamp", step_s).alias("step")).agg(
+        F.min("timestamp").alias("seen_next"), F.max("timestamp").cast("long").alias("seen_last")
+    )
+    seen = checkpointed(seen)
+    gaps = with_previous_row(in_day_slices(seen, "seen_next"), ["satid"], ["step"], ["seen_last"])
+    gaps = gaps.select("satid", "previous.seen_last", "seen_next", (F.col("step") - 1).alias("last_step"))
+    ends = seen.groupBy("satid").agg(F.max("seen_last").alias("seen_last"))
+    ends = ends.withColumn("last_step", period_number(F.col("seen_last") + ahead_s, step_s))
+
+    first_step, second = period_number("seen_last", step_s) + 1, F.col("step") * step_s
+    return (
+        gaps.unionByName(ends, allowMissingColumns=True)
+        .where(first_step <= F.col("last_step"))
+        .withColumn("step", F.explode(F.sequence(first_step, "last_step")))
+        .select(
+            "satid",
+            second.alias("timestamp"),
+            F.when(F.col("seen_next").isNull(), "ahead").otherwise("gap").alias("kind"),
+            F.least(second - F.col("seen_last"), F.col("seen_next") - second).alias("nearest_seen_s"),
+        )
+    )
+
+
+def predict_positions(points: DataFrame, step_s: int = HOUR_S, ahead_s: int = DAY_S) -> DataFrame:
     """A position at the start of each step in which a satellite was not seen, from the nearest arc's orbit.
 
-    ``kind`` is ``gap`` within the satellite's history and ``ahead`` for the ``ahead_s`` after its end.
+    ``kind`` is ``gap`` within the satellite's history, however long the gap, and ``ahead`` for the ``ahead_s``
+    after its end. The further off ``nearest_seen_s`` is, the more drag and unseen burns may have changed.
     """
-    in_order = Window.partitionBy("satid").orderBy("epoch_ts")
-    first, last, second = F.col("first_ts").cast("long"), F.col("epoch_ts").cast("long"), F.col("timestamp")
-    since = F.coalesce((F.lag(last).over(in_order) + first) / 2, first)
-    until = F.coalesce((F.lead(first).over(in_order) + last) / 2, last + ahead_s)
-    seen = samples.select("satid", period_number("end.timestamp", step_s).alias("step"))
+    steps = _unseen_steps(points, step_s, ahead_s)
+    steps = checkpointed(steps.repartition(shuffle_partitions(points.sparkSession), "satid", day_number("timestamp")))
     return (
-        spread_orbits(fit_orbits(samples))
-        .withColumns(
-            {
-                "first_step": period_number(F.greatest(since, first - VALID_FOR_S), step_s) + 1,
-                "last_step": period_number(F.least(until, last + VALID_FOR_S), step_s),
-            }
-        )
-        .withColumn("is_last_arc", F.lead("epoch_ts").over(in_order).isNull())
-        .where(F.col("first_step") <= F.col("last_step"))
-        .withColumn("step", F.explode(F.sequence("first_step", "last_step")))
-        .join(seen, ["satid", "step"], "left_anti")
-        .withColumn("timestamp", F.col("step") * step_s)
-        .withColumn("at", predicted_place(second))
+        _in_arcs(steps, _arcs_by_day(_days_of(steps), fit_orbits(points)))
+        .withColumn("at", predicted_place(F.col("timestamp")))
         .select(
-            "satid",
-            "timestamp",
-            F.when(F.col("is_last_arc") & (second > last), "ahead").otherwise("gap").alias("kind"),
+            *steps.columns,
             *(value.alias(name) for name, value in place_of(Vector.of("at")).items()),
             "epoch_ts",
             *element_columns(),
             "fit_error_km",
+            "underdetermined",
         )
     )
 
 
-def backtest_orbits(samples: DataFrame, held_out_s: int = 2 * DAY_S) -> DataFrame:
-    """Hide the end of each satellite's history, fit the rest, and measure how far off the predictions are."""
-    second = F.col("end.timestamp")
-    marked = samples.withColumn("hidden", second > F.max(second).over(Window.partitionBy("satid")) - held_out_s)
-    return (
+def backtest_orbits(archive: DataFrame, held_out_s: int = 2 * DAY_S) -> DataFrame:
+    """Hide the end of each satellite's history, fit the rest, and measure how far off every hidden point is.
+
+    Each satellite of the archive gets a row. Its errors are null if the rest of its history gives no orbit.
+    """
+    second, points = F.col("timestamp"), orbit_points(archive)
+    ends = broadcast_if_small(points.groupBy("satid").agg((F.max(second) - held_out_s).alias("known_until")))
+    marked = points.join(ends, "satid").withColumn("hidden", second > F.col("known_until"))
+    orbits = fit_orbits(marked.where("NOT hidden").select(points.columns), as_of=math.inf)
+    errors = (
         marked.where("hidden")
-        .join(latest_orbits(marked.where("NOT hidden")), "satid")
+        .join(broadcast_if_small(orbits), "satid")
         .withColumn("at", predicted_place(second))
-        .withColumn("error_km", Vector.of("at").minus(_place("end")).length())
-        .groupBy("satid", "epoch_ts")
+        .withColumn("error_km", Vector.of("at").minus(cartesian_km()).length())
+        .groupBy("satid", "epoch_ts", "underdetermined")
         .agg(
-            F.count("*").alias("checked_samples"),
+            F.count("*").alias("checked_points"),
             (F.avg(second - F.col("epoch_ts")) / HOUR_S).alias("mean_hours_ahead"),
             F.median("error_km").alias("median_error_km"),
             F.max("error_km").alias("max_error_km"),
         )
     )
+    return archive.select("satid").dropna().distinct().join(errors, "satid", "left").fillna(0, ["checked_points"])
 
 
 def orbit_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly positions across every gap and one day ahead, each with the fitted orbit that predicts it."""
-    return predict_positions(checkpointed(motion_samples(read_table(spark, data_dir, "position_archive"))))
+    return predict_positions(orbit_points(read_table(spark, data_dir, "position_archive")))
 
 
 def orbital_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each satellite's history of fitted orbits: a new one after every burn, and at least weekly."""
-    orbits = fit_orbits(motion_samples(read_table(spark, data_dir, "position_archive")))
-    return orbits.select("satid", "first_ts", "epoch_ts", "samples", *element_columns(), "fit_error_km")
+    orbits = fit_orbits(orbit_points(read_table(spark, data_dir, "position_archive")))
+    quality = "fit_error_km", "uncertainty_km", "underdetermined"
+    return orbits.select("satid", "first_ts", "last_ts", "epoch_ts", "points", "outliers", *element_columns(), *quality)
 
 
 def orbit_prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each satellite's predictions can be trusted, measured on its last two days held out."""
-    return backtest_orbits(checkpointed(motion_samples(read_table(spark, data_dir, "position_archive"))))
+    return backtest_orbits(read_table(spark, data_dir, "position_archive"))

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from orbitrail.models import anomalies, kepler
-from orbitrail.models.motion import EARTH_GRAVITY, EARTH_SPIN, motion_samples
+from orbitrail.models.motion import EARTH_GRAVITY, EARTH_SPIN, orbit_points, size_steps, sized_legs
 from orbitrail.operators.speed import with_batch_speed
 from orbitrail.plans.archive import faults, history
 from orbitrail.plans.encounters import space
@@ -21,6 +21,11 @@ from tests.comparison import assert_same_rows, stated
 from tests.rows import DAY
 from tests.together import run_selected
 
+
+def find_size_steps(archive):
+    return size_steps(sized_legs(orbit_points(archive)))
+
+
 BLIND_TO_REPEATS = {
     report.__name__: report
     for report in (
@@ -29,7 +34,7 @@ BLIND_TO_REPEATS = {
         faults.find_frozen_runs,
         faults.find_speed_anomalies,
         history.trace_names,
-        motion_samples,
+        find_size_steps,
         resampling.thin_tracks,
         sessions.find_eclipses,
         smoothing.smooth_altitudes,

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orbitrail.models import anomalies, decay, expected_speed, maneuvers, regimes, shadow
-from orbitrail.schemas import ARCHIVE
+from orbitrail.schemas import ARCHIVE, MANEUVER_LABELS
 from orbitrail.session import setting
 from orbitrail.sources.capture import read_table
 from tests.comparison import assert_same_rows, run_sql, stated
@@ -117,6 +117,19 @@ def test_labels_outside_training_affect_no_score(spark, small_capture, tmp_path)
     assert_same_rows(*(rows.toArrow() for rows in scores))
 
 
+def test_a_burn_shows_in_a_stretch_of_under_five_minutes(spark):
+    rows = [
+        on_circle(satid, NEW_YEAR + step, 500.0 + raised_km * (step >= 30))
+        for satid, raised_km in ((1, 0.0), (2, 5.0))
+        for step in range(60)
+    ]
+    rows[10] = {**rows[10], "satlongitude": rows[10]["satlongitude"] + 0.005}
+    labels = [{"label_id": satid, "satid": satid, "start_ts": NEW_YEAR, "end_ts": NEW_YEAR + 59} for satid in (1, 2)]
+    described = maneuvers.with_features(frame(spark, MANEUVER_LABELS, labels), frame(spark, ARCHIVE, rows))
+    (_, coasting), (_, burning) = rows_of(described, "satid", "trend")
+    assert coasting < 0.01 and burning > 2
+
+
 def test_stretches_are_scored_without_evidence_or_training(spark, tmp_path):
     labels = [{"label_id": 1, "satid": 1, "start_ts": NEW_YEAR, "end_ts": NEW_YEAR - 1, "maneuvered": True}]
     scored = maneuvers.maneuver_classifier(spark, write_capture(tmp_path, maneuver_labels=labels))

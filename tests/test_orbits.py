@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from orbitrail.functions.geometry import Vector, cartesian_km
 from orbitrail.models import forecasts, orbits
-from orbitrail.models.motion import motion_samples
+from orbitrail.models.motion import orbit_points
 from orbitrail.operators.points import track_points
 from orbitrail.schemas import ARCHIVE, OBSERVERS
 from orbitrail.sources.capture import read_table
 from orbitrail.sources.workspace import checkpointed
 from tests.comparison import assert_same_rows
-from tests.rows import DAY, NEW_YEAR, fix, frame, in_space, on_circle, rows_of
+from tests.rows import DAY, NEW_YEAR, fix, frame, in_space, on_circle, rows_of, write_capture
 
 HOUR = 3600
 BURN = NEW_YEAR - 2 * DAY
@@ -31,35 +31,91 @@ COMING = range(NEW_YEAR - HOUR + 13, NEW_YEAR + 2 * HOUR, 30)
 
 
 @pytest.fixture(scope="module")
-def samples(spark):
-    """Motion samples of sparse polls, with repeats, a jump, a standstill and rows that fit no orbit."""
+def points(spark):
+    """The points of sparse polls, with repeats, a jump, a standstill and rows that fit no orbit."""
     rows = [path(poll + step) for path in PATHS.values() for poll in POLLS for step in range(10)]
     rows[14] = {**rows[14], "satlatitude": 0.0, "satlongitude": 0.0}
     rows[25] = {**rows[24], "timestamp": rows[25]["timestamp"]}
     rows += [*rows[:100], fix(1, None), fix(1, POLLS[0] - 1, 99.99), fix(4, NEW_YEAR - 9), fix(4, NEW_YEAR - 8)]
-    return checkpointed(motion_samples(frame(spark, ARCHIVE, rows)))
+    return orbit_points(frame(spark, ARCHIVE, rows))
 
 
 @pytest.fixture(scope="module")
-def current(samples):
-    return checkpointed(orbits.latest_orbits(samples))
+def all_orbits(points):
+    return checkpointed(orbits.fit_orbits(points))
 
 
-def test_fits_recover_the_elements_and_start_anew_after_a_burn(samples):
-    fitted = orbits.fit_orbits(samples).select("satid", *orbits.element_columns())
+@pytest.fixture(scope="module")
+def current(points):
+    return checkpointed(orbits.fit_orbits(points, as_of=NEW_YEAR))
+
+
+def polled(satid, polls):
+    return [{**PATHS[1](poll + step), "satid": satid} for poll in polls for step in range(10)]
+
+
+def observer(observer_id, site):
+    place = {"latitude": site["satlatitude"], "longitude": site["satlongitude"]}
+    return {"observer_id": observer_id, **place, "altitude_m": site["sataltitude"] * 1000}
+
+
+def test_fits_recover_the_elements_and_start_anew_after_a_burn(all_orbits):
+    fitted = all_orbits.select("satid", *orbits.element_columns())
     expected = [(1, 6871, 53, 0), (2, 6883, 98, 0), (3, 7171, 53, 0), (3, 7177, 53, 0)]
     found = rows_of(fitted, "satid", "semi_major_axis_km", "inclination_deg", "eccentricity")
     assert found == [pytest.approx(elements, abs=0.01) for elements in expected]
 
 
-def test_the_latest_orbits_are_the_last_of_the_whole_history(samples, current):
-    last_arcs = orbits.fit_orbits(samples).where(f"epoch_ts >= {POLLS[-1]}")
-    columns = ["satid", "first_ts", "epoch_ts", "samples", "axis_km"]
+def test_the_latest_orbits_are_the_last_of_the_whole_history(all_orbits, current):
+    last_arcs = all_orbits.where(f"epoch_ts >= {POLLS[-1]}")
+    columns = ["satid", "first_ts", "epoch_ts", "points", "axis_km"]
     assert_same_rows(current.select(columns).toArrow(), last_arcs.select(columns).toArrow())
 
 
-def test_every_unseen_hour_is_predicted_once_and_close_to_the_truth(samples):
-    predicted = orbits.predict_positions(samples).where("satid < 3").collect()
+def test_every_point_enters_a_fit_and_faults_are_counted_but_do_not_bend_it(all_orbits):
+    totals = all_orbits.groupBy("satid").sum("points", "outliers")
+    assert rows_of(totals, "*") == [(1, 10 * len(POLLS), 2), (2, 10 * len(POLLS), 0), (3, 10 * len(POLLS), 0)]
+    assert all_orbits.where("underdetermined OR fit_error_km > 0.05").isEmpty()
+
+
+def test_an_orbit_from_one_poll_is_flagged_and_impossible_times_are_reported(spark, caplog):
+    rows = polled(1, [NEW_YEAR]) + polled(2, [100])
+    fitted = orbits.fit_orbits(orbit_points(frame(spark, ARCHIVE, rows)))
+    assert rows_of(fitted, "satid", "points", "underdetermined") == [(1, 10, True)]
+    assert "10 points are dated before 2000" in caplog.text
+
+
+def test_a_gap_of_a_hundred_days_is_predicted_whole(spark):
+    resumed = POLLS[-1] + 100 * DAY
+    seen = orbit_points(frame(spark, ARCHIVE, polled(1, [*POLLS, *range(resumed, resumed + 3 * DAY, POLLS.step)])))
+    gap = orbits.predict_positions(seen).where(F.col("timestamp").between(POLLS[-1], resumed))
+    hours = range((POLLS[-1] // HOUR + 1) * HOUR, resumed // HOUR * HOUR, HOUR)
+    assert rows_of(gap, "timestamp", "kind", "nearest_seen_s") == [
+        (hour, "gap", min(hour - POLLS[-1] - 9, resumed - hour)) for hour in hours
+    ]
+
+
+def test_every_satellite_has_a_row_of_errors_over_all_its_held_out_points(spark):
+    rows = polled(1, POLLS) + polled(2, POLLS[-3:]) + [fix(3, None)]
+    errors = rows_of(orbits.backtest_orbits(frame(spark, ARCHIVE, rows)), "satid", "checked_points", "max_error_km")
+    held_out = 10 * sum(poll > POLLS[-1] - 2 * DAY for poll in POLLS)
+    assert errors == [(1, held_out, pytest.approx(0, abs=1)), (2, 0, None), (3, 0, None)]
+
+
+def test_a_long_unseen_satellite_is_forecast_and_a_misdated_poll_moves_nothing(spark, tmp_path):
+    long_ago = [poll - 10 * DAY for poll in POLLS]
+    rows = polled(1, POLLS) + polled(2, [*POLLS, NEW_YEAR + 20 * DAY]) + polled(3, long_ago)
+    below = {**PATHS[1](POLLS[-1] + HOUR), "sataltitude": 0.0}
+    capture = write_capture(tmp_path, position_archive=rows, observers=[observer(1, below)])
+    assert rows_of(forecasts.pass_forecast(spark, capture), "satid", "peak_ts", "orbit_age_s") == [
+        (satid, pytest.approx(POLLS[-1] + HOUR, abs=2), age_s) for satid, age_s in ((1, 0), (2, 0), (3, 10 * DAY))
+    ]
+    pairs = rows_of(forecasts.conjunction_forecast(spark, capture), "satid_a", "satid_b", "orbit_age_s")
+    assert pairs == [(1, 2, 0), (1, 3, 10 * DAY), (2, 3, 10 * DAY)]
+
+
+def test_every_unseen_hour_is_predicted_once_and_close_to_the_truth(points):
+    predicted = orbits.predict_positions(points).where("satid < 3").collect()
     seen_hours = {(poll + 5) // HOUR for poll in POLLS}
     unseen = [hour * HOUR for hour in range(min(seen_hours), max(seen_hours) + 25) if hour not in seen_hours]
     assert sorted((row.satid, row.timestamp) for row in predicted) == list(itertools.product((1, 2), unseen))
@@ -69,13 +125,13 @@ def test_every_unseen_hour_is_predicted_once_and_close_to_the_truth(samples):
 
 
 def test_held_out_days_of_recorded_tracks_are_mostly_predicted_within_kilometres(spark, medium_capture):
-    errors = orbits.orbit_prediction_errors(spark, medium_capture).collect()
+    errors = orbits.orbit_prediction_errors(spark, medium_capture).where("checked_points > 0").collect()
     assert statistics.median(row.mean_hours_ahead for row in errors) > 24
     assert statistics.median(row.median_error_km for row in errors) < 30
 
 
 def test_orbits_from_the_archive_predict_the_later_feed_of_satellites_that_coast(spark, medium_capture):
-    fitted = orbits.latest_orbits(motion_samples(read_table(spark, medium_capture, "position_archive")))
+    fitted = orbits.fit_orbits(orbit_points(read_table(spark, medium_capture, "position_archive")), as_of=math.inf)
     later = track_points(read_table(spark, medium_capture, "position_feed")).join(fitted, "satid")
     predicted = later.where("timestamp > epoch_ts").withColumn("at", orbits.predicted_place(F.col("timestamp")))
     at, truth = Vector.of("at"), cartesian_km()
@@ -97,23 +153,24 @@ def test_a_crossing_between_two_steps_is_forecast(current):
     assert pair.relative_speed_km_s == pytest.approx(2 * 7.61 * math.sin(math.radians(98 - 53) / 2), abs=0.05)
 
 
-def test_forecast_passes_are_those_of_the_true_paths(spark, current):
+def test_forecast_passes_are_those_of_the_true_paths_second_by_second(spark, current):
     sites = {1: fix(0, 0, 0.0, 0.0, 0.0), 2: fix(0, 0, 89.0, 180.0, 2.0)}
+    # Beside the track of satellite 2 at New Year, these sites see ever shorter passes and at last none.
+    sites |= {10 + step: fix(0, 0, 2.8, 13.9 + step / 40, 0.0) for step in range(8)}
+    coming = range(COMING.start, COMING.stop, forecasts.PASS_STEP_S)
+    tracks = {satid: [path(second) for second in range(coming.start, coming.stop)] for satid, path in PATHS.items()}
     expected = []
-    for (observer_id, site), (satid, path) in itertools.product(sites.items(), PATHS.items()):
-        for is_up, seconds in itertools.groupby(COMING, lambda second: elevation(site, path(second)) >= 10):
-            if is_up:
-                first, *others = seconds
-                expected.append((observer_id, satid, first, max([first, *others])))
-
-    observers = [
-        {"observer_id": number, "latitude": site["satlatitude"], "longitude": site["satlongitude"]}
-        | {"altitude_m": site["sataltitude"] * 1000}
-        for number, site in sites.items()
-    ]
-    passes = forecasts.forecast_passes(current, frame(spark, OBSERVERS, observers), COMING)
-    assert len(expected) > 3
-    assert rows_of(passes, "observer_id", "satid", "start_ts", "end_ts") == expected
+    for (observer_id, site), (satid, track) in itertools.product(sites.items(), tracks.items()):
+        heights = ((elevation(site, position), position["timestamp"]) for position in track)
+        for is_up, stretch in itertools.groupby(heights, lambda height: height[0] >= 10):
+            if is_up and (stretch := list(stretch)):
+                (_, start), (_, end), (peak, peak_ts) = stretch[0], stretch[-1], max(stretch)
+                expected.append((observer_id, satid, start, end, peak_ts, pytest.approx(peak, abs=0.01)))
+
+    observers = frame(spark, OBSERVERS, [observer(*site) for site in sites.items()])
+    passes = forecasts.forecast_passes(current, observers, coming)
+    assert min(end - start for _, _, start, end, _, _ in expected) < 30
+    assert rows_of(passes, "observer_id", "satid", "start_ts", "end_ts", "peak_ts", "peak_elevation") == expected
 
 
 def elevation(site, position):
