@@ -121,8 +121,8 @@ def ground_km(start: Column, end: Column) -> Column:
 
 
 def orbit_km(start: Column, end: Column) -> Column:
-    """The distance between two fixes at the altitude of the second."""
-    return arc_km(start, end, F.abs(orbit_radius(end["sataltitude"])))
+    """The distance between two fixes at the altitude of the second, which is taken unchecked."""
+    return arc_km(start, end, orbit_radius(end["sataltitude"]))
 
 
 def elapsed_s(start: Column, end: Column) -> Column:

@@ -50,6 +50,11 @@ def test_speed_needs_elapsed_time_and_all_its_inputs(spark):
     assert all(speed > 0 for speed in between(spark, geometry.orbital_speed, usable))
 
 
+def test_an_altitude_beyond_the_centre_of_the_earth_is_taken_unchecked(spark):
+    (speed,) = between(spark, geometry.orbital_speed, [(fix(1, 1), fix(1, 2, 0.0, 90.0, -6373.0))])
+    assert speed == pytest.approx(-math.pi)
+
+
 def test_interpolation_takes_the_short_way_and_goes_west_on_a_tie(spark):
     def longitude_a_quarter_on(start, end):
         return geometry.interpolate(start, end, F.lit(0.25))["satlongitude"]
