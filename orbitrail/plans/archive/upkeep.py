@@ -12,7 +12,6 @@ from orbitrail.operators.speed import speed_since_previous, with_batch_speed
 from orbitrail.schemas import FOLDER
 from orbitrail.sources.archive import ROWS_PER_FILE, TRACED_ARCHIVE, HourlyArchive, with_calendar
 from orbitrail.sources.capture import read_table
-from orbitrail.sources.parquet import writer_for
 from orbitrail.sources.workspace import new_workspace
 
 
@@ -124,8 +123,11 @@ def archive_compaction(spark: SparkSession, data_dir: str, append_every_min: int
     return compact_archive(fragmented.read(), HourlyArchive(spark, f"{workspace}/compacted"))
 
 
-def speed_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a copy of the archive with the speeds that batch boundaries left empty, and list those."""
+def speed_backfill(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write a copy of the archive with the speeds that batch boundaries left empty, and list those.
+
+    The copy lies in hourly folders at ``target``, by default in a new workspace.
+    """
     repaired, repairs = backfill_speeds(read_table(spark, data_dir, "position_archive"))
-    writer_for(repaired).parquet(new_workspace(spark, "repaired-archive"))
+    HourlyArchive(spark, target or new_workspace(spark, "repaired-archive")).append(repaired)
     return repairs

@@ -163,9 +163,10 @@ def serving_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     table = copy_served_positions(spark, data_dir)
     before = table.read()
     restored = table.upsert(servable_rows(read_table(spark, data_dir, "position_archive")))
-    rows = _with_key_flag(_with_key_flag(table.read(), before, "existed"), restored, "restored")
-    outcome = F.when(~F.col("restored"), "kept").when(F.col("existed"), "replaced").otherwise("inserted")
-    return rows.select(*before.columns, outcome.alias("outcome"))
+    # Every key that is read back either was stored before or has just been restored.
+    keys = before.select(*KEY, F.lit(False).alias("restored")).union(restored.select(*KEY, F.lit(True)))
+    outcome = F.when(~F.bool_or("restored"), "kept").when(F.bool_and("restored"), "inserted").otherwise("replaced")
+    return table.read().join(keys.groupBy(*KEY).agg(outcome.alias("outcome")), KEY)
 
 
 def legacy_positions_migration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from orbitrail.schemas import ARCHIVE, FEED, FOLDER
 from orbitrail.sources.archive import HourlyArchive
 from orbitrail.sources.capture import read_table
 from tests.comparison import assert_same_rows
-from tests.rows import NEW_YEAR, archived, data_files, fix, frame, make_unreadable, moment, rows_of
+from tests.rows import NEW_YEAR, archived, data_files, fix, frame, make_unreadable, moment, rows_of, write_capture
 
 HOUR = 3600
 
@@ -93,3 +93,10 @@ def test_backfill_changes_only_empty_speeds_and_leaves_nothing_to_repair(spark,
     assert_same_rows(repaired.drop("speed_km_s").toArrow(), stored.drop("speed_km_s").toArrow())
     assert stored.dropna(subset="speed_km_s").exceptAll(repaired).isEmpty()
     assert upkeep.find_missing_speeds(repaired).isEmpty()
+
+
+def test_the_backfilled_copy_lies_in_hourly_folders(spark, tmp_path):
+    rows = [archived(fix(1, NEW_YEAR + step, 0.0, 0.05 * step)) for step in (-1, 0)]
+    upkeep.speed_backfill(spark, write_capture(tmp_path, position_archive=rows), target=f"{tmp_path}/repaired")
+    first_hour = HourlyArchive(spark, f"{tmp_path}/repaired").read_period(datetime(2025, 1, 1), datetime(2025, 1, 1, 1))
+    assert rows_of(first_hour, "timestamp", "speed_km_s") == [(NEW_YEAR, pytest.approx(5.9088, abs=1e-4))]
