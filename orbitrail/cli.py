@@ -7,12 +7,15 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from orbitrail.catalog import named_queries
 from orbitrail.functions.utc import BATCH_S
 from orbitrail.operators.envelopes import feed_of
 from orbitrail.plans.archive.upkeep import compact_archive
 from orbitrail.plans.intake.publish import publish_polls
+from orbitrail.plans.intake.salvage import republish, salvage_positions
+from orbitrail.plans.serving.expiry import expire_positions
 from orbitrail.plans.serving.tables import ensure_table, servable_rows
 from orbitrail.plans.statistics.daily import update_daily_stats
 from orbitrail.schemas import DAILY_STATS, OBSERVERS, POLLS, POSITIONS
@@ -27,6 +30,7 @@ from orbitrail.sources.workspace import checkpointed
 from orbitrail.streaming.batches import Progress
 from orbitrail.streaming.ingest import start_ingest
 from orbitrail.streaming.jobs import LiveJob
+from orbitrail.streaming.windows import WindowedQuery
 
 _TOPIC = "a folder, or kafka://host:port/topic"
 _TABLE = "a folder, or cassandra://catalog.keyspace.table"
@@ -55,23 +59,24 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream the topic into the archive and the positions table."""
-    start_ingest(
+    stream = start_ingest(
         open_topic(spark, args.topic),
         HourlyArchive(spark, args.archive),
         open_table(spark, args.positions, POSITIONS),
         _progress(args),
         args.start,
         lost_ranges=CommitFolder(spark, args.lost_ranges) if args.lost_ranges else None,
-    ).awaitTermination()
+    )
+    _await(stream, args)
 
 
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one of the live jobs on the topic."""
     if args.job == LiveJob.ORBIT_ALERTS and not args.daily_stats:
         raise SystemExit(f"{args.job} needs --daily-stats")
-    statistics = open_table(spark, args.daily_stats, DAILY_STATS).read() if args.daily_stats else None
+    statistics = open_table(spark, args.daily_stats, DAILY_STATS) if args.daily_stats else None
     feed = feed_of(open_topic(spark, args.topic).stream(args.start, args.checkpoint))
-    args.job.start(feed, args.output, _progress(args), statistics).awaitTermination()
+    _await(args.job.start(feed, args.output, _progress(args), statistics), args)
 
 
 def daily_stats(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -84,13 +89,25 @@ def restore(spark: SparkSession, args: argparse.Namespace) -> None:
     open_table(spark, args.positions, POSITIONS).upsert(servable_rows(_archived_days(spark, args)))
 
 
+def expire(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move old rows out of a positions table kept in a folder, and print the folders that may now be deleted."""
+    table, archive = ParquetTable(spark, args.positions, POSITIONS), HourlyArchive(spark, args.archive)
+    print(*expire_positions(table, archive, datetime.fromisoformat(args.before)).unused_folders, sep="\n")
+
+
+def salvage(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Recover the positions that ingest lost to damaged messages, and publish them for replay."""
+    messages = FolderTopic(spark, args.messages).read()
+    republish(salvage_positions(messages), messages, open_topic(spark, args.topic))
+
+
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the archive to a new folder, in few files and without repeated rows."""
     compact_archive(_archived_days(spark, args), HourlyArchive(spark, args.target)).show(truncate=False)
 
 
 def consolidate(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rewrite serving tables kept in folders as one snapshot each, and print the folders that may now expire."""
+    """Merge each day of serving tables kept in folders into one part, and print the folders that may now expire."""
     for location, definition in ((args.positions, POSITIONS), (args.daily_stats, DAILY_STATS)):
         print(*ParquetTable(spark, location, definition).consolidate(), sep="\n")
 
@@ -105,7 +122,14 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _progress(args: argparse.Namespace) -> Progress:
-    return Progress(args.checkpoint, trigger_s=None if args.until_caught_up else args.trigger_seconds)
+    stops = args.until_caught_up or args.end_of_input
+    return Progress(args.checkpoint, trigger_s=None if stops else args.trigger_seconds)
+
+
+def _await(stream: StreamingQuery | WindowedQuery, args: argparse.Namespace) -> None:
+    stream.awaitTermination()
+    if args.end_of_input and isinstance(stream, WindowedQuery):
+        stream.end_input()
 
 
 def _archived_days(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -125,6 +149,7 @@ def _add_stream_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--checkpoint", required=True, help="a folder of this job's own, to record its progress in")
     options.add_argument("--trigger-seconds", type=int, default=BATCH_S, help="between batches (default %(default)s)")
     options.add_argument("--until-caught-up", action="store_true", help="process what is there, then stop")
+    options.add_argument("--end-of-input", action="store_true", help="the same, and close the last 30-second batch")
     options.add_argument(
         "--start",
         type=StartPosition,
@@ -164,6 +189,8 @@ def build_parser() -> argparse.ArgumentParser:
         polls=_POLLS,
         topic=_TOPIC,
     )
+    command(expire, positions="a folder", archive=_ARCHIVE, before="a UTC time, such as 2025-01-04T12:00")
+    command(salvage, messages="a folder of the topic's messages", topic=_TOPIC)
     command(publish, polls=_POLLS, topic=_TOPIC)
 
     options = command(ingest, archive=_ARCHIVE, positions=_TABLE)

@@ -45,6 +45,7 @@ FIX = struct_of(**FIX_FIELDS)
 OBSERVERS = struct_of(
     observer_id=BIGINT, site_name=STRING, latitude=DOUBLE, longitude=DOUBLE, altitude_m=DOUBLE
 )
+SITE_REGISTER = struct_of(observer_id=BIGINT, latitude=DOUBLE, longitude=DOUBLE, altitude_m=DOUBLE)
 POLLS = struct_of(
     poll_id=BIGINT,
     poller_id=BIGINT,

@@ -6,6 +6,7 @@ from orbitrail import schemas
 
 TABLES = {
     "observers": schemas.OBSERVERS,
+    "site_register": schemas.SITE_REGISTER,
     "poll_log": schemas.POLLS,
     "topic_messages": schemas.MESSAGES,
     "position_feed": schemas.FEED,

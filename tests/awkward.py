@@ -108,6 +108,11 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     sites = [(0, 0.0, 179.99, 0.0), (1, 90.0, 0.0, 3000.0), (2, -45.0, -180.0, -400.0), (7, 20.0, 380.0, 10.0)]
     return {
         "observers": [dict(zip(("observer_id", "latitude", "longitude", "altitude_m"), site)) for site in sites],
+        "site_register": [
+            {"observer_id": 0, "latitude": 179.99, "longitude": 0.0, "altitude_m": 0.0},
+            {"observer_id": 1},
+            {"observer_id": 8, "latitude": 1.0, "longitude": 1.0, "altitude_m": 1.0},
+        ],
         "poll_log": [_poll(random, number, *reply) for number, reply in enumerate(replies)],
         "topic_messages": [
             message(number, *value, topic_partition=number // 300, msg_offset=offset)

@@ -13,7 +13,7 @@ from orbitrail.sources.service import REQUESTS
 from orbitrail.sources.topic import FolderTopic
 from orbitrail.streaming.jobs import LiveJob
 from tests.comparison import assert_same_rows, stated
-from tests.rows import NEW_YEAR, envelope, fix, frame, message, rows_of
+from tests.rows import DAY, NEW_YEAR, envelope, fix, frame, message, rows_of
 
 
 @pytest.fixture
@@ -26,13 +26,13 @@ def test_the_jobs_chain_from_a_poll_log_to_daily_statistics(spark, run, small_ca
     run("setup --positions ~/positions --daily-stats ~/stats")
     run(f"publish --polls {small_capture}/poll_log.parquet --topic ~/topic")
     outputs = "--archive ~/archive --positions ~/positions"
-    run(f"ingest --topic ~/topic {outputs} --checkpoint ~/progress --start earliest --until-caught-up")
+    run(f"ingest --topic ~/topic {outputs} --checkpoint ~/progress --start earliest --end-of-input")
     statistics = ParquetTable(spark, f"{tmp_path}/stats", DAILY_STATS)
     run("daily-stats --archive ~/archive --daily-stats ~/stats --days 2025-01-06 2025-01-06")
     assert {str(day) for (day,) in rows_of(statistics.read(), "day")} == {"2025-01-06"}
     run("daily-stats --archive ~/archive --daily-stats ~/stats")
     run("consolidate --positions ~/positions --daily-stats ~/stats")
-    assert len(statistics.live_commits()) == 1
+    assert len(statistics.folder.version().parts) == statistics.read().select("day").distinct().count()
     assert_same_rows(statistics.read().toArrow(), stated("polls_to_daily_stats", small_capture))
 
     run("compact --archive ~/archive --target ~/compacted")
@@ -41,6 +41,10 @@ def test_the_jobs_chain_from_a_poll_log_to_daily_statistics(spark, run, small_ca
     assert HourlyArchive(spark, f"{tmp_path}/compacted").exists()
     assert rows_of(restored.read(), *POSITIONS.key) == rows_of(served.read(), *POSITIONS.key)
 
+    recent = rows_of(served.read().where(f"timestamp >= {NEW_YEAR + 5 * DAY + 60}"), *POSITIONS.key)
+    run("expire --positions ~/positions --archive ~/archive --before 2025-01-06T00:01")
+    assert recent == rows_of(served.read(), *POSITIONS.key) != rows_of(restored.read(), *POSITIONS.key)
+
 
 def test_a_live_job_runs_straight_from_the_topic(spark, run, tmp_path):
     replies = [message(satid, NEW_YEAR, envelope([fix(satid, NEW_YEAR, altitude=400.0 + satid)])) for satid in (1, 2)]
