@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orbitrail.operators.arrays import Columns, map_columns
+from orbitrail.operators.joins import for_skewed_join
 from orbitrail.schemas import BIGINT, struct_of
 from orbitrail.sources.workspace import checkpointed
 
@@ -51,7 +52,7 @@ def merge_roots(root: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least"))
+    return for_skewed_join(edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least")), "node")
 
 
 def _rewire_higher_neighbours(edges: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orbitrail.operators.projections import with_computed_once
 from orbitrail.sources.workspace import checkpointed
 
 # Lookup tables here have a dozen numbers per row at most, which makes this some tens of MB.
@@ -21,6 +22,15 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
+def for_skewed_join(aggregate: DataFrame, *keys: str) -> DataFrame:
+    """An aggregate of any size, prepared so that adaptive execution splits the hot keys of what is joined to it.
+
+    It does so only where both sides of a sort-merge join come straight from a shuffle. Passing the keys through
+    a generator hides that the aggregate is partitioned by them already.
+    """
+    return with_computed_once(aggregate, {key: F.col(key) for key in keys}).hint("merge")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join on columns of the same name, in which null matches null."""
     renamed = {key: f"_right_{key}" for key in keys}

@@ -15,6 +15,7 @@ from orbitrail.operators.quantiles import exact_medians, percent_rank, values_at
 from orbitrail.operators.runs import Measure, Runs
 from orbitrail.operators.slices import SLICE, in_balanced_slices, with_preceding, with_previous_row, with_row_number
 from orbitrail.schemas import BIGINT, FEED, struct_of
+from orbitrail.session import setting
 from tests.rows import fix, frame, in_space, rows_of
 
 KEYS, ORDER = ["key"], ["time", "id"]
@@ -170,3 +171,15 @@ def test_a_filtered_column_is_computed_once(spark, capsys):
     rows.explain()
     assert capsys.readouterr().out.count("CBRT") == 1
     assert rows_of(rows, "id") == [(1,), (2,)]
+
+
+def test_a_hot_key_that_is_joined_to_an_aggregate_is_split_over_tasks(spark, capsys):
+    rows = spark.range(60_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id")))
+    joined = rows.join(joins.for_skewed_join(rows.groupBy("key").count(), "key"), "key", "left")
+    with (
+        setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1KB"),
+        setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "1KB"),
+    ):
+        assert joined.toArrow().num_rows == 60_000
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
