@@ -21,6 +21,7 @@ from orbitrail.llm.texts import each_text, map_texts
 from orbitrail.llm.tiles import Side, meet_in_tiles
 from orbitrail.llm.vectors import rows_by_value
 from orbitrail.operators.arrays import Columns
+from orbitrail.operators.joins import for_skewed_join
 from orbitrail.schemas import BIGINT, STRING, struct_of
 from orbitrail.sources.workspace import checkpointed
 
@@ -163,7 +164,7 @@ def _probe_at_shards(rows: DataFrame, index: LineIndex, min_chars: int, min_docu
         _VERDICTS,
     )
     lost = verdicts.groupBy("id", "digest").agg(F.collect_set("low").alias("lost"))
-    informed = rows.join(lost, ["id", "digest"], "left")
+    informed = rows.join(for_skewed_join(lost, "id", "digest"), ["id", "digest"], "left")
     return informed.withColumn("edit", map_texts(lambda: step, _EDIT, "text", F.col("lost")))
 
 

@@ -21,7 +21,7 @@ from orbitrail.llm.texts import each_text, map_texts, word_runs
 from orbitrail.llm.tiles import slice_rows
 from orbitrail.operators.arrays import Columns, map_groups
 from orbitrail.operators.components import connected_components, merge_roots
-from orbitrail.operators.joins import broadcast_if_small
+from orbitrail.operators.joins import broadcast_if_small, for_skewed_join
 from orbitrail.schemas import BIGINT, struct_of
 from orbitrail.sources.workspace import checkpointed
 
@@ -69,7 +69,7 @@ def simhash_groups(
     members = distinct.join(components, "fingerprint", "left")
     members = members.withColumn("component", F.coalesce("component", "fingerprint"))
     leaders = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    labelled = prints.join(members.join(leaders, "component"), "fingerprint")
+    labelled = prints.join(members.join(for_skewed_join(leaders, "component"), "component"), "fingerprint")
     return labelled.select(F.col("id").alias(id_col), "fingerprint", "component_id")
 
 
