@@ -17,16 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from orbitrail.llm.tiles import Side, meet_in_tiles, slice_rows
-from orbitrail.llm.vectors import (
-    TILE_COMPONENTS,
-    Vectors,
-    as_lists,
-    as_matrix,
-    in_blocks,
-    rows_by_value,
-    usable_vectors,
-)
+from orbitrail.llm.tiles import Side, meet_in_tiles, rows_by_value, slice_rows
+from orbitrail.llm.vectors import TILE_COMPONENTS, Vectors, as_lists, as_matrix, in_blocks, usable_vectors
 from orbitrail.operators.arrays import Columns
 from orbitrail.operators.components import connected_components, merge_roots
 from orbitrail.schemas import BIGINT, INT, struct_of
@@ -165,7 +157,7 @@ def fit_index(
     while True:
         found, links = measure_recall(vectors, index, queries, min_cosine)
         if found >= target_recall * links or index.visits == index.cell_count:
-            log.info("%d of %d cells visited: %d of %d sampled links found", index.visits, index.cell_count, found, links)
+            log.info("%d of %d cells find %d of %d sampled links", index.visits, index.cell_count, found, links)
             return index
         index = index.widened()
 

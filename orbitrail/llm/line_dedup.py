@@ -18,8 +18,7 @@ from xxhash import xxh3_128_digest
 
 from orbitrail.llm.perfect_hash import PerfectHash
 from orbitrail.llm.texts import each_text, map_texts
-from orbitrail.llm.tiles import Side, meet_in_tiles
-from orbitrail.llm.vectors import rows_by_value
+from orbitrail.llm.tiles import Side, meet_in_tiles, rows_by_value
 from orbitrail.operators.arrays import Columns
 from orbitrail.operators.joins import for_skewed_join
 from orbitrail.schemas import BIGINT, STRING, struct_of

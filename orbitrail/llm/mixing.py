@@ -41,8 +41,9 @@ def cycling_weights(cycle: Sequence[float]) -> Weighting:
         ranges = checkpointed(ranges.withColumn("range", F.spark_partition_id()))
         counts = dict(ranges.groupBy("range").count().collect())
         before = [0, *accumulate(counts.get(number, 0) for number in range(max(counts, default=0)))]
-        place = F.lit(np.array(before))[F.col("range")] + F.row_number().over(Window.partitionBy("range").orderBy(order))
-        weight = F.lit(np.array(cycle, float))[((place - 1) % len(cycle)).cast("int")]
+        in_range = F.row_number().over(Window.partitionBy("range").orderBy(order)) - 1
+        place = F.lit(np.array(before))[F.col("range")] + in_range
+        weight = F.lit(np.array(cycle, float))[(place % len(cycle)).cast("int")]
         return ranges.withColumn("weight", weight).drop("range")
 
     return weigh

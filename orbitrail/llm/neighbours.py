@@ -19,16 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from orbitrail.llm.tiles import Side, meet_in_tiles, slice_rows
-from orbitrail.llm.vectors import (
-    TILE_COMPONENTS,
-    Vectors,
-    as_lists,
-    as_matrix,
-    in_blocks,
-    rows_by_value,
-    usable_vectors,
-)
+from orbitrail.llm.tiles import Side, meet_in_tiles, rows_by_value, slice_rows
+from orbitrail.llm.vectors import TILE_COMPONENTS, Vectors, as_lists, as_matrix, in_blocks, usable_vectors
 from orbitrail.operators.arrays import Columns
 from orbitrail.operators.joins import broadcast_if_small
 from orbitrail.schemas import BIGINT, DOUBLE, INT, struct_of

@@ -35,7 +35,10 @@ def read_corpus(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def is_held_out() -> Column:
-    """Marks the quarter of the documents from which no language is learned, so that accuracy can be measured."""
+    """Marks the quarter of the documents from which no language is learned, so that accuracy can be measured.
+
+    It is null for a document without an id, which teaches nothing either.
+    """
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
 
 

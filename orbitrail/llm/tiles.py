@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,3 +68,10 @@ def meet_in_tiles(
         return rows.select([F.col(name).alias(name) for name in names]).groupBy(*keys, "member_slice", "visitor_slice")
 
     return dealt(members, "member", "visitor").cogroup(dealt(visitors, "visitor", "member")).applyInArrow(run, schema)
+
+
+def rows_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
+    """The places at which each distinct value stands, for grouping further within a task."""
+    order = np.argsort(values, kind="stable")
+    distinct, starts = np.unique(values[order], return_index=True)
+    return dict(zip(distinct.tolist(), np.split(order, starts[1:])))

@@ -141,7 +141,7 @@ def _splits_at_words(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and model.get("type") == "BPE"
-        and not any(model.get(key) for key in ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix"))
+        and not any(map(model.get, ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix")))
         and all(
             all(0x20 < code < 0x7F and code not in _PUNCTUATION for code in token["content"].encode())
             and not (token["lstrip"] or token["rstrip"] or token["single_word"])

@@ -65,10 +65,3 @@ def in_blocks(rows: np.ndarray, partners: int) -> list[np.ndarray]:
     """Row numbers in blocks small enough to be compared with ``partners`` others in one matrix product."""
     size = max(1, PRODUCT_PAIRS // max(1, partners))
     return [rows[start : start + size] for start in range(0, len(rows), size)]
-
-
-def rows_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
-    """The places at which each distinct value stands."""
-    order = np.argsort(values, kind="stable")
-    distinct, starts = np.unique(values[order], return_index=True)
-    return dict(zip(distinct.tolist(), np.split(order, starts[1:])))

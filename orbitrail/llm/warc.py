@@ -88,7 +88,7 @@ def write_archives(
 
     alike = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("content")
     originals = alike.agg(F.min("page_id").alias("original"), F.count("*").alias("pages")).where(F.col("pages") > 1)
-    planned = rows.join(broadcast_if_small(originals), "content", "left").select("page_id", "url", "payload", "original")
+    planned = rows.join(broadcast_if_small(originals), "content", "left").drop("content", "pages")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = 0
@@ -155,7 +155,9 @@ def _digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def _page_record(captured_at: str, page_id: int | None, url: bytes | None, payload: bytes, original: int | None) -> bytes:
+def _page_record(
+    captured_at: str, page_id: int | None, url: bytes | None, payload: bytes, original: int | None
+) -> bytes:
     def record_id(number: int | None) -> str:
         return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{digest}/{url if number is None else number}').urn}>"
 
@@ -173,12 +175,14 @@ def _page_record(captured_at: str, page_id: int | None, url: bytes | None, paylo
         "Content-Length": len(block),
     }
     if is_revisit:
-        fields |= {"WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": record_id(original), "Refers-To-Page-ID": original}
+        fields |= {"WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": record_id(original)}
+        fields["Refers-To-Page-ID"] = original
     return header_of("WARC/1.1", fields) + block + RECORD_END
 
 
 def _normalise(source: str, folder: str, level: int) -> dict:
     name = source.rpartition("/")[2]
+    # A plain archive gets the whole suffix once more, since a compressed one of its name may lie beside it.
     name = name if name.endswith(".gz") else f"{name}.warc.gz"
     report = {"source": source, "archive": f"{folder}/{name}", "records": 0, "damage": None}
     # The archive is published before its index, so an index never points into a missing file.

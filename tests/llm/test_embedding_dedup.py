@@ -63,7 +63,8 @@ def test_a_chain_is_one_group_though_its_ends_are_far_apart(spark):
 def test_rows_that_cannot_be_compared_link_with_nothing(spark):
     alike = [1.0, 2.0, 3.0]
     unusable = [None, [], [0.0, -0.0, 0.0], [1.0, None, 3.0], [1.0, math.nan, 3.0], [1.0, 2.0, -math.inf], [1.0, 2.0]]
-    rows = [(1, alike), (1, alike), (-2, alike), (3, [2.0, 4.0, 6.1]), (None, alike), *enumerate(unusable * 2, start=10)]
+    rows = [(1, alike), (1, alike), (-2, alike), (3, [2.0, 4.0, 6.1]), (None, alike)]
+    rows += enumerate(unusable * 2, start=10)
     found = near_duplicate_vectors(with_clashing_columns(table(spark, EMBEDDINGS, rows)))
     assert rows_of(found, *COLUMNS) == [
         (None, 0, None, True),

@@ -49,12 +49,14 @@ def test_the_whole_text_counts_and_not_its_beginning(spark, dictionaries):
 
 def test_texts_without_letters_are_undetermined_and_an_unknown_script_is_rejected(spark, dictionaries):
     assert sorted(dictionaries) == sorted(SYLLABLES)
-    found = predictions(spark, [None, "", " \n", "12 + 34 = €46 🙂", "これは知らない言葉です"], dictionaries)
+    texts = [None, "", " \n", "12 + 34 = €46 🙂", "これは知らない言葉です"]
+    found = predictions(spark, texts, dictionaries)
     assert found == [*[("und", 0.0, True)] * 4, ("aa", 0.0, True)]
 
 
 def test_the_filter_keeps_whole_rows_and_their_repeats(spark, dictionaries):
-    docs = with_clashing_columns(documents(spark, [(1, prose(50)), (1, prose(50)), (None, prose(51)), (2, "?"), (3, None)]))
+    rows = [(1, prose(50)), (1, prose(50)), (None, prose(51)), (2, "?"), (3, None)]
+    docs = with_clashing_columns(documents(spark, rows))
     kept = drop_unidentified(docs, dictionaries)
     assert (kept.columns, rows_of(kept, "doc_id")) == (docs.columns, [(None,), (1,), (1,)])
 

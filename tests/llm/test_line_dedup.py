@@ -41,7 +41,7 @@ def test_a_perfect_hash_gives_each_key_a_slot_of_its_own_in_few_bits(count):
 
 
 def test_lines_are_dropped_as_plain_counting_says(spark, either_size):
-    variants = [BANNER, BANNER.upper(), f"\t {BANNER}\r", f" {BANNER}", BANNER.replace(" ", "  ")]
+    variants = [BANNER, BANNER.upper(), f"\t {BANNER}\r", f"\u00a0{BANNER}", BANNER.replace(" ", "  ")]
     lengths = ["x" * 39, " " + "y" * 39, "z" * 40, "🙂" * 39, "🙂" * 40, "É" * 40, "é" * 40, ""]
     draw = random.Random(0)
     pool = [*(variants + lengths) * 8, *(prose(seed, 10) for seed in range(120))]

@@ -23,7 +23,7 @@ def words_in(text):
 @pytest.fixture(scope="module")
 def rows():
     draw = random.Random(0)
-    texts = [(prose(draw.random(), draw.randint(0, 60)), source) for source, count in SOURCES.items() for _ in range(count)]
+    texts = [(prose(draw.random(), draw.randint(0, 60)), source) for source in Counter(SOURCES).elements()]
     texts += [(None, "wordless"), (" \n", "wordless"), (None, "A")]
     return [(doc_id, text, "aa", source) for doc_id, (text, source) in enumerate(texts)]
 
@@ -39,11 +39,11 @@ def reshared_targets(sizes, weights):
 
 
 def test_words_are_counted_and_cut_at_ascii_white_space_only(spark):
-    texts = [None, "", " ", "a", "b", " é x\x0by\r\n\x1cz ", prose(0, 100_000)]
+    texts = [None, "", " ", "a", "b", " é\u00a0x\x0by\r\n\x1cz ", prose(0, 100_000)]
     counted = documents(spark, enumerate(texts)).withColumn("words", word_count("text"))
     assert [words for _, words in rows_of(counted, "doc_id", "words")] == list(map(words_in, texts))
     cut = documents(spark, [(2, texts[5]), (1, "a")]).select(first_words("text", F.col("doc_id")))
-    assert rows_of(cut, "*") == [(" é x\x0by",), ("a",)]
+    assert rows_of(cut, "*") == [(" é\u00a0x\x0by",), ("a",)]
 
 
 def test_each_source_is_cut_at_its_exact_budget(spark, rows, either_size):
@@ -59,7 +59,8 @@ def test_each_source_is_cut_at_its_exact_budget(spark, rows, either_size):
         size, epochs = words_in(doc.text), round(targets[doc.source]) // max(sizes[doc.source], 1)
         extra = min(size, left[doc.source])
         left[doc.source] -= extra
-        assert plan[doc.doc_id][1:] == (size, sizes[doc.source], pytest.approx(targets[doc.source]), epochs * size + extra)
+        target = pytest.approx(targets[doc.source])
+        assert plan[doc.doc_id][1:] == (size, sizes[doc.source], target, epochs * size + extra)
 
 
 def test_the_mixed_documents_hold_just_the_planned_words(spark, rows):

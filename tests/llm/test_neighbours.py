@@ -50,9 +50,8 @@ def test_the_descent_counts_the_rows_that_share_each_prefix(spark, as_if_large):
     forest = HashForest(usable, trees=3, sample_size=100, k=5)
     hashed = forest.hashed(usable.rows)
     strings = dict(rows_of(hashed, "id", "hashes"))
-    shared = Counter(
-        HASH_BITS - (mine ^ theirs).bit_length() for other in strings.values() for mine, theirs in zip(strings[7], other)
-    )
+    pairs = (pair for other in strings.values() for pair in zip(strings[7], other))
+    shared = Counter(HASH_BITS - (mine ^ theirs).bit_length() for mine, theirs in pairs)
     levels = forest.descend(usable._replace(rows=hashed.where("id = 7")))
     deeper = [(depth, sum(rows for other, rows in shared.items() if other > depth)) for depth in sorted(shared)]
     assert rows_of(levels, "depth", "deeper") == deeper

@@ -19,7 +19,7 @@ from orbitrail.llm.packing import assemble_sequences, pack_documents
 from orbitrail.llm.queries import TOKENIZER
 from tests.llm.corpus import documents, prose, with_clashing_columns
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85  　.,!'é漢🙂7_", "  ", "'s", "'ll", "the", " word", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\u00a0\u2009\u3000.,!'é漢🙂7_", "  ", "'s", "'ll", "the", " word", "<|endoftext|>"]
 
 
 @cache
@@ -37,7 +37,8 @@ def fewest_bins(items, capacity):
     best = [(0, 0)]
     for subset in range(1, 1 << len(items)):
         before = ((*best[subset ^ 1 << place], size) for place, size in enumerate(items) if subset >> place & 1)
-        best.append(min((bins, load + size) if load + size <= capacity else (bins + 1, size) for bins, load, size in before))
+        after = ((bins, load + size) if load + size <= capacity else (bins + 1, size) for bins, load, size in before)
+        best.append(min(after))
     return best[-1][0] + 1
 
 

@@ -18,7 +18,8 @@ PLAIN_PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-FRAGMENTS = [*"@@..+- ()_%é🙂\n０", "a", "b.c", "0", "1", "25", "256", "0001", "1.2.", "555 0100", "4111 1111", "11111111"]
+FRAGMENTS = [*"@@..+- ()_%é🙂\n０", "a", "b.c", "0", "1", "25", "256", "0001"]
+FRAGMENTS += ["1.2.", "555 0100", "4111 1111", "11111111"]
 
 DISGUISED = [
     ("email", "jane [at] mail [dot] example [dot] com"),
@@ -30,13 +31,13 @@ DISGUISED = [
     ("email", "jane&#64;example&#46;com"),
     ("email", "ｊａｎｅ＠ｅｘａｍｐｌｅ．ｃｏｍ"),
     ("email", "jаnе@еxаmple.cоm"),
-    ("email", "ﬁona​@​example.com"),
+    ("email", "ﬁona\u200b@\u200bexample.com"),
     ("email", "jane ［ａｔ］ example ［ｄｏｔ］ com"),
     ("ip", "192[.]0[.]2[.]17"),
     ("ip", "one nine two dot zero dot two dot one"),
     ("ip", "١٩٢.٠.٢.١"),
     ("card", "four one one one 1111 1111 one-one-one-ONE"),
-    ("card", "４１１１ 1111‑1111 1111"),
+    ("card", "４１１１\u00a01111‑1111\u20091111"),
     ("phone", "plus one two zero two, five five five, oh one four three"),
     ("phone", "+49 drei null fünf fünf fünf null eins vier drei"),
     ("phone", "＋１ (202) 555–0143"),
@@ -79,7 +80,7 @@ def test_plain_spans_are_the_leftmost_matches_that_pass_their_test(text):
 
 
 def test_disguised_identifiers_are_found_at_their_place_in_the_source(spark):
-    before = "🙂 ﬂat​ [dot] nine nine lives: "
+    before = "🙂 ﬂat\u200b [dot] nine nine lives: "
     texts = [f"{start}{disguise}; thanks" for start in ("", before) for _, disguise in DISGUISED]
     assert spans_by_spark(spark, texts) == [
         [(kind, start, start + len(disguise), True)] for start in (0, len(before)) for kind, disguise in DISGUISED
@@ -99,7 +100,7 @@ def test_plain_spans_stay_beside_the_longer_ones_that_a_disguise_hid():
     ]
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1 ", "1.", "a@", "+1", " ", "one ", "a at ", "a dot ", "(", "​"])
+@pytest.mark.parametrize("unit", ["a", "1", "1 ", "1.", "a@", "+1", " ", "one ", "a at ", "a dot ", "(", "\u200b"])
 def test_hostile_texts_take_linear_time_and_are_searched_to_their_end(unit):
     text = f"{unit * 200_000}; jane@example.com"
     started = time.process_time()

@@ -88,7 +88,8 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark):
     banner = prose(999, 400)
     clean = [(seed, prose(seed, 80, lang), lang, f"s{seed % 3}") for seed, lang in enumerate(["aa", "bb"] * 20)]
     # The banner hides that 105 is a copy of 0, and that 100 to 104 are no copies at all.
-    bannered = [(100 + n, f"{banner}\n{text}", "aa", None) for n, text in enumerate(prose(seed, 80) for seed in (*range(50, 55), 0, 55))]
+    seeds = enumerate((*range(50, 55), 0, 55), start=100)
+    bannered = [(doc_id, f"{banner}\n{prose(seed, 80)}", "aa", None) for doc_id, seed in seeds]
     odd = [(200, None), (201, ""), (202, "1 2 3"), clean[1], (None, prose(60, 80))]
     stages = [with_clashing_columns(documents(spark, [*clean, *bannered, *odd]))]
     for _, stage in corpus_pipeline.STAGES:

@@ -39,7 +39,7 @@ def clustered_fingerprints(count):
 
 @pytest.mark.parametrize("size", [1, 4])
 def test_fingerprints_of_odd_and_very_long_texts(spark, size):
-    texts = [None, "", " \t\n", "One", "a B\x0bc", "a b c d", "a b c d e", "É é x\x1cy İ z w", prose(1, 50_000)]
+    texts = [None, "", " \t\n", "One", "a B\x0bc", "a b c d", "a b c d e", "É é\u00a0x\x1cy İ z w", prose(1, 50_000)]
     prints = documents(spark, enumerate(texts)).withColumn("bits", simhash.fingerprint("text", size))
     assert [bits & ALL_BITS for _, bits in rows_of(prints, "doc_id", "bits")] == [
         plain_fingerprint(text, size) for text in texts

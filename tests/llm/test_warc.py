@@ -98,8 +98,10 @@ def test_pages_come_back_as_responses_or_revisits(spark, tmp_path, either_size,
     for (page_id, _, html), original in pages:
         payload = (html or "").encode()
         stored = ("response", payload) if original is None else ("revisit", None)
-        expected.append((page_id, original, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *stored))
-    assert rows_of(records, "page_id", "refers_to", "payload_bytes", "payload_digest", "record_type", "payload") == expected
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        expected.append((page_id, original, len(payload), digest, *stored))
+    columns = "page_id", "refers_to", "payload_bytes", "payload_digest", "record_type", "payload"
+    assert rows_of(records, *columns) == expected
 
 
 def test_a_task_that_dies_publishes_nothing_and_its_retry_does(tmp_path):
