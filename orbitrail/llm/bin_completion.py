@@ -136,12 +136,14 @@ class _Search:
             if waste + least_waste(self._stock, self._capacity) > self._waste_allowed():
                 return
         self._stock.take([largest])
-        fillings = self._undominated(self._capacity - largest, waste)
+        room = self._capacity - largest
         # The best filling around an item of this size is still the best, as long as its items last.
-        if last and largest == last.largest and self._stock.holds(repeat := last.filling):
-            fillings = chain([repeat], (filling for filling in fillings if filling != repeat))
+        can_repeat = last and largest == last.largest and self._stock.holds(last.filling)
+        first = last.filling if can_repeat else next(self._undominated(room, waste), None)
+        # Few bins are ever reopened, so the tables behind further fillings are only built again for those.
+        others = (filling for filling in self._undominated(room, waste) if filling != first)
         self._steps -= 1
-        self._path.append(_Node(largest, waste, fillings))
+        self._path.append(_Node(largest, waste, chain([first], others)))
 
     def _undominated(self, room: int, waste: int) -> Iterator[Bin]:
         """The undominated fillings of a room that keep the waste within bounds, fullest first."""
