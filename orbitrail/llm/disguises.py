@@ -61,27 +61,33 @@ _SIGNS = re.compile(
     rf"(?<=[A-Za-z0-9])(?:(?P<at>{_marked('at', '@')}|%40|{_BARE_AT}|{_SHOUTED_AT})|{_DOT})(?=[A-Za-z0-9])"
 )
 
-# Accented Latin letters pass for nothing, so texts that hold no other character need no closer look.
-_UNUSUAL = re.compile("[^\x00-\x7f\xc0-ž]")
-
 # For each transducer, an RE2 pattern that every text matches in which it has anything to do.
-_UNUSUAL_CUE = r"[^\x00-\x7f\x{c0}-\x{17e}]"
+# Accented Latin letters pass for nothing, so they are no cue.
+_UNUSUAL_CUE = r"[^\x00-\x7f\x{c0}-\x{131}\x{134}-\x{17e}]"
 _DIGITS_CUE = rf"(?i)\b(?:{'|'.join(sorted(DIGIT_WORDS.keys() - _AMBIGUOUS))}|plus|(?:un|uno|oh)[ ,-]+(?:un|uno|oh))"
 _SIGNS_CUE = r"(?i:[\[({<] ?(?:at|@|\.) ?[\])}>]|[ \[({<_-]dot[ \])}>_-]|[_-]at[_-])| AT | [@.] |&#|%40"
 
 
 def fold_homoglyphs(text: str) -> Iterator[Edit]:
     """Turn look-alike, full-width and styled characters and foreign digits into ASCII, and drop invisible ones."""
-    for match in _UNUSUAL.finditer(text):
-        character = match[0]
-        if unicodedata.category(character) == "Cf":
-            plain = ""
-        elif character.isdecimal():
-            plain = str(int(character))
-        else:
-            plain = HOMOGLYPHS.get(character) or unicodedata.normalize("NFKC", character)
-        if plain.isascii():
-            yield *match.span(), plain
+    folded = {odd: plain for odd in set(text) if not odd.isascii() and (plain := _plain(odd)).isascii()}
+    if not folded:
+        return
+    # Only a character that becomes none or several shifts the offsets. All between two such is one edit.
+    table, uneven = str.maketrans(folded), [odd for odd, plain in folded.items() if len(plain) != 1]
+    reached = 0
+    for match in re.finditer("|".join([*uneven, r"\Z"]), text):
+        yield reached, match.start(), text[reached : match.start()].translate(table)
+        yield *match.span(), match[0].translate(table)
+        reached = match.end()
+
+
+def _plain(character: str) -> str:
+    if unicodedata.category(character) == "Cf":
+        return ""
+    if character.isdecimal():
+        return str(int(character))
+    return HOMOGLYPHS.get(character) or unicodedata.normalize("NFKC", character)
 
 
 def read_spelled_digits(text: str) -> Iterator[Edit]:
@@ -108,7 +114,10 @@ CUES = (_UNUSUAL_CUE, _DIGITS_CUE, _SIGNS_CUE)
 
 
 class Rewriting:
-    """A text after a transducer's edits, which can tell where any span of it came from."""
+    """A text after a transducer's edits, which can tell where any span of it came from.
+
+    An edit that keeps the length maps character to character. Any other maps each of its characters to its whole span.
+    """
 
     def __init__(self, source: str, edits: Iterable[Edit]):
         parts, reached, length = [], 0, 0
@@ -127,8 +136,10 @@ class Rewriting:
         return self._origin(start)[0], self._origin(end - 1)[1]
 
     def _origin(self, place: int) -> tuple[int, int]:
-        _, new_end, start, end = self._edits[bisect_right(self._edits, place, key=lambda edit: edit[0]) - 1]
-        return (start, end) if place < new_end else (end + place - new_end, end + place - new_end + 1)
+        new_start, new_end, start, end = self._edits[bisect_right(self._edits, place, key=lambda edit: edit[0]) - 1]
+        if place < new_end and new_end - new_start != end - start:
+            return start, end
+        return end + place - new_end, end + place - new_end + 1
 
 
 def undisguise(text: str, cued: Iterable[bool]) -> tuple[str, Callable[[int, int], tuple[int, int]]]:

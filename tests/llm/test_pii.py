@@ -115,6 +115,6 @@ def test_redaction_masks_all_spans_and_nothing_else(spark):
 
 
 def test_a_rewriting_leads_every_character_back():
-    rewriting = Rewriting("abcdefgh", [(0, 1, ""), (1, 2, "XYZ"), (3, 4, ""), (4, 6, "Q"), (7, 8, "")])
-    assert rewriting.text == "XYZcQg"
+    rewriting = Rewriting("abcdefgh", [(0, 1, ""), (1, 2, "XYZ"), (3, 4, ""), (4, 6, "Q"), (6, 8, "GH")])
+    assert rewriting.text == "XYZcQGH"
     assert [rewriting.source_span(place, place + 1) for place in range(6)] == [*[(1, 2)] * 3, (2, 3), (4, 6), (6, 7)]
