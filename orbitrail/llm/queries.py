@@ -123,3 +123,20 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken of every document when sources weigh 1, 2, 3 in turn and none is used over three times."""
     return plan_mix(read_corpus(spark, data_dir, "documents"), cycling_weights(SOURCE_WEIGHTS), share=1.0, max_epochs=3)
+
+
+QUERIES = {
+    query.__name__: query
+    for query in (
+        url_filter,
+        embedding_dedup,
+        simhash_dedup,
+        sequence_packing,
+        language_id,
+        neighbour_search,
+        line_dedup,
+        personal_data,
+        warc_round_trip,
+        source_mix,
+    )
+}

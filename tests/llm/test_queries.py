@@ -1,5 +1,7 @@
 """The corpus queries and the pipeline, on recorded, odd and empty tables."""
 
+import hashlib
+
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -8,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 import corpus_pipeline
 from orbitrail.llm import queries, statements
+from orbitrail.llm.__main__ import main
 from orbitrail.sources.workspace import checkpointed
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import DOCUMENTS, EMBEDDINGS, PAGES, documents, prose, with_clashing_columns
@@ -60,7 +63,7 @@ def corpus(request, small_capture, tmp_path_factory):
 @pytest.fixture(scope="module")
 def corpus_results(request, spark, corpus):
     def run(name):
-        result = (corpus_pipeline.run if name == "pipeline" else getattr(queries, name))(spark, corpus)
+        result = {**queries.QUERIES, "pipeline": corpus_pipeline.run}[name](spark, corpus)
         return result, result.toArrow()
 
     return run_selected(request, run)
@@ -84,6 +87,16 @@ def test_query_matches_its_statement(corpus_results, corpus, name):
     assert_same_rows(corpus_results[name].result()[1], pa.table(connection.sql(STATEMENTS[name])))
 
 
+def test_personal_data_is_listed_from_the_command_line(spark, tmp_path):
+    # The addresses are made up.
+    documents(spark, [(1, "é a@1.2.3.4 b [at] c [dot] org")]).write.parquet(f"{tmp_path}/documents.parquet")
+    main(["personal_data", "--corpus", str(tmp_path), "--output", f"{tmp_path}/found"], spark)
+    plain = "email:2:11,ip:4:11"
+    assert rows_of(spark.read.parquet(f"{tmp_path}/found"), "*") == [
+        (1, 1, 1, 0, 0, hashlib.sha256(plain.encode()).hexdigest(), f"{plain},email:12:30")
+    ]
+
+
 def test_each_stage_acts_on_what_the_one_before_it_kept(spark):
     banner = prose(999, 400)
     clean = [(seed, prose(seed, 80, lang), lang, f"s{seed % 3}") for seed, lang in enumerate(["aa", "bb"] * 20)]
