@@ -85,8 +85,8 @@ def size_steps(legs: DataFrame) -> DataFrame:
     ``step_km`` is the change of size since the leg that began at ``previous_ts``, and ``step_ratio`` is above 1
     where only a burn explains it. ``timestamp`` is the end of the leg.
     """
-    medians = legs.where("is_median").drop("is_median", "median_km")
-    medians = checkpointed(medians.withColumns({"timestamp": F.col("end.timestamp"), "since": F.col("start.timestamp")}))
+    times = {"timestamp": F.col("end.timestamp"), "since": F.col("start.timestamp")}
+    medians = checkpointed(legs.where("is_median").drop("is_median", "median_km").withColumns(times))
     linked = with_previous_row(in_day_slices(medians), ["satid"], ["timestamp"], ["since", "size_km", "off_circle_km"])
     step_km, since = F.col("size_km") - F.col("previous.size_km"), F.col("previous.since")
     explicable = explicable_km(F.col("timestamp") - since, F.greatest("off_circle_km", "previous.off_circle_km"))

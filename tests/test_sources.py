@@ -83,7 +83,7 @@ def test_a_commit_folder_merges_its_writes_and_removes_only_what_the_same_object
     folder.remove_own_retired()
     assert rows_of(folder.read(spark.range(0).schema), "id") == [(-1,), (0,), (1,), (2,)]
     assert [part.merged for part in folder.version().parts] == [True, False]
-    assert [unused.removeprefix("file:") for unused in folder.unused_folders()] == [str(path.parent) for path in earlier]
+    assert [path.removeprefix("file:") for path in folder.unused_folders()] == [str(path.parent) for path in earlier]
 
 
 def test_a_commit_lists_no_more_after_many_others_and_an_empty_one_leaves_nothing(spark, tmp_path, monkeypatch):
