@@ -64,7 +64,8 @@ _SIGNS = re.compile(
 # For each transducer, an RE2 pattern that every text matches in which it has anything to do.
 # Accented Latin letters pass for nothing, so they are no cue.
 _UNUSUAL_CUE = r"[^\x00-\x7f\x{c0}-\x{131}\x{134}-\x{17e}]"
-_DIGITS_CUE = rf"(?i)\b(?:{'|'.join(sorted(DIGIT_WORDS.keys() - _AMBIGUOUS))}|plus|(?:un|uno|oh)[ ,-]+(?:un|uno|oh))"
+_CLEAR_WORD = "|".join(word for word in DIGIT_WORDS if word not in _AMBIGUOUS)
+_DIGITS_CUE = rf"(?i)\b(?:(?:{_CLEAR_WORD})\b|(?:{_WORD}|plus)[ ,-]*(?:{_WORD})\b|plus ?[0-9])"
 _SIGNS_CUE = r"(?i:[\[({<] ?(?:at|@|\.) ?[\])}>]|[ \[({<_-]dot[ \])}>_-]|[_-]at[_-])| AT | [@.] |&#|%40"
 
 
