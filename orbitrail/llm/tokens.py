@@ -16,14 +16,14 @@ from tokenizers import Tokenizer
 from orbitrail.llm.texts import each_text, map_texts, packed
 from orbitrail.schemas import BIGINT, INT, struct_of
 
-# A task forgets the words it has encoded once they take about this much memory, at so much overhead for each.
+# An encoder forgets the words it has encoded once they take about this much memory, at so much overhead for each.
 CACHE_BYTES = 1 << 27
 _ENTRY_BYTES = 120
 
 # New words go to the tokenizer joined into strings of about this length.
 _CALL_BYTES = 1 << 12
 
-_PUNCTUATION = b".,;:!?"
+_SEPARATORS, _PUNCTUATION = b" \n", b".,;:!?"
 _PIECE = struct_of(piece=INT, start=BIGINT, length=BIGINT, ids_crc32=BIGINT)
 
 
@@ -51,7 +51,7 @@ def token_pieces(
     A null text is empty, and so one token long. A repeated row is a document of its own, and so is one without an
     id. Other columns are ignored, and an empty table gives no rows. Executors need not see ``tokenizer_path``.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text("utf-8")})
     ending = end_id.to_bytes(4, "little")
 
     def cut(ids: bytes) -> list[tuple]:
@@ -65,8 +65,10 @@ def token_pieces(
     def make_step():
         # A task has one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoder = Encoder(definition.value)
-        return lambda texts: [cut(ids + ending) for ids in encoder.encode(texts)]
+        # A worker process keeps a broadcast value from task to task, and so the words that it has encoded.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
+        return lambda texts: [cut(ids + ending) for ids in shared.value["encoder"].encode(texts)]
 
     schema = StructType([*_PIECE, *struct_of(ids=BinaryType())]) if with_ids else _PIECE
     return docs.select(id_col, F.inline(map_texts(make_step, ArrayType(schema), text_col)))
@@ -110,8 +112,8 @@ class Encoder:
         joined, size = [], 0
         for word in [word for word in words if word not in self._known]:
             self._known_bytes += _ENTRY_BYTES + 5 * len(word)
-            # Words that open with a space and end solidly part from each other just as they did from their texts.
-            if word[0] == 0x20 and not word.decode()[-1].isspace():
+            # Words that open with white space and end solidly part from each other as they did from their texts.
+            if word[0] in _SEPARATORS and (0x20 < word[-1] < 0x7F or not word.decode()[-1].isspace()):
                 joined.append(word)
                 size += len(word)
             else:
@@ -158,9 +160,11 @@ def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     is_solid[1:] |= (before[:-1] >= 0xC3) & (before[:-1] <= 0xDF)
     is_solid[2:] |= (before[:-2] >= 0xE4) & (before[:-2] <= 0xEF)
     is_letter = (before | 0x20) - ord("a") < 26
-    is_punctuation = np.logical_or.reduce([after == code for code in _PUNCTUATION])
+
+    def precedes(codes: bytes) -> np.ndarray:
+        return np.logical_or.reduce([after == code for code in codes])
 
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = is_solid & ((after == 0x20) | (after == 0x0A)) | is_letter & is_punctuation
+    is_cut[1:-1] = is_solid & precedes(_SEPARATORS) | is_letter & precedes(_PUNCTUATION)
     is_cut[offsets] = True
     return np.flatnonzero(is_cut)
