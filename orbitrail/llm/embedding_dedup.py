@@ -13,7 +13,8 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -198,36 +199,38 @@ def _verified_links(vectors: Vectors, index: MultiIndex, min_cosine: float) -> D
     most = max(1, TILE_COMPONENTS // vectors.dimension)
     member_rows = slice_rows(placed, vectors.count, most)
     patch_cells = max(1, index.cell_count * member_rows // (2 * vectors.count))
-    patches = F.transform("cells", lambda cell: F.floor(cell / patch_cells))
-    members = Side(placed.withColumn("patch", patches[0]), "id", member_rows)
-    visitors = Side(
-        placed.withColumn("patch", F.explode(F.array_distinct(patches))),
-        "id",
-        slice_rows(placed, vectors.count * index.visits, most),
-    )
+
+    def patch_of(cell: Column) -> Column:
+        return F.floor(cell / patch_cells)
+
+    placed = placed.withColumn("home", F.col("cells")[0])
+    members = Side(placed.withColumn("patch", patch_of(F.col("home"))), "id", member_rows)
+    travelling = placed.withColumn("patch", F.explode(F.array_distinct(F.transform("cells", patch_of))))
+    travelling = travelling.withColumn("cells", F.filter("cells", lambda cell: patch_of(cell) == F.col("patch")))
+    visitors = Side(travelling, "id", slice_rows(placed, vectors.count * index.visits, most))
     return meet_in_tiles(members, visitors, ["patch"], partial(_verify, min_cosine=min_cosine), _FINDINGS)
 
 
 def _verify(members: pa.Table, visitors: pa.Table, min_cosine: float) -> Iterator[Columns]:
     """Compare the members of each cell with its visitors. Links are counted and merged here, never listed."""
     both = pa.concat_tables([members, visitors], promote_options="default")
-    ids, copies, cells = both["id"].to_numpy(), both["copies"].to_numpy(), as_matrix(both["cells"], np.int32)
-    vectors = _rescaled(as_matrix(both["vector"]))
+    ids, copies, homes = (both[name].to_numpy() for name in ("id", "copies", "home"))
+    vectors, member_visits = _rescaled(as_matrix(both["vector"])), as_matrix(members["cells"], np.int32)
     norms = np.linalg.norm(vectors, axis=1)
     node_ids, nodes = np.unique(ids, return_inverse=True)
     links, root = np.zeros(len(node_ids), np.int64), np.arange(len(node_ids))
 
-    residents = rows_by_value(cells[: len(members), 0])
-    visitor, visit = np.nonzero(np.isin(cells[len(members) :], list(residents)))
-    visitor += len(members)
-    for cell, places in rows_by_value(cells[visitor, visit]).items():
+    residents = rows_by_value(homes[: len(members)])
+    visitor = len(members) + pc.list_parent_indices(visitors["cells"]).to_numpy()
+    visits = rows_by_value(pc.list_flatten(visitors["cells"]).to_numpy())
+    for cell in residents.keys() & visits.keys():
         hosts = residents[cell]
-        for guests in in_blocks(visitor[places], len(hosts)):
+        for guests in in_blocks(visitor[visits[cell]], len(hosts)):
             cosines = vectors[guests] @ vectors[hosts].T / np.outer(norms[guests], norms[hosts])
             linked = (cosines >= min_cosine) & (ids[guests, None] != ids[hosts])
             if linked.any():
                 # Two vectors that visit each other meet twice; the visit of the lesser id counts.
-                linked &= (ids[guests, None] < ids[hosts]) | ~_visit(cells[hosts], cells[guests, 0]).T
+                linked &= (ids[guests, None] < ids[hosts]) | ~_visit(member_visits[hosts], homes[guests]).T
                 guest, host = np.nonzero(linked)
                 ends = np.stack((guests[guest], hosts[host]))
                 np.add.at(links, nodes[ends].ravel(), copies[ends[::-1]].ravel())
