@@ -5,7 +5,6 @@ import random
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from orbitrail.llm.queries import URL_RULES
 from orbitrail.llm.url_filter import BLOCK, Rule, fit_url_model, judge_urls
