@@ -24,6 +24,9 @@ MOST_MERGED_PARTS = 24
 RECENT_LABELS = 16
 RECENT_VERSIONS = 4
 
+# Every run leaves its last versions behind. Grouping them keeps a listing short however often a job is started.
+VERSIONS_PER_GROUP = 1000
+
 _DAY = "day_no"
 
 
@@ -80,11 +83,11 @@ class CommitFolder:
 
     def version(self) -> Version:
         """The state after the latest finished commit; its number is 0 if there has been none."""
-        newest = files.last_matching(self.spark, f"{self.path}/_versions/[0-9]*")
-        if not newest:
-            return Version()
-        number, schema, parts, labels = json.loads(files.read_text(self.spark, newest))
-        return Version(number, StructType.fromJson(schema), [Part(*part) for part in parts], labels)
+        for group in reversed(files.matching(self.spark, f"{self.path}/_versions/[0-9]*")):
+            if newest := files.last_matching(self.spark, f"{group}/[0-9]*"):
+                number, schema, parts, labels = json.loads(files.read_text(self.spark, newest))
+                return Version(number, StructType.fromJson(schema), [Part(*part) for part in parts], labels)
+        return Version()
 
     def has(self, label: str) -> bool:
         """Whether one of the latest writes had this label."""
@@ -147,7 +150,7 @@ class CommitFolder:
             retired = dict.fromkeys(replacing, number)
             parts = [*(part for part in before.parts if part not in retired), *written]
             state = [number, schema.jsonValue(), parts, [*before.labels, *labels][-RECENT_LABELS:]]
-            name = self._own_versions.new(f"{self.path}/_versions/{number:010d}_")
+            name = self._own_versions.new(f"{self.path}/_versions/{number // VERSIONS_PER_GROUP:07d}/{number:010d}_")
             files.write_text(self.spark, name, json.dumps(state))
             self._own_versions.keep_newest(RECENT_VERSIONS)
             self._retired_at |= retired

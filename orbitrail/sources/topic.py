@@ -64,12 +64,16 @@ class FolderTopic:
         drafts = files.OwnFolders(self.spark)
         draft = drafts.new(f"{self.path}/_draft-")
         messages.to(MESSAGES).write.option("maxRecordsPerFile", MESSAGES_PER_FILE).parquet(draft)
-        if len(written := files.matching(self.spark, f"{draft}/part-*")) > 1:
+        written = files.matching(self.spark, f"{draft}/part-*")
+        published = files.unused_path(f"{self.path}/published-")
+        if len(written) == 1:
+            files.move(self.spark, written[0], f"{published}.parquet")
+        elif written:
             ordered = self.spark.read.schema(MESSAGES).parquet(*written).repartitionByRange(len(written), "arrived_at")
             ordered.write.parquet(draft := drafts.new(f"{self.path}/_draft-"))
-            drafts.keep_newest(1)
             files.stamp_in_order(self.spark, files.matching(self.spark, f"{draft}/part-*"))
-        files.move(self.spark, draft, files.unused_path(f"{self.path}/published-"))
+            files.move(self.spark, draft, published)
+        drafts.keep_newest(0)
 
     def read(self) -> DataFrame:
         """The messages that are on the topic now."""

@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orbitrail.functions.utc import BATCH_S, epoch_seconds, utc_datetime
+from orbitrail.functions.utc import BATCH_S, epoch_seconds, period_start
 from orbitrail.sources import files
 from orbitrail.sources.workspace import cached
 from orbitrail.streaming.batches import CarriedState, Progress, start_batches
@@ -122,9 +122,9 @@ class WindowedQuery:
 
 def _is_open(arrivals: DataFrame) -> Column:
     """Whether a row's window can still grow, going by the partition of the topic that has got least far."""
-    lanes = arrivals.groupBy(*{"topic_partition"} & set(arrivals.columns)).agg(F.max("arrived_at").alias("reached"))
-    (reached,) = lanes.agg(epoch_seconds(F.min("reached"))).first()
     has_time = F.col("arrived_at").isNotNull()
-    if reached is None:
+    partitions = arrivals.where(has_time).groupBy(*{"topic_partition"} & set(arrivals.columns))
+    slowest = partitions.agg(epoch_seconds(F.max("arrived_at")).alias("reached")).orderBy("reached").first()
+    if slowest is None:
         return has_time
-    return has_time & (F.col("arrived_at") >= utc_datetime(F.lit((reached - GRACE_S) // BATCH_S * BATCH_S)))
+    return has_time & (F.col("arrived_at") >= period_start(F.lit(slowest.reached - GRACE_S), BATCH_S))
