@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the aggregation that follows then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Long texts or tracks would otherwise reach each Python worker 64 MB at a time.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Recording the Python call site of every column expression slows each micro-batch's planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Compile a job's generated code once, and not again for each micro-batch or stream.
