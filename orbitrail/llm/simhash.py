@@ -64,7 +64,8 @@ def simhash_groups(
     prints = checkpointed(prints)
     distinct = checkpointed(prints.groupBy("fingerprint").agg(F.min("id").alias("first_id")))
 
-    edges = link_fingerprints(distinct.select("fingerprint"), max_distance)
+    # Two Python steps in one task would each hold a worker process, so the edges are stored in between.
+    edges = checkpointed(link_fingerprints(distinct.select("fingerprint"), max_distance))
     components = connected_components(edges, "fingerprint", "root").toDF("fingerprint", "component")
     members = distinct.join(components, "fingerprint", "left")
     members = members.withColumn("component", F.coalesce("component", "fingerprint"))

@@ -7,7 +7,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -15,7 +15,8 @@ from pyspark.sql.types import DataType
 from orbitrail.schemas import BIGINT, STRING
 
 # A step sees about this many bytes of text at a time, or one text if that is longer.
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 21
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Words are the runs between ASCII white space, which is where ``bytes.split`` cuts too.
 _SPACE = re.compile(rb"[\x20\x09-\x0D]")
@@ -26,8 +27,13 @@ def map_texts(make_step: Callable[[], Callable], result: DataType, text: Column
 
     ``make_step`` runs once per task, so a step can set up models and caches. Texts arrive as UTF-8 bytes: a null
     is empty, and a malformed sequence is U+FFFD. No other column of the table passes through Python.
+
+    Spark's default batch of 64 MB is held several times over, by the JVM and the worker, outside any heap limit.
+    A session that has not chosen a size of its own is therefore given that of a slice, which changes no result.
     """
     arrow_type, slice_bytes = to_arrow_type(result), SLICE_BYTES
+    if SparkSession.active().conf.get(_BATCH_BYTES, None) is None:
+        SparkSession.active().conf.set(_BATCH_BYTES, SLICE_BYTES)
 
     @F.arrow_udf(result)
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -38,6 +44,8 @@ def map_texts(make_step: Callable[[], Callable], result: DataType, text: Column
             firsts = np.flatnonzero(np.diff(starts // slice_bytes, prepend=-1))
             for first, end in pairwise([*firsts.tolist(), len(batch)]):
                 yield pa.array(step(*(column[first:end] for column in columns)), arrow_type)
+            # Worker processes outlive their tasks, and Arrow would hold on to the most that any of those needed.
+            pa.default_memory_pool().release_unused()
 
     inputs = [F.coalesce(F.make_valid_utf8(text), F.lit("")).cast("binary"), *others]
     return over_slices(F.struct(*(column.alias(f"input_{place}") for place, column in enumerate(inputs))))

@@ -2,6 +2,7 @@
 
 import json
 import os
+import struct
 import zlib
 from itertools import pairwise
 from pathlib import Path
@@ -16,14 +17,14 @@ from tokenizers import Tokenizer
 from orbitrail.llm.texts import each_text, map_texts, packed
 from orbitrail.schemas import BIGINT, INT, struct_of
 
-# An encoder forgets the words it has encoded once they take about this much memory, at so much overhead for each.
-CACHE_BYTES = 1 << 27
-_ENTRY_BYTES = 120
+# Once an encoder's words and ids take this many bytes, it forgets the later half. Common words come early.
+CACHE_BYTES = 1 << 23
 
-# New words go to the tokenizer joined into strings of about this length.
-_CALL_BYTES = 1 << 12
+# The tokenizer is asked about this many new words at a time.
+_CALL_WORDS = 1024
 
 _SEPARATORS, _PUNCTUATION = b" \n", b".,;:!?"
+_NOTHING = pa.array([], pa.large_binary())
 _PIECE = struct_of(piece=INT, start=BIGINT, length=BIGINT, ids_crc32=BIGINT)
 
 
@@ -82,56 +83,59 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
+        self._token_bytes = _token_sizes(json.loads(definition))
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_words = _splits_at_words(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
-        # In a byte-level vocabulary each character stands for one byte.
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._words = self._ids = _NOTHING
 
     def encode(self, texts: pa.BinaryArray) -> list[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit numbers."""
-        if not self._by_words:
-            return [self._ids(text).tobytes() for text in each_text(texts)]
+        if self._token_bytes is None:
+            return each_text(self._ask(texts))
+        if self._words.nbytes + self._ids.nbytes > CACHE_BYTES:
+            half = len(self._words) // 2
+            self._words, self._ids = self._words[:half], self._ids[:half]
         data, offsets = packed(texts)
         cuts = _word_cuts(data, offsets)
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-        words = words.dictionary_encode()
-        distinct = each_text(words.dictionary)
-        self._learn(distinct)
-        ids, starts = packed(pa.array([self._known[word] for word in distinct], pa.large_binary()).take(words.indices))
+
+        # Words are numbered as they first appear, so the known ones keep their numbers and the new ones follow.
+        known = len(self._words)
+        numbered = pa.concat_arrays([self._words, _cut_at(data, cuts)]).dictionary_encode()
+        new = numbered.dictionary[known:]
+        new_ids = [self._ask_words(new.slice(first, _CALL_WORDS)) for first in range(0, len(new), _CALL_WORDS)]
+        self._words, self._ids = numbered.dictionary, pa.concat_arrays([self._ids, *new_ids])
+
+        ids, starts = packed(self._ids.take(numbered.indices[known:]))
         return [ids[start:end].tobytes() for start, end in pairwise(starts[np.searchsorted(cuts, offsets)].tolist())]
 
-    def _learn(self, words: list[bytes]) -> None:
-        if self._known_bytes > CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        joined, size = [], 0
-        for word in [word for word in words if word not in self._known]:
-            self._known_bytes += _ENTRY_BYTES + 5 * len(word)
-            # Words that open with white space and end solidly part from each other as they did from their texts.
-            if word[0] in _SEPARATORS and (0x20 < word[-1] < 0x7F or not word.decode()[-1].isspace()):
-                joined.append(word)
-                size += len(word)
-            else:
-                self._known[word] = self._ids(word).tobytes()
-            if size >= _CALL_BYTES:
-                self._learn_together(joined)
-                joined, size = [], 0
-        self._learn_together(joined)
-
-    def _learn_together(self, words: list[bytes]) -> None:
-        ids = self._ids(b"".join(words))
-        ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), np.cumsum([0, *map(len, words)]), side="right")
-        stored = ids.tobytes()
-        self._known.update(zip(words, [stored[start:end] for start, end in pairwise((4 * ends).tolist())]))
-
-    def _ids(self, text: bytes) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
-        return np.array(encoding.ids, "<u4")
+    def _ask_words(self, words: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+        """Every string costs the tokenizer as much as a few words, so most words go to it joined into one.
+
+        Those that open with white space and end without any part from each other as they did from their texts.
+        """
+        data, offsets = packed(words)
+        joins = np.isin(data[offsets[:-1]], list(_SEPARATORS)) & _ends_solid(data)[offsets[1:] - 1]
+        joined, word_ends = packed(words.filter(joins))
+        ids = np.frombuffer(self._ask(pa.array([joined.tobytes()]))[0].as_py(), "<u4")
+        id_ends = 4 * np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, side="right")
+        answers = pa.concat_arrays([_cut_at(ids, id_ends), self._ask(words.filter(~joins))])
+        return answers.take(np.argsort(np.argsort(~joins, kind="stable")))
+
+    def _ask(self, texts: pa.BinaryArray) -> pa.LargeBinaryArray:
+        strings = [text.decode() for text in each_text(texts)]
+        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+        return pa.array([struct.pack(f"<{len(found)}I", *found.ids) for found in encodings], pa.large_binary())
+
+
+def _token_sizes(definition: dict) -> np.ndarray | None:
+    """How many bytes each id stands for, if the tokenizer splits at words. Its names have a character for each."""
+    if not _splits_at_words(definition):
+        return None
+    ids = definition["model"]["vocab"] | {token["content"]: token["id"] for token in definition["added_tokens"]}
+    sizes = np.zeros(max(ids.values()) + 1, np.int64)
+    sizes[list(ids.values())] = list(map(len, ids))
+    return sizes
 
 
 def _splits_at_words(definition: dict) -> bool:
@@ -155,16 +159,25 @@ def _splits_at_words(definition: dict) -> bool:
 def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Places at which no token can continue: the ends of texts, and where white space or punctuation follows a word."""
     before, after = data[:-1], data[1:]
-    # No white space is encoded in two bytes from U+00C0 on, nor in three from U+4000 on.
-    is_solid = (before > 0x20) & (before < 0x7F)
-    is_solid[1:] |= (before[:-1] >= 0xC3) & (before[:-1] <= 0xDF)
-    is_solid[2:] |= (before[:-2] >= 0xE4) & (before[:-2] <= 0xEF)
     is_letter = (before | 0x20) - ord("a") < 26
 
     def precedes(codes: bytes) -> np.ndarray:
         return np.logical_or.reduce([after == code for code in codes])
 
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = is_solid & precedes(_SEPARATORS) | is_letter & precedes(_PUNCTUATION)
+    is_cut[1:-1] = _ends_solid(before) & precedes(_SEPARATORS) | is_letter & precedes(_PUNCTUATION)
     is_cut[offsets] = True
     return np.flatnonzero(is_cut)
+
+
+def _ends_solid(data: np.ndarray) -> np.ndarray:
+    """Whether each byte surely ends a character that is no white space."""
+    # No white space is encoded in two bytes from U+00C0 on, nor in three from U+4000 on.
+    is_solid = (data > 0x20) & (data < 0x7F)
+    is_solid[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    is_solid[2:] |= (data[:-2] >= 0xE4) & (data[:-2] <= 0xEF)
+    return is_solid
+
+
+def _cut_at(data: np.ndarray, cuts: np.ndarray) -> pa.LargeBinaryArray:
+    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
