@@ -5,7 +5,8 @@ bits and is nothing but the sorted array of those strings: the rows below a node
 each tree to its longest matching prefix, then ascends all trees together until it has enough candidates.
 
 An array is cut by its leading bits into segments, which tasks hold. A query goes only to the segments below the
-node at which it stopped.
+node at which it stopped. Queries that stop near the roots would go to a good part of all segments. For them the
+forest is cut by rows instead, into shards that hold all trees, so that a vector need not travel once for each tree.
 """
 
 import logging
@@ -38,6 +39,9 @@ HALVING_PLANES = 24
 SEGMENT_ROWS = 2048
 TILE_HASHES = 1 << 20
 
+# A search is wide if its queries stop at a level with about this many nodes, or fewer.
+WIDE_NODES = 256
+
 _LEVELS = struct_of(query_id=BIGINT, depth=INT, rows=BIGINT)
 _CANDIDATES = struct_of(query_id=BIGINT, id=BIGINT, distance=DOUBLE)
 
@@ -62,7 +66,7 @@ def nearest_neighbours(
 
     The planes are placed on at most ``sample_size`` rows. How many candidates a query gathers is calibrated by
     brute force: it is the least number with which ``recall_queries`` sampled queries reach ``target_recall``.
-    More ``trees`` need fewer candidates, but each shuffles the vectors once more.
+    More ``trees`` need fewer candidates, but in a narrow search each shuffles the vectors once more.
     """
     vectors = usable_vectors(rows, id_col, vector_col)
     asked = usable_vectors(queries, id_col, vector_col, vectors.dimension)
@@ -73,7 +77,7 @@ def nearest_neighbours(
         truth = forest.brute_force(asked.sample(recall_queries))
         # With this many at the least, some tree holds k rows besides the query's own.
         needed = _candidates_needed(levels, truth, target_recall, least=trees * (k + 1))
-        candidates = forest.search(asked, _ascend(levels, needed))
+        candidates = forest.search(asked, _ascend(levels, needed), needed)
     else:
         candidates = no_rows(rows.sparkSession, _CANDIDATES)
     distinct = candidates.groupBy("query_id", "id").agg(F.min("distance").alias("distance"))
@@ -84,7 +88,7 @@ class HashForest:
     """The hash strings of a table of vectors, for searches of ``k`` neighbours."""
 
     def __init__(self, vectors: Vectors, trees: int, sample_size: int, k: int):
-        self._k, self._trees = k, trees
+        self._k, self._trees, self._count = k, trees, vectors.count
         self._entry_count = vectors.count * trees
         self._tile_vectors = max(1, TILE_COMPONENTS // vectors.dimension)
         self._segment_bits = (vectors.count // SEGMENT_ROWS).bit_length()
@@ -133,17 +137,44 @@ class HashForest:
         levels = levels.groupBy("query_id", "depth").agg(F.sum("rows").alias("rows"))
         return levels.select("query_id", "depth", (F.sum("rows").over(below) - F.col("rows")).alias("deeper"))
 
-    def search(self, queries: Vectors, stops: DataFrame) -> DataFrame:
-        """From each tile, the nearest of the rows that share a query's first ``depth`` bits in some tree."""
-        paths = self._entries(queries.rows.join(stops, "id")).drop("segment")
+    def search(self, queries: Vectors, stops: DataFrame, candidates: int) -> DataFrame:
+        """From each tile, the nearest of the rows that share a query's first ``depth`` bits in some tree.
+
+        A query has about ``candidates`` such rows. That number decides how the forest is cut, and changes no result.
+        """
+        asking = queries.rows.join(stops, "id")
+        shards = math.ceil(self._count / slice_rows(self._rows, self._count // 2, self._tile_vectors))
+        sent_to_shards = self._count * math.ceil(queries.count / self._tile_vectors) + queries.count * shards
+        sent_to_segments = self._entry_count + queries.count * (self._trees + candidates / SEGMENT_ROWS)
+        if candidates * WIDE_NODES >= self._entry_count and sent_to_shards < sent_to_segments:
+            return self._search_shards(asking, shards)
+        return self._search_segments(asking)
+
+    def _search_shards(self, asking: DataFrame, shards: int) -> DataFrame:
+        members = self._rows.withColumn("shard", F.pmod(F.xxhash64("id", F.lit("shard")), F.lit(shards)))
+        visitors = asking.withColumn("shard", F.explode(F.sequence(F.lit(0).cast(BIGINT), F.lit(shards - 1))))
+        return meet_in_tiles(
+            # Hashing fills the shards a little unevenly, which is no reason to slice them.
+            Side(members, "id", 2 * self._tile_vectors),
+            Side(visitors, "id", self._tile_vectors),
+            ["shard"],
+            partial(_search_trees, k=self._k),
+            _CANDIDATES,
+        )
+
+    def _search_segments(self, asking: DataFrame) -> DataFrame:
+        def of_one_tree(entries: DataFrame) -> DataFrame:
+            return entries.withColumn("hashes", F.array("hash")).drop("hash", "node")
+
+        paths = self._entries(asking).drop("segment")
         paths = paths.withColumn("node", _prefix(F.least("depth", F.lit(self._segment_bits))))
         segments = broadcast_if_small(self._segments_by_node.drop("rows"))
         members = self._entries(self._rows)
         return meet_in_tiles(
-            Side(members, "id", slice_rows(members, self._entry_count, self._tile_vectors)),
-            Side(paths.join(segments, ["tree", "node"]).drop("node"), "id", self._tile_vectors),
+            Side(of_one_tree(members), "id", slice_rows(members, self._entry_count, self._tile_vectors)),
+            Side(of_one_tree(paths.join(segments, ["tree", "node"])), "id", self._tile_vectors),
             ["tree", "segment"],
-            partial(_search_segment, k=self._k),
+            partial(_search_trees, k=self._k),
             _CANDIDATES,
         )
 
@@ -240,16 +271,31 @@ def _descend_segment(members: pa.Table, paths: pa.Table, first_depth: int) -> It
     yield dict(zip(_LEVELS.names, np.concatenate(levels, axis=1)))
 
 
-def _search_segment(members: pa.Table, queries: pa.Table, k: int) -> Iterator[Columns]:
-    members = members.sort_by("hash")
-    array, ids, vectors = members["hash"].to_numpy(), members["id"].to_numpy(), as_matrix(members["vector"])
+def _search_trees(members: pa.Table, queries: pa.Table, k: int) -> Iterator[Columns]:
+    """The ``k`` nearest members below the nodes at which each query stopped, in all the trees that a tile holds."""
+    ids, vectors = members["id"].to_numpy(), as_matrix(members["vector"])
     query_ids, points = queries["id"].to_numpy(), as_matrix(queries["vector"])
-    stops = queries["hash"].to_numpy() >> HASH_BITS - queries["depth"].to_numpy()
-    for node, asking in rows_by_value(stops).items():
-        begin, end = _range_below(array, node, node.bit_length() - 1)
-        if begin < end:
-            query, row, distance = _nearest(query_ids[asking], points[asking], ids[begin:end], vectors[begin:end], k)
-            yield {"query_id": query_ids[asking[query]], "id": ids[begin + row], "distance": distance}
+    stops = as_matrix(queries["hashes"], np.int64) >> HASH_BITS - queries["depth"].to_numpy()[:, None]
+    query, row, distance = np.empty(0, np.intp), np.empty(0, np.intp), np.empty(0)
+    for strings, nodes in zip(as_matrix(members["hashes"], np.int64).T, stops.T):
+        order = np.argsort(strings)
+        array, found = strings[order], [(query, row, distance)]
+        for node, asking in rows_by_value(nodes).items():
+            below = order[slice(*_range_below(array, node, node.bit_length() - 1))]
+            if len(below):
+                query, row, distance = _nearest(query_ids[asking], points[asking], ids[below], vectors[below], k)
+                found.append((asking[query], below[row], distance))
+        query, row, distance = map(np.concatenate, zip(*found))
+        _, once = np.unique(query * len(ids) + row, return_index=True)
+        best = once[_first_of_each(query[once], distance[once], ids[row[once]], k)]
+        query, row, distance = query[best], row[best], distance[best]
+    yield {"query_id": query_ids[query], "id": ids[row], "distance": distance}
+
+
+def _first_of_each(query: np.ndarray, distance: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """The places of the ``k`` best pairs of each query, by distance and then id. ``query`` must be sorted."""
+    order = np.lexsort((ids, distance, query))
+    return order[np.arange(len(order)) - np.searchsorted(query, query) < k]
 
 
 def _nearest(
@@ -270,7 +316,6 @@ def _nearest(
         query, distance = block[query], np.empty(len(row))
         for pairs in in_blocks(np.arange(len(row)), vectors.shape[1]):
             distance[pairs] = np.linalg.norm(points[query[pairs]] - vectors[row[pairs]], axis=1)
-        order = np.lexsort((ids[row], distance, query))
-        best = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
+        best = _first_of_each(query, distance, ids[row], k)
         found.append((query[best], row[best], distance[best]))
     return tuple(np.concatenate(parts) for parts in zip(*found))

@@ -14,6 +14,7 @@ def as_if_large(monkeypatch):
     monkeypatch.setattr(tiles, "LEAST_SLICE_ROWS", 8)
     monkeypatch.setattr(simhash, "MOST_SLICE_ROWS", 16)
     monkeypatch.setattr(neighbours, "SEGMENT_ROWS", 64)
+    monkeypatch.setattr(neighbours, "WIDE_NODES", 0)
     monkeypatch.setattr(line_dedup, "BROADCAST_LINES", -1)
     monkeypatch.setattr(line_dedup, "SHARD_LINES", 4)
     monkeypatch.setattr(line_dedup, "TILE_PROBES", 50)

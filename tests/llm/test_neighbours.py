@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from orbitrail.llm import neighbours
 from orbitrail.llm.neighbours import HASH_BITS, HashForest, nearest_neighbours
 from orbitrail.llm.vectors import usable_vectors
 from tests.llm.corpus import EMBEDDINGS, table, with_clashing_columns
@@ -44,6 +45,23 @@ def test_recall_holds_beyond_the_calibrated_queries_and_distances_are_exact(spar
     assert hits >= 0.92 * len(found)
 
 
+@pytest.mark.parametrize("shape", [uniform, clumps_far_from_the_origin])
+def test_shards_of_all_trees_give_what_segments_of_one_give(spark, monkeypatch, shape):
+    # Whole numbers make many distances tie, and small tiles slice the queries too.
+    rows = table(spark, EMBEDDINGS, enumerate(shape(np.random.default_rng(3)).round().tolist()))
+    monkeypatch.setattr(neighbours, "TILE_COMPONENTS", 24 * 300)
+
+    def found_without(other_way, wide_nodes):
+        with monkeypatch.context() as patch:
+            patch.delattr(HashForest, other_way)
+            patch.setattr(neighbours, "WIDE_NODES", wide_nodes)
+            return rows_of(nearest_neighbours(rows, rows.where("vec_id % 5 = 0")), *COLUMNS)
+
+    by_shard = found_without("_search_segments", wide_nodes=math.inf)
+    assert len(by_shard) == 4000
+    assert by_shard == found_without("_search_shards", wide_nodes=0)
+
+
 def test_the_descent_counts_the_rows_that_share_each_prefix(spark, as_if_large):
     vectors = np.random.default_rng(1).standard_normal((300, 8)).tolist()
     usable = usable_vectors(table(spark, EMBEDDINGS, enumerate(vectors)), "vec_id", "embedding")
