@@ -135,7 +135,8 @@ def _cuts(sized: DataFrame, weighting: Weighting, share: float, max_epochs: int)
         )
     )
 
-    ranged = join_null_safe(sized, sources, ["source"])
+    # A budget that ends with an epoch has no cut, or the wordless documents that open the next would be taken.
+    ranged = join_null_safe(sized, sources, ["source"]).where(F.col("left") > 0)
     ranged = ranged.withColumn("range", F.call_function("shiftright", F.col("key"), F.col("range_shift")))
     last_ranges = broadcast_if_small(_where_budget_ends(ranged, "range").select("source", "range", "left"))
     last_keys = _where_budget_ends(join_null_safe(ranged.drop("left"), last_ranges, ["source", "range"]), "key")

@@ -85,3 +85,11 @@ def test_given_sizes_unnamed_sources_and_repeated_rows(spark):
 def test_a_share_beyond_all_epochs_takes_everything_that_often(spark):
     plan = plan_mix(documents(spark, [(1, "a b", None, "x"), (2, "c", None, "y")]), cycling_weights([1]), share=9)
     assert rows_of(plan, "doc_id", "target", "taken") == [(1, 6.0, 6), (2, 3.0, 3)]
+
+
+def test_wordless_documents_get_no_further_epoch_where_a_budget_ends_with_one(spark):
+    texts = ["one two three", *[""] * 60]
+    rows = [(text, "aa", source) for source in ("full", "unwanted") for text in texts]
+    docs = documents(spark, [(doc_id, *row) for doc_id, row in enumerate(rows)])
+    mixed = mix_documents(docs, fixed_weights({"full": 1}), max_epochs=2)
+    assert Counter(rows_of(mixed, "doc_id")) == {(doc_id,): 2 for doc_id in range(len(texts))}
