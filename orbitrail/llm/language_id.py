@@ -3,7 +3,6 @@
 Each language has a zstandard raw-content dictionary, which is no more than sampled text of that language.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from itertools import groupby
 
@@ -12,6 +11,7 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from orbitrail.llm.texts import each_text, map_texts, word_runs
 from orbitrail.schemas import BOOLEAN, DOUBLE, STRING, struct_of
@@ -32,6 +32,7 @@ _NOT_LETTERS = bytes(code for code in range(128) if not chr(code).isalpha())
 _BLANK_OUT = bytes.maketrans(_NOT_LETTERS, b" " * len(_NOT_LETTERS))
 
 PREDICTION = struct_of(lang=STRING, margin=DOUBLE, rejected=BOOLEAN)
+_DICTIONARY = struct_of(lang=STRING, content=BinaryType())
 
 
 def learn_dictionaries(
@@ -47,6 +48,7 @@ def learn_dictionaries(
 
     Texts are dealt by their hash into that many slots, and the least of each slot is taken. So copies count once,
     no task gets a whole language, and reruns agree. Rows without a language or a letter teach nothing.
+    Tasks build the dictionaries, so no more than ``dictionary_bytes`` a language are collected.
     """
     rows = labelled.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).withColumn("lot", F.xxhash64("text"))
@@ -56,12 +58,15 @@ def learn_dictionaries(
     slots = rows.select("lang", "lot", excerpt).groupBy("lang", F.pmod("lot", F.lit(sample_docs)).alias("slot"))
     drawn = slots.agg(F.min_by("excerpt", "lot").alias("excerpt"))
 
-    excerpts = defaultdict(list)
-    for lang, _, text in sorted(drawn.limit(sample_docs * max_languages + 1).collect()):
-        excerpts[lang].append(b"".join(_segments(_lower([text])[0])))
-    if len(excerpts) > max_languages:
+    def build(excerpts: pa.Table) -> pa.Table:
+        texts = _lower(excerpts.sort_by("slot")["excerpt"].combine_chunks())
+        content = _fill_evenly([b"".join(_segments(text)) for text in texts], dictionary_bytes)
+        return pa.table({"lang": excerpts["lang"][:1], "content": [content]})
+
+    dictionaries = dict(drawn.groupBy("lang").applyInArrow(build, _DICTIONARY).take(max_languages + 1))
+    if len(dictionaries) > max_languages:
         raise ValueError(f"{lang_col} holds more than {max_languages} languages; raise max_languages")
-    return {lang: _fill_evenly(texts, dictionary_bytes) for lang, texts in excerpts.items()}
+    return {lang: bytes(dictionaries[lang]) for lang in sorted(dictionaries)}
 
 
 def identify_language(text: Column | str, dictionaries: Mapping[str, bytes], min_margin: float = 0.02) -> Column:
@@ -130,7 +135,7 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(compression_params=parameters, dict_data=dictionary)
 
 
-def _lower(texts: pa.Array | list[str]) -> list[bytes]:
+def _lower(texts: pa.Array) -> list[bytes]:
     return each_text(pc.utf8_lower(texts).cast(pa.large_binary()))
 
 
