@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orbitrail.llm.texts import each_text, lower_ascii, map_texts
+from orbitrail.operators.joins import broadcast_if_small, for_skewed_join
 from orbitrail.schemas import DOUBLE
 from orbitrail.sources.workspace import checkpointed
 
@@ -34,6 +35,10 @@ _UNIFORM = 1 / 256
 CALIBRATION_FOLDS = 5
 SCORE_STEP = 0.005
 
+# Models of up to this many grams, at 32 bytes each at most, are sent to every task. Larger ones stay in their table,
+# and are joined to the strings of the URLs.
+BROADCAST_GRAMS = 500_000
+
 # The multiplier of the rolling hash by which the models look up strings.
 _HASH_BASE = 0x9E3779B97F4A7C15
 
@@ -84,21 +89,20 @@ class MarkovModel(NamedTuple):
 
 @dataclass(frozen=True)
 class UrlModel:
-    """The two language models, and the logistic curve over their ratio."""
+    """Both language models as rows of ``rejected``, ``gram`` and ``share``, and the logistic curve over their ratio."""
 
-    accepted: MarkovModel
-    rejected: MarkovModel
+    grams: DataFrame
+    max_order: int
     slope: float = 0.0
     intercept: float = 0.0
 
-    def score(self, url: Column | str) -> Column:
-        """By how many nats per character a URL is likelier among the rejected. Null scores as the empty URL."""
-
-        def step(texts: pa.BinaryArray) -> np.ndarray:
-            urls = [text.decode() for text in each_text(texts)]
-            return self.rejected.log_likelihoods(urls) - self.accepted.log_likelihoods(urls)
+    def with_score(self, rows: DataFrame) -> DataFrame:
+        """The rows with a ``score``: by how many nats per character their ``url`` is likelier among the rejected.
 
-        return map_texts(lambda: step, DOUBLE, url)
+        Null scores as the empty URL. The size of the models decides only the plan.
+        """
+        score = _score_in_place if self.grams.count() <= BROADCAST_GRAMS else _score_by_joins
+        return score(rows, self.grams, self.max_order)
 
     def block_probability(self, score: Column) -> Column:
         """The calibrated probability that a URL with this score is one to reject."""
@@ -128,7 +132,7 @@ def judge_urls(
 
     probability = model.block_probability(F.col("score"))
     verdict = F.coalesce("rule.verdict", F.when(probability > max_block_probability, BLOCK).otherwise(ALLOW))
-    return urls.withColumn("score", model.score("url")).select(
+    return model.with_score(urls).select(
         F.col("id").alias(id_col),
         "host",
         "path",
@@ -145,15 +149,13 @@ def host_and_path(url: Column | str) -> tuple[Column, Column]:
     return lower_ascii(host), path
 
 
-def fit_url_model(
-    labelled: DataFrame, max_order: int = 5, min_gain: float = 1.0, min_count: int = 2, max_grams: int = 500_000
-) -> UrlModel:
+def fit_url_model(labelled: DataFrame, max_order: int = 5, min_gain: float = 1.0, min_count: int = 2) -> UrlModel:
     """Learn from all rows of ``url`` and the boolean ``rejected``. Rows with a null are ignored; copies count once.
 
     Strings of up to ``max_order`` + 1 characters are counted over every URL. A context is kept if it gains over the
     next shorter one ``min_gain`` nats for each free probability, which at 1 is Akaike's criterion. Its strings are
-    kept if seen ``min_count`` times, a bar that rises until no more than ``max_grams`` are left. All others fall
-    back on shorter contexts. Without examples of both kinds there is no ratio, and every URL gets probability 0.5.
+    kept if seen ``min_count`` times, however many they are. All others fall back on shorter contexts. Without
+    examples of both kinds there is no ratio, and every URL gets probability 0.5.
     """
     distinct = labelled.select(F.make_valid_utf8("url").alias("url"), "rejected").dropna().distinct()
     examples = checkpointed(distinct.withColumn("held_out", F.pmod(F.xxhash64("url"), F.lit(CALIBRATION_FOLDS)) == 0))
@@ -161,13 +163,11 @@ def fit_url_model(
     # A handful of examples cannot spare some of each kind, and then calibrate the models that they trained.
     can_spare = len(kinds) == 4
     training = examples.where(~F.col("held_out")) if can_spare else examples
-    kept = _most_frequent(_telling_grams(_count_grams(training, max_order), min_gain), min_count, max_grams)
-    is_rejected = kept["rejected"].to_numpy()
-    model = UrlModel(*(_markov_model(kept.filter(rows), max_order) for rows in (~is_rejected, is_rejected)))
+    model = UrlModel(_telling_grams(_count_grams(training, max_order), min_gain, min_count), max_order)
     if len({kind.rejected for kind in kinds}) < 2:
         return model
 
-    scored = (examples.where("held_out") if can_spare else examples).withColumn("score", model.score("url"))
+    scored = model.with_score(examples.where("held_out") if can_spare else examples)
     steps = scored.groupBy(F.round(F.col("score") / SCORE_STEP).alias("step"))
     tally = steps.agg(F.count_if("rejected"), F.count_if(~F.col("rejected"))).collect()
     step, rejected, accepted = np.array(sorted(tally)).T
@@ -188,21 +188,33 @@ def _fitting_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return F.coalesce(*choices, F.lit(None).cast("struct<name: string, verdict: string>"))
 
 
+def _longest_grams(max_order: int) -> Column:
+    """Each character of the column ``url``, and its end, with the ``max_order`` characters before it."""
+    padded = F.concat(F.lit(_START * max_order), "url", F.lit(_END))
+    return F.regexp_extract_all(padded, F.lit(rf"(?s)(?=(.{{{max_order + 1}}}))."))
+
+
+def _gram_endings(max_order: int) -> Column:
+    return F.array(*(F.right("gram", F.lit(order + 1)) for order in range(max_order + 1)))
+
+
+def _gram_context() -> Column:
+    return F.left("gram", F.length("gram") - 1)
+
+
 def _count_grams(examples: DataFrame, max_order: int) -> DataFrame:
     """How often each kind of URL holds each ``gram``: a character with a context of up to ``max_order`` before it."""
-    padded = F.concat(F.lit(_START * max_order), "url", F.lit(_END))
-    longest = F.regexp_extract_all(padded, F.lit(rf"(?s)(?=(.{{{max_order + 1}}}))."))
-    counts = examples.select("rejected", F.explode(longest).alias("gram")).groupBy("rejected", "gram").count()
+    longest = examples.select("rejected", F.explode(_longest_grams(max_order)).alias("gram"))
+    counts = longest.groupBy("rejected", "gram").count()
     # Shorter strings are counted from the tally of the longest, which is far smaller than the URLs.
-    endings = F.array(*(F.right("gram", F.lit(order + 1)) for order in range(max_order + 1)))
-    counts = counts.select("rejected", F.explode(endings).alias("gram"), "count")
+    counts = counts.select("rejected", F.explode(_gram_endings(max_order)).alias("gram"), "count")
     return counts.groupBy("rejected", "gram").agg(F.sum("count").alias("count"))
 
 
-def _telling_grams(counts: DataFrame, min_gain: float) -> DataFrame:
-    """The grams, with their Witten-Bell ``share``, whose context predicts enough better than its shorter one."""
+def _telling_grams(counts: DataFrame, min_gain: float, min_count: int) -> DataFrame:
+    """The grams seen ``min_count`` times whose context beats its shorter one, with their Witten-Bell ``share``."""
     # A context has one row for each character that ever followed it, which bounds these windows.
-    context, count = Window.partitionBy("rejected", F.left("gram", F.length("gram") - 1)), F.col("count")
+    context, count = Window.partitionBy("rejected", _gram_context()), F.col("count")
     totals = {"total": F.sum(count).over(context), "followers": F.count("*").over(context)}
     counts = checkpointed(counts.withColumns(totals))
     shorter = counts.select(
@@ -215,17 +227,60 @@ def _telling_grams(counts: DataFrame, min_gain: float) -> DataFrame:
     compared = counts.withColumn("ending", F.substr("gram", F.lit(2))).join(shorter, ["rejected", "ending"], "left")
     judged = compared.withColumn("tells", F.coalesce(gain >= min_gain * F.col("freedom"), F.lit(True)))
     share = count / (F.col("total") + F.col("followers"))
-    return checkpointed(judged.where("tells").select("rejected", "gram", "count", share.alias("share")))
+    kept = judged.where(F.col("tells") & (count >= min_count))
+    return checkpointed(kept.select("rejected", "gram", share.alias("share")))
+
+
+def _score_in_place(rows: DataFrame, grams: DataFrame, max_order: int) -> DataFrame:
+    """Bring the models to the URLs, which then need no shuffle."""
+    kept = grams.toArrow().sort_by("gram")
+    is_rejected = kept["rejected"].to_numpy()
+    models = [_markov_model(kept.filter(kind), max_order) for kind in (~is_rejected, is_rejected)]
+    stored = rows.sparkSession.sparkContext.broadcast(models)
+
+    def step(texts: pa.BinaryArray) -> np.ndarray:
+        accepted, rejected = stored.value
+        urls = [text.decode() for text in each_text(texts)]
+        return rejected.log_likelihoods(urls) - accepted.log_likelihoods(urls)
 
+    return rows.withColumn("score", map_texts(lambda: step, DOUBLE, "url"))
 
-def _most_frequent(counts: DataFrame, min_count: int, max_grams: int) -> pa.Table:
-    # Grams are tallied by the quarter octave of their count, which takes a few hundred rows at the most.
-    frequent = counts.where(F.col("count") >= min_count).withColumn("level", F.floor(4 * F.log2("count")))
-    room, levels = max_grams, []
-    for level, grams in sorted(frequent.groupBy("level").count().collect(), reverse=True):
-        room -= grams
-        levels += [level] * (room >= 0)
-    return frequent.where(F.col("level").isin(levels)).select("rejected", "gram", "share").toArrow().sort_by("gram")
+
+def _score_by_joins(rows: DataFrame, grams: DataFrame, max_order: int) -> DataFrame:
+    """Rate each distinct string of the URLs once, and bring each row the mean over the strings of its URL."""
+    url = F.coalesce(F.make_valid_utf8("url"), F.lit(""))
+    urls = checkpointed(rows.select(url.alias("url")).distinct().withColumn("url_no", F.monotonically_increasing_id()))
+    probes = urls.select("url_no", F.explode(_longest_grams(max_order)).alias("gram"))
+    ratios = broadcast_if_small(_log_ratios(probes.select("gram").distinct(), grams, max_order))
+    means = probes.join(ratios, "gram").groupBy("url_no").agg(F.avg("ratio").alias("score"))
+    scores = for_skewed_join(urls.join(means, "url_no").select("url", "score"), "url")
+    keyed = rows.drop("score").select(F.struct("*").alias("row"), url.alias("url"))
+    return keyed.join(scores, "url", "left").select("row.*", "score")
+
+
+def _log_ratios(longest: DataFrame, grams: DataFrame, max_order: int) -> DataFrame:
+    """For each longest ``gram``, the log of the ``ratio`` of its last character's probabilities in the two models.
+
+    Each order is blended with the one below it, so no key of these joins has more rows than there are characters.
+    """
+    kinds = {"accepted": ~F.col("rejected"), "rejected": F.col("rejected")}
+    taken = {kind: F.sum(F.when(is_kind, F.col("share"))) for kind, is_kind in kinds.items()}
+    shares = grams.groupBy("gram").agg(*(taken[kind].alias(f"{kind}_share") for kind in kinds))
+    contexts = grams.groupBy(_gram_context().alias("context"))
+    escapes = contexts.agg(*((1 - taken[kind]).alias(f"{kind}_escape") for kind in kinds))
+
+    terms = longest.select(F.explode(_gram_endings(max_order)).alias("gram")).distinct().join(shares, "gram", "left")
+    terms = checkpointed(terms.join(escapes, _gram_context() == F.col("context"), "left").drop("context"))
+
+    def blended(kind: str) -> Column:
+        return (F.zeroifnull(f"{kind}_share") + F.coalesce(f"{kind}_escape", F.lit(1.0)) * F.col(kind)).alias(kind)
+
+    level = terms.where(F.length("gram") == 1).withColumns(dict.fromkeys(kinds, F.lit(_UNIFORM)))
+    for order in range(1, max_order + 1):
+        shorter = level.select(F.col("gram").alias("ending"), *map(blended, kinds))
+        longer = terms.where(F.length("gram") == order + 1).withColumn("ending", F.substr("gram", F.lit(2)))
+        level = longer.join(shorter, "ending")
+    return level.select("gram", F.log(blended("rejected") / blended("accepted")).alias("ratio"))
 
 
 def _markov_model(kept: pa.Table, max_order: int) -> MarkovModel:

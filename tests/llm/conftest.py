@@ -2,7 +2,7 @@
 
 import pytest
 
-from orbitrail.llm import line_dedup, mixing, neighbours, packing, simhash, texts, tiles
+from orbitrail.llm import line_dedup, mixing, neighbours, packing, simhash, texts, tiles, url_filter
 from orbitrail.operators import joins
 
 
@@ -18,6 +18,7 @@ def as_if_large(monkeypatch):
     monkeypatch.setattr(line_dedup, "BROADCAST_LINES", -1)
     monkeypatch.setattr(line_dedup, "SHARD_LINES", 4)
     monkeypatch.setattr(line_dedup, "TILE_PROBES", 50)
+    monkeypatch.setattr(url_filter, "BROADCAST_GRAMS", -1)
     monkeypatch.setattr(mixing, "RANGE_DOCS", 4)
     monkeypatch.setattr(packing, "POOL_PIECES", 100)
 

@@ -2,12 +2,13 @@
 
 import math
 import random
+import string
 from collections import Counter
 
 import pytest
 
 from orbitrail.llm.queries import URL_RULES
-from orbitrail.llm.url_filter import BLOCK, Rule, fit_url_model, judge_urls
+from orbitrail.llm.url_filter import BLOCK, BROADCAST_GRAMS, Rule, fit_url_model, judge_urls
 from orbitrail.schemas import BOOLEAN, STRING, struct_of
 from tests.llm.corpus import PAGES, prose, table, with_clashing_columns
 from tests.rows import rows_of
@@ -62,7 +63,7 @@ def witten_bell(examples, url, max_order, min_gain, min_count):
     return total / (len(url) + 1)
 
 
-def test_hosts_paths_and_the_longest_fitting_rule(spark):
+def test_hosts_paths_and_the_longest_fitting_rule(spark, either_size):
     rows = [*enumerate(PARTS_AND_RULES), (0, next(iter(PARTS_AND_RULES))), (None, "http://x.net/")]
     judged = judge_urls(with_clashing_columns(table(spark, PAGES, rows)), URL_RULES).collect()
     expected = [(page_id, *PARTS_AND_RULES.get(url, ("x.net", "/", "net/"))) for page_id, url in rows]
@@ -73,23 +74,43 @@ def test_hosts_paths_and_the_longest_fitting_rule(spark):
 
 
 @pytest.mark.parametrize("options", [(3, 0.0, 1), (3, 1.0, 1), (2, 0.5, 2)])
-def test_the_score_is_the_difference_of_two_witten_bell_models(spark, options):
+def test_the_score_is_the_difference_of_two_witten_bell_models(spark, either_size, options):
     accepted, rejected = ["abab/é🙂ab", "abba"], ["bcbcbc/abc"]
     labelled = [*((url, False) for url in accepted * 2), (rejected[0], True), (None, True), ("unlabelled", None)]
     model = fit_url_model(table(spark, LABELLED, labelled), *options)
     urls = ["", "abab", "bcbc/", "zz", "é🙂ab"]
-    scored = table(spark, LABELLED, [(url,) for url in urls]).withColumn("score", model.score("url"))
+    scored = model.with_score(table(spark, LABELLED, [(url,) for url in urls]))
     expected = [witten_bell(rejected, url, *options) - witten_bell(accepted, url, *options) for url in urls]
     assert [score for _, score in rows_of(scored, "url", "score")] == pytest.approx(expected)
 
 
-@pytest.mark.parametrize("max_grams", [500_000, 600])
-def test_new_urls_are_judged_right_and_as_surely_as_the_labels_allow(spark, max_grams):
+def test_a_model_too_large_to_broadcast_keeps_its_rarest_grams(spark):
+    accepted, rejected = "abba", "".join(random.Random(0).choices(string.ascii_letters + string.digits, k=140_000))
+    model = fit_url_model(table(spark, LABELLED, [(accepted, False), (rejected, True)]), 5, 0.0, 1)
+    url = rejected[:3]
+    (judged,) = judge_urls(table(spark, PAGES, [(1, url)]), [], model).collect()
+    expected = witten_bell([rejected], url, 5, 0.0, 1) - witten_bell([accepted], url, 5, 0.0, 1)
+    assert judged.score == pytest.approx(expected)
+    assert model.grams.count() > BROADCAST_GRAMS
+
+
+def test_joined_and_broadcast_models_give_every_row_the_same_score(spark, request):
+    model = fit_url_model(table(spark, LABELLED, [(url_of(seed, seed % 2), seed % 2 == 1) for seed in range(300)]))
+    urls = [*PARTS_AND_RULES, "\x02a\x03 ", *(url_of(seed, seed % 2) for seed in range(280, 320))]
+    pages = with_clashing_columns(table(spark, PAGES, [*enumerate(urls)] * 2))
+    broadcast = model.with_score(pages)
+    request.getfixturevalue("as_if_large")
+    joined = model.with_score(pages)
+    assert sorted(joined.columns) == sorted(broadcast.columns)
+    expected = [pytest.approx(row, abs=1e-9) for row in rows_of(broadcast, "page_id", "score")]
+    assert rows_of(joined, "page_id", "score") == expected
+
+
+def test_new_urls_are_judged_right_and_as_surely_as_the_labels_allow(spark, either_size):
     draw = random.Random(0)
     # One label in ten is wrong, so no verdict should be much surer than nine to one.
     noisy = [(url_of(seed, seed % 2), (seed % 2 == 1) != (draw.random() < 0.1)) for seed in range(3000)]
-    model = fit_url_model(table(spark, LABELLED, noisy), max_grams=max_grams)
-    assert len(model.accepted.shares.keys) + len(model.rejected.shares.keys) <= max_grams
+    model = fit_url_model(table(spark, LABELLED, noisy))
 
     pages = table(spark, PAGES, [(seed, url_of(seed, seed % 2)) for seed in range(5000, 5400)])
     judged = judge_urls(pages, [], model).collect()
@@ -97,7 +118,7 @@ def test_new_urls_are_judged_right_and_as_surely_as_the_labels_allow(spark, max_
     assert sum(row.block_probability for row in judged if row.page_id % 2) / 200 == pytest.approx(0.9, abs=0.05)
 
 
-def test_without_examples_of_both_kinds_only_the_rules_block(spark):
+def test_without_examples_of_both_kinds_only_the_rules_block(spark, either_size):
     pages = table(spark, PAGES, [(1, "http://a.net/"), (2, "http://a.nets/")])
     judged = judge_urls(pages, [Rule(BLOCK, "net", "/")])
     assert rows_of(judged, "page_id", "verdict", "block_probability") == [(1, "block", 0.5), (2, "allow", 0.5)]
