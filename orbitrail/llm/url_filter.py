@@ -8,7 +8,7 @@ URLs (Platt, 1999) turns that into the probability that it should be blocked.
 
 import logging
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -156,6 +156,8 @@ def fit_url_model(labelled: DataFrame, max_order: int = 5, min_gain: float = 1.0
     next shorter one ``min_gain`` nats for each free probability, which at 1 is Akaike's criterion. Its strings are
     kept if seen ``min_count`` times, however many they are. All others fall back on shorter contexts. Without
     examples of both kinds there is no ratio, and every URL gets probability 0.5.
+
+    The curve is fitted on a fifth of the URLs, scored by models of the others. That fifth then joins the counts.
     """
     distinct = labelled.select(F.make_valid_utf8("url").alias("url"), "rejected").dropna().distinct()
     examples = checkpointed(distinct.withColumn("held_out", F.pmod(F.xxhash64("url"), F.lit(CALIBRATION_FOLDS)) == 0))
@@ -163,7 +165,11 @@ def fit_url_model(labelled: DataFrame, max_order: int = 5, min_gain: float = 1.0
     # A handful of examples cannot spare some of each kind, and then calibrate the models that they trained.
     can_spare = len(kinds) == 4
     training = examples.where(~F.col("held_out")) if can_spare else examples
-    model = UrlModel(_telling_grams(_count_grams(training, max_order), min_gain, min_count), max_order)
+
+    def grams_of(urls: DataFrame) -> DataFrame:
+        return _telling_grams(_count_grams(urls, max_order), min_gain, min_count)
+
+    model = UrlModel(grams_of(training), max_order)
     if len({kind.rejected for kind in kinds}) < 2:
         return model
 
@@ -174,7 +180,7 @@ def fit_url_model(labelled: DataFrame, max_order: int = 5, min_gain: float = 1.0
     slope, intercept = _fit_logistic_curve(step * SCORE_STEP, rejected, accepted)
     right = np.where(slope * step * SCORE_STEP + intercept > 0, rejected, accepted).sum()
     log.info("the URL model is right on %d of %d calibration URLs", right, rejected.sum() + accepted.sum())
-    return replace(model, slope=slope, intercept=intercept)
+    return UrlModel(grams_of(examples) if can_spare else model.grams, max_order, slope, intercept)
 
 
 def _fitting_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:

@@ -6,9 +6,10 @@ import string
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from orbitrail.llm.queries import URL_RULES
-from orbitrail.llm.url_filter import BLOCK, BROADCAST_GRAMS, Rule, fit_url_model, judge_urls
+from orbitrail.llm.url_filter import BLOCK, BROADCAST_GRAMS, CALIBRATION_FOLDS, Rule, fit_url_model, judge_urls
 from orbitrail.schemas import BOOLEAN, STRING, struct_of
 from tests.llm.corpus import PAGES, prose, table, with_clashing_columns
 from tests.rows import rows_of
@@ -84,6 +85,18 @@ def test_the_score_is_the_difference_of_two_witten_bell_models(spark, either_siz
     assert [score for _, score in rows_of(scored, "url", "score")] == pytest.approx(expected)
 
 
+def test_the_urls_held_out_for_calibration_are_counted_too(spark, either_size):
+    accepted, rejected = ([url_of(seed, kind) for seed in range(20)] for kind in (False, True))
+    labelled = table(spark, LABELLED, [(url, url in rejected) for url in accepted + rejected])
+    held_out = F.pmod(F.xxhash64("url"), F.lit(CALIBRATION_FOLDS)) == 0
+    assert labelled.select("rejected", held_out).distinct().count() == 4
+
+    urls, options = [accepted[0], rejected[0], url_of(99, True)], (3, 1.0, 2)
+    judged = judge_urls(table(spark, PAGES, enumerate(urls)), [], fit_url_model(labelled, *options))
+    expected = [witten_bell(rejected, url, *options) - witten_bell(accepted, url, *options) for url in urls]
+    assert [score for _, score in rows_of(judged, "page_id", "score")] == pytest.approx(expected)
+
+
 def test_a_model_too_large_to_broadcast_keeps_its_rarest_grams(spark):
     accepted, rejected = "abba", "".join(random.Random(0).choices(string.ascii_letters + string.digits, k=140_000))
     model = fit_url_model(table(spark, LABELLED, [(accepted, False), (rejected, True)]), 5, 0.0, 1)
