@@ -8,6 +8,9 @@ import re
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
+
+from orbitrail.llm.domains import TOP_LEVEL_DOMAINS
 
 Edit = tuple[int, int, str]
 
@@ -36,8 +39,8 @@ DIGIT_WORDS = {
 # Everyday words, which are digits only in the company of other digit words.
 _AMBIGUOUS = {"un", "uno", "oh"}
 
-# A bare "at" is ordinary prose, unless the domain after it is disguised too and ends in one of these.
-COMMON_TOP_LEVEL_DOMAINS = "com org net edu gov mil int info biz io eu uk de fr es nl ch ca au ru cn jp br"
+# Top-level domains that also carry on a sentence: "look at the dot in the corner", "we met at noon . It rained".
+_EVERYDAY_ENDING = "as|at|by|do|here|how|in|is|it|my|no|now|so|to|you"
 
 _WORD = "|".join(DIGIT_WORDS)
 _DIGIT_WORD = re.compile(rf"\b(?:{_WORD})\b", re.IGNORECASE)
@@ -52,14 +55,27 @@ def _marked(word: str, sign: str) -> str:
     return rf"{bracketed}| ?[_-]{word.upper()}[_-] ?| [_-]{word}[_-] |&#0*{ord(sign)};|&#x{ord(sign):x};"
 
 
+def _any_of(words: Iterable[str]) -> str:
+    """A pattern for any of many words, grouped by first letter so that few of them are tried."""
+    groups = groupby(sorted(words), key=lambda word: word[0])
+    return "|".join(f"{first}(?:{'|'.join(word[1:] for word in group)})" for first, group in groups)
+
+
 _DOT = rf"(?:{_marked('dot', '.')}| (?i:dot) | \. )"
 _LABEL = r"[A-Za-z0-9-]{1,63}+"
-_ENDING = rf"(?i:{'|'.join(COMMON_TOP_LEVEL_DOMAINS.split())})\b"
-_BARE_AT = rf" (?i:at) (?={_LABEL}(?:(?:{_DOT}|\.){_LABEL}){{0,8}}{_DOT}{_ENDING})"
+_ENDING = rf"(?i:{_any_of(TOP_LEVEL_DOMAINS)})\b"
+_PROSE = (
+    rf"(?:(?:the|a|this|that|each|every) dot (?:{_EVERYDAY_ENDING})|{_LABEL} \. (?:{_EVERYDAY_ENDING.title()}))"
+    rf"(?![\w-]|{_DOT}|\.\w)"
+)
+# A bare "at" is ordinary prose, unless the domain after it is disguised too and ends in a top-level domain.
+_BARE_AT = rf" (?i:at) (?!{_PROSE})(?={_LABEL}(?:(?:{_DOT}|\.){_LABEL}){{0,8}}{_DOT}{_ENDING})"
 _SHOUTED_AT = rf" (?:AT|@) (?=(?:{_LABEL}(?:{_DOT}|\.)){{1,9}}{_ENDING})"
 _SIGNS = re.compile(
     rf"(?<=[A-Za-z0-9])(?:(?P<at>{_marked('at', '@')}|%40|{_BARE_AT}|{_SHOUTED_AT})|{_DOT})(?=[A-Za-z0-9])"
 )
+_AFTER_NAME = re.compile(rf"[A-Za-z][0-9]*+(?:{_DOT}|\.)\Z")
+_MORE_DIGITS = re.compile(rf"(?:{_DOT}|[ ().-]*+)(?:[0-9]|(?i:{_WORD})\b)")
 
 # For each transducer, an RE2 pattern that every text matches in which it has anything to do.
 # Accented Latin letters pass for nothing, so they are no cue.
@@ -92,16 +108,24 @@ def _plain(character: str) -> str:
 
 
 def read_spelled_digits(text: str) -> Iterator[Edit]:
-    """Turn "plus four four" into "+44"."""
+    """Turn "plus four four" into "+44", but leave the ending of "firm dot one"."""
+    last_run_end = 0
     for run in _SPELLED.finditer(text):
         if run["plus"]:
             yield *run.span(), "+"
-        elif run[0].lower() not in _AMBIGUOUS:
+        elif run[0].lower() not in _AMBIGUOUS and not _ends_a_domain(run, last_run_end):
             reached = run.start()
             for word in _DIGIT_WORD.finditer(text, *run.span()):
                 yield reached, word.start(), ""
                 yield *word.span(), DIGIT_WORDS.get(word[0].lower(), word[0])
                 reached = word.end()
+        last_run_end = run.end()
+
+
+def _ends_a_domain(run: re.Match, last_run_end: int) -> bool:
+    if run[0].lower() not in TOP_LEVEL_DOMAINS or _MORE_DIGITS.match(run.string, run.end()):
+        return False
+    return bool(_AFTER_NAME.search(run.string, last_run_end, run.start()))
 
 
 def restore_signs(text: str) -> Iterator[Edit]:

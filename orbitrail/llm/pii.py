@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from orbitrail.llm.disguises import CUES, undisguise
+from orbitrail.llm.domains import TOP_LEVEL_DOMAINS
 from orbitrail.llm.texts import each_text, map_texts
 from orbitrail.schemas import BIGINT, BOOLEAN, STRING, struct_of
 
@@ -48,6 +49,10 @@ def personal_data_spans(text: Column | str) -> Column:
     most 255 for an IP address, 14 to 19 digits and the Luhn check for a card, 10 to 15 digits for a phone number.
     The text is then searched again without its disguises, and what is new is added at its place in the source.
     Spans of different kinds may overlap. A null or empty text has none. Each row is searched alone.
+
+    Since prose uses them too, " at ", " AT " and " @ " count as an at sign only where a top-level domain follows
+    within ten labels. " at " also needs a disguised dot before that ending, and stays prose in phrases like
+    "at the dot in" and "at noon . It". Bracketed forms take any ending of letters.
     """
     return map_texts(lambda: _find_in_batch, SPANS, text)
 
@@ -72,7 +77,7 @@ def find_spans(text: str, cued: tuple[bool, ...] = (True,) * len(CUES)) -> list[
     if normal is not text:
         for kind, start, end in _identifiers(normal):
             # Undoing a disguise is a guess, so the address must at least end like a real one.
-            if kind != "email" or normal[end - 2 : end].isalpha():
+            if kind != "email" or _ends_like_an_address(normal[start:end]):
                 spans.append(Span(kind, *source_span(start, end), True))
         spans = _without_covered(spans)
     return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind), span.end))
@@ -103,6 +108,10 @@ def _identifiers(text: str) -> Iterator[tuple[str, int, int]]:
             yield "phone", *match.span()
 
 
+def _ends_like_an_address(email: str) -> bool:
+    return email[-2:].isalpha() or email.rpartition(".")[2].lower() in TOP_LEVEL_DOMAINS
+
+
 def _passes_luhn(digits: str) -> bool:
     doubled = (sum(divmod(2 * int(digit), 10)) for digit in digits[-2::-2])
     return (sum(map(int, digits[::-2])) + sum(doubled)) % 10 == 0

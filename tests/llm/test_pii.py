@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from orbitrail.llm.disguises import Rewriting
+from orbitrail.llm.domains import TOP_LEVEL_DOMAINS
 from orbitrail.llm.pii import KINDS, find_spans, personal_data_spans, redact
 from tests.llm.corpus import documents, prose
 from tests.rows import rows_of
@@ -27,6 +28,10 @@ DISGUISED = [
     ("email", "jane dot doe at example dot net"),
     ("email", "jane AT example.com"),
     ("email", "jane @ example . com"),
+    ("email", "jane at firm dot it"),
+    ("email", "jane AT firm DOT ai"),
+    ("email", "jane @ firm.pl"),
+    ("email", "jane at a dot in dot firm dot photography"),
     ("email", "jane_AT_example_DOT_com"),
     ("email", "jane&#64;example&#46;com"),
     ("email", "ｊａｎｅ＠ｅｘａｍｐｌｅ．ｃｏｍ"),
@@ -44,6 +49,9 @@ DISGUISED = [
 ]
 CLEAN = [
     "look at the dot product",
+    "look at the dot in the corner",
+    "we met at noon . It rained",
+    "scores = rows @ weights.transpose()",
     "it is available at example.com or at the desk",
     "we met at one, plus two friends, at three. Dot came at four",
     "un, deux, trois: version 1.2.3 (at last)",
@@ -87,6 +95,12 @@ def test_disguised_identifiers_are_found_at_their_place_in_the_source(spark):
     ]
 
 
+@pytest.mark.parametrize("form", ["jane at firm dot {}", "jane at firm . {}", "jane AT firm DOT {}", "jane @ firm.{}"])
+def test_a_disguised_address_may_end_in_any_top_level_domain(form):
+    for text in map(form.format, TOP_LEVEL_DOMAINS):
+        assert find_spans(f"{text} will answer") == [("email", 0, len(text), True)]
+
+
 def test_clean_null_and_empty_texts_have_no_spans(spark):
     texts = [*CLEAN, None, "", prose(0, 2000)]
     assert spans_by_spark(spark, texts) == [[]] * len(texts)
