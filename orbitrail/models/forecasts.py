@@ -3,19 +3,22 @@
 import math
 from datetime import datetime
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orbitrail.functions.geometry import ESCAPE_SPEED_KM_S, Vector, clamp, place_of
-from orbitrail.functions.utc import HOUR_S
+from orbitrail.functions.utc import DAY_S, HOUR_S
+from orbitrail.models import kepler
 from orbitrail.models.motion import EARTH_SPIN, orbit_points
 from orbitrail.models.orbits import fit_orbits, predicted_place, spread_orbits
 from orbitrail.operators.projections import with_computed_once
 from orbitrail.operators.proximity import CLOSE_KM, close_pairs
 from orbitrail.operators.runs import Measure, Runs
 from orbitrail.operators.slices import in_day_slices
-from orbitrail.plans.encounters.ground import MIN_ELEVATION, elevation_degrees, find_sightings
-from orbitrail.schemas import PLACE
+from orbitrail.plans.encounters.ground import MIN_ELEVATION, elevation_degrees, find_sightings, site_geometry
+from orbitrail.schemas import BIGINT, DOUBLE, PLACE, struct_of
 from orbitrail.sources.capture import read_table
 from orbitrail.sources.workspace import checkpointed
 
@@ -29,6 +32,11 @@ CONJUNCTION_STEP_S = 15
 # What tells how far a forecast can be trusted.
 _TRUST = ["orbit_age_s", "underdetermined"]
 
+_PIECE = struct_of(start_ts=BIGINT, end_ts=BIGINT, peak_ts=BIGINT, sine=DOUBLE)
+
+# A worker holds the places and elevations of this many seconds at a time, which is about 10 MB.
+_SECONDS_AT_ONCE = 60_000
+
 
 def archive_end(points: DataFrame) -> int:
     """The newest sighting, if another satellite was seen within the hour before it, and else that other's.
@@ -63,30 +71,78 @@ def _aged(orbits: DataFrame, seconds: range) -> DataFrame:
     return spread_orbits(orbits).withColumn("orbit_age_s", seconds.start - F.col("last_ts").cast("long"))
 
 
+def _watch_steps(steps: pd.DataFrame, sites: pd.DataFrame, seconds: range) -> pd.DataFrame:
+    """For each orbit's step and the site beside it, the fields of :func:`_visible_piece`."""
+    second = steps["step_start"].to_numpy()[:, None] + np.arange(seconds.step)
+    days = (second - steps["epoch_ts"].to_numpy()[:, None]) / DAY_S
+
+    # Consecutive rows that differ only in their site share one track.
+    is_new = np.diff(steps.to_numpy(), axis=0, prepend=np.nan).any(axis=1)
+    orbit = steps[list(kepler.PARAMETERS)].to_numpy().T
+    places = kepler.place_at(orbit[:, is_new, None], days[is_new])[:, np.cumsum(is_new) - 1]
+
+    zenith = sites[list(Vector._fields)].to_numpy().T
+    sight = places - (zenith * sites["site_radius"].to_numpy())[:, :, None]
+    sine = np.einsum("ars,ar->rs", sight, zenith) / np.sqrt(np.einsum("ars,ars->rs", sight, sight))
+    is_up = (sine >= math.sin(math.radians(MIN_ELEVATION))) & (second < seconds.stop)
+    sine[~is_up] = -1
+    return pd.DataFrame(
+        {
+            "start_ts": second[:, 0] + is_up.argmax(axis=1),
+            "end_ts": second[:, -1] - is_up[:, ::-1].argmax(axis=1),
+            "peak_ts": second[:, -1] - sine[:, ::-1].argmax(axis=1),
+            "sine": np.where(is_up.any(axis=1), sine.max(axis=1), np.nan),
+        }
+    )
+
+
+def _visible_piece(seconds: range) -> Column:
+    """The first, last and highest second of the row's step in which its satellite stands well above its ``site``.
+
+    ``sine`` is that of the highest elevation, and null if there is no such second.
+    """
+    rows = max(1, _SECONDS_AT_ONCE // seconds.step)
+
+    @F.pandas_udf(_PIECE)
+    def watch(steps: pd.DataFrame, sites: pd.DataFrame) -> pd.DataFrame:
+        parts = (slice(first, first + rows) for first in range(0, len(steps), rows))
+        return pd.concat([_watch_steps(steps[part], sites[part], seconds) for part in parts], ignore_index=True)
+
+    site = F.struct("site.site_radius", *(f"site.zenith.{axis}" for axis in Vector._fields))
+    return watch(F.struct(*kepler.PARAMETERS, "epoch_ts", "step_start"), site)
+
+
 def forecast_passes(orbits: DataFrame, observers: DataFrame, seconds: range) -> DataFrame:
     """Each stretch from the start of the ``seconds`` to their stop in which a satellite stands well above a site.
 
     A step is screened by its middle, from sites sunk and tilted by as much as a satellite can fly and the Earth can
-    turn in half a step. So no pass is missed, however short. The steps that remain are gone through second by
-    second. Two passes are only told apart if they lie in different steps.
+    turn in half a step. So no pass is missed, however short. The steps that remain for a site are gone through
+    second by second, in the task that screened them. Two passes are only told apart if they lie in different steps.
     """
     half_step = seconds.step / 2
     sunk_m = 1000 * ESCAPE_SPEED_KM_S * half_step / math.cos(math.radians(MIN_ELEVATION))
+    site = F.struct(*(value.alias(name) for name, value in site_geometry().items()))
+    tracks = predict_tracks(orbits, seconds)
     screened = find_sightings(
-        predict_tracks(orbits, seconds).select("satid", "step_start", *PLACE),
-        observers.withColumn("altitude_m", F.col("altitude_m") - sunk_m),
+        tracks.select("satid", *_TRUST, *kepler.PARAMETERS, "epoch_ts", "step_start", *PLACE),
+        observers.withColumn("site", site).withColumn("altitude_m", F.col("altitude_m") - sunk_m),
         MIN_ELEVATION - math.degrees(EARTH_SPIN * half_step),
+        carry=["site"],
     )
-    steps = screened.groupBy("satid").agg(F.collect_set("step_start").alias("steps"))
-    promising = _aged(orbits.join(steps, "satid"), seconds).withColumn("step_start", F.explode("steps")).drop("steps")
-    each_second = F.sequence("step_start", F.least(F.col("step_start") + seconds.step, F.lit(seconds.stop)) - 1)
-    points = _at_seconds(promising, each_second).select("satid", *_TRUST, "step_start", "timestamp", *PLACE)
 
+    # A site and a satellite have one piece per step, so they can stay in one task from here on.
     keys = ["observer_id", "satid", *_TRUST]
-    pieces = find_sightings(points, observers).groupBy(*keys, "step_start").agg(
-        F.min("timestamp").alias("start_ts"),
-        F.max("timestamp").alias("end_ts"),
-        F.struct(F.max("sine").alias("sine"), F.max_by("timestamp", "sine").alias("timestamp")).alias("highest"),
+    pieces = (
+        with_computed_once(screened, {"piece": _visible_piece(seconds)})
+        .select(*keys, "step_start", "piece.*")
+        .where(F.col("sine").isNotNull())
+        .repartition("observer_id", "satid")
+        .groupBy(*keys, "step_start")
+        .agg(
+            F.min("start_ts").alias("start_ts"),
+            F.max("end_ts").alias("end_ts"),
+            F.struct(F.max("sine").alias("sine"), F.max_by("peak_ts", "sine").alias("timestamp")).alias("highest"),
+        )
     )
     passes = Runs(
         keys,

@@ -1,6 +1,7 @@
 """Satellites as seen from ground sites."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,7 +71,7 @@ def find_passes(polls: DataFrame, observers: DataFrame) -> DataFrame:
     )
 
 
-def _site_geometry() -> dict[str, Column]:
+def site_geometry() -> dict[str, Column]:
     """A site's distance from the Earth's centre, and the direction in which it lies."""
     zenith = direction("latitude", "longitude").packed()
     return {"site_radius": orbit_radius(F.col("altitude_m") / 1000), "zenith": zenith}
@@ -88,7 +89,7 @@ def elevation_degrees(sine: Column) -> Column:
     return F.degrees(F.asin(clamp(sine, -1.0, 1.0)))
 
 
-def index_sky(observers: DataFrame, min_elevation: float) -> DataFrame:
+def index_sky(observers: DataFrame, min_elevation: float, carry: Sequence[str] = ()) -> DataFrame:
     """For each site, the map cells and altitude shells in which it could see anything.
 
     The higher a satellite is, the further from a site it can be seen, so a shell's ceiling bounds the
@@ -100,27 +101,31 @@ def index_sky(observers: DataFrame, min_elevation: float) -> DataFrame:
         F.col("latitude"), F.col("longitude"), F.col("cell_lat") + size / 2, F.col("cell_lon") + size / 2
     )
     return (
-        observers.withColumns(_site_geometry())
+        observers.withColumns(site_geometry())
         .withColumn("ceiling_km", F.explode(F.lit(list(SHELL_CEILINGS_KM))))
         .withColumn("cell_lat", F.explode(F.sequence(F.lit(-90), F.lit(90 - size), F.lit(size))))
         .withColumn("cell_lon", F.explode(F.sequence(F.lit(-180), F.lit(180 - size), F.lit(size))))
         .where(to_middle <= reach + math.radians(size / math.sqrt(2)))
-        .select("ceiling_km", "cell_lat", "cell_lon", "observer_id", "site_radius", "zenith")
+        .select("ceiling_km", "cell_lat", "cell_lon", "observer_id", "site_radius", "zenith", *carry)
     )
 
 
-def find_sightings(points: DataFrame, observers: DataFrame, min_elevation: float = MIN_ELEVATION) -> DataFrame:
+def find_sightings(
+    points: DataFrame, observers: DataFrame, min_elevation: float = MIN_ELEVATION, carry: Sequence[str] = ()
+) -> DataFrame:
     """Each point with every ``observer_id`` that has it ``min_elevation`` degrees high, and the elevation's ``sine``.
 
     A point is compared only with the sites that :func:`index_sky` lists for its part of the sky.
+    ``carry`` names further columns of the observers to return.
     """
     ceiling = F.coalesce(*(F.when(F.col("sataltitude") <= km, km) for km in SHELL_CEILINGS_KM))
     placed = points.select(
         "*", cartesian_km().packed().alias("_at"), ceiling.alias("ceiling_km"), *map_cell(SKY_CELL_DEGREES)
     )
+    sky = broadcast_if_small(index_sky(observers, min_elevation, carry))
     return (
-        placed.join(broadcast_if_small(index_sky(observers, min_elevation)), ["ceiling_km", "cell_lat", "cell_lon"])
-        .select(*points.columns, "observer_id", _elevation_sine(Vector.of("_at")).alias("sine"))
+        placed.join(sky, ["ceiling_km", "cell_lat", "cell_lon"])
+        .select(*points.columns, "observer_id", *carry, _elevation_sine(Vector.of("_at")).alias("sine"))
         .where(F.col("sine") >= math.sin(math.radians(min_elevation)))
     )
 
@@ -147,7 +152,7 @@ def audit_look_angles(polls: DataFrame, observers: DataFrame, tolerance: float =
     A few ``mismatches`` beyond ``tolerance`` degrees point to faulty positions. If most samples
     mismatch, the pollers ask with other coordinates than the site has on record.
     """
-    sites = broadcast_if_small(observers.withColumns(_site_geometry()).select("observer_id", "site_radius", "zenith"))
+    sites = broadcast_if_small(observers.withColumns(site_geometry()).select("observer_id", "site_radius", "zenith"))
     error = F.col("error")
     return (
         polls.where(F.col("http_status") == HTTP_OK)

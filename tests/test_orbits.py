@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import re
 import statistics
 
 import pytest
@@ -12,6 +13,7 @@ from orbitrail.models import forecasts, orbits
 from orbitrail.models.motion import orbit_points
 from orbitrail.operators.points import track_points
 from orbitrail.schemas import ARCHIVE, OBSERVERS
+from orbitrail.session import setting
 from orbitrail.sources.capture import read_table
 from orbitrail.sources.workspace import checkpointed
 from tests.comparison import assert_same_rows
@@ -173,6 +175,28 @@ def test_forecast_passes_are_those_of_the_true_paths_second_by_second(spark, cur
     assert rows_of(passes, "observer_id", "satid", "start_ts", "end_ts", "peak_ts", "peak_elevation") == expected
 
 
+def test_every_prediction_of_a_pass_forecast_is_shared_out_over_all_tasks(spark, current, capsys):
+    observers = frame(spark, OBSERVERS, [observer(1, fix(0, 0, 0.0, 0.0, 0.0))])
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        passes = forecasts.forecast_passes(current, observers, COMING)
+        assert passes.collect()
+    passes.explain()
+    final_plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    # Spark merges the partitions of any other shuffle by their bytes, and a whole fleet's orbits are few bytes.
+    shuffles = re.findall(r"ArrowEvalPython.*?(Exchange [^\n]*)", final_plan, re.DOTALL)
+    assert shuffles
+    assert [shuffle for shuffle in shuffles if "REPARTITION_BY_NUM" not in shuffle] == []
+
+
+def test_a_pass_ends_with_the_forecast_and_is_given_once_for_a_repeated_or_unnamed_site(spark, current):
+    below = fix(0, 0, 0.0, 0.0, 0.0)
+    observers = frame(spark, OBSERVERS, [observer(observer_id, below) for observer_id in (1, 1, None)])
+    passes = forecasts.forecast_passes(current, observers, range(NEW_YEAR - 100, NEW_YEAR - 9, forecasts.PASS_STEP_S))
+    assert rows_of(passes, "observer_id", "satid", "start_ts", "end_ts", "peak_ts") == [
+        (site, satid, NEW_YEAR - 100, NEW_YEAR - 10, NEW_YEAR - 10) for site in (None, 1) for satid in (1, 2)
+    ]
+
+
 def elevation(site, position):
     """By the law of cosines in the triangle of the Earth's centre, the site and the satellite."""
     low, high = (math.hypot(*in_space(row)) for row in (site, position))
