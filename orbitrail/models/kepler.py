@@ -38,6 +38,9 @@ _DAMPING = 1e-12
 # A fit first looks only this many days from the epoch, so that it never miscounts revolutions.
 _HORIZONS_DAYS = (0.01, 0.04, 0.15, 0.6, 2.5, 10.0, np.inf, np.inf)
 
+# Working out a place's slopes takes 1.6 KB, which for a whole day of seconds would be 140 MB.
+_PLACES_AT_ONCE = 8192
+
 
 def place_at(orbit: np.ndarray, days: np.ndarray) -> np.ndarray:
     """Where the orbits have their satellites at the given times."""
@@ -117,6 +120,11 @@ def fit_sums(orbit: np.ndarray, usual_km: float, days: np.ndarray, places: np.nd
 
     They are four totals, and then the weighted normal equations, bordered by the misses.
     """
+    parts = (slice(first, first + _PLACES_AT_ONCE) for first in range(0, len(days), _PLACES_AT_ONCE))
+    return sum(_part_sums(orbit, usual_km, days[part], places[:, part]) for part in parts)
+
+
+def _part_sums(orbit: np.ndarray, usual_km: float, days: np.ndarray, places: np.ndarray) -> np.ndarray:
     expected, slopes = _place_and_slopes(orbit[:, None], days)
     miss = places - expected
     distance = np.linalg.norm(miss, axis=0) + _PLACE_ERROR_KM

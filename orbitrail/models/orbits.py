@@ -33,7 +33,7 @@ from orbitrail.operators.joins import broadcast_if_small
 from orbitrail.operators.proximity import CLOSE_KM
 from orbitrail.operators.slices import in_day_slices, with_previous_row
 from orbitrail.schemas import BIGINT, DOUBLE, INT, struct_of
-from orbitrail.session import shuffle_partitions
+from orbitrail.session import setting, shuffle_partitions
 from orbitrail.sources.capture import read_table
 from orbitrail.sources.workspace import checkpointed
 
@@ -44,6 +44,9 @@ ARC_DAYS = 7
 # How often all points are measured against their arc's orbit. Each pass proposes the orbit for the next.
 PASSES = 3
 
+# A fit's rows hold whole tracks or matrices. They would fill Spark's batches of 64 MB, which a worker copies often.
+_BATCH_BYTES = "1m"
+
 _ARC = ["satid", "epoch_ts"]
 _NUMBERS = ArrayType(DOUBLE)
 _GUESSES = struct_of(satid=BIGINT, epoch_ts=INT, usual_km=DOUBLE, orbit=_NUMBERS)
@@ -70,9 +73,10 @@ def fit_orbits(points: DataFrame, as_of: float | None = None) -> DataFrame:
     arcs_by_day = _arcs_by_day(seen_days, arcs.select(*_ARC, "since", "until", "usual_decay"))
     tracks = checkpointed(_daily_tracks(_in_arcs(points, arcs_by_day)))
     proposed, assessed = _first_guesses(_in_arcs(steps, arcs_by_day)), []
-    for _ in range(PASSES):
-        assessed.append(checkpointed(_assess(tracks, proposed)))
-        proposed = assessed[-1].select(*_ARC, "usual_km", F.col("improved").alias("orbit"))
+    with setting(points.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES):
+        for _ in range(PASSES):
+            assessed.append(checkpointed(_assess(tracks, proposed)))
+            proposed = assessed[-1].select(*_ARC, "usual_km", F.col("improved").alias("orbit"))
 
     # A step can overshoot where the points say little, so the orbit that missed them least is taken.
     outcome = F.struct("usual_km", "orbit", "points", "outliers", "fit_error_km", "uncertainty_km")

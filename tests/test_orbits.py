@@ -1,15 +1,18 @@
 """Orbit fits and forecasts, against made-up satellites whose true paths are known."""
 
+import functools
 import itertools
 import math
 import re
 import statistics
+import tracemalloc
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from orbitrail.functions.geometry import Vector, cartesian_km
-from orbitrail.models import forecasts, orbits
+from orbitrail.models import forecasts, kepler, orbits
 from orbitrail.models.motion import orbit_points
 from orbitrail.operators.points import track_points
 from orbitrail.schemas import ARCHIVE, OBSERVERS
@@ -80,6 +83,43 @@ def test_every_point_enters_a_fit_and_faults_are_counted_but_do_not_bend_it(all_
     assert all_orbits.where("underdetermined OR fit_error_km > 0.05").isEmpty()
 
 
+def test_a_whole_day_of_seconds_is_summed_in_little_memory():
+    orbit, days = np.array([6871, 0.001, 0.002, 0.9, 1, 2, -0.01, -0.08, 0, 0]), np.arange(DAY) / DAY
+    places = kepler.place_at(orbit[:, None], days) + 0.01
+    tracemalloc.start()
+    try:
+        sums = kepler.fit_sums(orbit, 0.05, days, places)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    hours = zip(np.split(days, 24), np.split(places, 24, axis=1))
+    assert sums[0] == DAY
+    assert sums == pytest.approx(sum(kepler.fit_sums(orbit, 0.05, *hour) for hour in hours))
+    assert peak_bytes < 20e6
+
+
+def test_tracks_reach_the_workers_in_small_batches_whatever_the_session_allows(spark, monkeypatch, tmp_path):
+    sizes, pandas_udf = tmp_path / "batch_bytes", F.pandas_udf
+
+    def noting_sizes(function):
+        @functools.wraps(function)
+        def noted(*columns):
+            with sizes.open("a") as file:
+                print(sum(getattr(value, "nbytes", 0) for column in columns for value in column), file=file)
+            return function(*columns)
+
+        return noted
+
+    monkeypatch.setattr(F, "pandas_udf", lambda result: lambda function: pandas_udf(result)(noting_sizes(function)))
+    rows = [on_circle(satid, NEW_YEAR + second) for satid in range(50) for second in range(2000)]
+    batch_bytes = "spark.sql.execution.arrow.maxBytesPerBatch"
+    with setting(spark, batch_bytes, "64m"), setting(spark, "spark.sql.shuffle.partitions", "1"):
+        fitted = orbits.fit_orbits(orbit_points(frame(spark, ARCHIVE, rows)))
+        assert rows_of(fitted, "satid", "points") == [(satid, 2000) for satid in range(50)]
+        assert spark.conf.get(batch_bytes) == "64m"
+    assert max(map(int, sizes.read_text().split())) < 1.5e6
+
+
 def test_an_orbit_from_one_poll_is_flagged_and_impossible_times_are_reported(spark, caplog):
     rows = polled(1, [NEW_YEAR]) + polled(2, [100])
     fitted = orbits.fit_orbits(orbit_points(frame(spark, ARCHIVE, rows)))
