@@ -123,6 +123,10 @@ class CommitFolder:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
 
+    def size(self, parts: Sequence[Part]) -> int:
+        """The bytes that the given parts take up."""
+        return sum(files.size(self.spark, f"{self.path}/{part.folder}") for part in parts)
+
     def remove_own_retired(self, up_to: float = float("inf")) -> None:
         """Remove the parts that this very object wrote, and that commits up to the given number have replaced."""
         for part in [part for part, number in self._retired_at.items() if number <= up_to]:

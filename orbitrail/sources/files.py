@@ -38,6 +38,12 @@ def last_matching(spark: SparkSession, pattern: str) -> str | None:
     return found[-1].getPath().toString() if found else None
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in all files at or below the path."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     system, location = _locate(spark, path)

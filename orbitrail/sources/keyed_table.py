@@ -4,7 +4,7 @@ from collections.abc import Collection, Sequence
 from datetime import date
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -12,6 +12,9 @@ from orbitrail.functions.utc import day_number, day_number_of
 from orbitrail.schemas import BIGINT, DATE, DATETIME, TableDefinition
 from orbitrail.sources.commits import COMMIT_NUMBER, MERGE_EVERY, CommitFolder, Part, by_day
 
+# A day's oldest part is its bulk if it is over this many times as large as the newer ones together.
+BULK_RATIO = 2
+
 
 class ServingTable(Protocol):
     """What the jobs need from a keyed store."""
@@ -128,20 +131,32 @@ class ParquetTable:
     def _current_rows(self, schema: StructType, parts: Sequence[Part]) -> DataFrame:
         """Each key of the parts, from the newest that has it. Filters on key columns reach the files.
 
-        A day's oldest part, normally its bulk, is only filtered by the keys of the newer ones.
+        A day's parts are read once and ranked against each other. Where it saves shuffling, the oldest is
+        kept out of that and only filtered by the keys of the newer ones.
         """
-        days = by_day(parts)
-        settled = self.folder.read(schema, [oldest for oldest, *newer in days if not newer])
-        if len(days) == len(parts):
-            return settled
-        key, newer_parts = self.definition.key, [part for _, *newer in days for part in newer]
-        oldest = self.folder.read(schema, [oldest for oldest, *newer in days if newer])
-        changed = self.folder.read(StructType([*schema, StructField(COMMIT_NUMBER, BIGINT)]), newer_parts)
-        unchanged = oldest.join(changed, [oldest[name].eqNullSafe(changed[name]) for name in key], "left_anti")
-        if max(map(len, days)) > 2:
-            newest = F.max_by(F.struct(*changed.drop(*key).columns), COMMIT_NUMBER)
-            changed = changed.groupBy(*key).agg(newest.alias("newest")).select(*key, "newest.*")
-        return settled.union(unchanged).union(changed.select(schema.names))
+        filtered, filtering, alone, ranked = [], [], [], []
+        for day in by_day(parts):
+            if self._is_cheaper_to_filter_oldest(day):
+                filtered.append(day.pop(0))
+                filtering += day
+            (ranked if len(day) > 1 else alone).extend(day)
+
+        key, rows = self.definition.key, self.folder.read(schema, alone)
+        if filtered:
+            oldest, newer = self.folder.read(schema, filtered), self.folder.read(schema, filtering)
+            rows = rows.union(oldest.join(newer, [oldest[name].eqNullSafe(newer[name]) for name in key], "left_anti"))
+        if ranked:
+            versions = self.folder.read(StructType([*schema, StructField(COMMIT_NUMBER, BIGINT)]), ranked)
+            rank = F.rank().over(Window.partitionBy(*key).orderBy(F.desc(COMMIT_NUMBER)))
+            rows = rows.union(versions.withColumn("_rank", rank).where(F.col("_rank") == 1).select(schema.names))
+        return rows
+
+    def _is_cheaper_to_filter_oldest(self, day: Sequence[Part]) -> bool:
+        """Filtering reads the newer keys twice. That pays for one upsert into a merged day, and for a day's bulk."""
+        oldest, *newer = day
+        if oldest.merged and len(newer) == 1:
+            return True
+        return bool(newer) and self.folder.size([oldest]) > BULK_RATIO * self.folder.size(newer)
 
     def _require_absent(self) -> None:
         if self.exists():

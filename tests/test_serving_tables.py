@@ -38,6 +38,32 @@ def test_the_newest_upsert_replaces_a_row_whole(spark, table):
     assert rows_of(earlier_reader, "satname") == [("stored",)] * 3
 
 
+def test_a_day_that_is_mostly_upserts_is_scanned_once_and_keeps_its_odd_rows(spark, tmp_path, capsys):
+    stored = named(spark, (None, "stored"), (1, "twice"), (1, "twice"), (2, "twice"), (2, "twice"))
+    table = ParquetTable.holding(stored, str(tmp_path), POSITIONS)
+    table.upsert(named(spark, (None, "first"), (2, "first"), (3, "first"), (4, "first")))
+    table.upsert(named(spark))
+    table.upsert(named(spark, (3, None), (5, "second")))
+    table.read().explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+    untouched = [(1, "twice"), (1, "twice")]
+    assert names_in(table) == [(None, "first"), *untouched, (2, "first"), (3, None), (4, "first"), (5, "second")]
+
+
+def test_the_bulk_of_a_day_is_only_filtered_whatever_the_other_days_hold(spark, tmp_path, capsys):
+    bulk = {satid: "stored" for satid in [None, *range(5000)]}
+    table = ParquetTable.holding(named(spark, *bulk.items()), str(tmp_path), POSITIONS)
+    table.upsert(named(spark, (1, "first"), (None, "first")).union(named(spark, (1, "first"), day=1)))
+    table.upsert(named(spark, (1, "second")).union(named(spark, (1, "second"), (2, "second"), day=1)))
+    table.upsert(named(spark, (2, "third"), day=1).union(named(spark, (3, "third"), day=2)))
+    table.read().explain()
+    assert capsys.readouterr().out.count("LeftAnti") == 1
+
+    days = [bulk | {None: "first", 1: "second"}, {1: "second", 2: "third"}, {3: "third"}]
+    expected = [(NEW_YEAR + day * DAY, *row) for day, names in enumerate(days) for row in names.items()]
+    assert rows_of(table.read(), "timestamp", "satid", "satname") == expected
+
+
 def test_a_failed_upsert_changes_nothing(spark, table):
     name_or_failure = F.when(F.col("satid") == 4, F.raise_error("made-up failure")).otherwise(F.col("satname"))
     failing = named(spark, (1, "new"), (4, "new")).withColumn("satname", name_or_failure)
