stream_crash_replay: redo only the writes that did not finish

Symptom: After a restart, ingest joined the whole load to the archive and upserted it, even when those writes had finished.
Evidence: With 51,000 messages, the first load's 218,138 positions got their speeds three times, were joined to the archive twice to find nothing missing, and were served twice.
Fix: Upserts carry the load's id, and a load that the serving table has is skipped. The archive is joined only when a count shows that part of the load is there.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 844 -> 568 s, shuffle 1.40 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 7.25 -> 4.04 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 302 -> 168 MB; at 6 GB of input CPU 1783 -> 1316 s, shuffle 10.27 -> 5.91 GB, spill 0.00 -> 0.00 GB, read 40.64 -> 24.47 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 340 -> 310 MB; with hot keys, at 1 GB of input CPU 819 -> 646 s, shuffle 1.40 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 7.25 -> 4.04 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 302 -> 168 MB.

@@ -65,11 +65,17 @@ class HourlyArchive:
 
         Only the folders that the rows name are read, and file statistics skip the other loads in them.
         A batch names a few; the calendar of 32-bit timestamps bounds their list in any case.
+        Mostly all of a load is stored or none, which a count shows without shuffling its rows for a join.
         """
         if not self.exists():
             return rows
-        folders = [self._folder(*parts) for parts in rows.select(FOLDER).distinct().collect()]
-        stored = self._read(folders, TRACED_ARCHIVE).where(F.col("load_id") == load_id)
+        expected = {self._folder(*parts): count for *parts, count in rows.groupBy(FOLDER).count().collect()}
+        stored = self._read(list(expected), TRACED_ARCHIVE).where(F.col("load_id") == load_id)
+        stored_count = stored.count()
+        if not stored_count:
+            return rows
+        if stored_count == sum(expected.values()):
+            return rows.limit(0)
         return rows.join(stored, ["message_id", "position_index"], "left_anti")
 
     def read(self, schema: StructType = ARCHIVE) -> DataFrame:

@@ -68,11 +68,15 @@ class CassandraTable:
     def add_columns(self, fields: Sequence[StructField]) -> None:
         self.spark.sql(f"ALTER TABLE {self._name} ADD COLUMNS ({_column_list(fields)})")
 
-    def upsert(self, rows: DataFrame) -> None:
+    def upsert(self, rows: DataFrame, label: str = "upsert") -> None:
         times = [field.name for field in rows.schema if field.dataType == DATETIME]
         instants = rows.withColumns({name: F.timestamp_micros(epoch_micros(name)) for name in times})
         instants.to(self.spark.table(self._name).schema.toNullable()).write.insertInto(self._name)
 
+    def has_applied(self, label: str) -> bool:
+        """Cassandra keeps no labels, so a repeated upsert is written again."""
+        return False
+
     def revision(self) -> int:
         """Cassandra cannot tell whether a table has changed, so this is the hour of the clock."""
         return int(time.time()) // HOUR_S

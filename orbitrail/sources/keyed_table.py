@@ -33,9 +33,12 @@ class ServingTable(Protocol):
     def add_columns(self, fields: Sequence[StructField]) -> None:
         """Add columns that are null in every stored row."""
 
-    def upsert(self, rows: DataFrame) -> object:
+    def upsert(self, rows: DataFrame, label: str = "upsert") -> object:
         """Replace the stored row of each key whole, or add it. No key may come twice in ``rows``."""
 
+    def has_applied(self, label: str) -> bool:
+        """Whether an upsert with this label is known to have finished. If not, repeating it does no harm."""
+
     def read(self) -> DataFrame:
         """The current row of every key."""
 

@@ -37,9 +37,9 @@ def start_ingest(
     """Decode the topic, derive speeds, archive every position and upsert those that have a speed.
 
     The archive is written first, so the serving table can always be restored from it. A batch that is
-    repeated after a failure archives only the rows that are still missing. Positions are written once their
-    30-second window of arrival has closed, so neither output depends on triggers, rate limits or restarts. If no
-    more messages will come, ``end_input`` closes the last window.
+    repeated after a failure archives only the rows that are still missing, and is skipped if the serving table
+    has it already. Positions are written once their 30-second window of arrival has closed, so neither output
+    depends on triggers, rate limits or restarts. If no more messages will come, ``end_input`` closes the last window.
 
     Args:
         positions: the serving table; ``None`` only archives.
@@ -62,6 +62,10 @@ def write_positions(
     decoded: DataFrame, archive: HourlyArchive, positions: ServingTable | None, load_id: str, may_be_repeat: bool
 ) -> None:
     """Give one batch of positions their speeds and feed both outputs from it; nothing for an empty batch."""
+    # The serving table is written last, so a load that it has is in the archive too.
+    if may_be_repeat and positions and positions.has_applied(load_id):
+        log.info("load %s is in both outputs already", load_id)
+        return
     if decoded.isEmpty():
         log.info("load %s has no positions; nothing was written", load_id)
         return
@@ -69,7 +73,7 @@ def write_positions(
         rows = with_calendar(with_speeds).withColumn("load_id", F.lit(load_id))
         archive.append(archive.missing_from_load(rows, load_id) if may_be_repeat else rows)
         if positions:
-            positions.upsert(rows_to_serve(rows))
+            positions.upsert(rows_to_serve(rows), load_id)
     log.info("load %s is written", load_id)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from orbitrail.plans.archive import upkeep
 from orbitrail.schemas import ARCHIVE, FEED, FOLDER
-from orbitrail.sources.archive import HourlyArchive
+from orbitrail.sources.archive import TRACED_ARCHIVE, HourlyArchive
 from orbitrail.sources.capture import read_table
 from tests.comparison import assert_same_rows
 from tests.rows import NEW_YEAR, archived, data_files, fix, frame, make_unreadable, moment, rows_of, write_capture
@@ -62,6 +62,19 @@ def test_appending_late_rows_leaves_stored_files_untouched(spark, archive):
     assert rows_of(archive.read().where("satid = 5"), "day", "hour", "speed_km_s") == [(31, 23, None), (31, 23, 0.0)]
 
 
+@pytest.mark.parametrize(("stored", "needs_join"), [(0, False), (2, True), (4, False)])
+def test_only_a_partly_stored_load_is_joined_to_the_archive(spark, archive, capsys, stored, needs_join):
+    fixes = [*[fix(1, NEW_YEAR, message_id=1)] * 2, fix(None, NEW_YEAR, message_id=2), fix(1, None, message_id=3)]
+    rows = [archived({**row, "load_id": "load", "position_index": 0}) for row in fixes]
+    load = frame(spark, TRACED_ARCHIVE, rows)
+    archive.append(frame(spark, TRACED_ARCHIVE, rows[:stored]).union(load.withColumn("load_id", F.lit("another"))))
+
+    missing = archive.missing_from_load(load, "load")
+    missing.explain()
+    assert ("Join" in capsys.readouterr().out) == needs_join
+    assert rows_of(missing, "message_id") == [(row["message_id"],) for row in rows[stored:]]
+
+
 def test_compaction_bounds_files_keeps_its_source_and_drops_nothing_the_second_time(spark, archive, tmp_path):
     crowded_hour = frame(spark, ARCHIVE, [archived(fix(7, NEW_YEAR + step)) for step in range(1, 250)])
     archive.append(crowded_hour)

@@ -30,6 +30,12 @@ def reply(message_id, arrived_after_s, seconds, name="ALPHA", **record):
     return message(message_id, NEW_YEAR + arrived_after_s, envelope(fixes), **record)
 
 
+def odd_messages():
+    """One window with a message that comes twice, positions without a time or a satellite, and an empty message."""
+    nameless = envelope([fix(None, NEW_YEAR), fix(None, NEW_YEAR + 1, 1.0)])
+    return [*[reply(1, 0, [None, 0, 1, 2])] * 2, message(2, NEW_YEAR, nameless), message(3, NEW_YEAR, None)]
+
+
 def finish(query, ends):
     query.awaitTermination()
     if ends:
@@ -178,6 +184,20 @@ def test_only_the_first_start_skips_a_backlog_and_it_never_opens_it(job):
     assert job.archived_seconds() == [-DAY, 5]
 
 
+@pytest.mark.parametrize("closed_by", [[], [message(9, NEW_YEAR + 60, None)]], ids=["end of input", "later message"])
+def test_a_load_that_reached_both_outputs_is_not_written_again(spark, job, closed_by):
+    job.publish(*odd_messages(), *closed_by)
+    job.run()
+
+    replay = Replay.by_arrival(job.topic.read(), cuts=[])
+    archive = HourlyArchive(spark, f"{replay.workspace}/archive")
+    positions = FaultyTable(spark, f"{replay.workspace}/positions", list(Fault))
+    assert ingest_through_faults(replay, archive, positions) == list(Fault)
+    assert positions.revision() == 1
+    assert_same_rows(archive.read().toArrow(), job.archive.read().toArrow())
+    assert_same_rows(positions.read().toArrow(), job.positions.read().toArrow())
+
+
 def test_a_drill_reports_each_of_its_faults(spark):
     replay = Replay.by_arrival(frame(spark, MESSAGES, [reply(1, 0, [0, 1])]))
     archive = HourlyArchive(spark, f"{replay.workspace}/archive")

@@ -188,3 +188,10 @@ def test_a_catalog_table_is_upgraded_and_keeps_utc_times_as_instants(spark):
     assert rows_of(table.read(), "satid", "datetime", "speed_km_s") == [(1, moment(NEW_YEAR), 7.0)]
     assert spark.sql("SELECT unix_seconds(datetime) FROM older_positions").first()[0] == NEW_YEAR
     assert not CassandraTable(spark, "spark_catalog.default.missing", POSITIONS).exists()
+
+
+def test_a_catalog_table_takes_a_label_but_never_lets_a_repeat_be_skipped(spark):
+    spark.sql("CREATE TABLE labelled_positions (satid bigint, `timestamp` int, satname string) USING parquet")
+    table = CassandraTable(spark, "spark_catalog.default.labelled_positions", POSITIONS)
+    table.upsert(named(spark, (1, "first")), "load")
+    assert (names_in(table), table.has_applied("load")) == ([(1, "first")], False)
