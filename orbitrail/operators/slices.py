@@ -6,6 +6,7 @@ summary of each slice travels on to the later ones.
 """
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -33,19 +34,41 @@ def in_day_slices(rows: DataFrame, seconds: str = "timestamp") -> DataFrame:
     return rows.withColumn(SLICE, day_number(seconds))
 
 
-def in_balanced_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+class KeySizes(NamedTuple):
+    """How many rows there are in all, and how many one key has at most."""
+
+    total: int
+    at_most: int
+
+
+def key_sizes(rows: DataFrame, keys: Sequence[str]) -> KeySizes:
+    """Count the rows, and in the same pass bound the largest key by the fullest of some hash buckets.
+
+    There are as many buckets as cuts to draw, however many keys there are.
+    """
+    buckets = rows.groupBy(F.pmod(F.xxhash64(*keys), _cuts_wanted(rows))).count()
+    counts = [count for _, count in buckets.collect()]
+    return KeySizes(sum(counts), max(counts, default=0))
+
+
+def in_balanced_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], sizes: KeySizes | None = None
+) -> DataFrame:
     """Slice the hot keys at cut points drawn from the rows themselves, for rows that no calendar bounds.
 
     A key gets cuts in proportion to its distinct ``order`` values, wherever they crowd, so a slice
     is a fraction of one shuffle partition's fair share. ``SLICE`` is null for keys that are left whole.
     The draw only places the cuts: every row is kept, and no result depends on it.
 
-    The rows are read now, for their count and for the cuts, so cache them if they are costly.
+    The rows are read now, for their count and for the cuts, so cache them if they are costly. With their
+    :func:`key_sizes` given, they are read only for the cuts, and only if some key may be hot.
     """
     whole = rows.withColumn(SLICE, F.lit(None).cast("int"))
-    total = rows.count()
+    total = sizes.total if sizes else rows.count()
     if total <= UNSLICED_ROWS:
         return whole
+    if sizes and sizes.at_most / total * _cuts_wanted(rows) < MIN_CUTS:
+        return whole
     cuts = checkpointed(_draw_cuts(rows, keys, order, total))
     most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0]
     if not most_cuts:
@@ -62,13 +85,16 @@ def in_balanced_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str
     return with_computed_once(sliced.drop("_cuts"), {SLICE: F.col(SLICE)})
 
 
+def _cuts_wanted(rows: DataFrame) -> int:
+    return min(CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_CUTS // 2)
+
+
 def _draw_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], total: int) -> DataFrame:
     """Per hot key, ``_cuts``: a sorted array of ``order`` values. All keys together get at most ``MAX_CUTS``."""
-    wanted = min(CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_CUTS // 2)
     draw = F.shiftrightunsigned(F.xxhash64(*keys, *order), 1) / 2.0**63
     return (
         rows.select(*keys, *order)
-        .where(draw < wanted / total)
+        .where(draw < _cuts_wanted(rows) / total)
         .distinct()
         .orderBy(draw)
         .limit(MAX_CUTS)

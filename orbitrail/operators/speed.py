@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from orbitrail.functions.geometry import orbital_speed
 from orbitrail.functions.utc import batch_start
 from orbitrail.operators.points import this_fix
-from orbitrail.operators.slices import in_balanced_slices, with_previous_row
+from orbitrail.operators.slices import KeySizes, in_balanced_slices, key_sizes, with_previous_row
+
+_BATCH_KEYS = ["batch_start", "satid"]
 
 
 @cache
@@ -18,22 +20,30 @@ def speed_since_previous() -> Column:
     return orbital_speed(F.col("previous"), this_fix())
 
 
-def with_speed(positions: DataFrame, keys: Sequence[str], tie_breakers: Sequence[str]) -> DataFrame:
+def with_speed(
+    positions: DataFrame, keys: Sequence[str], tie_breakers: Sequence[str], sizes: KeySizes | None = None
+) -> DataFrame:
     """Add ``previous``, the key's row directly before in time, and ``speed_km_s`` from there.
 
     Rows without a timestamp come first, and ``tie_breakers`` order the rows of one second.
     """
     order = ["timestamp", *tie_breakers]
-    sliced = in_balanced_slices(positions, keys, order)
+    sliced = in_balanced_slices(positions, keys, order, sizes)
     linked = with_previous_row(sliced, keys, order, fields=["satlatitude", "satlongitude"])
     return linked.withColumn("speed_km_s", speed_since_previous())
 
 
-def with_batch_speed(positions: DataFrame, tie_breakers: Sequence[str]) -> DataFrame:
+def batch_sizes(positions: DataFrame) -> KeySizes:
+    """How many positions there are, and how many one satellite has at most in one 30-second batch."""
+    return key_sizes(positions.withColumn("batch_start", batch_start()), _BATCH_KEYS)
+
+
+def with_batch_speed(positions: DataFrame, tie_breakers: Sequence[str], sizes: KeySizes | None = None) -> DataFrame:
     """Add ``batch_start`` and ``speed_km_s``, looking back only within the 30-second batch.
 
     A satellite's first row in each batch gets no speed. Batches are cut by ``arrived_at`` rather than
     by when a job happens to run, so catching up on a backlog gives the speeds of a live run.
+    A caller that has the positions' :func:`batch_sizes` passes them on, so that they are not counted again.
     """
     batched = positions.withColumn("batch_start", batch_start())
-    return with_speed(batched, ["batch_start", "satid"], tie_breakers).drop("previous")
+    return with_speed(batched, _BATCH_KEYS, tie_breakers, sizes).drop("previous")

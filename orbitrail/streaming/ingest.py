@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orbitrail.operators.envelopes import MESSAGE_ORDER, positions_of, unpack_messages
 from orbitrail.operators.figures import is_servable
-from orbitrail.operators.speed import with_batch_speed
+from orbitrail.operators.speed import batch_sizes, with_batch_speed
 from orbitrail.plans.intake.publish import publish_polls
 from orbitrail.plans.serving.tables import copy_served_positions, ensure_table
 from orbitrail.plans.statistics.daily import update_daily_stats
@@ -66,10 +66,11 @@ def write_positions(
     if may_be_repeat and positions and positions.has_applied(load_id):
         log.info("load %s is in both outputs already", load_id)
         return
-    if decoded.isEmpty():
+    sizes = batch_sizes(decoded)
+    if not sizes.total:
         log.info("load %s has no positions; nothing was written", load_id)
         return
-    with cached(with_batch_speed(decoded, MESSAGE_ORDER)) as with_speeds:
+    with cached(with_batch_speed(decoded, MESSAGE_ORDER, sizes)) as with_speeds:
         rows = with_calendar(with_speeds).withColumn("load_id", F.lit(load_id))
         archive.append(archive.missing_from_load(rows, load_id) if may_be_repeat else rows)
         if positions:

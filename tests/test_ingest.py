@@ -5,8 +5,10 @@ import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from orbitrail.operators.envelopes import feed_of
+from orbitrail.operators.envelopes import MESSAGE_ORDER, feed_of, flatten_messages
+from orbitrail.operators.speed import with_batch_speed
 from orbitrail.schemas import MESSAGES
 from orbitrail.session import setting
 from orbitrail.sources import topic
@@ -14,7 +16,7 @@ from orbitrail.sources.archive import HourlyArchive
 from orbitrail.sources.topic import FolderTopic, StartPosition
 from orbitrail.streaming.batches import Progress
 from orbitrail.streaming.drills import Fault, FaultyTable, ingest_through_faults, stream_restart_resume
-from orbitrail.streaming.ingest import new_outputs, polls_to_daily_stats, start_ingest
+from orbitrail.streaming.ingest import new_outputs, polls_to_daily_stats, start_ingest, write_positions
 from orbitrail.streaming.jobs import LiveJob
 from orbitrail.streaming.replay import Replay
 from tests.comparison import assert_same_rows, stated
@@ -100,6 +102,24 @@ def test_a_batch_without_positions_and_a_start_without_messages_write_nothing(jo
     assert written and data_files(job.folder / "outputs") == written
 
 
+@pytest.mark.usefixtures("always_sliced")
+def test_a_load_without_a_hot_key_is_read_once_for_its_size_and_once_for_both_outputs(spark, job):
+    spread = [reply(number, 30 * number, [number, number + 1]) for number in range(10, 500)]
+    decoded = flatten_messages(frame(spark, MESSAGES, [*odd_messages(), *spread]).coalesce(1))
+    columns = ["satid", "timestamp", "speed_km_s"]
+    expected = rows_of(with_batch_speed(decoded, MESSAGE_ORDER), *columns)
+    rows_read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def tally():
+        rows_read.add(1)
+        return True
+
+    write_positions(decoded.where(tally.asNondeterministic()()), job.archive, job.positions, "load", False)
+    assert rows_read.value == 2 * len(expected)
+    assert rows_of(job.archive.read(), *columns) == expected
+
+
 def test_an_archive_write_that_broke_off_is_completed_and_not_doubled(job):
     job.publish(reply(1, 0, [None, -DAY, 0, 0, 1, None]), message(2, NEW_YEAR + 60, None))
     with pytest.raises(StreamingQueryException, match="halfway"):

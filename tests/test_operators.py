@@ -13,7 +13,14 @@ from orbitrail.operators.components import connected_components
 from orbitrail.operators.projections import with_computed_once
 from orbitrail.operators.quantiles import exact_medians, percent_rank, values_at_ranks
 from orbitrail.operators.runs import Measure, Runs
-from orbitrail.operators.slices import SLICE, in_balanced_slices, with_preceding, with_previous_row, with_row_number
+from orbitrail.operators.slices import (
+    SLICE,
+    in_balanced_slices,
+    key_sizes,
+    with_preceding,
+    with_previous_row,
+    with_row_number,
+)
 from orbitrail.schemas import BIGINT, FEED, struct_of
 from orbitrail.session import setting
 from tests.rows import fix, frame, in_space, rows_of
@@ -58,6 +65,15 @@ def test_only_hot_keys_are_sliced(sliced):
     assert set(slice_counts.values()) == {0}
 
 
+@pytest.mark.usefixtures("always_sliced")
+def test_known_sizes_leave_the_slices_of_hot_keys_as_they_are(table, histories, sliced):
+    sizes = key_sizes(table, KEYS)
+    assert sizes.total == sum(map(len, histories))
+    assert sizes.at_most >= max(map(len, histories))
+    assert rows_of(in_balanced_slices(table, KEYS, ORDER, sizes), "id", SLICE) == rows_of(sliced, "id", SLICE)
+    assert key_sizes(table.limit(0), KEYS) == (0, 0)
+
+
 def test_no_slice_is_large_when_a_third_of_many_rows_share_key_and_second(spark):
     total = 600_000
     is_hot = F.col("id") < total / 3
